@@ -65,10 +65,10 @@ def _bucket_of(order: str, span: int) -> Column:
     return F.expr(f"(`{order}` - pmod(`{order}`, {int(span)})) div {int(span)}")
 
 
-def _summary(kind: str, c: str, order: str) -> Column:
+def _summary(kind: str, c: str, rank: Column) -> Column:
     col = F.col(c)
     if kind == "last":
-        return F.max_by(col, F.when(col.isNotNull(), F.col(order)))
+        return F.max_by(col, F.when(col.isNotNull(), rank))
     if kind == "or":
         return F.bool_or(col)
     if kind == "max":
@@ -88,14 +88,23 @@ def _window_fn(kind: str, c: str) -> Column:
 
 
 def running_scan(
-    df: DataFrame, keys: Sequence[str], order: str, aggs: Sequence[Running], span: int | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    aggs: Sequence[Running],
+    span: int | None = None,
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Add the running aggregates `aggs` to every row of `df`, per `keys` in `order`.
 
-    `order` must be a long column, unique within a key (ties make 'last' arbitrary).
-    With `span` None a single window per key is used; otherwise the two-level scan
-    described in the module docstring."""
+    `order` must be a long column; together with the `tiebreak` columns it must be
+    unique within a key (ties make 'last' arbitrary). With `span` None a single
+    window per key is used; otherwise the two-level scan described in the module
+    docstring."""
     keys = list(keys)
+    tiebreak = list(tiebreak)
+    sort_cols = [F.col(order).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak]
+    rank = F.struct(F.col(order), *[F.col(c) for c in tiebreak]) if tiebreak else F.col(order)
     kinds: dict[str, str] = {}
     for a in aggs:
         if kinds.setdefault(a.input, a.kind) != a.kind:
@@ -104,7 +113,7 @@ def running_scan(
     exclusive = Window.unboundedPreceding, -1
 
     if span is None:
-        w = Window.partitionBy(*keys).orderBy(F.col(order))
+        w = Window.partitionBy(*keys).orderBy(*sort_cols)
         return df.select(
             "*",
             *[_window_fn(a.kind, a.input).over(w.rowsBetween(*(exclusive if a.exclusive else inclusive))).alias(a.out)
@@ -112,7 +121,7 @@ def running_scan(
         )
 
     d = df.withColumn(_BUCKET, _bucket_of(order, span))
-    summary = d.groupBy(*keys, _BUCKET).agg(*[_summary(k, c, order).alias(c) for c, k in kinds.items()])
+    summary = d.groupBy(*keys, _BUCKET).agg(*[_summary(k, c, rank).alias(c) for c, k in kinds.items()])
     wb = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, _BUCKET, *[_window_fn(k, c).over(wb).alias(c) for c, k in kinds.items()])
     carry = carry.where(F.greatest(*[F.col(c).isNotNull() for c in kinds]) if len(kinds) > 1 else F.col(next(iter(kinds))).isNotNull())
@@ -120,7 +129,7 @@ def running_scan(
     rows = d.withColumn(_CARRY, F.lit(False))
     u = rows.unionByName(carry, allowMissingColumns=True)
     # Carry rows have a null order, so they sort first in their group.
-    w = Window.partitionBy(*keys, _BUCKET).orderBy(F.col(order).asc_nulls_first())
+    w = Window.partitionBy(*keys, _BUCKET).orderBy(*sort_cols)
     out = u.select(
         "*",
         *[_window_fn(a.kind, a.input).over(w.rowsBetween(*(exclusive if a.exclusive else inclusive))).alias(a.out)

@@ -38,24 +38,37 @@ def shelving_oneshot(slot: Column, value: Column) -> Column:
     )
 
 
-def slot_log(registered: DataFrame, active: DataFrame, override: DataFrame, extra: list[str] = ()) -> DataFrame:
-    """Union the three logs into slot updates. Null-name records are dropped; copies
-    are kept (every consumer is indifferent to them or removes them itself).
-    `extra` names further common columns (e.g. `ts`) to carry along."""
-    extra = list(extra)
-    reg = named(registered).select(
+def registered_slots(registered: DataFrame, extra: list[str] = ()) -> DataFrame:
+    return named(registered).select(
         "name", F.lit(S.REGISTERED_SLOT).alias("slot"), "seq", F.col("value").isNull().alias("deleted"),
         F.lit(None).cast("boolean").alias("oneshot"), *extra,
     )
-    act = named(active).select(
+
+
+def active_slots(active: DataFrame, extra: list[str] = ()) -> DataFrame:
+    return named(active).select(
         "name", F.lit(S.ACTIVE_SLOT).alias("slot"), "seq", F.col("value").isNull().alias("deleted"),
         F.lit(None).cast("boolean").alias("oneshot"), *extra,
     )
-    ov = named(override).select(
+
+
+def override_slots(override: DataFrame, extra: list[str] = ()) -> DataFrame:
+    return named(override).select(
         "name", F.col("type").alias("slot"), "seq", F.col("value").isNull().alias("deleted"),
         shelving_oneshot(F.col("type"), F.col("value")).alias("oneshot"), *extra,
     )
-    return reg.unionByName(act).unionByName(ov)
+
+
+def slot_log(registered: DataFrame, active: DataFrame, override: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """Union the three logs into slot updates. Null-name records are dropped; copies
+    are kept (every consumer is indifferent to them or removes them itself).
+    `extra` names further common columns (e.g. `ts`) to carry along."""
+    extra = list(extra)
+    return (
+        registered_slots(registered, extra)
+        .unionByName(active_slots(active, extra))
+        .unionByName(override_slots(override, extra))
+    )
 
 
 def is_override_slot(slot: Column) -> Column:

@@ -158,21 +158,24 @@ def _history_inputs(slots: DataFrame) -> DataFrame:
     cols = [F.when(F.col("slot") == F.lit(s), live).alias(f"in_{s}") for s in S.SLOTS]
     cols.append(F.when(F.col("slot") == F.lit("Shelved"), shelving_kind(F.col("deleted"), F.col("oneshot"))).alias("in_kind"))
     cols.append(F.when(is_override_slot(F.col("slot")) & live, F.lit(True)).alias("in_ov"))
-    return slots.select("name", "slot", "seq", "deleted", *cols)
+    return slots.select("*", *cols)
 
 
-def slot_history(slots: DataFrame, span: int | str | None = AUTO) -> DataFrame:
+def slot_history(
+    slots: DataFrame, span: int | str | None = AUTO, order: str = "seq", tiebreak: tuple | list = ()
+) -> DataFrame:
     """Running criteria after every distinct slot record: the slot columns, flags,
     `exists`, `state`, and `silent` for an override tombstone of a key that was not
     set just before it (such a record changes nothing and is not emitted).
 
-    `slots` must be free of copies and have seq unique per name."""
+    `slots` must be free of copies and have `order` (with `tiebreak`) unique per
+    name."""
     if span == AUTO:
-        span = choose_span(slots, "seq")
+        span = choose_span(slots, order)
     aggs = [Running(slot_column(s), "last", f"in_{s}") for s in S.SLOTS]
     aggs += [Running(f"before_{s}", "last", f"in_{s}", exclusive=True) for s in S.OVERRIDE_TYPES]
     aggs += [Running("shelved_kind", "last", "in_kind"), Running("ever_overridden", "or", "in_ov")]
-    run = running_scan(_history_inputs(slots), ["name"], "seq", aggs, span)
+    run = running_scan(_history_inputs(slots), ["name"], order, aggs, span, tiebreak=tiebreak)
     before_own = None
     for s in S.OVERRIDE_TYPES:
         cond = F.col("slot") == F.lit(s)

@@ -85,3 +85,14 @@ SELECT key, concat_ws('',
     max(value) FILTER (WHERE source = 'c'), max(value) FILTER (WHERE source = 'd')) AS value
 FROM live GROUP BY key
 """
+
+# Reference SQL for the criteria joins.
+JOIN_REGISTERED_ACTIVE_SQL = """
+WITH r AS (SELECT name, value IS NOT NULL AS registered, row_number() OVER (PARTITION BY name ORDER BY seq DESC) AS rn
+    FROM registered_log WHERE name IS NOT NULL),
+a AS (SELECT name, value IS NOT NULL AS active, row_number() OVER (PARTITION BY name ORDER BY seq DESC) AS rn
+    FROM active_log WHERE name IS NOT NULL)
+SELECT coalesce(r.name, a.name) AS name, coalesce(r.registered, false) AS registered, coalesce(a.active, false) AS active
+FROM (SELECT * FROM r WHERE rn = 1 AND registered) r FULL OUTER JOIN (SELECT * FROM a WHERE rn = 1 AND active) a
+    ON r.name = a.name
+"""

@@ -16,7 +16,7 @@ from klaxon import schemas as S
 from klaxon.operators.changelog import compact_log, latest_by_key
 from klaxon.operators.scan import Running, choose_span, running_scan
 from klaxon.operators.slots import slot_criteria, slot_log
-from klaxon.plans.state import AUTO, slot_history
+from klaxon.plans.state import AUTO, criteria_sql, slot_history
 from klaxon.sources.raw import (
     decode_activations,
     decode_overrides,
@@ -117,3 +117,69 @@ def raw_state_history(raw: DataFrame, span=AUTO) -> DataFrame:
     return h.where(~F.col("silent")).select(
         "name", topic.alias("topic"), "partition", F.col("seq").alias("offset"), "ts", "state"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over a `raw_records` view).
+
+
+def _json_text(col: str, field: str) -> str:
+    return f"json_extract_string(decode({col}), '$.{field}')"
+
+
+def _json_bool(col: str, field: str) -> str:
+    return f"CAST(json_extract(decode({col}), '$.{field}') AS BOOLEAN)"
+
+
+_REG_FIELDS_SQL = ", ".join(
+    (_json_bool("value", c) if c in ("filterable", "latching") else _json_text("value", c)) + f' AS "{c}"'
+    for c in S.REGISTRATION_COLUMNS
+)
+
+DECODE_REGISTERED_RECORDS_SQL = f"""SELECT DISTINCT decode(key) AS name, "partition", "offset", ts,
+    value IS NULL AS deleted, {_REG_FIELDS_SQL}
+FROM raw_records WHERE topic = 'alarm-registrations'"""
+
+DECODE_ACTIVE_RECORDS_SQL = f"""SELECT DISTINCT decode(key) AS name, "partition", "offset", ts,
+    CASE WHEN value IS NOT NULL THEN struct_pack(msg_type := {_json_text('value', 'msg_type')},
+        sevr := {_json_text('value', 'sevr')}, note := {_json_text('value', 'note')}) END AS value
+FROM raw_records WHERE topic = 'alarm-activations'"""
+
+DECODE_OVERRIDE_RECORDS_SQL = f"""SELECT DISTINCT {_json_text('key', 'name')} AS name, {_json_text('key', 'type')} AS type,
+    "partition", "offset", ts,
+    CASE WHEN value IS NOT NULL THEN struct_pack(msg_type := {_json_text('value', 'msg_type')},
+        oneshot := {_json_bool('value', 'oneshot')}, comments := {_json_text('value', 'comments')}) END AS value
+FROM raw_records WHERE topic = 'alarm-overrides'"""
+
+VALIDATE_OVERRIDES_SQL = f"""SELECT DISTINCT {_json_text('key', 'name')} AS name, {_json_text('key', 'type')} AS type,
+    "partition", "offset"
+FROM raw_records WHERE topic = 'alarm-overrides'"""
+
+DECODE_STATE_RECORDS_SQL = f"""SELECT DISTINCT decode(key) AS name, "partition", "offset", ts,
+    {_json_text('value', 'type')} AS state
+FROM raw_records WHERE topic = 'alarm-states'"""
+
+COMPACT_RAW_RECORDS_SQL = """SELECT topic, "partition", key, "offset", ts, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn
+    FROM (SELECT DISTINCT * FROM raw_records))
+WHERE rn = 1"""
+
+LIST_STATE_SQL = f"""SELECT name, {_json_text('value', 'type')} AS state, name || '=' || decode(value) AS line FROM (
+    SELECT decode(key) AS name, value, row_number() OVER (PARTITION BY decode(key) ORDER BY "offset" DESC) AS rn
+    FROM raw_records WHERE topic = 'alarm-states')
+WHERE rn = 1 AND value IS NOT NULL"""
+
+_RAW_SLOTS_SQL = f"""SELECT DISTINCT decode(key) AS name, 'Registered' AS slot, "offset" AS seq,
+        value IS NULL AS deleted, NULL::BOOLEAN AS oneshot
+    FROM raw_records WHERE topic = 'alarm-registrations'
+    UNION ALL
+    SELECT DISTINCT decode(key), 'Active', "offset", value IS NULL, NULL::BOOLEAN
+    FROM raw_records WHERE topic = 'alarm-activations'
+    UNION ALL
+    SELECT * FROM (SELECT DISTINCT {_json_text('key', 'name')} AS name, {_json_text('key', 'type')} AS slot,
+        "offset", value IS NULL,
+        CASE WHEN {_json_text('key', 'type')} = 'Shelved' AND value IS NOT NULL
+            AND {_json_text('value', 'msg_type')} = 'ShelvedAlarm' THEN {_json_bool('value', 'oneshot')} END
+    FROM raw_records WHERE topic = 'alarm-overrides') WHERE name IS NOT NULL"""
+
+RAW_EFFECTIVE_STATE_SQL = criteria_sql(_RAW_SLOTS_SQL) + "SELECT name, state FROM criteria WHERE exists_now"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from klaxon.operators.slots import overridden_now
-from klaxon.plans.state import alarm_criteria, effective_state
+from klaxon.plans.state import CRITERIA_SQL, alarm_criteria, effective_state
 from klaxon.plans.tables import override_table, registered_table
 
 
@@ -60,3 +60,44 @@ def disabled_alarms(registered, active, override, overrides) -> DataFrame:
     """Alarms disabled now, with the disabling comment and the alarm's state."""
     j = _override_with_state(registered, active, override, overrides, "Disabled")
     return j.select("name", F.col("value.comments").alias("comments"), "seq", "ts", "state")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+
+
+_CURRENT_REGISTRATION_SQL = """, reg AS (
+    SELECT name, value.priority AS priority, value.location AS location, value.category AS category,
+        value.screenpath AS screenpath
+    FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY seq DESC) AS rn FROM registered_log
+        WHERE name IS NOT NULL)
+    WHERE rn = 1 AND value IS NOT NULL
+)"""
+
+ALARM_BOARD_SQL = CRITERIA_SQL + _CURRENT_REGISTRATION_SQL + """
+SELECT c.name, c.state, r.priority, r.location, r.category, r.screenpath
+FROM criteria c LEFT JOIN reg r USING (name) WHERE c.exists_now"""
+
+STATE_BY_LOCATION_SQL = CRITERIA_SQL + _CURRENT_REGISTRATION_SQL + """
+SELECT r.location, c.state, count(*) AS alarms
+FROM criteria c LEFT JOIN reg r USING (name) WHERE c.exists_now GROUP BY r.location, c.state"""
+
+
+def _override_now_sql(type_name: str) -> str:
+    return f""", ov AS (
+    SELECT name, seq, ts, value
+    FROM (SELECT *, row_number() OVER (PARTITION BY name, type ORDER BY seq DESC) AS rn FROM override_log
+        WHERE name IS NOT NULL)
+    WHERE rn = 1 AND value IS NOT NULL AND type = '{type_name}'
+)"""
+
+
+SHELVED_ALARMS_SQL = CRITERIA_SQL + _override_now_sql("Shelved") + """
+SELECT o.name, CASE WHEN o.value.msg_type = 'ShelvedAlarm' THEN o.value.oneshot END AS oneshot,
+    o.value.comments AS comments, o.seq, o.ts, c.state
+FROM ov o LEFT JOIN criteria c USING (name)"""
+
+DISABLED_ALARMS_SQL = CRITERIA_SQL + _override_now_sql("Disabled") + """
+SELECT o.name, o.value.comments AS comments, o.seq, o.ts, c.state
+FROM ov o LEFT JOIN criteria c USING (name)"""

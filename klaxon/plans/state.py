@@ -226,8 +226,10 @@ def deleted_alarms(history: DataFrame) -> DataFrame:
     return agg.where(F.col("last.state").isNull()).select("name", "deleted_seq", "last_state")
 
 
-# The state precedence as a DuckDB CASE over the flag columns; shared by the
-# reference SQL below.
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables).
+
+# The state precedence as a CASE over the flag columns.
 STATE_CASE_SQL = """CASE
     WHEN disabled AND active THEN 'Disabled'
     WHEN disabled THEN 'NormalDisabled'
@@ -244,36 +246,40 @@ STATE_CASE_SQL = """CASE
     WHEN active THEN 'Active'
     ELSE 'Normal' END"""
 
-# Reference SQL: the slot log and every alarm's criteria, by latest record per slot.
-CRITERIA_SQL = """
-WITH slots AS (
-    SELECT DISTINCT name, 'Registered' AS slot, seq, value IS NULL AS deleted, NULL::BOOLEAN AS oneshot
-    FROM registered_log WHERE name IS NOT NULL
+
+def _slots_sql(registered: str, active: str, override: str) -> str:
+    """The distinct slot log of three typed logs given as table expressions."""
+    return f"""SELECT DISTINCT name, 'Registered' AS slot, seq, value IS NULL AS deleted, NULL::BOOLEAN AS oneshot
+    FROM {registered} WHERE name IS NOT NULL
     UNION ALL
-    SELECT DISTINCT name, 'Active', seq, value IS NULL, NULL::BOOLEAN FROM active_log WHERE name IS NOT NULL
+    SELECT DISTINCT name, 'Active', seq, value IS NULL, NULL::BOOLEAN FROM {active} WHERE name IS NOT NULL
     UNION ALL
     SELECT DISTINCT name, type, seq, value IS NULL,
         CASE WHEN type = 'Shelved' AND value IS NOT NULL AND value.msg_type = 'ShelvedAlarm' THEN value.oneshot END
-    FROM override_log WHERE name IS NOT NULL
-),
-latest AS (
-    SELECT name, slot, deleted, oneshot,
-        row_number() OVER (PARTITION BY name, slot ORDER BY seq DESC) AS rn
-    FROM slots
+    FROM {override} WHERE name IS NOT NULL"""
+
+
+def _flag_sql(prefix: str = "") -> str:
+    def f(slot, extra=""):
+        return f"coalesce(bool_or({prefix}slot = '{slot}' AND NOT deleted{extra}), false)"
+
+    return f"""{f('Registered')} AS registered, {f('Active')} AS active, {f('OffDelayed')} AS off_delayed,
+        {f('Latched')} AS latched, {f('Shelved', ' AND oneshot = false')} AS continuous_shelved,
+        {f('Shelved', ' AND oneshot = true')} AS oneshot_shelved, {f('OnDelayed')} AS on_delayed,
+        {f('Masked')} AS masked, {f('Filtered')} AS filtered, {f('Disabled')} AS disabled"""
+
+
+def criteria_sql(slots: str) -> str:
+    """A `criteria` CTE chain over a slot-log query: flags of each slot's latest
+    record, existence and state."""
+    return f"""
+WITH slots AS ({slots}),
+cur AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY name, slot ORDER BY seq DESC) AS rn FROM slots)
+    WHERE rn = 1
 ),
-cur AS (SELECT * FROM latest WHERE rn = 1),
 crit AS (
-    SELECT name,
-        coalesce(bool_or(slot = 'Registered' AND NOT deleted), false) AS registered,
-        coalesce(bool_or(slot = 'Active' AND NOT deleted), false) AS active,
-        coalesce(bool_or(slot = 'OffDelayed' AND NOT deleted), false) AS off_delayed,
-        coalesce(bool_or(slot = 'Latched' AND NOT deleted), false) AS latched,
-        coalesce(bool_or(slot = 'Shelved' AND NOT deleted AND oneshot = false), false) AS continuous_shelved,
-        coalesce(bool_or(slot = 'Shelved' AND NOT deleted AND oneshot = true), false) AS oneshot_shelved,
-        coalesce(bool_or(slot = 'OnDelayed' AND NOT deleted), false) AS on_delayed,
-        coalesce(bool_or(slot = 'Masked' AND NOT deleted), false) AS masked,
-        coalesce(bool_or(slot = 'Filtered' AND NOT deleted), false) AS filtered,
-        coalesce(bool_or(slot = 'Disabled' AND NOT deleted), false) AS disabled,
+    SELECT name, {_flag_sql()},
         coalesce(bool_or(slot NOT IN ('Registered', 'Active') AND NOT deleted), false) AS overridden_now
     FROM cur GROUP BY name
 ),
@@ -284,18 +290,26 @@ ever AS (
 criteria AS (
     SELECT crit.*, ever.ever_overridden,
         (registered OR active OR ever.ever_overridden) AS exists_now,
-        """ + STATE_CASE_SQL + """ AS state
+        {STATE_CASE_SQL} AS state
     FROM crit JOIN ever USING (name)
 )
 """
 
+
+SLOT_LOG_SQL = _slots_sql("registered_log", "active_log", "override_log")
+
+CRITERIA_SQL = criteria_sql(SLOT_LOG_SQL)
+
 EFFECTIVE_STATE_SQL = CRITERIA_SQL + "SELECT name, state FROM criteria WHERE exists_now"
 
-STATE_AUDIT_SQL = CRITERIA_SQL + """SELECT name, registered, active, off_delayed, latched, continuous_shelved,
-    oneshot_shelved, on_delayed, masked, filtered, disabled, state FROM criteria WHERE exists_now"""
+_FLAG_LIST_SQL = """registered, active, off_delayed, latched, continuous_shelved, oneshot_shelved, on_delayed,
+    masked, filtered, disabled"""
 
-NAMED_CRITERIA_SQL = CRITERIA_SQL + """SELECT name, name AS criteria_name, registered, active, off_delayed, latched,
-    continuous_shelved, oneshot_shelved, on_delayed, masked, filtered, disabled FROM criteria WHERE exists_now"""
+STATE_AUDIT_SQL = CRITERIA_SQL + f"SELECT name, {_FLAG_LIST_SQL}, state FROM criteria WHERE exists_now"
+
+JOIN_OVERRIDES_SQL = CRITERIA_SQL + f"SELECT name, {_FLAG_LIST_SQL} FROM criteria WHERE exists_now"
+
+NAMED_CRITERIA_SQL = CRITERIA_SQL + f"SELECT name, name AS criteria_name, {_FLAG_LIST_SQL} FROM criteria WHERE exists_now"
 
 _BITS_SQL = """(registered::INT + 2 * active::INT + 4 * off_delayed::INT + 8 * latched::INT
     + 16 * continuous_shelved::INT + 32 * oneshot_shelved::INT + 64 * on_delayed::INT + 128 * masked::INT
@@ -309,6 +323,19 @@ SUBTRACT_CRITERIA_SQL = CRITERIA_SQL + """SELECT name, (registered::INT + 2 * ac
 COMPUTE_STATE_SQL = CRITERIA_SQL + f"""SELECT {_BITS_SQL}::INT AS bits, any_value(state) AS state, count(*) AS alarms
     FROM criteria WHERE exists_now GROUP BY 1"""
 
+# All 1,024 combinations: bit k of `id` is the k-th flag.
+STATE_TRUTH_TABLE_SQL = CRITERIA_SQL + f""", held AS (
+    SELECT {_BITS_SQL}::INT AS bits, state FROM criteria WHERE exists_now
+), combos AS (
+    SELECT (id & 1) > 0 AS registered, (id & 2) > 0 AS active, (id & 4) > 0 AS off_delayed, (id & 8) > 0 AS latched,
+        (id & 16) > 0 AS continuous_shelved, (id & 32) > 0 AS oneshot_shelved, (id & 64) > 0 AS on_delayed,
+        (id & 128) > 0 AS masked, (id & 256) > 0 AS filtered, (id & 512) > 0 AS disabled
+    FROM (SELECT range AS id FROM range(1024))
+), possible AS (SELECT {STATE_CASE_SQL} AS state, count(*) AS possible FROM combos GROUP BY 1),
+seen AS (SELECT state, count(DISTINCT bits) AS seen, count(*) AS alarms FROM held GROUP BY state)
+SELECT p.state, p.possible, coalesce(s.seen, 0) AS seen, coalesce(s.alarms, 0) AS alarms
+FROM possible p LEFT JOIN seen s USING (state)"""
+
 FORMAT_CRITERIA_SQL = CRITERIA_SQL + """SELECT name, '[' || name || ',' || concat_ws(',',
     registered::VARCHAR, active::VARCHAR, off_delayed::VARCHAR, latched::VARCHAR, continuous_shelved::VARCHAR,
     oneshot_shelved::VARCHAR, on_delayed::VARCHAR, masked::VARCHAR, filtered::VARCHAR, disabled::VARCHAR)
@@ -319,20 +346,25 @@ STATE_SUMMARY_SQL = CRITERIA_SQL + "SELECT state, count(*) AS alarms FROM criter
 UNREGISTERED_ALARMS_SQL = CRITERIA_SQL + """SELECT name, state, active, overridden_now AS overridden
     FROM criteria WHERE exists_now AND NOT registered"""
 
-# Reference SQL for the history: for every record r of an alarm, the latest record
+
+def _compacted_sql(table: str, keys: str) -> str:
+    return f"""(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY seq DESC) AS rn
+        FROM {table} WHERE name IS NOT NULL) WHERE rn = 1)"""
+
+
+COMPACTED_EFFECTIVE_STATE_SQL = criteria_sql(
+    _slots_sql(
+        _compacted_sql("registered_log", "name"),
+        _compacted_sql("active_log", "name"),
+        _compacted_sql("override_log", "name, type"),
+    )
+) + "SELECT name, state FROM criteria WHERE exists_now"
+
+# The state after every record: for each record r of an alarm, the latest record
 # of each slot with seq <= r.seq, by a self join. Quadratic per alarm, so only for
 # small test inputs.
-STATE_HISTORY_SQL = """
-WITH slots AS (
-    SELECT DISTINCT name, 'Registered' AS slot, seq, value IS NULL AS deleted, NULL::BOOLEAN AS oneshot
-    FROM registered_log WHERE name IS NOT NULL
-    UNION ALL
-    SELECT DISTINCT name, 'Active', seq, value IS NULL, NULL::BOOLEAN FROM active_log WHERE name IS NOT NULL
-    UNION ALL
-    SELECT DISTINCT name, type, seq, value IS NULL,
-        CASE WHEN type = 'Shelved' AND value IS NOT NULL AND value.msg_type = 'ShelvedAlarm' THEN value.oneshot END
-    FROM override_log WHERE name IS NOT NULL
-),
+STATE_HISTORY_SQL = f"""
+WITH slots AS ({SLOT_LOG_SQL}),
 prev AS (
     SELECT *, lag(deleted) OVER (PARTITION BY name, slot ORDER BY seq) AS prev_deleted FROM slots
 ),
@@ -346,21 +378,29 @@ pairs AS (
     FROM emitted e JOIN slots s ON s.name = e.name AND s.seq <= e.seq
 ),
 crit AS (
-    SELECT name, at_seq,
-        coalesce(bool_or(rn = 1 AND slot = 'Registered' AND NOT deleted), false) AS registered,
-        coalesce(bool_or(rn = 1 AND slot = 'Active' AND NOT deleted), false) AS active,
-        coalesce(bool_or(rn = 1 AND slot = 'OffDelayed' AND NOT deleted), false) AS off_delayed,
-        coalesce(bool_or(rn = 1 AND slot = 'Latched' AND NOT deleted), false) AS latched,
-        coalesce(bool_or(rn = 1 AND slot = 'Shelved' AND NOT deleted AND oneshot = false), false) AS continuous_shelved,
-        coalesce(bool_or(rn = 1 AND slot = 'Shelved' AND NOT deleted AND oneshot = true), false) AS oneshot_shelved,
-        coalesce(bool_or(rn = 1 AND slot = 'OnDelayed' AND NOT deleted), false) AS on_delayed,
-        coalesce(bool_or(rn = 1 AND slot = 'Masked' AND NOT deleted), false) AS masked,
-        coalesce(bool_or(rn = 1 AND slot = 'Filtered' AND NOT deleted), false) AS filtered,
-        coalesce(bool_or(rn = 1 AND slot = 'Disabled' AND NOT deleted), false) AS disabled,
+    SELECT name, at_seq, {_flag_sql('rn = 1 AND ')},
         coalesce(bool_or(slot NOT IN ('Registered', 'Active') AND NOT deleted), false) AS ever_overridden
     FROM pairs GROUP BY name, at_seq
 )
 SELECT name, at_seq AS seq,
-    CASE WHEN registered OR active OR ever_overridden THEN """ + STATE_CASE_SQL + """ END AS state
+    CASE WHEN registered OR active OR ever_overridden THEN {STATE_CASE_SQL} END AS state
 FROM crit
 """
+
+STATE_CHANGES_SQL = f"""WITH h AS ({STATE_HISTORY_SQL}),
+p AS (SELECT *, lag(state) OVER w AS previous_state, row_number() OVER w AS pos
+    FROM h WINDOW w AS (PARTITION BY name ORDER BY seq))
+SELECT name, seq, previous_state, state FROM p WHERE pos = 1 OR state IS DISTINCT FROM previous_state"""
+
+STATE_TRANSITION_COUNTS_SQL = f"""WITH c AS ({STATE_CHANGES_SQL})
+SELECT previous_state, state, count(*) AS changes FROM c GROUP BY previous_state, state"""
+
+DELETED_ALARMS_SQL = f"""WITH h AS ({STATE_HISTORY_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY seq DESC) AS back FROM h),
+before AS (SELECT name, arg_max(state, seq) AS last_state FROM h WHERE state IS NOT NULL GROUP BY name)
+SELECT r.name, r.seq AS deleted_seq, before.last_state
+FROM r LEFT JOIN before USING (name) WHERE r.back = 1 AND r.state IS NULL"""
+
+WRITE_STATE_LOG_SQL = f"""WITH h AS ({STATE_HISTORY_SQL})
+SELECT encode(name) AS key, seq,
+    CASE WHEN state IS NOT NULL THEN encode('{{"type":"' || state || '"}}') END AS value FROM h"""

@@ -271,3 +271,126 @@ def approx_alarm_counts(registered, active, override) -> DataFrame:
     else:
         approx = approx.withColumn("exact", F.lit(None).cast("bigint"))
     return approx.select("log", F.coalesce(F.col("exact"), F.col("approx")).cast("bigint").alias("approx_names"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables).
+
+_REG_COLUMNS_SQL = ", ".join(f'value."{c}" AS "{c}"' for c in S.REGISTRATION_COLUMNS)
+
+
+def _latest_sql(table: str, keys: str) -> str:
+    return f"""(SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY seq DESC) AS rn
+    FROM {table} WHERE name IS NOT NULL)"""
+
+
+REGISTERED_TABLE_SQL = f"""SELECT name, seq, ts, {_REG_COLUMNS_SQL}
+FROM {_latest_sql('registered_log', 'name')} WHERE rn = 1 AND value IS NOT NULL"""
+
+ACTIVE_TABLE_SQL = f"""SELECT name, seq, ts, value
+FROM {_latest_sql('active_log', 'name')} WHERE rn = 1 AND value IS NOT NULL"""
+
+OVERRIDE_TABLE_SQL = f"""SELECT name, type, seq, ts, value
+FROM {_latest_sql('override_log', 'name, type')} WHERE rn = 1 AND value IS NOT NULL"""
+
+REGISTERED_CRITERIA_SQL = f"""SELECT name, value IS NOT NULL AS registered
+FROM {_latest_sql('registered_log', 'name')} WHERE rn = 1"""
+
+ACTIVE_CRITERIA_SQL = f"""SELECT name, value IS NOT NULL AS active
+FROM {_latest_sql('active_log', 'name')} WHERE rn = 1"""
+
+_SHELVED_SQL = """coalesce(value.msg_type = 'ShelvedAlarm' AND value.oneshot = {0}, false)"""
+
+OVERRIDE_CRITERIA_SQL = f"""SELECT name, type,
+    type = 'OffDelayed' AS off_delayed, type = 'Latched' AS latched,
+    type = 'Shelved' AND {_SHELVED_SQL.format('false')} AS continuous_shelved,
+    type = 'Shelved' AND {_SHELVED_SQL.format('true')} AS oneshot_shelved,
+    type = 'OnDelayed' AS on_delayed, type = 'Masked' AS masked,
+    type = 'Filtered' AS filtered, type = 'Disabled' AS disabled
+FROM {_latest_sql('override_log', 'name, type')} WHERE rn = 1 AND value IS NOT NULL"""
+
+SHELVED_CRITERIA_SQL = f"""SELECT name, {_SHELVED_SQL.format('true')} AS oneshot_shelved,
+    {_SHELVED_SQL.format('false')} AS continuous_shelved
+FROM {_latest_sql('override_log', 'name, type')} WHERE rn = 1 AND value IS NOT NULL AND type = 'Shelved'"""
+
+OVERRIDE_ROLLUP_SQL = f"""WITH crit AS ({OVERRIDE_CRITERIA_SQL}),
+names AS (SELECT DISTINCT name FROM override_log WHERE name IS NOT NULL AND value IS NOT NULL)
+SELECT n.name,
+    coalesce(bool_or(off_delayed), false) AS off_delayed, coalesce(bool_or(latched), false) AS latched,
+    coalesce(bool_or(continuous_shelved), false) AS continuous_shelved,
+    coalesce(bool_or(oneshot_shelved), false) AS oneshot_shelved,
+    coalesce(bool_or(on_delayed), false) AS on_delayed, coalesce(bool_or(masked), false) AS masked,
+    coalesce(bool_or(filtered), false) AS filtered, coalesce(bool_or(disabled), false) AS disabled
+FROM names n LEFT JOIN crit c ON c.name = n.name GROUP BY n.name"""
+
+_RECORD_FLAG_SQL = """CASE WHEN value IS NULL THEN NULL
+    WHEN type = 'OffDelayed' THEN 'off_delayed' WHEN type = 'Latched' THEN 'latched'
+    WHEN type = 'Shelved' AND value.msg_type = 'ShelvedAlarm' AND value.oneshot = false THEN 'continuous_shelved'
+    WHEN type = 'Shelved' AND value.msg_type = 'ShelvedAlarm' AND value.oneshot = true THEN 'oneshot_shelved'
+    WHEN type = 'OnDelayed' THEN 'on_delayed' WHEN type = 'Masked' THEN 'masked'
+    WHEN type = 'Filtered' THEN 'filtered' WHEN type = 'Disabled' THEN 'disabled' END"""
+
+OVERRIDE_DELTAS_SQL = f"""WITH recs AS (
+    SELECT DISTINCT name, type, seq, {_RECORD_FLAG_SQL} AS flag FROM override_log WHERE name IS NOT NULL
+), p AS (
+    SELECT *, lag(flag) OVER (PARTITION BY name, type ORDER BY seq) AS prev_flag FROM recs
+)
+SELECT name, type, seq, prev_flag AS flag, -1 AS weight FROM p WHERE prev_flag IS NOT NULL
+UNION ALL
+SELECT name, type, seq, flag, 1 AS weight FROM p WHERE flag IS NOT NULL"""
+
+OVERRIDE_HISTORY_SQL = """WITH recs AS (
+    SELECT DISTINCT name, type, seq, value IS NULL AS deleted, value.comments AS comments
+    FROM override_log WHERE name IS NOT NULL
+), n AS (
+    SELECT *, lead(seq) OVER w AS next_seq, lead(deleted) OVER w AS next_deleted
+    FROM recs WINDOW w AS (PARTITION BY name, type ORDER BY seq)
+)
+SELECT name, type, seq AS set_seq, next_seq AS cleared_seq, coalesce(NOT next_deleted, false) AS replaced, comments
+FROM n WHERE NOT deleted"""
+
+REGISTRATION_VERSIONS_SQL = f"""WITH recs AS (SELECT DISTINCT name, seq, value FROM registered_log WHERE name IS NOT NULL),
+n AS (SELECT *, lead(seq) OVER (PARTITION BY name ORDER BY seq) AS next_seq FROM recs)
+SELECT name, seq AS valid_from, next_seq AS valid_to, {_REG_COLUMNS_SQL} FROM n WHERE value IS NOT NULL"""
+
+COMPACT_REGISTERED_LOG_SQL = f"""SELECT name, seq, ts, value IS NULL AS deleted, {_REG_COLUMNS_SQL}
+FROM {_latest_sql('registered_log', 'name')} WHERE rn = 1"""
+
+COMPACT_ACTIVE_LOG_SQL = f"""SELECT name, seq, ts, value FROM {_latest_sql('active_log', 'name')} WHERE rn = 1"""
+
+COMPACT_OVERRIDE_LOG_SQL = f"""SELECT name, type, seq, ts, value
+FROM {_latest_sql('override_log', 'name, type')} WHERE rn = 1"""
+
+OVERRIDE_COUNTS_SQL = f"""WITH t AS (SELECT unnest(['Latched', 'OffDelayed', 'Shelved', 'OnDelayed', 'Masked',
+    'Filtered', 'Disabled']) AS type),
+cur AS (SELECT type FROM {_latest_sql('override_log', 'name, type')} WHERE rn = 1 AND value IS NOT NULL)
+SELECT t.type, count(cur.type) AS in_force FROM t LEFT JOIN cur USING (type) GROUP BY t.type"""
+
+OLDEST_OVERRIDES_SQL = f"""WITH cur AS (SELECT name, type, seq, ts, value.comments AS comments
+    FROM {_latest_sql('override_log', 'name, type')} WHERE rn = 1 AND value IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY ts, seq) AS INTEGER) AS rank, name, type, seq, ts, comments
+FROM cur ORDER BY ts, seq LIMIT 50"""
+
+CHATTERING_ALARMS_SQL = """WITH recs AS (SELECT DISTINCT name, seq, value IS NULL AS deleted FROM active_log WHERE name IS NOT NULL),
+p AS (SELECT *, lag(deleted) OVER (PARTITION BY name ORDER BY seq) AS prev_deleted FROM recs),
+c AS (SELECT name, sum(CASE WHEN NOT deleted AND (prev_deleted IS NULL OR prev_deleted) THEN 1 ELSE 0 END)::BIGINT
+    AS activations FROM p GROUP BY name)
+SELECT CAST(row_number() OVER (ORDER BY activations DESC, name) AS INTEGER) AS rank, name, activations
+FROM c ORDER BY activations DESC, name LIMIT 20"""
+
+LOG_QUALITY_REPORT_SQL = """WITH allrows AS (
+    SELECT 'registered' AS log, name, NULL::VARCHAR AS type, seq, ts, value IS NULL AS deleted FROM registered_log
+    UNION ALL SELECT 'active', name, NULL, seq, ts, value IS NULL FROM active_log
+    UNION ALL SELECT 'override', name, type, seq, ts, value IS NULL FROM override_log
+), d AS (SELECT DISTINCT * FROM allrows),
+n AS (
+    SELECT *, lag(deleted) OVER (PARTITION BY log, name, type ORDER BY seq) AS prev_deleted,
+        max(ts) OVER (PARTITION BY log ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+    FROM d WHERE name IS NOT NULL
+), totals AS (SELECT log, count(*) AS records, count(*) FILTER (WHERE name IS NULL) AS null_names FROM allrows GROUP BY log),
+dc AS (SELECT log, count(*) AS distinct_rows FROM d GROUP BY log),
+q AS (SELECT log, count(*) FILTER (WHERE deleted) AS tombstones,
+    count(*) FILTER (WHERE deleted AND (prev_deleted IS NULL OR prev_deleted)) AS silent_tombstones,
+    count(*) FILTER (WHERE ts < max_before) AS late FROM n GROUP BY log)
+SELECT log, records, null_names, records - distinct_rows AS repeated, tombstones, silent_tombstones, late
+FROM totals JOIN dc USING (log) JOIN q USING (log)"""

@@ -28,17 +28,17 @@ from klaxon.sources.raw import (
 )
 
 
-def typed_logs_from_raw(raw: DataFrame, order: str = "offset", keep=()):
+def typed_logs_from_raw(raw: DataFrame, order: str = "offset", keep=(), dedup: bool = True):
     """(registered, active, override) typed logs decoded from raw records, with
     `seq` taken from `order` and the `keep` columns carried along. The registration
     payload is reduced to a presence marker, which is all state resolution reads."""
     keep = list(keep)
-    reg = decode_registrations(raw).select(
+    reg = decode_registrations(raw, dedup).select(
         "name", F.col(order).alias("seq"), "ts", *keep,
         F.when(~F.col("deleted"), F.struct(F.lit(True).alias("live"))).alias("value"),
     )
-    act = decode_activations(raw).select("name", F.col(order).alias("seq"), "ts", *keep, "value")
-    ov = decode_overrides(raw).select("name", "type", F.col(order).alias("seq"), "ts", *keep, "value")
+    act = decode_activations(raw, dedup).select("name", F.col(order).alias("seq"), "ts", *keep, "value")
+    ov = decode_overrides(raw, dedup).select("name", "type", F.col(order).alias("seq"), "ts", *keep, "value")
     return reg, act, ov
 
 

@@ -27,7 +27,7 @@ def table_path(folder: str, table: str) -> str:
     return os.path.join(folder, f"{table}.parquet")
 
 
-def _narrow(log_schema: T.StructType, fields: list[str] | None) -> T.StructType:
+def narrow_schema(log_schema: T.StructType, fields: list[str] | None) -> T.StructType:
     if fields is None:
         return log_schema
     out = []
@@ -45,7 +45,7 @@ def _narrow(log_schema: T.StructType, fields: list[str] | None) -> T.StructType:
 def read_log(spark: SparkSession, path: str, schema: T.StructType, value_fields: list[str] | None = None) -> DataFrame:
     """Read a log with `schema`, keeping only `value_fields` of the payload struct
     (all when None). `value_fields` must name at least one field when given."""
-    return spark.read.schema(_narrow(schema, value_fields)).parquet(path)
+    return spark.read.schema(narrow_schema(schema, value_fields)).parquet(path)
 
 
 def registered_log(spark, path, value_fields=None) -> DataFrame:

@@ -47,9 +47,12 @@ def _checked(df: DataFrame, *checks: Column) -> DataFrame:
     return df.where(cond)
 
 
-def topic_records(raw: DataFrame, topic: str) -> DataFrame:
-    """The distinct records of one topic (redelivered copies repeat every column)."""
-    return raw.where(F.col("topic") == F.lit(topic)).distinct()
+def topic_records(raw: DataFrame, topic: str, dedup: bool = True) -> DataFrame:
+    """The records of one topic, redelivered copies (which repeat every column)
+    removed when `dedup`. Streams skip the removal where their aggregate is
+    indifferent to copies, since a streaming distinct keeps every record in state."""
+    recs = raw.where(F.col("topic") == F.lit(topic))
+    return recs.distinct() if dedup else recs
 
 
 def _of_topic(topic: str, expr: Column) -> Column:
@@ -77,11 +80,11 @@ def _key_json(raw_key: Column) -> Column:
     return F.coalesce(parsed, F.raise_error(F.lit("undecodable override key")))
 
 
-def decode_registrations(raw: DataFrame) -> DataFrame:
+def decode_registrations(raw: DataFrame, dedup: bool = True) -> DataFrame:
     """Registration records as a typed log: name, partition, offset, ts, deleted and
     the twelve payload columns (null on a tombstone)."""
     t = S.REGISTRATIONS_TOPIC
-    recs = topic_records(raw, t)
+    recs = topic_records(raw, t, dedup)
     d = recs.select(
         _of_topic(t, utf8_text(F.col("key"))).alias("name"), "partition", "offset", "ts",
         F.col("value").isNull().alias("deleted"),
@@ -91,10 +94,10 @@ def decode_registrations(raw: DataFrame) -> DataFrame:
     return d.select("name", "partition", "offset", "ts", "deleted", *[F.col(f"v.{c}").alias(c) for c in S.REGISTRATION_COLUMNS])
 
 
-def decode_activations(raw: DataFrame) -> DataFrame:
+def decode_activations(raw: DataFrame, dedup: bool = True) -> DataFrame:
     """Activation records as a typed log: name, partition, offset, ts, value."""
     t = S.ACTIVATIONS_TOPIC
-    recs = topic_records(raw, t)
+    recs = topic_records(raw, t, dedup)
     d = recs.select(
         _of_topic(t, utf8_text(F.col("key"))).alias("name"), "partition", "offset", "ts",
         _of_topic(t, json_value(F.col("value"), S.ACTIVATION, "activation")).alias("value"),
@@ -102,11 +105,11 @@ def decode_activations(raw: DataFrame) -> DataFrame:
     return _checked(d, F.col("value"), F.col("name"))
 
 
-def decode_overrides(raw: DataFrame) -> DataFrame:
+def decode_overrides(raw: DataFrame, dedup: bool = True) -> DataFrame:
     """Override records as a typed log: name and type from the JSON key (an unknown
     type fails the job), partition, offset, ts, value."""
     t = S.OVERRIDES_TOPIC
-    recs = topic_records(raw, t)
+    recs = topic_records(raw, t, dedup)
     d = recs.select(
         "topic", _of_topic(t, _key_json(F.col("key"))).alias("k"), "partition", "offset", "ts",
         _of_topic(t, json_value(F.col("value"), S.OVERRIDE, "override")).alias("value"),
@@ -130,11 +133,11 @@ def validate_overrides(raw: DataFrame) -> DataFrame:
     return _checked(d, F.col("type"))
 
 
-def decode_states(raw: DataFrame) -> DataFrame:
+def decode_states(raw: DataFrame, dedup: bool = True) -> DataFrame:
     """Published state records: name, partition, offset, ts, state (null on a
     tombstone). A value whose `type` is not one of the fourteen states fails."""
     t = S.STATES_TOPIC
-    recs = topic_records(raw, t)
+    recs = topic_records(raw, t, dedup)
     d = recs.select(
         "topic", _of_topic(t, utf8_text(F.col("key"))).alias("name"), "partition", "offset", "ts",
         F.col("value"),

@@ -1,0 +1,175 @@
+"""The per-alarm state machine of the record-by-record streams.
+
+`groupBy(name).applyInPandasWithState` hands each alarm's slot records of one
+micro-batch to `advance`, with the alarm's saved state: for every slot the seq and
+status of its last applied record, the shelving kind, whether a live override was
+ever seen, whether a row was ever emitted and the last emitted state. The records
+are applied in seq order with vectorised pandas operations (forward fills and
+cumulative ORs), one output row per record:
+
+* a record at or below the seq of its slot's last applied record changes nothing
+  but still yields a row with the current state (a redelivered copy of an applied
+  record is skipped);
+* an override tombstone for a key that is not set yields no row;
+* the state is null when the alarm does not exist (an output tombstone).
+
+Each row also carries the previous emitted state, so change-only and per-state
+count streams are simple filters and aggregates downstream. The state per alarm is
+a fixed handful of fields and never expires, so a standing override is never
+forgotten; a micro-batch bounds how many records one call sees.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+
+from klaxon import schemas as S
+from klaxon.functions.criteria import PRECEDENCE
+from klaxon.operators.slots import KIND_CONTINUOUS, KIND_ONESHOT, KIND_OTHER, KIND_REMOVED
+
+OUTPUT = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("previous_state", T.StringType()),
+        T.StructField("has_previous", T.BooleanType()),
+    ]
+)
+
+STATE = T.StructType(
+    [T.StructField(f"seq_{s}", T.LongType()) for s in S.SLOTS]
+    + [T.StructField(f"live_{s}", T.BooleanType()) for s in S.SLOTS]
+    + [
+        T.StructField("kind", T.IntegerType()),
+        T.StructField("ever_overridden", T.BooleanType()),
+        T.StructField("emitted", T.BooleanType()),
+        T.StructField("last_state", T.StringType()),
+    ]
+)
+
+_N = len(S.SLOTS)
+
+
+def _states(flags: dict[str, np.ndarray], exists: np.ndarray) -> np.ndarray:
+    active = flags["active"]
+    conds, names = [], []
+    for flag, if_active, if_not in PRECEDENCE:
+        if if_active is not None:
+            conds.append(flags[flag] & active)
+            names.append(if_active)
+        if if_not is not None:
+            conds.append(flags[flag] & ~active)
+            names.append(if_not)
+    conds.append(active)
+    names.append("Active")
+    out = np.select(conds, names, default="Normal").astype(object)
+    out[~exists] = None
+    return out
+
+
+def advance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    (name,) = key
+    if state.exists:
+        saved = state.get
+        last_seq = [saved[i] for i in range(_N)]
+        live = [saved[_N + i] for i in range(_N)]
+        kind, ever, emitted, last_state = saved[2 * _N], saved[2 * _N + 1], saved[2 * _N + 2], saved[2 * _N + 3]
+    else:
+        last_seq, live = [None] * _N, [None] * _N
+        kind, ever, emitted, last_state = None, False, False, None
+
+    df = pd.concat(list(batches), ignore_index=True)
+    if df.empty:
+        return
+    df = df.drop_duplicates(subset=["seq", "slot"])
+    # A redelivered copy of a record applied in an earlier micro-batch changes nothing.
+    seen = np.zeros(len(df), dtype=bool)
+    for i, s in enumerate(S.SLOTS):
+        if last_seq[i] is not None:
+            seen |= (df["slot"].to_numpy(dtype=object) == s) & (df["seq"].to_numpy(dtype=np.int64) == last_seq[i])
+    df = df[~seen].sort_values("seq", kind="stable").reset_index(drop=True)
+    if df.empty:
+        return
+    seq = df["seq"].to_numpy(dtype=np.int64)
+    slot = df["slot"].to_numpy(dtype=object)
+    deleted = df["deleted"].to_numpy(dtype=bool)
+    oneshot = df["oneshot"]
+
+    applied = np.zeros(len(df), dtype=bool)
+    running: dict[str, np.ndarray] = {}
+    before_own = np.full(len(df), np.nan)
+    for i, s in enumerate(S.SLOTS):
+        mine = slot == s
+        fresh = mine & ((seq > last_seq[i]) if last_seq[i] is not None else True)
+        applied |= fresh
+        values = pd.Series(np.where(fresh, np.where(deleted, 0.0, 1.0), np.nan))
+        start = np.nan if live[i] is None else float(bool(live[i]))
+        after = values.copy()
+        if len(after):
+            after.iloc[0] = start if np.isnan(after.iloc[0]) else after.iloc[0]
+        after = after.ffill()
+        before = after.shift(1)
+        if len(before):
+            before.iloc[0] = start
+        before_own = np.where(mine, before.to_numpy(), before_own)
+        running[s] = after.to_numpy()
+        if fresh.any():
+            last_seq[i] = int(seq[fresh].max())
+            live[i] = bool(not deleted[fresh][-1])
+
+    shelved = slot == "Shelved"
+    fresh_shelved = shelved & applied
+    flag = oneshot.astype("boolean")
+    once = flag.eq(True).fillna(False).to_numpy(dtype=bool)
+    cont = flag.eq(False).fillna(False).to_numpy(dtype=bool)
+    kinds = np.where(deleted, KIND_REMOVED, np.where(once, KIND_ONESHOT, np.where(cont, KIND_CONTINUOUS, KIND_OTHER)))
+    k = pd.Series(np.where(fresh_shelved, kinds, np.nan))
+    if len(k) and np.isnan(k.iloc[0]) and kind is not None:
+        k.iloc[0] = kind
+    k = k.ffill().to_numpy()
+
+    is_override = np.isin(slot, S.OVERRIDE_TYPES)
+    ov_live = is_override & applied & ~deleted
+    ever_run = np.logical_or.accumulate(ov_live) | bool(ever)
+
+    def on(s):
+        return np.nan_to_num(running[s], nan=0.0) > 0.5
+
+    flags = {f: on(s) for f, s in S.FLAG_SLOT.items()}
+    flags["oneshot_shelved"] = k == KIND_ONESHOT
+    flags["continuous_shelved"] = k == KIND_CONTINUOUS
+    exists = flags["registered"] | flags["active"] | ever_run
+    states = _states(flags, exists)
+
+    silent = is_override & applied & deleted & ~(np.nan_to_num(before_own, nan=0.0) > 0.5)
+    emit = ~silent
+    out_states = states[emit]
+    prev = np.empty(len(out_states), dtype=object)
+    has_prev = np.zeros(len(out_states), dtype=bool)
+    if len(out_states):
+        prev[1:] = out_states[:-1]
+        has_prev[1:] = True
+        prev[0] = last_state if emitted else None
+        has_prev[0] = bool(emitted)
+
+    if len(out_states):
+        last_state = out_states[-1]
+        emitted = True
+    if np.any(fresh_shelved):
+        kind = int(k[-1]) if not np.isnan(k[-1]) else kind
+    ever = bool(ever_run[-1]) if len(ever_run) else bool(ever)
+    state.update(tuple(last_seq) + tuple(live) + (kind, ever, emitted, last_state))
+    yield pd.DataFrame(
+        {
+            "name": name,
+            "seq": seq[emit],
+            "state": out_states,
+            "previous_state": prev,
+            "has_previous": has_prev,
+        }
+    )

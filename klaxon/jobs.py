@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from klaxon.operators import joins
 from klaxon.operators.changelog import compact_log, named
-from klaxon.plans import published, reports, state, tables
+from klaxon.plans import incremental, published, reports, state, tables
 from klaxon.session import job_folder, stable_folder
 from klaxon.sources import raw as rawsrc
 from klaxon.sources.logs import PRESENCE_FIELD, REGISTERED, ACTIVE, OVERRIDE, AlarmLogs
@@ -271,6 +271,25 @@ def compacted_effective_state(spark, folder):
     return _write(state.effective_state(reg, act, ov), spark, "compacted_effective_state")
 
 
+def incremental_effective_state(spark, folder, seq_bound: int | None = None, n_buckets: int = 64):
+    """Build the stored state table from the records before `seq_bound` (default:
+    mid-log), upsert the rest into it, then upsert the rest once more, which changes
+    nothing. Returns the final state table."""
+    if seq_bound is None:
+        seq_bound = _midpoint(spark, folder, "seq")
+    reg, act, ov = _state_inputs(spark, folder)
+    path = job_folder(spark, "incremental_state_store")
+
+    def part(before):
+        cond = (F.col("seq") < F.lit(seq_bound)) if before else (F.col("seq") >= F.lit(seq_bound))
+        return [d.where(cond) for d in (reg, act, ov)]
+
+    incremental.build_store(spark, *part(True), path, n_buckets)
+    incremental.upsert(spark, *part(False), path, n_buckets)
+    store = incremental.upsert(spark, *part(False), path, n_buckets)
+    return incremental.stored_states(store)
+
+
 # --- raw records -------------------------------------------------------------------
 
 

@@ -97,7 +97,8 @@ def running_scan(
 ) -> DataFrame:
     """Add the running aggregates `aggs` to every row of `df`, per `keys` in `order`.
 
-    `order` must be a long column; together with the `tiebreak` columns it must be
+    An input may be used with several kinds. `order` must be a long column; together
+    with the `tiebreak` columns it must be
     unique within a key (ties make 'last' arbitrary). With `span` None a single
     window per key is used; otherwise the two-level scan described in the module
     docstring."""
@@ -105,37 +106,41 @@ def running_scan(
     tiebreak = list(tiebreak)
     sort_cols = [F.col(order).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak]
     rank = F.struct(F.col(order), *[F.col(c) for c in tiebreak]) if tiebreak else F.col(order)
-    kinds: dict[str, str] = {}
+    # One carried column per distinct (input, kind): the carry row holds one value
+    # per column.
+    carried: dict[tuple[str, str], str] = {}
     for a in aggs:
-        if kinds.setdefault(a.input, a.kind) != a.kind:
-            raise ValueError(f"input {a.input!r} used with two aggregate kinds")
+        carried.setdefault((a.input, a.kind), f"_scan_in_{len(carried)}")
     inclusive = Window.unboundedPreceding, Window.currentRow
     exclusive = Window.unboundedPreceding, -1
 
+    def frame(a):
+        return exclusive if a.exclusive else inclusive
+
+    d = df.select("*", *[F.col(i).alias(c) for (i, _), c in carried.items()])
+    outputs = [a.out for a in aggs]
     if span is None:
         w = Window.partitionBy(*keys).orderBy(*sort_cols)
-        return df.select(
-            "*",
-            *[_window_fn(a.kind, a.input).over(w.rowsBetween(*(exclusive if a.exclusive else inclusive))).alias(a.out)
-              for a in aggs],
+        out = d.select(
+            "*", *[_window_fn(a.kind, carried[(a.input, a.kind)]).over(w.rowsBetween(*frame(a))).alias(a.out) for a in aggs]
         )
+        return out.select(*df.columns, *outputs)
 
-    d = df.withColumn(_BUCKET, _bucket_of(order, span))
-    summary = d.groupBy(*keys, _BUCKET).agg(*[_summary(k, c, rank).alias(c) for c, k in kinds.items()])
+    d = d.withColumn(_BUCKET, _bucket_of(order, span))
+    summary = d.groupBy(*keys, _BUCKET).agg(*[_summary(k, c, rank).alias(c) for (_, k), c in carried.items()])
     wb = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, _BUCKET, *[_window_fn(k, c).over(wb).alias(c) for c, k in kinds.items()])
-    carry = carry.where(F.greatest(*[F.col(c).isNotNull() for c in kinds]) if len(kinds) > 1 else F.col(next(iter(kinds))).isNotNull())
+    carry = summary.select(*keys, _BUCKET, *[_window_fn(k, c).over(wb).alias(c) for (_, k), c in carried.items()])
+    present = [F.col(c).isNotNull() for c in carried.values()]
+    carry = carry.where(F.greatest(*present) if len(present) > 1 else present[0])
     carry = carry.withColumn(_CARRY, F.lit(True))
     rows = d.withColumn(_CARRY, F.lit(False))
     u = rows.unionByName(carry, allowMissingColumns=True)
     # Carry rows have a null order, so they sort first in their group.
     w = Window.partitionBy(*keys, _BUCKET).orderBy(*sort_cols)
     out = u.select(
-        "*",
-        *[_window_fn(a.kind, a.input).over(w.rowsBetween(*(exclusive if a.exclusive else inclusive))).alias(a.out)
-          for a in aggs],
+        "*", *[_window_fn(a.kind, carried[(a.input, a.kind)]).over(w.rowsBetween(*frame(a))).alias(a.out) for a in aggs]
     )
-    return out.where(~F.col(_CARRY)).drop(_BUCKET, _CARRY)
+    return out.where(~F.col(_CARRY)).select(*df.columns, *outputs)
 
 
 def previous_by_key(

@@ -72,6 +72,32 @@ def _states(flags: dict[str, np.ndarray], exists: np.ndarray) -> np.ndarray:
     return out
 
 
+_SLOT_CODE = {s: i for i, s in enumerate(S.SLOTS)}
+_OVERRIDE_CODES = np.array([_SLOT_CODE[s] for s in S.OVERRIDE_TYPES])
+_SHELVED = _SLOT_CODE["Shelved"]
+
+
+def _forward_fill(values: np.ndarray, start: float) -> np.ndarray:
+    """`values` with every NaN replaced by the last non-NaN value before it, or by
+    `start` (possibly NaN) when there is none."""
+    at = np.where(np.isnan(values), -1, np.arange(len(values)))
+    np.maximum.accumulate(at, out=at)
+    return np.where(at >= 0, values[np.maximum(at, 0)], start)
+
+
+def _shift_in(values: np.ndarray, first: float) -> np.ndarray:
+    """`values` moved one place later, with `first` in front."""
+    out = np.empty_like(values)
+    out[0] = first
+    out[1:] = values[:-1]
+    return out
+
+
+def _tagged(values: np.ndarray, flag: bool) -> np.ndarray:
+    """Which entries of a nullable boolean column equal `flag` (nulls never do)."""
+    return np.fromiter((isinstance(v, (bool, np.bool_)) and bool(v) == flag for v in values), dtype=bool, count=len(values))
+
+
 def advance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     (name,) = key
     if state.exists:
@@ -83,86 +109,77 @@ def advance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFram
         last_seq, live = [None] * _N, [None] * _N
         kind, ever, emitted, last_state = None, False, False, None
 
-    df = pd.concat(list(batches), ignore_index=True)
-    if df.empty:
+    parts = [b for b in batches if len(b)]
+    if not parts:
         return
-    df = df.drop_duplicates(subset=["seq", "slot"])
+    df = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    seq = df["seq"].to_numpy(dtype=np.int64)
+    code = np.fromiter((_SLOT_CODE[s] for s in df["slot"]), dtype=np.int64, count=len(df))
+    # Records in seq order, each once: copies share (seq, slot).
+    order = np.lexsort((code, seq))
+    seq, code = seq[order], code[order]
+    first = np.ones(len(seq), dtype=bool)
+    first[1:] = (seq[1:] != seq[:-1]) | (code[1:] != code[:-1])
     # A redelivered copy of a record applied in an earlier micro-batch changes nothing.
-    seen = np.zeros(len(df), dtype=bool)
-    for i, s in enumerate(S.SLOTS):
-        if last_seq[i] is not None:
-            seen |= (df["slot"].to_numpy(dtype=object) == s) & (df["seq"].to_numpy(dtype=np.int64) == last_seq[i])
-    df = df[~seen].sort_values("seq", kind="stable").reset_index(drop=True)
-    if df.empty:
+    applied_before = np.array([-1 if v is None else v for v in last_seq], dtype=np.int64)
+    first &= ~((applied_before[code] == seq) & np.array([v is not None for v in last_seq])[code])
+    order, seq, code = order[first], seq[first], code[first]
+    n = len(seq)
+    if n == 0:
         return
-    seq = df["seq"].to_numpy(dtype=np.int64)
-    slot = df["slot"].to_numpy(dtype=object)
-    deleted = df["deleted"].to_numpy(dtype=bool)
-    oneshot = df["oneshot"]
-
-    applied = np.zeros(len(df), dtype=bool)
-    running: dict[str, np.ndarray] = {}
-    before_own = np.full(len(df), np.nan)
-    for i, s in enumerate(S.SLOTS):
-        mine = slot == s
-        fresh = mine & ((seq > last_seq[i]) if last_seq[i] is not None else True)
+    deleted = df["deleted"].to_numpy(dtype=bool)[order]
+    oneshot = df["oneshot"].to_numpy(dtype=object)[order]
+
+    applied = np.zeros(n, dtype=bool)
+    running = np.zeros((_N, n), dtype=bool)
+    before_own = np.zeros(n, dtype=bool)
+    for i in range(_N):
+        mine = code == i
+        if not mine.any() and live[i] is None:
+            continue
+        fresh = mine & (seq > last_seq[i]) if last_seq[i] is not None else mine
         applied |= fresh
-        values = pd.Series(np.where(fresh, np.where(deleted, 0.0, 1.0), np.nan))
         start = np.nan if live[i] is None else float(bool(live[i]))
-        after = values.copy()
-        if len(after):
-            after.iloc[0] = start if np.isnan(after.iloc[0]) else after.iloc[0]
-        after = after.ffill()
-        before = after.shift(1)
-        if len(before):
-            before.iloc[0] = start
-        before_own = np.where(mine, before.to_numpy(), before_own)
-        running[s] = after.to_numpy()
+        after = _forward_fill(np.where(fresh, np.where(deleted, 0.0, 1.0), np.nan), start)
+        before = _shift_in(after, start)
+        before_own[mine] = before[mine] > 0.5
+        running[i] = after > 0.5
         if fresh.any():
             last_seq[i] = int(seq[fresh].max())
             live[i] = bool(not deleted[fresh][-1])
 
-    shelved = slot == "Shelved"
-    fresh_shelved = shelved & applied
-    flag = oneshot.astype("boolean")
-    once = flag.eq(True).fillna(False).to_numpy(dtype=bool)
-    cont = flag.eq(False).fillna(False).to_numpy(dtype=bool)
-    kinds = np.where(deleted, KIND_REMOVED, np.where(once, KIND_ONESHOT, np.where(cont, KIND_CONTINUOUS, KIND_OTHER)))
-    k = pd.Series(np.where(fresh_shelved, kinds, np.nan))
-    if len(k) and np.isnan(k.iloc[0]) and kind is not None:
-        k.iloc[0] = kind
-    k = k.ffill().to_numpy()
-
-    is_override = np.isin(slot, S.OVERRIDE_TYPES)
-    ov_live = is_override & applied & ~deleted
-    ever_run = np.logical_or.accumulate(ov_live) | bool(ever)
-
-    def on(s):
-        return np.nan_to_num(running[s], nan=0.0) > 0.5
-
-    flags = {f: on(s) for f, s in S.FLAG_SLOT.items()}
+    fresh_shelved = (code == _SHELVED) & applied
+    kinds = np.where(
+        deleted,
+        KIND_REMOVED,
+        np.where(_tagged(oneshot, True), KIND_ONESHOT, np.where(_tagged(oneshot, False), KIND_CONTINUOUS, KIND_OTHER)),
+    )
+    k = _forward_fill(np.where(fresh_shelved, kinds, np.nan), np.nan if kind is None else float(kind))
+
+    is_override = np.isin(code, _OVERRIDE_CODES)
+    ever_run = np.logical_or.accumulate(is_override & applied & ~deleted) | bool(ever)
+
+    flags = {f: running[_SLOT_CODE[s]] for f, s in S.FLAG_SLOT.items()}
     flags["oneshot_shelved"] = k == KIND_ONESHOT
     flags["continuous_shelved"] = k == KIND_CONTINUOUS
     exists = flags["registered"] | flags["active"] | ever_run
     states = _states(flags, exists)
 
-    silent = is_override & applied & deleted & ~(np.nan_to_num(before_own, nan=0.0) > 0.5)
-    emit = ~silent
+    emit = ~(is_override & applied & deleted & ~before_own)
     out_states = states[emit]
-    prev = np.empty(len(out_states), dtype=object)
-    has_prev = np.zeros(len(out_states), dtype=bool)
-    if len(out_states):
+    m = len(out_states)
+    prev = np.empty(m, dtype=object)
+    has_prev = np.zeros(m, dtype=bool)
+    if m:
         prev[1:] = out_states[:-1]
         has_prev[1:] = True
         prev[0] = last_state if emitted else None
         has_prev[0] = bool(emitted)
-
-    if len(out_states):
         last_state = out_states[-1]
         emitted = True
-    if np.any(fresh_shelved):
-        kind = int(k[-1]) if not np.isnan(k[-1]) else kind
-    ever = bool(ever_run[-1]) if len(ever_run) else bool(ever)
+    if fresh_shelved.any() and not np.isnan(k[-1]):
+        kind = int(k[-1])
+    ever = bool(ever_run[-1])
     state.update(tuple(last_seq) + tuple(live) + (kind, ever, emitted, last_state))
     yield pd.DataFrame(
         {

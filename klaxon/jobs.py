@@ -108,14 +108,21 @@ def state_at_time(spark, folder, ts_bound=None):
     return state.state_at_time(*_state_inputs(spark, folder), ts_bound)
 
 
+def _history(spark, folder):
+    """The state history and the scan bucket width it was computed with."""
+    inputs = _state_inputs(spark, folder)
+    span = state.history_span(*inputs)
+    return state.state_history(*inputs, span=span), span
+
+
 def state_changes(spark, folder):
-    h = state.state_history(*_state_inputs(spark, folder))
-    return state.state_changes(h)
+    h, span = _history(spark, folder)
+    return state.state_changes(h, span=span)
 
 
 def state_transition_counts(spark, folder):
-    h = state.state_history(*_state_inputs(spark, folder))
-    return state.state_transition_counts(state.state_changes(h))
+    h, span = _history(spark, folder)
+    return state.state_transition_counts(state.state_changes(h, span=span))
 
 
 def deleted_alarms(spark, folder):

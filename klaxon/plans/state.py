@@ -190,12 +190,19 @@ def distinct_slot_log(registered, active, override, extra=()) -> DataFrame:
     return slot_log(registered, active, override, extra).distinct()
 
 
+def history_span(registered, active, override) -> int | None:
+    """The scan bucket width for the history of these logs. Anything derived from
+    the history has no more rows over the same seq range, so it can reuse the width
+    instead of computing the history once more just to measure it."""
+    return choose_span(slot_log(registered, active, override), "seq")
+
+
 def state_history(registered, active, override, span: int | str | None = AUTO) -> DataFrame:
     """(name, seq, state) after every record, in seq order per alarm; null state is
     an output tombstone. Silent override tombstones yield no row."""
     slots = distinct_slot_log(registered, active, override)
     if span == AUTO:
-        span = choose_span(slot_log(registered, active, override), "seq")
+        span = history_span(registered, active, override)
     h = slot_history(slots, span)
     return h.where(~F.col("silent")).select("name", "seq", "state")
 
@@ -404,3 +411,25 @@ FROM r LEFT JOIN before USING (name) WHERE r.back = 1 AND r.state IS NULL"""
 WRITE_STATE_LOG_SQL = f"""WITH h AS ({STATE_HISTORY_SQL})
 SELECT encode(name) AS key, seq,
     CASE WHEN state IS NOT NULL THEN encode('{{"type":"' || state || '"}}') END AS value FROM h"""
+
+
+def _named_union_sql(column: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT {column} FROM {t} WHERE name IS NOT NULL" for t in ("registered_log", "active_log", "override_log")
+    )
+
+
+# The default replay points: the middle of the seq range and of the ts range of the
+# named records of the three logs.
+MID_SEQ_SQL = f"(SELECT (min(seq) + max(seq)) // 2 FROM ({_named_union_sql('seq')}))"
+MID_TS_SQL = f"(SELECT min(ts) + (max(ts) - min(ts)) / 2 FROM ({_named_union_sql('ts')}))"
+
+
+def _bounded_state_sql(condition: str) -> str:
+    return criteria_sql(
+        _slots_sql(*[f"(SELECT * FROM {t} WHERE {condition})" for t in ("registered_log", "active_log", "override_log")])
+    ) + "SELECT name, state FROM criteria WHERE exists_now"
+
+
+STATE_AT_SEQ_SQL = _bounded_state_sql(f"seq <= {MID_SEQ_SQL}")
+STATE_AT_TIME_SQL = _bounded_state_sql(f"ts <= {MID_TS_SQL}")

@@ -221,14 +221,17 @@ def log_quality_report(registered, active, override, span=AUTO) -> DataFrame:
     tombstones, silent tombstones (no live record of the key just before) and late
     rows (ts below the greatest ts of any earlier-seq row of the log)."""
     allrows = _tagged_logs(registered, active, override)
-    totals = allrows.groupBy("log").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum(F.when(F.col("name").isNull(), 1).otherwise(0)).alias("null_names"),
+    # One shuffle collapses copies and counts them; every figure below is read off
+    # this aggregate (Spark reuses its exchange for both branches).
+    grouped = allrows.groupBy(*allrows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    totals = grouped.groupBy("log").agg(
+        F.sum("copies").alias("records"),
+        F.sum(F.when(F.col("name").isNull(), F.col("copies")).otherwise(0)).alias("null_names"),
+        F.count(F.lit(1)).alias("distinct_rows"),
     )
-    distinct = allrows.distinct()
-    distinct_counts = distinct.groupBy("log").agg(F.count(F.lit(1)).alias("distinct_rows"))
-    recs = distinct.where(F.col("name").isNotNull())
-    sp = _span(recs, span)
+    recs = grouped.where(F.col("name").isNotNull()).drop("copies")
+    # The width is measured on the input rows: copies only make it a little finer.
+    sp = _span(allrows, span)
     p = previous_by_key(recs, ["log", "name", "type"], "seq", ["deleted"], span=sp)
     p = running_scan(p, ["log"], "seq", [Running("max_ts_before", "max", "ts", exclusive=True)], sp)
     silent = F.col("deleted") & (~F.col("prev_exists") | F.col("prev_deleted"))
@@ -239,7 +242,7 @@ def log_quality_report(registered, active, override, span=AUTO) -> DataFrame:
         F.sum(F.when(late, 1).otherwise(0)).alias("late"),
     )
     logs = registered.sparkSession.createDataFrame([("registered",), ("active",), ("override",)], "log string")
-    out = F.broadcast(logs).join(totals, "log", "left").join(distinct_counts, "log", "left").join(per_log, "log", "left")
+    out = F.broadcast(logs).join(totals, "log", "left").join(per_log, "log", "left")
 
     def z(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")

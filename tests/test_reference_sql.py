@@ -29,6 +29,8 @@ CASES = {
     "unregistered_alarms": (jobs.unregistered_alarms, state.UNREGISTERED_ALARMS_SQL),
     "join_overrides": (jobs.join_overrides, state.JOIN_OVERRIDES_SQL),
     "compacted_effective_state": (jobs.compacted_effective_state, state.COMPACTED_EFFECTIVE_STATE_SQL),
+    "state_at_seq": (jobs.state_at_seq, state.STATE_AT_SEQ_SQL),
+    "state_at_time": (jobs.state_at_time, state.STATE_AT_TIME_SQL),
     "state_changes": (jobs.state_changes, state.STATE_CHANGES_SQL),
     "state_transition_counts": (jobs.state_transition_counts, state.STATE_TRANSITION_COUNTS_SQL),
     "deleted_alarms": (jobs.deleted_alarms, state.DELETED_ALARMS_SQL),
@@ -76,3 +78,23 @@ def test_matches_reference_sql(spark, root, dataset, name):
     folder = os.path.join(root, dataset)
     job, sql = CASES[name]
     assert_same_rows(job(spark, folder), duck(folder).sql(sql), f"{name} on {dataset}")
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_state_at_seq_is_the_last_history_row(spark, root, dataset):
+    """At any position, the replayed state is each alarm's last non-null history row
+    at or before it."""
+    from pyspark.sql import functions as F
+
+    folder = os.path.join(root, dataset)
+    history = jobs.state_history(spark, folder)
+    lo, hi = history.agg(F.min("seq"), F.max("seq")).first()
+    for bound in (lo, (lo + hi) // 3, hi):
+        last = (
+            history.where(F.col("seq") <= bound)
+            .groupBy("name")
+            .agg(F.max_by("state", "seq").alias("state"))
+            .where(F.col("state").isNotNull())
+        )
+        got = jobs.state_at_seq(spark, folder, bound)
+        assert sorted(got.collect()) == sorted(last.select("name", "state").collect()), bound

@@ -29,10 +29,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_ROWS_PER_BUCKET = 100_000
+MIN_ROWS_PER_BUCKET = 1_000_000
 
 _BUCKET = "_scan_bucket"
 _CARRY = "_scan_carry"
+_COPY = "_scan_copy"
 
 
 @dataclass(frozen=True)
@@ -94,6 +95,7 @@ def running_scan(
     aggs: Sequence[Running],
     span: int | None = None,
     tiebreak: Sequence[str] = (),
+    drop_copies: Sequence[str] = (),
 ) -> DataFrame:
     """Add the running aggregates `aggs` to every row of `df`, per `keys` in `order`.
 
@@ -101,9 +103,18 @@ def running_scan(
     with the `tiebreak` columns it must be
     unique within a key (ties make 'last' arbitrary). With `span` None a single
     window per key is used; otherwise the two-level scan described in the module
-    docstring."""
+    docstring.
+
+    With `drop_copies`, rows equal in the keys, `order`, `tiebreak` and these columns
+    are copies of one record: only the first of them is returned. The running
+    aggregates are idempotent and the kept copy sorts first, so the result equals
+    the scan of the distinct rows, without a separate shuffle to remove copies."""
     keys = list(keys)
     tiebreak = list(tiebreak)
+    identity = [order] + tiebreak + [c for c in drop_copies if c != order and c not in tiebreak]
+    if drop_copies:
+        # Sort on every identity column, so that copies are adjacent.
+        tiebreak = identity[1:]
     sort_cols = [F.col(order).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak]
     rank = F.struct(F.col(order), *[F.col(c) for c in tiebreak]) if tiebreak else F.col(order)
     # One carried column per distinct (input, kind): the carry row holds one value
@@ -119,12 +130,24 @@ def running_scan(
 
     d = df.select("*", *[F.col(i).alias(c) for (i, _), c in carried.items()])
     outputs = [a.out for a in aggs]
+
+    def copy_flag(w):
+        if not drop_copies:
+            return []
+        row = F.struct(*[F.col(c) for c in identity])
+        return [F.coalesce(F.lag(row).over(w).eqNullSafe(row), F.lit(False)).alias(_COPY)]
+
+    def originals(out):
+        return out.where(~F.col(_COPY)) if drop_copies else out
+
     if span is None:
         w = Window.partitionBy(*keys).orderBy(*sort_cols)
         out = d.select(
-            "*", *[_window_fn(a.kind, carried[(a.input, a.kind)]).over(w.rowsBetween(*frame(a))).alias(a.out) for a in aggs]
+            "*",
+            *[_window_fn(a.kind, carried[(a.input, a.kind)]).over(w.rowsBetween(*frame(a))).alias(a.out) for a in aggs],
+            *copy_flag(w),
         )
-        return out.select(*df.columns, *outputs)
+        return originals(out).select(*df.columns, *outputs)
 
     d = d.withColumn(_BUCKET, _bucket_of(order, span))
     summary = d.groupBy(*keys, _BUCKET).agg(*[_summary(k, c, rank).alias(c) for (_, k), c in carried.items()])
@@ -138,9 +161,11 @@ def running_scan(
     # Carry rows have a null order, so they sort first in their group.
     w = Window.partitionBy(*keys, _BUCKET).orderBy(*sort_cols)
     out = u.select(
-        "*", *[_window_fn(a.kind, carried[(a.input, a.kind)]).over(w.rowsBetween(*frame(a))).alias(a.out) for a in aggs]
+        "*",
+        *[_window_fn(a.kind, carried[(a.input, a.kind)]).over(w.rowsBetween(*frame(a))).alias(a.out) for a in aggs],
+        *copy_flag(w),
     )
-    return out.where(~F.col(_CARRY)).select(*df.columns, *outputs)
+    return originals(out.where(~F.col(_CARRY))).select(*df.columns, *outputs)
 
 
 def previous_by_key(

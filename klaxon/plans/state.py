@@ -162,20 +162,25 @@ def _history_inputs(slots: DataFrame) -> DataFrame:
 
 
 def slot_history(
-    slots: DataFrame, span: int | str | None = AUTO, order: str = "seq", tiebreak: tuple | list = ()
+    slots: DataFrame,
+    span: int | str | None = AUTO,
+    order: str = "seq",
+    tiebreak: tuple | list = (),
+    drop_copies: tuple | list = (),
 ) -> DataFrame:
     """Running criteria after every distinct slot record: the slot columns, flags,
     `exists`, `state`, and `silent` for an override tombstone of a key that was not
     set just before it (such a record changes nothing and is not emitted).
 
-    `slots` must be free of copies and have `order` (with `tiebreak`) unique per
-    name."""
+    `slots` must have `order` (with `tiebreak`) unique per name, except for copies
+    of one record, which must be equal in the `drop_copies` columns and yield one
+    row."""
     if span == AUTO:
         span = choose_span(slots, order)
     aggs = [Running(slot_column(s), "last", f"in_{s}") for s in S.SLOTS]
     aggs += [Running(f"before_{s}", "last", f"in_{s}", exclusive=True) for s in S.OVERRIDE_TYPES]
     aggs += [Running("shelved_kind", "last", "in_kind"), Running("ever_overridden", "or", "in_ov")]
-    run = running_scan(_history_inputs(slots), ["name"], order, aggs, span, tiebreak=tiebreak)
+    run = running_scan(_history_inputs(slots), ["name"], order, aggs, span, tiebreak=tiebreak, drop_copies=drop_copies)
     before_own = None
     for s in S.OVERRIDE_TYPES:
         cond = F.col("slot") == F.lit(s)
@@ -184,6 +189,10 @@ def slot_history(
     return with_flags(run.withColumn("silent", silent))
 
 
+# The columns of a slot record beyond name and seq; copies are equal in all of them.
+SLOT_RECORD = ("slot", "deleted", "oneshot")
+
+
 def distinct_slot_log(registered, active, override, extra=()) -> DataFrame:
     """The slot log with redelivered copies removed (a hash aggregate, so copies are
     also collapsed on the map side)."""
@@ -200,10 +209,10 @@ def history_span(registered, active, override) -> int | None:
 def state_history(registered, active, override, span: int | str | None = AUTO) -> DataFrame:
     """(name, seq, state) after every record, in seq order per alarm; null state is
     an output tombstone. Silent override tombstones yield no row."""
-    slots = distinct_slot_log(registered, active, override)
     if span == AUTO:
         span = history_span(registered, active, override)
-    h = slot_history(slots, span)
+    # Copies are dropped inside the scan's window, so the slot log is shuffled once.
+    h = slot_history(slot_log(registered, active, override), span, drop_copies=SLOT_RECORD)
     return h.where(~F.col("silent")).select("name", "seq", "state")
 
 

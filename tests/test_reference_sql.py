@@ -98,3 +98,14 @@ def test_state_at_seq_is_the_last_history_row(spark, root, dataset):
         )
         got = jobs.state_at_seq(spark, folder, bound)
         assert sorted(got.collect()) == sorted(last.select("name", "state").collect()), bound
+
+
+@pytest.mark.parametrize("span", [None, 1, 37, 5000])
+def test_history_with_any_bucket_width(spark, root, span):
+    """The bucketed history, with copies dropped inside the scan, equals the
+    reference for every bucket width, down to one seq per bucket."""
+    from klaxon.sources.logs import AlarmLogs
+
+    folder = os.path.join(root, "odd")
+    got = state.state_history(*AlarmLogs(spark, folder).for_state(), span=span)
+    assert_same_rows(got, duck(folder).sql(state.STATE_HISTORY_SQL), f"state_history with span {span}")

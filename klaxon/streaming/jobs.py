@@ -12,8 +12,11 @@ session's checkpoint directory and return the sink read back as a table.
   into micro-batches and any arrival order, and it is partially aggregated on the
   map side. Updated rows are upserted into a change-log sink (`sinks.ChangeLogSink`);
   an alarm that stops existing is upserted with a null state, which deletes it.
-* Record-by-record outputs (history, changes, per-state counts) use the per-alarm
-  state machine of `alarm_machine` through `applyInPandasWithState`.
+* Record-by-record outputs (history, changes, per-state counts) run the batch
+  history scan on each micro-batch, seeded with a stored carry row per alarm
+  (`history.RecordStateStream`). The same semantics are also available as a
+  per-alarm state machine on Spark's state store (`record_states`, through
+  `applyInPandasWithState`), which keeps its state per key instead of in a table.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ from klaxon.session import job_folder
 from klaxon.sources import raw as rawsrc
 from klaxon.sources.logs import ACTIVE, OVERRIDE, RAW, REGISTERED, STATE_FIELDS, narrow_schema, table_path
 from klaxon.streaming import alarm_machine
+from klaxon.streaming.history import RecordStateStream
 from klaxon.streaming.sinks import ChangeLogSink, run_to_end, stream_table
 
 STATE_ROWS = T.StructType([T.StructField("name", T.StringType()), T.StructField("state", T.StringType())])
@@ -204,19 +208,28 @@ def _append(spark, rows: DataFrame, work: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(out)
 
 
+def run_record_states(registered, active, override, work: str, on_rows=None) -> RecordStateStream:
+    """Run the per-record state stream into `work` (rows, carries, checkpoint);
+    `on_rows(rows, batch_id)` also sees each batch's written rows."""
+    stream = RecordStateStream(work, on_rows)
+    slots = slot_log(registered, active, override)
+    run_to_end(slots.writeStream.foreachBatch(stream.process), os.path.join(work, "checkpoint"))
+    return stream
+
+
 def stream_state_history(spark: SparkSession, folder: str) -> DataFrame:
     """One state row per input record, appended as the logs stream in."""
     work = job_folder(spark, "stream_state_history")
-    rows = record_states(*log_streams(spark, folder)).select("name", "seq", "state")
-    return _append(spark, rows, work)
+    stream = run_record_states(*log_streams(spark, folder), work)
+    return stream.output(spark).select("name", "seq", "state")
 
 
 def stream_state_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Only the real state changes per alarm, appended as the logs stream in."""
     work = job_folder(spark, "stream_state_changes")
-    rows = record_states(*log_streams(spark, folder))
+    rows = run_record_states(*log_streams(spark, folder), work).output(spark)
     changes = rows.where(~F.col("has_previous") | ~F.col("previous_state").eqNullSafe(F.col("state")))
-    return _append(spark, changes.select("name", "seq", "previous_state", "state"), work)
+    return changes.select("name", "seq", "previous_state", "state")
 
 
 SUMMARY_ROWS = T.StructType([T.StructField("state", T.StringType()), T.StructField("alarms", T.LongType())])
@@ -228,7 +241,6 @@ def stream_state_summary(spark: SparkSession, folder: str) -> DataFrame:
     deltas and adds them to the previous counts (at most fourteen rows)."""
     work = job_folder(spark, "stream_state_summary")
     counts = ChangeLogSink(os.path.join(work, "summary"), SUMMARY_ROWS)
-    rows = record_states(*log_streams(spark, folder))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         ends = batch.groupBy("name").agg(
@@ -244,7 +256,7 @@ def stream_state_summary(spark: SparkSession, folder: str) -> DataFrame:
         # Every state whose count changed is upserted, zero counts included.
         counts.write(new.coalesce(1), batch_id)
 
-    run_to_end(rows.writeStream.outputMode("append").foreachBatch(merge), os.path.join(work, "checkpoint"))
+    run_record_states(*log_streams(spark, folder), work, on_rows=merge)
     return counts.table(spark, ["state"], F.col("alarms") > 0)
 
 

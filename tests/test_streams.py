@@ -84,3 +84,65 @@ def test_summary_and_changes_streams(spark, split_folder):
     assert got == _table(jobs.state_summary(spark, source), "state", "alarms")
     assert sorted(stream_jobs.stream_state_changes(spark, source).collect()) == sorted(
         jobs.state_changes(spark, source).collect())
+
+
+@pytest.mark.parametrize("max_files", [1, None])
+def test_carry_scan_history_over_micro_batches(spark, split_folder, tmp_path, max_files):
+    """The history stream that seeds each micro-batch's scan with stored carries
+    equals the batch history, and its changes equal the batch changes."""
+    source, target = split_folder
+    stream = stream_jobs.run_record_states(
+        *stream_jobs.log_streams(spark, target, max_files_per_trigger=max_files), str(tmp_path / "c")
+    )
+    rows = stream.output(spark)
+    assert sorted(rows.select("name", "seq", "state").collect()) == sorted(jobs.state_history(spark, source).collect())
+    changes = rows.where(~F.col("has_previous") | ~F.col("previous_state").eqNullSafe(F.col("state")))
+    assert sorted(changes.select("name", "seq", "previous_state", "state").collect()) == sorted(
+        jobs.state_changes(spark, source).collect())
+
+
+def test_carry_scan_with_buckets_and_late_records(spark, root):
+    """A later batch with records older than applied ones, copies of applied
+    records, and a forced bucket width: equal to the per-alarm state machine."""
+    from klaxon.operators.slots import slot_log
+    from klaxon.streaming import history
+
+    source = os.path.join(root, "odd")
+    slots = slot_log(*AlarmLogs(spark, source).for_state())
+    first = slots.where(F.col("seq") % 3 != 0)
+    second = slots.where(F.col("seq") % 3 != 1)  # repeats a third of the first batch
+    empty = spark.createDataFrame([], history.CARRY)
+    rows1, carry1 = history.record_states(first, empty, span=None)
+    rows2, _ = history.record_states(second, carry1.join(second.select("name").distinct(), "name", "left_semi"), span=5)
+    for span in (None, 7):
+        r1, c1 = history.record_states(first, empty, span=span)
+        assert _ordered(r1.collect()) == _ordered(rows1.collect())
+    want = _machine_rows(spark, [first, second])
+    got = _ordered(tuple(r) for r in rows1.unionByName(rows2).collect())
+    assert got == want
+
+
+def _machine_rows(spark, batches):
+    """The per-alarm state machine's rows over the given batches, in order."""
+    from klaxon.streaming import alarm_machine
+
+    class Saved:
+        def __init__(self):
+            self.exists, self.get = False, None
+
+        def update(self, v):
+            self.exists, self.get = True, v
+
+    states, out = {}, []
+    for b in batches:
+        pdf = b.toPandas()
+        for name, g in pdf.groupby("name", sort=False):
+            st = states.setdefault(name, Saved())
+            for r in alarm_machine.advance((name,), iter([g]), st):
+                out.extend(r.itertuples(index=False, name=None))
+    return _ordered((n, int(s), st, p, bool(h)) for n, s, st, p, h in out)
+
+
+def _ordered(rows):
+    """Rows as tuples in a total order that tolerates nulls."""
+    return sorted((tuple(r) for r in rows), key=lambda t: tuple((v is None, "" if v is None else str(v)) for v in t))

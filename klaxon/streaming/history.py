@@ -10,8 +10,9 @@ whether a live override was ever seen, and whether a row was ever emitted.
   but still yields a row with the current state; a redelivered copy of an applied
   record yields nothing.
 * An override tombstone for a key that is not set yields no row (silent).
-* Each row carries the state before it, read off the same scan's exclusive running
-  values, so change-only and per-state count streams need no second pass.
+* Each row carries the state before it (the previous row's state, from a second
+  window over the same sorted partitions), so change-only and per-state count
+  streams need no second pass over the output.
 
 The scan input is the batch's rows plus the carry rows of the alarms it touches,
 so a batch costs in proportion to its own size and its alarms' carries, and a hot
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 
 from klaxon import schemas as S
 from klaxon.functions.criteria import compute_state
-from klaxon.operators.scan import Running, choose_span, running_scan
+from klaxon.operators.scan import Running, choose_span, previous_by_key, running_scan
 from klaxon.operators.slots import flags_from_slots, is_override_slot, shelving_kind
 from klaxon.streaming.sinks import ChangeLogSink
 
@@ -123,21 +124,22 @@ def _scan_inputs(batch: DataFrame, carry: DataFrame) -> DataFrame:
 
 def scan_batch(batch: DataFrame, carry: DataFrame, span: int | None = None) -> DataFrame:
     """The running values after every record of one micro-batch of the slot log,
-    given the stored carries of its alarms."""
+    given the stored carries of its alarms, with the state after each row and the
+    previous row's state and override slots (`prev_*`). Carry rows are kept, flagged,
+    since they hold the earlier batches' last seq per slot."""
     inputs = _scan_inputs(batch, carry)
     aggs = [Running(f"set_{s}", "last", f"in_{s}") for s in S.SLOTS]
-    aggs += [Running(f"prev_set_{s}", "last", f"in_{s}", exclusive=True) for s in S.SLOTS]
-    aggs += [Running(f"seq_{s}", "max", f"in_seq_{s}") for s in S.SLOTS]
     aggs += [
         Running("shelved_kind", "last", "in_kind"),
-        Running("prev_shelved_kind", "last", "in_kind", exclusive=True),
         Running("ever_overridden", "or", "in_ov"),
-        Running("prev_ever_overridden", "or", "in_ov", exclusive=True),
         Running("emitted", "or", "in_emit"),
         Running("has_previous", "or", "in_emit", exclusive=True),
     ]
     run = running_scan(inputs, ["name"], "seq", aggs, span, drop_copies=("slot", "deleted", "oneshot"))
-    return run.where(~F.col(_FROM_CARRY))
+    run = run.withColumn("state", _state_of(""))
+    # The state before a row is the state after the row before it (a silent row
+    # changes nothing); for a batch's first record, the carry row's.
+    return previous_by_key(run, ["name"], "seq", ["state", *[f"set_{s}" for s in S.OVERRIDE_TYPES]], span=span)
 
 
 def batch_rows(run: DataFrame) -> DataFrame:
@@ -145,26 +147,29 @@ def batch_rows(run: DataFrame) -> DataFrame:
     before_own = _slot_case({s: F.col(f"prev_set_{s}") for s in S.OVERRIDE_TYPES})
     silent = is_override_slot(F.col("slot")) & F.col("fresh") & F.col("deleted") & ~F.coalesce(before_own, F.lit(False))
     has_previous = F.coalesce(F.col("has_previous"), F.lit(False))
-    rows = run.where(~silent).select(
+    return run.where(~F.col(_FROM_CARRY) & ~silent).select(
         "name",
         "seq",
-        _state_of("").alias("state"),
-        F.when(has_previous, _state_of("prev_")).alias("previous_state"),
+        "state",
+        F.when(has_previous, F.col("prev_state")).alias("previous_state"),
         has_previous.alias("has_previous"),
     )
-    return rows
 
 
 def batch_carry(run: DataFrame) -> DataFrame:
-    """The new carry of every alarm of a scanned batch: its values after the batch."""
-    carried = [f"seq_{s}" for s in S.SLOTS] + [f"set_{s}" for s in S.SLOTS] + ["shelved_kind", "ever_overridden"]
-    last = run.groupBy("name").agg(F.max_by(F.struct(*carried, "emitted"), F.col("seq")).alias("c"))
-    new_carry = last.select(
+    """The new carry of every alarm of a scanned batch: its values after the batch,
+    and per slot the greatest seq applied so far."""
+    carried = [f"set_{s}" for s in S.SLOTS] + ["shelved_kind", "ever_overridden"]
+    last = run.groupBy("name").agg(
+        F.max_by(F.struct(*carried, "emitted"), F.col("seq")).alias("c"),
+        *[F.max(f"in_seq_{s}").alias(f"seq_{s}") for s in S.SLOTS],
+    )
+    return last.select(
         "name",
+        *[f"seq_{s}" for s in S.SLOTS],
         *[F.col(f"c.{c}").alias(c) for c in carried],
         F.coalesce(F.col("c.emitted"), F.lit(False)).alias("emitted"),
     )
-    return new_carry
 
 
 def record_states(batch: DataFrame, carry: DataFrame, span: int | None = None) -> tuple[DataFrame, DataFrame]:

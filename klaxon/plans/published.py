@@ -92,30 +92,38 @@ def compact_raw_records(raw: DataFrame) -> DataFrame:
 
 
 def raw_state_history(raw: DataFrame, span=AUTO) -> DataFrame:
-    """(name, topic, partition, offset, ts, state) after every raw record.
+    """(name, topic, partition, offset, ts, position, state) after every raw record.
 
     Raw offsets are ordered only within a topic partition, so the records of one
     alarm from different topics are put in one order by a per-record position: the
     record's timestamp, raised where needed so that it never runs backwards within
     its key's own offset order (so each key's records stay in offset order and the
     last row per alarm agrees with raw_effective_state), then topic, partition and
-    offset as tie-breaks. The history is the state-history scan over that order;
+    offset as tie-breaks; `position` is that timestamp, so (position, topic order,
+    partition, offset) orders an alarm's rows. The history is the state-history scan over that order;
     silent override tombstones yield no row, as in state_history."""
     reg, act, ov = typed_logs_from_raw(raw, order="offset", keep=["partition"])
-    slots = slot_log(reg, act, ov, extra=["ts", "partition"]).distinct().withColumn("ts_us", F.unix_micros(F.col("ts")))
+    slots = slot_log(reg, act, ov, extra=["ts", "partition"]).withColumn("ts_us", F.unix_micros(F.col("ts")))
     sp = choose_span(slots, "seq") if span == AUTO else span
-    pos = running_scan(slots, ["name", "slot"], "seq", [Running("pos_us", "max", "ts_us")], sp)
+    # Redelivered copies are dropped inside the scan's window (no separate shuffle).
+    pos = running_scan(
+        slots, ["name", "slot"], "seq", [Running("pos_us", "max", "ts_us")], sp,
+        drop_copies=["partition", "ts", "deleted", "oneshot"],
+    )
     topic_rank = (
         F.when(F.col("slot") == F.lit(S.REGISTERED_SLOT), 0).when(F.col("slot") == F.lit(S.ACTIVE_SLOT), 1).otherwise(2)
     )
     pos = pos.withColumn("topic_rank", topic_rank)
-    psp = choose_span(pos, "pos_us") if span == AUTO else span
+    # Positions are running maxima of the timestamps, so they span the same range
+    # with the same count: the width is measured on the input, not on the scan.
+    psp = choose_span(slots, "ts_us") if span == AUTO else span
     h = slot_history(pos, psp, order="pos_us", tiebreak=["topic_rank", "partition", "seq"])
     topic = F.when(F.col("topic_rank") == 0, F.lit(S.REGISTRATIONS_TOPIC)).when(
         F.col("topic_rank") == 1, F.lit(S.ACTIVATIONS_TOPIC)
     ).otherwise(F.lit(S.OVERRIDES_TOPIC))
     return h.where(~F.col("silent")).select(
-        "name", topic.alias("topic"), "partition", F.col("seq").alias("offset"), "ts", "state"
+        "name", topic.alias("topic"), "partition", F.col("seq").alias("offset"), "ts",
+        F.timestamp_micros(F.col("pos_us")).alias("position"), "state",
     )
 
 

@@ -85,3 +85,24 @@ def test_empty_registration_value_is_not_a_tombstone(spark, tmp_path):
     folder = _raw(spark, str(tmp_path / "r"), GOOD + [("alarm-registrations", 2, 2, TS, b"a1", b"")])
     with pytest.raises(Exception):
         jobs.decode_registered_records(spark, folder).collect()
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+@pytest.mark.parametrize("span", ["auto", 3])
+def test_raw_history_ends_in_the_raw_state(spark, root, dataset, span):
+    """Each alarm's last raw history row is its raw effective state (or a removal),
+    and no raw record yields two rows."""
+    from pyspark.sql import functions as F
+
+    from klaxon.plans import published
+    from klaxon.sources.logs import AlarmLogs
+
+    raw = AlarmLogs(spark, os.path.join(root, dataset)).raw()
+    h = published.raw_state_history(raw) if span == "auto" else published.raw_state_history(raw, span=span)
+    assert h.groupBy("topic", "partition", "offset").count().where(F.col("count") > 1).count() == 0
+    topic_order = F.when(F.col("topic") == S.REGISTRATIONS_TOPIC, 0).when(F.col("topic") == S.ACTIVATIONS_TOPIC, 1).otherwise(2)
+    order = F.struct("position", topic_order, "partition", "offset")
+    last = h.groupBy("name").agg(F.max_by("state", order).alias("state"))
+    got = {r["name"]: r["state"] for r in last.where(F.col("state").isNotNull()).collect()}
+    want = {r["name"]: r["state"] for r in published.raw_effective_state(raw).collect()}
+    assert got == want

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from klaxon.operators import joins
 from klaxon.operators.changelog import compact_log, named
 from klaxon.plans import incremental, published, reports, state, tables
-from klaxon.session import job_folder, stable_folder
+from klaxon.session import job_folder
 from klaxon.sources import raw as rawsrc
 from klaxon.sources.logs import PRESENCE_FIELD, REGISTERED, ACTIVE, OVERRIDE, AlarmLogs
 
@@ -32,7 +32,7 @@ def _write(df: DataFrame, spark: SparkSession, label: str, sort: list[str] | Non
     out = job_folder(spark, label)
     if sort:
         df = df.sortWithinPartitions(*sort)
-    df.write.mode("overwrite").parquet(out)
+    df.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -340,7 +340,7 @@ def raw_state_history(spark, folder):
 
 
 def write_state_log(spark, folder):
-    """Publish the state history as keyed records (overwriting on a rerun)."""
+    """Publish the state history as keyed records, in a new folder per run."""
     h = state.state_history(*_state_inputs(spark, folder))
-    target = stable_folder(spark, "state_log", folder)
+    target = job_folder(spark, "state_log")
     return published.write_records(published.state_log_records(h), target)

@@ -7,14 +7,16 @@ a live override was ever seen, plus the resulting state. Merging is the aggregat
 own combine step - per slot the record with the greater seq wins, `ever_overridden`
 is ORed - so applying a batch of records twice, or in pieces, gives the same table.
 
-The table is partitioned by a hash bucket of the name. An upsert reads only the
-buckets that the new records touch (partition pruning), re-aggregates their stored
-rows with the new ones and rewrites only those buckets (dynamic partition
-overwrite); every other bucket's files stay untouched. An alarm that ceases to
-exist keeps its row with a null state: it is deleted from the state table (the
-non-null rows), while its slots' seqs still reject any older record that arrives
-later. The merged rows are checkpointed before the rewrite, so the write never
-reads the files it replaces.
+The table is partitioned by a hash bucket of the name and kept in versions:
+`version=<n>/bucket=<b>`. An upsert reads only the buckets that the new records
+touch (partition pruning), re-aggregates their stored rows with the new ones and
+writes just those buckets as a new version; the current table takes each bucket
+from its latest version. Nothing is overwritten or removed, so a reader of an
+older version is never disturbed and a failed upsert leaves the table as it was
+(two concurrent upserts collide on the version folder and one fails). An alarm
+that ceases to exist keeps its row with a null state: it is deleted from the state
+table (the non-null rows), while its slots' seqs still reject any older record
+that arrives later.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from klaxon import schemas as S
 from klaxon.operators.slots import shelving_kind, slot_column, slot_log, with_flags
 
 BUCKET = "bucket"
+VERSION = "version"
 DEFAULT_BUCKETS = 64
 
 
@@ -82,26 +85,39 @@ def _finish(rows: DataFrame, n_buckets: int) -> DataFrame:
     return _criteria_columns(rows).withColumn(BUCKET, _bucket(n_buckets)).select(*STORE_COLUMNS)
 
 
+def _version_folder(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/{VERSION}={int(version)}"
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """The current stored table: each bucket from its latest version."""
+    written = spark.read.parquet(path)
+    latest = written.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
+    return written.join(latest, [BUCKET, VERSION]).select(*STORE_COLUMNS)
+
+
 def build_store(spark: SparkSession, registered, active, override, path: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Write the stored state table of the given logs to `path`."""
+    """Write the stored state table of the given logs as version 0 of a new store
+    at `path`."""
     store = _finish(records_to_store(slot_log(registered, active, override)), n_buckets)
-    store.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    return spark.read.parquet(path)
+    store.write.mode("errorifexists").partitionBy(BUCKET).parquet(_version_folder(path, 0))
+    return read_store(spark, path)
 
 
 def upsert(spark: SparkSession, registered, active, override, path: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge newer log records into the stored table at `path`; only the buckets
-    they touch are read and rewritten."""
+    they touch are read, and only those are written, as a new version."""
     new = records_to_store(slot_log(registered, active, override)).withColumn(BUCKET, _bucket(n_buckets))
+    # At most n_buckets small rows.
     touched = [r[BUCKET] for r in new.select(BUCKET).distinct().collect()]
     if not touched:
-        return spark.read.parquet(path)
-    stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+        return read_store(spark, path)
+    version = spark.read.parquet(path).agg(F.max(VERSION)).first()[0] + 1
+    stored = read_store(spark, path).where(F.col(BUCKET).isin(touched))
     keep = [c for c in STORE_COLUMNS if c not in ("state", BUCKET)]
     merged = _finish(combine(stored.select(*keep).unionByName(new.select(*keep))), n_buckets)
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
-    return spark.read.parquet(path)
+    merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(_version_folder(path, version))
+    return read_store(spark, path)
 
 
 def stored_states(store: DataFrame) -> DataFrame:

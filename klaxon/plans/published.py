@@ -60,9 +60,9 @@ def state_log_records(states: DataFrame, seq: str | None = "seq") -> DataFrame:
 
 
 def write_records(records: DataFrame, folder: str) -> DataFrame:
-    """Write records as Parquet, replacing an earlier run's output, and return the
-    written table (which also cuts the lineage)."""
-    records.write.mode("overwrite").parquet(folder)
+    """Write records as Parquet to a new folder and return the written table (which
+    also cuts the lineage). An existing folder is an error, never replaced."""
+    records.write.mode("errorifexists").parquet(folder)
     return records.sparkSession.read.parquet(folder)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import tempfile
 import uuid
@@ -47,10 +46,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder for one run of a job, under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "klaxon", f"{label}-{uuid.uuid4().hex[:12]}")
-
-
-def stable_folder(spark: SparkSession, label: str, source: str) -> str:
-    """The same folder for every run of a job over the same input, so that a rerun
-    replaces its earlier output instead of adding to it."""
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return os.path.join(checkpoint_root(spark), "klaxon", f"{label}-{digest}")

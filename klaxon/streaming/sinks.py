@@ -2,17 +2,20 @@
 
 File sinks accept only append mode, so keyed results that change (a state per
 alarm, a count per state) are published as a *change log*: every micro-batch writes
-its updated rows to its own folder `batch=<id>` under the sink, overwriting that
-folder if the batch is replayed after a failure (so a replay is idempotent). The
-current table is the latest row per key over all batches, with deletion markers
-dropped - the same upsert semantics as a compacted topic. Readers never see a
-half-written batch: Spark's file commit protocol publishes a folder only when the
-batch's write job succeeds.
+its updated rows to a new folder `batch=<id>/attempt=<unique id>` under the sink.
+Nothing is overwritten or removed: a batch replayed after a failure writes another
+attempt, and readers take one attempt per batch (the smallest id). Attempts of a
+batch are equal, since a replay reads the same input and the same earlier batches.
+The current table is the latest row per key over all batches, with deletion
+markers dropped - the same upsert semantics as a compacted topic. Readers never see
+a half-written attempt: Spark's file commit protocol publishes its files only when
+the write job succeeds.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +25,7 @@ from pyspark.sql import types as T
 from klaxon.operators.changelog import latest_by_key
 
 BATCH = "batch"
+ATTEMPT = "attempt"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -53,15 +57,20 @@ class ChangeLogSink:
         return os.path.join(self.folder, f"{BATCH}={int(batch_id)}")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self.batch_folder(batch_id))
+        attempt = os.path.join(self.batch_folder(batch_id), f"{ATTEMPT}={uuid.uuid4().hex}")
+        df.write.mode("errorifexists").parquet(attempt)
 
     def log(self, spark: SparkSession) -> DataFrame:
-        """All upserts, with the batch id column."""
-        full = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
+        """All upserts, with the batch id column; one attempt per batch."""
+        full = T.StructType(
+            self.schema.fields + [T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())]
+        )
         try:
-            return spark.read.schema(full).parquet(self.folder)
+            written = spark.read.schema(full).parquet(self.folder)
         except AnalysisException:
-            return spark.createDataFrame([], full)
+            return spark.createDataFrame([], full).drop(ATTEMPT)
+        chosen = written.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+        return written.join(chosen, [BATCH, ATTEMPT]).drop(ATTEMPT)
 
     def table(
         self,

@@ -29,6 +29,7 @@ CASES = {
     "unregistered_alarms": (jobs.unregistered_alarms, state.UNREGISTERED_ALARMS_SQL),
     "join_overrides": (jobs.join_overrides, state.JOIN_OVERRIDES_SQL),
     "compacted_effective_state": (jobs.compacted_effective_state, state.COMPACTED_EFFECTIVE_STATE_SQL),
+    "incremental_effective_state": (jobs.incremental_effective_state, state.EFFECTIVE_STATE_SQL),
     "state_at_seq": (jobs.state_at_seq, state.STATE_AT_SEQ_SQL),
     "state_at_time": (jobs.state_at_time, state.STATE_AT_TIME_SQL),
     "state_changes": (jobs.state_changes, state.STATE_CHANGES_SQL),

@@ -144,7 +144,7 @@ def test_state_table_sink_round_trip(spark, scenario_folder):
     records = jobs.write_state_log(spark, scenario_folder)
     assert _final(replay_state_log(records)) == _final(jobs.effective_state(spark, scenario_folder))
     written = records.count()
-    # A rerun replaces the earlier output instead of adding to it.
+    # A rerun publishes the same records again, to a folder of its own.
     assert jobs.write_state_log(spark, scenario_folder).count() == written
 
 

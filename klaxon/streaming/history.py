@@ -33,7 +33,7 @@ from klaxon import schemas as S
 from klaxon.functions.criteria import compute_state
 from klaxon.operators.scan import Running, choose_span, previous_by_key, running_scan
 from klaxon.operators.slots import flags_from_slots, is_override_slot, shelving_kind
-from klaxon.streaming.sinks import ChangeLogSink
+from klaxon.streaming.sinks import DEFAULT_COMPACT_EVERY, ChangeLogSink
 
 ROWS = T.StructType(
     [
@@ -184,9 +184,9 @@ class RecordStateStream:
     """The per-record state stream's stored output (`work/rows`) and carries
     (`work/carry`); `process` is a `foreachBatch` function."""
 
-    def __init__(self, work: str, on_rows=None):
+    def __init__(self, work: str, on_rows=None, compact_every: int = DEFAULT_COMPACT_EVERY):
         self.rows = ChangeLogSink(os.path.join(work, "rows"), ROWS)
-        self.carry = ChangeLogSink(os.path.join(work, "carry"), CARRY)
+        self.carry = ChangeLogSink(os.path.join(work, "carry"), CARRY, keys=["name"], compact_every=compact_every)
         self.on_rows = on_rows
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

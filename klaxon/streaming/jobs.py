@@ -37,7 +37,7 @@ from klaxon.sources import raw as rawsrc
 from klaxon.sources.logs import ACTIVE, OVERRIDE, RAW, REGISTERED, STATE_FIELDS, narrow_schema, table_path
 from klaxon.streaming import alarm_machine
 from klaxon.streaming.history import RecordStateStream
-from klaxon.streaming.sinks import ChangeLogSink, run_to_end, stream_table
+from klaxon.streaming.sinks import DEFAULT_COMPACT_EVERY, ChangeLogSink, run_to_end, stream_table
 
 STATE_ROWS = T.StructType([T.StructField("name", T.StringType()), T.StructField("state", T.StringType())])
 
@@ -65,9 +65,11 @@ def effective_state_updates(registered: DataFrame, active: DataFrame, override:
     return slot_criteria(slot_log(registered, active, override)).select("name", "state")
 
 
-def run_effective_state(registered, active, override, work: str) -> ChangeLogSink:
+def run_effective_state(
+    registered, active, override, work: str, compact_every: int = DEFAULT_COMPACT_EVERY
+) -> ChangeLogSink:
     """Keep the state table in `work/states` current; checkpoint in `work/checkpoint`."""
-    sink = ChangeLogSink(os.path.join(work, "states"), STATE_ROWS)
+    sink = ChangeLogSink(os.path.join(work, "states"), STATE_ROWS, keys=["name"], compact_every=compact_every)
     writer = effective_state_updates(registered, active, override).writeStream.outputMode("update").foreachBatch(sink.write)
     run_to_end(writer, os.path.join(work, "checkpoint"))
     return sink
@@ -108,7 +110,7 @@ def stream_override_rollup(spark: SparkSession, folder: str) -> DataFrame:
     rollup = slot_criteria(override_slots(ov)).select(
         "name", *S.OVERRIDE_FLAGS, F.coalesce(F.col("ever_overridden"), F.lit(False)).alias("exists")
     )
-    sink = ChangeLogSink(os.path.join(work, "rollup"), ROLLUP_ROWS)
+    sink = ChangeLogSink(os.path.join(work, "rollup"), ROLLUP_ROWS, keys=["name"])
     run_to_end(rollup.writeStream.outputMode("update").foreachBatch(sink.write), os.path.join(work, "checkpoint"))
     return sink.table(spark, ["name"], F.col("exists")).drop("exists")
 
@@ -123,7 +125,7 @@ def stream_compact_log(spark: SparkSession, folder: str) -> DataFrame:
     ov = stream_table(spark, table_path(folder, OVERRIDE), S.OVERRIDE_LOG)
     latest = named(ov).groupBy("name", "type").agg(F.max_by(F.struct("seq", "ts", "value"), F.col("seq")).alias("r"))
     rows = latest.select("name", "type", "r.seq", "r.ts", "r.value")
-    sink = ChangeLogSink(os.path.join(work, "compacted"), COMPACT_ROWS)
+    sink = ChangeLogSink(os.path.join(work, "compacted"), COMPACT_ROWS, keys=["name", "type"])
     run_to_end(rows.writeStream.outputMode("update").foreachBatch(sink.write), os.path.join(work, "checkpoint"))
     return sink.table(spark, ["name", "type"])
 
@@ -142,7 +144,7 @@ def stream_list_state(spark: SparkSession, folder: str) -> DataFrame:
         F.max_by(F.struct("state", F.concat(F.col("name"), F.lit("="), rawsrc.utf8_text(F.col("value"))).alias("line")), F.col("offset")).alias("r")
     )
     rows = latest.select("name", "r.state", F.when(F.col("r.state").isNotNull(), F.col("r.line")).alias("line"))
-    sink = ChangeLogSink(os.path.join(work, "listing"), LISTING_ROWS)
+    sink = ChangeLogSink(os.path.join(work, "listing"), LISTING_ROWS, keys=["name"])
     run_to_end(rows.writeStream.outputMode("update").foreachBatch(sink.write), os.path.join(work, "checkpoint"))
     return sink.table(spark, ["name"], F.col("state").isNotNull())
 
@@ -153,7 +155,7 @@ def stream_raw_effective_state(spark: SparkSession, folder: str) -> DataFrame:
     records, next to the state table."""
     work = job_folder(spark, "stream_raw_effective_state")
     updates = effective_state_updates(*typed_logs_from_raw(raw_stream(spark, folder), dedup=False))
-    states = ChangeLogSink(os.path.join(work, "states"), STATE_ROWS)
+    states = ChangeLogSink(os.path.join(work, "states"), STATE_ROWS, keys=["name"])
     published = ChangeLogSink(
         os.path.join(work, "state_log"),
         T.StructType([T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())]),
@@ -208,10 +210,12 @@ def _append(spark, rows: DataFrame, work: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(out)
 
 
-def run_record_states(registered, active, override, work: str, on_rows=None) -> RecordStateStream:
+def run_record_states(
+    registered, active, override, work: str, on_rows=None, compact_every: int = DEFAULT_COMPACT_EVERY
+) -> RecordStateStream:
     """Run the per-record state stream into `work` (rows, carries, checkpoint);
     `on_rows(rows, batch_id)` also sees each batch's written rows."""
-    stream = RecordStateStream(work, on_rows)
+    stream = RecordStateStream(work, on_rows, compact_every)
     slots = slot_log(registered, active, override)
     run_to_end(slots.writeStream.foreachBatch(stream.process), os.path.join(work, "checkpoint"))
     return stream
@@ -240,7 +244,7 @@ def stream_state_summary(spark: SparkSession, folder: str) -> DataFrame:
     micro-batch turns its alarms' first previous state and last state into -1/+1
     deltas and adds them to the previous counts (at most fourteen rows)."""
     work = job_folder(spark, "stream_state_summary")
-    counts = ChangeLogSink(os.path.join(work, "summary"), SUMMARY_ROWS)
+    counts = ChangeLogSink(os.path.join(work, "summary"), SUMMARY_ROWS, keys=["state"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         ends = batch.groupBy("name").agg(

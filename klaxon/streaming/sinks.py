@@ -10,6 +10,11 @@ The current table is the latest row per key over all batches, with deletion
 markers dropped - the same upsert semantics as a compacted topic. Readers never see
 a half-written attempt: Spark's file commit protocol publishes its files only when
 the write job succeeds.
+
+A sink read as a table can be compacted: every `compact_every` batches it writes a
+snapshot of the latest row per key (deletion markers kept) under `_snapshots`, and
+the table is then read from the newest snapshot plus the batches after it, so a
+long-running stream's per-batch cost does not grow with its age.
 """
 
 from __future__ import annotations
@@ -26,6 +31,8 @@ from klaxon.operators.changelog import latest_by_key
 
 BATCH = "batch"
 ATTEMPT = "attempt"
+SNAPSHOTS = "_snapshots"
+DEFAULT_COMPACT_EVERY = 50
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -47,11 +54,16 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files
 
 
 class ChangeLogSink:
-    """A folder of per-batch upserts, read back as a table by key."""
+    """A folder of per-batch upserts, read back as a table by key. With `keys`, the
+    sink snapshots its table every `compact_every` batches."""
 
-    def __init__(self, folder: str, schema: T.StructType):
+    def __init__(
+        self, folder: str, schema: T.StructType, keys: list[str] | None = None, compact_every: int = DEFAULT_COMPACT_EVERY
+    ):
         self.folder = folder
         self.schema = schema
+        self.keys = list(keys) if keys else None
+        self.compact_every = compact_every
 
     def batch_folder(self, batch_id: int) -> str:
         return os.path.join(self.folder, f"{BATCH}={int(batch_id)}")
@@ -59,6 +71,32 @@ class ChangeLogSink:
     def write(self, df: DataFrame, batch_id: int) -> None:
         attempt = os.path.join(self.batch_folder(batch_id), f"{ATTEMPT}={uuid.uuid4().hex}")
         df.write.mode("errorifexists").parquet(attempt)
+        if self.keys and self.compact_every and (int(batch_id) + 1) % self.compact_every == 0:
+            self.compact(df.sparkSession, batch_id)
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Snapshot the table as of `batch_id` (its latest row per key, markers kept)."""
+        snapshot = self._table(spark, self.keys, before_batch=int(batch_id) + 1)
+        folder = os.path.join(self.folder, SNAPSHOTS, f"{BATCH}={int(batch_id)}", f"{ATTEMPT}={uuid.uuid4().hex}")
+        snapshot.drop(BATCH).write.mode("errorifexists").parquet(folder)
+
+    def _snapshot(self, spark: SparkSession, before_batch: int | None) -> tuple[DataFrame, int] | None:
+        """The newest snapshot below `before_batch` and its batch id, or None."""
+        full = T.StructType(
+            self.schema.fields + [T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())]
+        )
+        try:
+            snaps = spark.read.schema(full).parquet(os.path.join(self.folder, SNAPSHOTS))
+        except AnalysisException:
+            return None
+        if before_batch is not None:
+            snaps = snaps.where(F.col(BATCH) < F.lit(int(before_batch)))
+        # Partition values only: one small row.
+        newest = snaps.select(BATCH, ATTEMPT).distinct().orderBy(F.col(BATCH).desc(), F.col(ATTEMPT)).first()
+        if newest is None:
+            return None
+        rows = snaps.where((F.col(BATCH) == F.lit(newest[BATCH])) & (F.col(ATTEMPT) == F.lit(newest[ATTEMPT])))
+        return rows.drop(ATTEMPT), int(newest[BATCH])
 
     def log(self, spark: SparkSession) -> DataFrame:
         """All upserts, with the batch id column; one attempt per batch."""
@@ -83,14 +121,21 @@ class ChangeLogSink:
         """The latest upsert per key (by batch, then `order` within a batch), without
         rows for which `live` is false; only batches below `before_batch` if given
         (so that a replayed batch never reads its own earlier output)."""
-        log = self.log(spark)
-        if before_batch is not None:
-            log = log.where(F.col(BATCH) < F.lit(int(before_batch)))
-        cur = latest_by_key(log, keys, [BATCH] + list(order or []))
+        cur = self._table(spark, keys, order, before_batch)
         if live is not None:
             cur = cur.where(live)
         return cur.drop(BATCH)
 
+    def _table(self, spark, keys, order=None, before_batch=None) -> DataFrame:
+        log = self.log(spark)
+        if before_batch is not None:
+            log = log.where(F.col(BATCH) < F.lit(int(before_batch)))
+        found = self._snapshot(spark, before_batch) if self.keys else None
+        if found is not None:
+            snapshot, start = found
+            log = snapshot.unionByName(log.where(F.col(BATCH) > F.lit(start)))
+        return latest_by_key(log, keys, [BATCH] + list(order or []))
+
 
 def run_to_end(writer, checkpoint: str):
     """Start a stream writer with a checkpoint, process everything available, stop."""

@@ -146,3 +146,20 @@ def _machine_rows(spark, batches):
 def _ordered(rows):
     """Rows as tuples in a total order that tolerates nulls."""
     return sorted((tuple(r) for r in rows), key=lambda t: tuple((v is None, "" if v is None else str(v)) for v in t))
+
+
+@pytest.mark.parametrize("compact_every", [1, 3])
+def test_compacted_sinks(spark, split_folder, tmp_path, compact_every):
+    """With snapshots every few batches, the state table and the carried history
+    stream still equal the batch results."""
+    source, target = split_folder
+    streams = stream_jobs.log_streams(spark, target, max_files_per_trigger=1)
+    sink = stream_jobs.run_effective_state(*streams, str(tmp_path / "s"), compact_every=compact_every)
+    assert os.path.isdir(os.path.join(sink.folder, "_snapshots"))
+    assert _table(stream_jobs.state_table(spark, sink)) == _table(jobs.effective_state(spark, source))
+    stream = stream_jobs.run_record_states(
+        *stream_jobs.log_streams(spark, target, max_files_per_trigger=1), str(tmp_path / "h"), compact_every=compact_every
+    )
+    assert os.path.isdir(os.path.join(stream.carry.folder, "_snapshots"))
+    got = stream.output(spark).select("name", "seq", "state")
+    assert sorted(got.collect()) == sorted(jobs.state_history(spark, source).collect())

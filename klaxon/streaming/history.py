@@ -17,8 +17,9 @@ whether a live override was ever seen, and whether a row was ever emitted.
 The scan input is the batch's rows plus the carry rows of the alarms it touches,
 so a batch costs in proportion to its own size and its alarms' carries, and a hot
 alarm is spread over buckets by the scan like any other key. Rows and carries are
-written per batch id into change-log folders; a replayed batch overwrites its own
-output and reads only the carries of earlier batches, so recovery is exact.
+written per batch id into change-log folders; a batch replayed after a failure
+writes another, equal attempt (readers take one per batch) and reads only the
+carries of earlier batches, so recovery is exact.
 """
 
 from __future__ import annotations

@@ -125,6 +125,13 @@ def state_transition_counts(spark, folder):
     return state.state_transition_counts(state.state_changes(h, span=span))
 
 
+def state_durations(spark, folder):
+    """How long each alarm stayed in each state, in separate stays, history records
+    and log positions, and whether it is in the state now."""
+    h, span = _history(spark, folder)
+    return state.state_durations(h, span=span)
+
+
 def deleted_alarms(spark, folder):
     return state.deleted_alarms(state.state_history(*_state_inputs(spark, folder)))
 

@@ -21,7 +21,7 @@ from klaxon.functions.criteria import (
     state_of_bits,
     subtract_criteria,
 )
-from klaxon.operators.scan import Running, choose_span, previous_by_key, running_scan
+from klaxon.operators.scan import Running, choose_span, next_by_key, previous_by_key, running_scan
 from klaxon.operators.slots import (
     flags_from_slots,
     is_override_slot,
@@ -442,3 +442,26 @@ def _bounded_state_sql(condition: str) -> str:
 
 STATE_AT_SEQ_SQL = _bounded_state_sql(f"seq <= {MID_SEQ_SQL}")
 STATE_AT_TIME_SQL = _bounded_state_sql(f"ts <= {MID_TS_SQL}")
+
+
+def state_durations(history: DataFrame, span: int | str | None = AUTO) -> DataFrame:
+    """(name, state, stays, records, positions, current) per alarm and state it has
+    held: the number of separate stays in the state, the history rows in it, the log
+    positions it lasted (from each row's seq to the next row's; the open stay counts
+    up to the alarm's last row), and whether the alarm is in it now. Rows with a
+    null state (the alarm did not exist) are left out."""
+    if span == AUTO:
+        span = choose_span(history, "seq")
+    n = next_by_key(history, ["name"], "seq", ["seq"], span=span)
+    p = previous_by_key(n, ["name"], "seq", ["state"], span=span)
+    starts = ~F.col("prev_exists") | ~F.col("prev_state").eqNullSafe(F.col("state"))
+    return (
+        p.where(F.col("state").isNotNull())
+        .groupBy("name", "state")
+        .agg(
+            F.sum(F.when(starts, 1).otherwise(0)).cast("bigint").alias("stays"),
+            F.count(F.lit(1)).alias("records"),
+            F.coalesce(F.sum(F.col("next_seq") - F.col("seq")), F.lit(0)).cast("bigint").alias("positions"),
+            F.bool_or(~F.col("next_exists")).alias("current"),
+        )
+    )

@@ -125,6 +125,12 @@ def state_transition_counts(spark, folder):
     return state.state_transition_counts(state.state_changes(h, span=span))
 
 
+def override_effect(spark, folder):
+    """Per override type: the existing alarms it applies to, and how many of them it
+    changes the state of."""
+    return state.override_effect(*_state_inputs(spark, folder))
+
+
 def state_durations(spark, folder):
     """How long each alarm stayed in each state, in separate stays, history records
     and log positions, and whether it is in the state now."""

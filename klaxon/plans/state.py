@@ -465,3 +465,29 @@ def state_durations(history: DataFrame, span: int | str | None = AUTO) -> DataFr
             F.bool_or(~F.col("next_exists")).alias("current"),
         )
     )
+
+
+def override_type_flags(override_type: str) -> list[str]:
+    """The criteria flags an override type sets."""
+    if override_type == "Shelved":
+        return ["oneshot_shelved", "continuous_shelved"]
+    return [f for f, s in S.FLAG_SLOT.items() if s == override_type]
+
+
+def override_effect(registered, active, override) -> DataFrame:
+    """(type, alarms, changed) per override type: how many existing alarms have a
+    flag of that type set, and how many of them would resolve to a different state
+    without it - the overrides that actually hide or alter annunciation. One global
+    aggregate, combined map-side; seven rows, zeros included."""
+    c = existing_criteria(registered, active, override)
+    flags = {f: F.col(f) for f in S.FLAGS}
+    aggs, rows = [], []
+    for i, t in enumerate(S.OVERRIDE_TYPES):
+        own = override_type_flags(t)
+        set_flags = [F.coalesce(F.col(f), F.lit(False)) for f in own]
+        on = F.greatest(*set_flags) if len(set_flags) > 1 else set_flags[0]
+        without = compute_state({**flags, **{f: F.lit(False) for f in own}})
+        aggs.append(F.count(F.when(on, F.lit(1))).alias(f"a{i}"))
+        aggs.append(F.count(F.when(on & (without != F.col("state")), F.lit(1))).alias(f"c{i}"))
+        rows.append(F.struct(F.lit(t).alias("type"), F.col(f"a{i}").alias("alarms"), F.col(f"c{i}").alias("changed")))
+    return c.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*")

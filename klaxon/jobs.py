@@ -125,6 +125,13 @@ def state_transition_counts(spark, folder):
     return state.state_transition_counts(state.state_changes(h, span=span))
 
 
+def registration_gaps(spark, folder):
+    """Stretches in which an alarm existed without a registration."""
+    inputs = _state_inputs(spark, folder)
+    span = state.history_span(*inputs)
+    return state.registration_gaps(state.flagged_history(*inputs, span=span), span=span)
+
+
 def override_effect(spark, folder):
     """Per override type: the existing alarms it applies to, and how many of them it
     changes the state of."""

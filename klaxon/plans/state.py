@@ -491,3 +491,34 @@ def override_effect(registered, active, override) -> DataFrame:
         aggs.append(F.count(F.when(on & (without != F.col("state")), F.lit(1))).alias(f"c{i}"))
         rows.append(F.struct(F.lit(t).alias("type"), F.col(f"a{i}").alias("alarms"), F.col(f"c{i}").alias("changed")))
     return c.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def flagged_history(registered, active, override, span: int | str | None = AUTO) -> DataFrame:
+    """(name, seq, registered, active, exists, state) after every emitted record."""
+    if span == AUTO:
+        span = history_span(registered, active, override)
+    h = slot_history(slot_log(registered, active, override), span, drop_copies=SLOT_RECORD)
+    return h.where(~F.col("silent")).select("name", "seq", "registered", "active", "exists", "state")
+
+
+def registration_gaps(flagged: DataFrame, span: int | None = None) -> DataFrame:
+    """(name, start_seq, end_seq, records, active_in_gap): each maximal run of an
+    alarm's history rows in which it exists (active or overridden) while not
+    registered. `end_seq` is the seq of the first row after the run (registered
+    again, or gone); null while the gap is still open."""
+    gap = F.col("exists") & ~F.col("registered")
+    g = flagged.withColumn("gap", gap)
+    g = previous_by_key(g, ["name"], "seq", ["gap"], span=span)
+    g = next_by_key(g, ["name"], "seq", ["seq"], span=span)
+    start = F.col("gap") & ~F.coalesce(F.col("prev_gap"), F.lit(False))
+    g = g.withColumn("start_in", F.when(start, F.col("seq")))
+    g = running_scan(g, ["name"], "seq", [Running("start_seq", "last", "start_in")], span)
+    return (
+        g.where(F.col("gap"))
+        .groupBy("name", "start_seq")
+        .agg(
+            F.max_by(F.col("next_seq"), F.col("seq")).alias("end_seq"),
+            F.count(F.lit(1)).alias("records"),
+            F.bool_or("active").alias("active_in_gap"),
+        )
+    )

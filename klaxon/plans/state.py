@@ -522,3 +522,18 @@ def registration_gaps(flagged: DataFrame, span: int | None = None) -> DataFrame:
             F.bool_or("active").alias("active_in_gap"),
         )
     )
+
+
+def _override_effect_sql(override_type: str) -> str:
+    own = override_type_flags(override_type)
+    cleared = ", ".join(f"FALSE AS {f}" for f in own)
+    on = " OR ".join(own)
+    return f"""SELECT '{override_type}' AS type, count(*) FILTER (WHERE own_on) AS alarms,
+    count(*) FILTER (WHERE own_on AND state_without <> state) AS changed
+FROM (SELECT *, {STATE_CASE_SQL} AS state_without
+      FROM (SELECT * REPLACE ({cleared}), ({on}) AS own_on FROM criteria WHERE exists_now))"""
+
+
+# Per override type, the state each existing alarm would have with that type's
+# flags cleared, compared with its state.
+OVERRIDE_EFFECT_SQL = CRITERIA_SQL + "\nUNION ALL\n".join(_override_effect_sql(t) for t in S.OVERRIDE_TYPES)

@@ -537,3 +537,19 @@ FROM (SELECT *, {STATE_CASE_SQL} AS state_without
 # Per override type, the state each existing alarm would have with that type's
 # flags cleared, compared with its state.
 OVERRIDE_EFFECT_SQL = CRITERIA_SQL + "\nUNION ALL\n".join(_override_effect_sql(t) for t in S.OVERRIDE_TYPES)
+
+# Per alarm and state: stays, history rows, positions to the next row, and whether
+# the last row is in it.
+STATE_DURATIONS_SQL = f"""WITH h AS ({STATE_HISTORY_SQL}),
+w AS (
+    SELECT *, lead(seq) OVER (PARTITION BY name ORDER BY seq) AS next_seq,
+        lag(state) OVER (PARTITION BY name ORDER BY seq) AS prev_state,
+        row_number() OVER (PARTITION BY name ORDER BY seq) AS rn
+    FROM h
+)
+SELECT name, state,
+    count(*) FILTER (WHERE rn = 1 OR prev_state IS DISTINCT FROM state)::BIGINT AS stays,
+    count(*)::BIGINT AS records,
+    coalesce(sum(next_seq - seq), 0)::BIGINT AS positions,
+    bool_or(next_seq IS NULL) AS current
+FROM w WHERE state IS NOT NULL GROUP BY name, state"""

@@ -36,6 +36,7 @@ CASES = {
     "state_transition_counts": (jobs.state_transition_counts, state.STATE_TRANSITION_COUNTS_SQL),
     "deleted_alarms": (jobs.deleted_alarms, state.DELETED_ALARMS_SQL),
     "override_effect": (jobs.override_effect, state.OVERRIDE_EFFECT_SQL),
+    "state_durations": (jobs.state_durations, state.STATE_DURATIONS_SQL),
     "write_state_log": (jobs.write_state_log, state.WRITE_STATE_LOG_SQL),
     "alarm_board": (jobs.alarm_board, reports.ALARM_BOARD_SQL),
     "state_by_location": (jobs.state_by_location, reports.STATE_BY_LOCATION_SQL),

@@ -94,13 +94,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _unlinked(percent: int):
     """Of one block of a bucket, the pairs of nodes of different components that may be similar.
-    A pair is looked at only in the first band that it shares. The margin is six standard
-    deviations of the share of equal coordinates."""
+    A pair is looked at only in the first band that it shares. Two sets have no more in common
+    than each has shingles that some other row shares; that rules out most pairs. The margin on equal
+    coordinates is six standard deviations."""
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
         band, left, right = key[0].as_py(), key[2].as_py(), key[3].as_py()
         rows = table.sort_by("node")
-        node, group, size, side = (rows[c].to_numpy() for c in ("node", "component", "n_shingles", "block"))
+        node, group, size, side, shared = (rows[c].to_numpy() for c in ("node", "component", "n_shingles", "block", "shared"))
         bands = np.array(rows["bands"].to_pylist(), np.int64).reshape(len(node), -1)
         bins = np.frombuffer(b"".join(rows["coordinates"].to_pylist()), np.uint8).reshape(len(node), -1)
         share = percent / 100
@@ -109,7 +110,8 @@ def _unlinked(percent: int):
         others = np.flatnonzero(side == right)
         for i in np.flatnonzero(side == left):
             j = others[(group[others] != group[i]) & ((side[others] != side[i]) | (node[others] > node[i]))]
-            j = j[100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j])]
+            common = np.minimum(shared[i], shared[j])
+            j = j[100 * common >= percent * (size[i] + size[j] - common)]
             j = j[~(bands[j, :band] == bands[i, :band]).any(axis=1)]
             j = j[(bins[j] == bins[i]).sum(axis=1) >= least]
             found.append(np.stack([np.full(len(j), node[i]), node[j]]))
@@ -148,20 +150,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     links = written(_verified(pairs, sets, percent), "links")
     found = components(links)
     state = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    spread = state.select("node", "component", "n_shingles", "bands", "coordinates", F.posexplode("bands").alias("band", "bucket"))
+    spread = state.select("node", "component", F.posexplode("bands").alias("band", "bucket"))
     open_buckets = (
-        state.select("component", F.posexplode("bands").alias("band", "bucket"))
-        .groupBy("band", "bucket")
+        spread.groupBy("band", "bucket")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
         .where("low < high")
         .select("band", "bucket", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
     )
+    members = written(spread.join(open_buckets, ["band", "bucket"]), "open")
+    own = members.select("node").distinct().join(sets, "node").select("node", F.explode("shingles").alias("shingle"))
+    alone = own.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("times")).where("times = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    traits = members.select("node").distinct().join(nodes, "node").join(alone, "node", "left")
+    traits = traits.select("node", "n_shingles", "bands", "coordinates", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("shared"))
     blocks = (
-        spread.join(open_buckets, ["band", "bucket"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-        .select("band", "bucket", "left", "right", "block", "node", "component", "n_shingles", "bands", "coordinates")
+        .select("band", "bucket", "left", "right", "block", "node", "component")
+        .join(traits, "node")
     )
     rest = blocks.groupBy("band", "bucket", "left", "right").applyInArrow(_unlinked(percent), "a long, b long")
     late = _verified(written(rest.distinct(), "pairs"), sets, percent)

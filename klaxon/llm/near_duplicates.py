@@ -128,8 +128,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     if the similarity of their sets is `percent` or more. `component` numbers the groups, null
     for a row without words.
 
-    First every member of a bucket is compared with the bucket's smallest member. That links most
-    of a large group, for one pair per member. What is still in different components but shares a
+    First every member of a bucket is compared with the member that has the least share of shingles
+    of its own, which is the likeliest original. That links most of a large group, for one pair per
+    member. What is still in different components but shares a
     bucket is then compared in blocks by sketch, and what may be similar is verified on full sets."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key("text").alias("text_key"), "text")
     schema = "doc_id long, text_key binary, n_shingles long, set_key binary, bands array<long>, coordinates binary"
@@ -140,30 +141,33 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     nodes = written(classes.select(F.monotonically_increasing_id().alias("node"), "set_key", "one.*"), "classes")
 
     member = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
-    least = member.groupBy("band", "bucket").agg(F.min("node").alias("b"), F.count("*").alias("members")).where("members > 1")
-    pairs = written(member.join(least, ["band", "bucket"]).where("node > b").select(F.col("node").alias("a"), "b").distinct(), "pairs")
-
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes, "node").select("node", "text_key")
+    several = member.groupBy("band", "bucket").agg(F.count("*").alias("members")).where("members > 1").select("band", "bucket")
+    member = written(member.join(several, ["band", "bucket"]), "members")
+    wanted = member.select("node").distinct().join(nodes, "node").select("node", "text_key")
     texts = rows.groupBy("text_key").agg(F.first("text").alias("text"))
     sets = written(texts.join(wanted, "text_key").select("node", "text").mapInArrow(_sets(shingle), "node long, shingles array<long>"), "sets")
+    own = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("times"))
+    alone = written(own.where("times = 1").groupBy("node").agg(F.count("*").alias("alone")), "alone")
+    shared = F.col("n_shingles") - F.coalesce("alone", F.lit(0))
+    traits = nodes.join(member.select("node").distinct(), "node").join(alone, "node", "left").select("node", "n_shingles", "bands", "coordinates", shared.alias("shared"))
+    centre = F.min(F.struct(1 - F.col("shared") / F.col("n_shingles"), "node")).getField("node")
+    centres = member.join(traits.select("node", "n_shingles", "shared"), "node").groupBy("band", "bucket").agg(centre.alias("b"))
+    pairs = member.join(centres, ["band", "bucket"]).where("node <> b").select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b"))
+    pairs = written(pairs.distinct(), "pairs")
 
     links = written(_verified(pairs, sets, percent), "links")
     found = components(links)
     state = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    spread = state.select("node", "component", F.posexplode("bands").alias("band", "bucket"))
+    spread = member.join(state.select("node", "component"), "node")
     open_buckets = (
         spread.groupBy("band", "bucket")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
         .where("low < high")
         .select("band", "bucket", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
     )
-    members = written(spread.join(open_buckets, ["band", "bucket"]), "open")
-    own = members.select("node").distinct().join(sets, "node").select("node", F.explode("shingles").alias("shingle"))
-    alone = own.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("times")).where("times = 1").groupBy("node").agg(F.count("*").alias("alone"))
-    traits = members.select("node").distinct().join(nodes, "node").join(alone, "node", "left")
-    traits = traits.select("node", "n_shingles", "bands", "coordinates", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("shared"))
     blocks = (
-        members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        spread.join(open_buckets, ["band", "bucket"])
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
         .select("band", "bucket", "left", "right", "block", "node", "component")

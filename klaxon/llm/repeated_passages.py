@@ -66,7 +66,11 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     rises = np.append(data[change] < data[change + 1], False)
     smaller = rises[np.searchsorted(change, np.arange(n))]
     raw = data.tobytes()
-    direct = np.array(sorted(np.flatnonzero(smaller).tolist(), key=lambda i: raw[i : i + depth]), np.int64)
+    direct = np.flatnonzero(smaller)
+    pair = data[direct].astype(np.int32) << 8 | data[direct + 1]
+    direct, pair = direct[np.argsort(pair, kind="stable")], np.sort(pair)
+    for part in np.split(direct, np.flatnonzero(np.diff(pair)) + 1):
+        part[:] = sorted(part.tolist(), key=lambda i: raw[i : i + depth])
     direct = np.split(direct, np.searchsorted(data[direct], np.arange(1, 256)))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
     induced[data[-1]].append(np.array([n - 1]))
@@ -111,24 +115,25 @@ def _anchors(width: int):
     return run
 
 
-def _stretches(width: int):
+def _stretches(width: int, bytes_too: bool):
+    """The stretches of each text under anchors that occur twice; `stretch_key` and the anchor
+    together identify the bytes."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in pieces(batches):
             anchor, first, last = anchored(data, offsets, width)
             row = np.searchsorted(offsets, first, side="right") - 1
             known = [set(x) for x in part["repeated"].to_pylist()]
             keep = np.array([x in known[i] for i, x in zip(row.tolist(), anchor.view(np.int64).tolist(), strict=True)], bool)
-            row, anchor, first, last = row[keep], anchor[keep], first[keep], last[keep]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(anchor.view(np.int64)),
-                    part["text_key"].take(pa.array(row)),
-                    part["copies"].take(pa.array(row)),
-                    pa.array(first - offsets[row]),
-                    pa.array([data[i : j + width].tobytes() for i, j in zip(first, last, strict=True)], pa.binary()),
-                ],
-                names=["anchor", "text_key", "copies", "start", "stretch"],
-            )
+            row, anchor, first, end = row[keep], anchor[keep], first[keep], last[keep] + width
+            columns = {"anchor": pa.array(anchor.view(np.int64)), "stretch_key": pa.array(SpanHasher(data)(first, end).view(np.int64))}
+            if bytes_too:
+                columns["copies"] = part["copies"].take(pa.array(row))
+                columns["stretch"] = pa.array([data[i:j].tobytes() for i, j in zip(first, end, strict=True)], pa.binary())
+            else:
+                columns["text_key"] = part["text_key"].take(pa.array(row))
+                columns["at"] = pa.array(first - offsets[row])
+            yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
@@ -155,26 +160,37 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _compared(width: int):
+    """The repeated parts of every stretch. One that is alone under its anchor has nothing to be
+    compared with; it is repeated as a whole."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            block = block.combine_chunks()
-            data, offsets = text_bytes(block["stretch"].chunk(0))
-            valid = np.zeros(len(data) + 1, np.int64)
-            np.add.at(valid, offsets[:-1], 1)
-            np.add.at(valid, offsets[1:] - width + 1, -1)
-            several = np.repeat(block["copies"].to_numpy() > 1, np.diff(offsets))
-            found = repeated_windows(data, np.cumsum(valid[:-1]) > 0, several, width)
-            edge = np.diff(np.concatenate([[0], found.view(np.int8), [0]]))
-            first, last = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) - 1
-            row = np.searchsorted(offsets, first, side="right") - 1
-            at = block["start"].to_numpy()[row] - offsets[row]
-            yield pa.RecordBatch.from_arrays(
-                [block["text_key"].chunk(0).take(pa.array(row)), pa.array(first + at), pa.array(last + at + width)], names=["text_key", "start", "end"]
-            )
+            new = np.concatenate([[True], np.diff(block["anchor"].to_numpy()) != 0, [True]])
+            alone = new[:-1] & new[1:]
+            one = block.filter(pa.array(alone & (block["copies"].to_numpy() > 1)))
+            size = np.diff(text_bytes(one["stretch"].combine_chunks())[1])
+            yield _parts(one, np.arange(len(size)), np.zeros(len(size), np.int64), size)
+            block = block.filter(pa.array(~alone | (block["copies"].to_numpy() < 2)))
+            data, offsets = text_bytes(block["stretch"].combine_chunks())
+            if len(data):
+                valid = np.zeros(len(data) + 1, np.int64)
+                np.add.at(valid, offsets[:-1], 1)
+                np.add.at(valid, offsets[1:] - width + 1, -1)
+                several = np.repeat(block["copies"].to_numpy() > 1, np.diff(offsets))
+                found = repeated_windows(data, np.cumsum(valid[:-1]) > 0, several, width)
+                edge = np.diff(np.concatenate([[0], found.view(np.int8), [0]]))
+                first, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) - 1 + width
+                row = np.searchsorted(offsets, first, side="right") - 1
+                yield _parts(block, row, first - offsets[row], end - offsets[row])
 
     return run
 
 
+def _parts(block: pa.Table, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    keys = [block[x].combine_chunks().take(pa.array(row, pa.int64())) for x in ("anchor", "stretch_key")]
+    return pa.RecordBatch.from_arrays([*keys, pa.array(start, pa.int64()), pa.array(end, pa.int64())], names=["anchor", "stretch_key", "start", "end"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     for part, data, offsets in pieces(batches):
@@ -202,7 +218,11 @@ def remove_repeated_passages(docs: DataFrame, width: int = 400) -> DataFrame:
     wanted = places.join(twice, "anchor").groupBy("text_key").agg(F.first("copies").alias("copies"), F.collect_set("anchor").alias("repeated"))
     texts = rows.groupBy("text_key").agg(F.first("text").alias("text")).join(wanted, "text_key")
     texts = written(texts, "texts")
-    stretches = texts.mapInArrow(_stretches(width), "anchor long, text_key binary, copies long, start long, stretch binary")
-    found = stretches.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compared(width), "text_key binary, start long, end long")
+    stretches = texts.mapInArrow(_stretches(width, True), "anchor long, stretch_key long, copies long, stretch binary")
+    distinct = stretches.groupBy("anchor", "stretch_key").agg(F.sum("copies").alias("copies"), F.first("stretch").alias("stretch"))
+    sorted_ = distinct.repartition("anchor").sortWithinPartitions("anchor")
+    parts = written(sorted_.mapInArrow(_compared(width), "anchor long, stretch_key long, start long, end long"), "parts")
+    places = texts.mapInArrow(_stretches(width, False), "anchor long, stretch_key long, text_key binary, at long")
+    found = places.join(parts, ["anchor", "stretch_key"]).select("text_key", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))
     spans = found.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("found"))
     return texts.select("text_key", "text").join(spans, "text_key").mapInArrow(_cut, "text_key binary, spans array<struct<start:long,end:long>>, kept binary")

@@ -57,7 +57,7 @@ def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     at = before[:-1]
     number = np.insert((hashes % np.uint64(FEATURES - own)).astype(np.int64) + own, np.repeat(at, len(ranges)), structure.reshape(-1))
     weight = np.insert(np.repeat(1 / np.sqrt(np.maximum(n, 1)), n), np.repeat(at, len(ranges)), 1.0)
-    return number, weight.astype(np.float32), before + len(ranges) * np.arange(len(before))
+    return number.astype(np.int32), weight.astype(np.float32), before + len(ranges) * np.arange(len(before))
 
 
 def raw_scores(model: np.ndarray, number: np.ndarray, weight: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,12 +69,14 @@ def raw_scores(model: np.ndarray, number: np.ndarray, weight: np.ndarray, before
     return sums[:, 0] + ((sums[:, 1:] ** 2).sum(axis=1) - squares) / 2, sums[:, 1:]
 
 
-def fit(data: np.ndarray, offsets: np.ndarray, label: np.ndarray, epochs: int = 6, rate: float = 0.05, batch: int = 64) -> np.ndarray:
+def fit(texts: pa.Array, label: np.ndarray, epochs: int = 6, rate: float = 0.05, batch: int = 64) -> np.ndarray:
     """The table of feature weights and vectors, by stochastic gradient steps on the log loss."""
     random = np.random.default_rng(7)
     model = np.concatenate([np.zeros((FEATURES, 1)), random.normal(0, 0.02, (FEATURES, FACTORS))], axis=1).astype(np.float32)
     seen = np.full(model.shape, 1e-2, np.float32)
-    number, weight, before = features(data, offsets)
+    parts = [features(*text_bytes(texts[i : i + 512])) for i in range(0, len(texts), 512)]
+    number, weight = (np.concatenate([np.zeros(0, kind), *(x[k] for x in parts)]) for k, kind in enumerate((np.int32, np.float32)))
+    before = np.concatenate([[0], np.cumsum(np.concatenate([[0], *(np.diff(x[2]) for x in parts)]))])[1:].astype(np.int64)
     for _ in range(epochs):
         order = random.permutation(len(label))
         for i in range(0, len(order), batch):
@@ -97,20 +99,22 @@ def fit(data: np.ndarray, offsets: np.ndarray, label: np.ndarray, epochs: int =
 def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = pa.Table.from_batches(list(batches), pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("label", pa.float64())]))
     rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
-    data, offsets = text_bytes(rows["text"].combine_chunks() if rows.num_rows else pa.array([], pa.string()))
-    model = fit(data, offsets, rows["label"].to_numpy())
+    model = fit(rows["text"].combine_chunks() if rows.num_rows else pa.array([], pa.string()), rows["label"].to_numpy())
     yield pa.RecordBatch.from_arrays([pa.array([model.tobytes()])], names=["model"])
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     """A model of `labels(doc_id, label)`, label 0 or 1, fitted to the texts of `docs(doc_id, text)`
-    in one task. At most `sample` labelled ids are used, chosen by a hash of the id."""
+    in one task. At most `sample` labelled ids are used, chosen by a hash of the id. Without labels
+    the model knows nothing and scores about one half."""
     labels = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").cast("double").alias("label"))
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = rows.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
-    model = rows.repartition(1).mapInArrow(_fitted, "model binary").first()[0]
-    return np.frombuffer(model, np.float32).reshape(FEATURES, 1 + FACTORS)
+    model = rows.repartition(1).mapInArrow(_fitted, "model binary").first()
+    if model is None:
+        return fit(pa.array([], pa.string()), np.zeros(0))
+    return np.frombuffer(model[0], np.float32).reshape(FEATURES, 1 + FACTORS)
 
 
 def score(docs: DataFrame, model: np.ndarray, text: str = "text") -> Column:

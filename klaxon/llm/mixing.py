@@ -111,7 +111,8 @@ def mix_sources(docs: DataFrame, targets: DataFrame, ties: list[str], shards: in
     full = F.when(F.col("slot") == F.col("slots") - 1, F.col("last")).otherwise(BLOCK_WORDS)
     slots = slots.select(F.col("source").alias("of"), _block("slot", "blocks", "key").alias("taken"), "shard", "slot", F.expr("slot div blocks").alias("pass"), full.alias("words"))
 
-    met = parts.join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("taken")))
+    # Few rows become many slots here, which Spark's estimate for a broadcast does not see.
+    met = parts.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("taken")))
     edge = F.col("block") * BLOCK_WORDS
     start, end = F.greatest(edge - F.col("begin"), F.lit(0)), F.least(edge + F.col("words") - F.col("begin"), F.col("size"))
     return met.select("row", "shard", "slot", "pass", start.alias("start"), end.alias("end")).where("end > start")

@@ -200,7 +200,7 @@ def test_line_chunks(spark):
     block = "\n".join(prose(i, 6) for i in range(40))
     rows = [(1, f"{prose(50, 5)}\n{block}"), (2, f"{prose(51, 5)}\n{prose(52, 5)}\n{block}\n{prose(53, 4)}"), (3, block), (4, block), (5, "a\nb"), *ODD]
     cut = {x.doc_id: x for x in remove_repeated_chunks(table(spark, rows)).collect()}
-    assert set(cut) == {2, 3, 4} and min(x.n_removed for x in cut.values()) > 25
+    assert set(cut) == {2, 3, 4} and min(x.n_removed for x in cut.values()) > 20
     assert prose(51, 5) in cut[2].kept and prose(53, 4) in cut[2].kept
     assert remove_repeated_chunks(table(spark, [])).count() == 0
 

@@ -31,7 +31,8 @@ def _state_inputs(spark, folder):
 def _write(df: DataFrame, spark: SparkSession, label: str, sort: list[str] | None = None) -> DataFrame:
     out = job_folder(spark, label)
     if sort:
-        df = df.sortWithinPartitions(*sort)
+        # By range, so that a key's rows stay in order across files however many it has.
+        df = df.repartitionByRange(*sort).sortWithinPartitions(*sort)
     df.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from klaxon import schemas as S
+from klaxon.session import folders
 from klaxon.operators.slots import shelving_kind, slot_column, slot_log, with_flags
 
 BUCKET = "bucket"
@@ -90,8 +91,9 @@ def _version_folder(path: str, version: int) -> str:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The current stored table: each bucket from its latest version."""
-    written = spark.read.parquet(path)
+    """The current stored table: each bucket from its latest complete version."""
+    complete = folders(spark, f"{path.rstrip('/')}/{VERSION}=*")
+    written = spark.read.option("basePath", path).parquet(*complete)
     latest = written.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
     return written.join(latest, [BUCKET, VERSION]).select(*STORE_COLUMNS)
 
@@ -106,16 +108,21 @@ def build_store(spark: SparkSession, registered, active, override, path: str, n_
 
 def upsert(spark: SparkSession, registered, active, override, path: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge newer log records into the stored table at `path`; only the buckets
-    they touch are read, and only those are written, as a new version."""
+    they touch are read, and only those that change are written, as a new version. A
+    failed upsert leaves the table as it was, and can be repeated."""
     new = records_to_store(slot_log(registered, active, override)).withColumn(BUCKET, _bucket(n_buckets))
     # At most n_buckets small rows.
     touched = [r[BUCKET] for r in new.select(BUCKET).distinct().collect()]
     if not touched:
         return read_store(spark, path)
-    version = spark.read.parquet(path).agg(F.max(VERSION)).first()[0] + 1
+    version = max(int(x.split("=")[-1]) for x in folders(spark, f"{path.rstrip('/')}/{VERSION}=*", "")) + 1
     stored = read_store(spark, path).where(F.col(BUCKET).isin(touched))
     keep = [c for c in STORE_COLUMNS if c not in ("state", BUCKET)]
     merged = _finish(combine(stored.select(*keep).unionByName(new.select(*keep))), n_buckets)
+    changed = [r[BUCKET] for r in merged.exceptAll(stored).select(BUCKET).distinct().collect()]
+    if not changed:
+        return read_store(spark, path)
+    merged = merged.where(F.col(BUCKET).isin(changed))
     merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(_version_folder(path, version))
     return read_store(spark, path)
 

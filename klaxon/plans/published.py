@@ -45,7 +45,7 @@ def typed_logs_from_raw(raw: DataFrame, order: str = "offset", keep=(), dedup: b
 def raw_effective_state(raw: DataFrame) -> DataFrame:
     """(name, state) of every existing alarm, from raw registration, activation and
     override records; a key's current record is its greatest-offset record."""
-    c = slot_criteria(slot_log(*typed_logs_from_raw(raw)))
+    c = slot_criteria(slot_log(*typed_logs_from_raw(raw, dedup=False)))
     return c.where(F.col("exists")).select("name", "state")
 
 
@@ -86,7 +86,7 @@ def list_state(raw: DataFrame) -> DataFrame:
 
 def compact_raw_records(raw: DataFrame) -> DataFrame:
     """Each (topic, partition, key bytes)'s greatest-offset record, unchanged."""
-    return compact_log(raw.distinct(), ["topic", "partition", "key"], "offset").select(
+    return compact_log(raw, ["topic", "partition", "key"], "offset").select(
         "topic", "partition", "key", "offset", "ts", "value"
     )
 

@@ -229,11 +229,11 @@ def log_quality_report(registered, active, override, span=AUTO) -> DataFrame:
         F.sum(F.when(F.col("name").isNull(), F.col("copies")).otherwise(0)).alias("null_names"),
         F.count(F.lit(1)).alias("distinct_rows"),
     )
-    recs = grouped.where(F.col("name").isNotNull()).drop("copies")
     # The width is measured on the input rows: copies only make it a little finer.
     sp = _span(allrows, span)
-    p = previous_by_key(recs, ["log", "name", "type"], "seq", ["deleted"], span=sp)
-    p = running_scan(p, ["log"], "seq", [Running("max_ts_before", "max", "ts", exclusive=True)], sp)
+    # Any row can make a later one late, also one without a name.
+    p = running_scan(grouped.drop("copies"), ["log"], "seq", [Running("max_ts_before", "max", "ts", exclusive=True)], sp)
+    p = previous_by_key(p.where(F.col("name").isNotNull()), ["log", "name", "type"], "seq", ["deleted"], span=sp)
     silent = F.col("deleted") & (~F.col("prev_exists") | F.col("prev_deleted"))
     late = F.coalesce(F.col("ts") < F.col("max_ts_before"), F.lit(False))
     per_log = p.groupBy("log").agg(
@@ -273,7 +273,9 @@ def approx_alarm_counts(registered, active, override) -> DataFrame:
         approx = approx.join(exact, "log", "left")
     else:
         approx = approx.withColumn("exact", F.lit(None).cast("bigint"))
-    return approx.select("log", F.coalesce(F.col("exact"), F.col("approx")).cast("bigint").alias("approx_names"))
+    logs = registered.sparkSession.createDataFrame([("registered",), ("active",), ("override",)], "log string")
+    count = F.coalesce(F.col("exact"), F.col("approx"), F.lit(0)).cast("bigint")
+    return F.broadcast(logs).join(approx, "log", "left").select("log", count.alias("approx_names"))
 
 
 # ---------------------------------------------------------------------------
@@ -389,11 +391,11 @@ LOG_QUALITY_REPORT_SQL = """WITH allrows AS (
 n AS (
     SELECT *, lag(deleted) OVER (PARTITION BY log, name, type ORDER BY seq) AS prev_deleted,
         max(ts) OVER (PARTITION BY log ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
-    FROM d WHERE name IS NOT NULL
+    FROM d
 ), totals AS (SELECT log, count(*) AS records, count(*) FILTER (WHERE name IS NULL) AS null_names FROM allrows GROUP BY log),
 dc AS (SELECT log, count(*) AS distinct_rows FROM d GROUP BY log),
 q AS (SELECT log, count(*) FILTER (WHERE deleted) AS tombstones,
     count(*) FILTER (WHERE deleted AND (prev_deleted IS NULL OR prev_deleted)) AS silent_tombstones,
-    count(*) FILTER (WHERE ts < max_before) AS late FROM n GROUP BY log)
+    count(*) FILTER (WHERE ts < max_before) AS late FROM n WHERE name IS NOT NULL GROUP BY log)
 SELECT log, records, null_names, records - distinct_rows AS repeated, tombstones, silent_tombstones, late
 FROM totals JOIN dc USING (log) JOIN q USING (log)"""

@@ -46,3 +46,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder for one run of a job, under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "klaxon", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def folders(spark: SparkSession, pattern: str, marker: str = "/_SUCCESS") -> list[str]:
+    """The folders that match a pattern and hold a completed write, sorted; with an
+    empty `marker` all that match."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(pattern + marker)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return sorted(x.getPath().toString().removesuffix(marker) for x in found or [])

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from klaxon import schemas as S
 
-_FAILFAST = {"mode": "FAILFAST"}
+_STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 OVERRIDE_KEY = T.StructType([T.StructField("name", T.StringType()), T.StructField("type", T.StringType())])
 STATE_VALUE = T.StructType([T.StructField("type", T.StringType())])
@@ -31,10 +31,18 @@ def utf8_text(raw: Column) -> Column:
     return F.validate_utf8(raw.cast("string"))
 
 
+def one_json(text: Column, schema: T.StructType) -> Column:
+    """The one JSON object that a text holds; null if it is empty or holds several, an
+    error if it is malformed. Read as the only element of an array, since the parser
+    ignores what follows a complete object."""
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), _STRICT)
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+
 def json_value(raw: Column, schema: T.StructType, what: str) -> Column:
     """Decode a nullable binary JSON object. Null stays null (a tombstone); an empty,
     non-UTF-8 or malformed value fails the job."""
-    parsed = F.from_json(utf8_text(raw), schema, _FAILFAST)
+    parsed = one_json(utf8_text(raw), schema)
     return F.when(raw.isNotNull(), F.coalesce(parsed, F.raise_error(F.lit(f"undecodable {what} value"))))
 
 
@@ -76,7 +84,7 @@ def alarm_state(state: Column) -> Column:
 
 
 def _key_json(raw_key: Column) -> Column:
-    parsed = F.from_json(utf8_text(raw_key), OVERRIDE_KEY, _FAILFAST)
+    parsed = one_json(utf8_text(raw_key), OVERRIDE_KEY)
     return F.coalesce(parsed, F.raise_error(F.lit("undecodable override key")))
 
 

@@ -4,12 +4,12 @@ File sinks accept only append mode, so keyed results that change (a state per
 alarm, a count per state) are published as a *change log*: every micro-batch writes
 its updated rows to a new folder `batch=<id>/attempt=<unique id>` under the sink.
 Nothing is overwritten or removed: a batch replayed after a failure writes another
-attempt, and readers take one attempt per batch (the smallest id). Attempts of a
-batch are equal, since a replay reads the same input and the same earlier batches.
+attempt, and readers take one complete attempt per batch (the smallest id). Attempts
+of a batch are equal, since a replay reads the same input and the same earlier batches.
 The current table is the latest row per key over all batches, with deletion
-markers dropped - the same upsert semantics as a compacted topic. Readers never see
-a half-written attempt: Spark's file commit protocol publishes its files only when
-the write job succeeds.
+markers dropped - the same upsert semantics as a compacted topic. An attempt is
+complete when it has the success marker that Spark writes last; files that a crash
+left without one are never read.
 
 A sink read as a table can be compacted: every `compact_every` batches it writes a
 snapshot of the latest row per key (deletion markers kept) under `_snapshots`, and
@@ -22,12 +22,12 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from klaxon.operators.changelog import latest_by_key
+from klaxon.session import folders
 
 BATCH = "batch"
 ATTEMPT = "attempt"
@@ -82,33 +82,23 @@ class ChangeLogSink:
 
     def _snapshot(self, spark: SparkSession, before_batch: int | None) -> tuple[DataFrame, int] | None:
         """The newest snapshot below `before_batch` and its batch id, or None."""
-        full = T.StructType(
-            self.schema.fields + [T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())]
-        )
-        try:
-            snaps = spark.read.schema(full).parquet(os.path.join(self.folder, SNAPSHOTS))
-        except AnalysisException:
+        found = {int(x.split(f"{BATCH}=")[-1].split("/")[0]): x for x in reversed(folders(spark, self._attempts(SNAPSHOTS)))}
+        batches = [x for x in found if before_batch is None or x < before_batch]
+        if not batches:
             return None
-        if before_batch is not None:
-            snaps = snaps.where(F.col(BATCH) < F.lit(int(before_batch)))
-        # Partition values only: one small row.
-        newest = snaps.select(BATCH, ATTEMPT).distinct().orderBy(F.col(BATCH).desc(), F.col(ATTEMPT)).first()
-        if newest is None:
-            return None
-        rows = snaps.where((F.col(BATCH) == F.lit(newest[BATCH])) & (F.col(ATTEMPT) == F.lit(newest[ATTEMPT])))
-        return rows.drop(ATTEMPT), int(newest[BATCH])
+        newest = max(batches)
+        return spark.read.schema(self.schema).parquet(found[newest]).withColumn(BATCH, F.lit(newest).cast("bigint")), newest
+
+    def _attempts(self, *below: str) -> str:
+        return os.path.join(self.folder, *below, f"{BATCH}=*", f"{ATTEMPT}=*")
 
     def log(self, spark: SparkSession) -> DataFrame:
-        """All upserts, with the batch id column; one attempt per batch."""
-        full = T.StructType(
-            self.schema.fields + [T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())]
-        )
-        try:
-            written = spark.read.schema(full).parquet(self.folder)
-        except AnalysisException:
-            return spark.createDataFrame([], full).drop(ATTEMPT)
-        chosen = written.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
-        return written.join(chosen, [BATCH, ATTEMPT]).drop(ATTEMPT)
+        """All upserts, with the batch id column; one complete attempt per batch."""
+        full = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
+        chosen = {os.path.dirname(x): x for x in reversed(folders(spark, self._attempts()))}
+        if not chosen:
+            return spark.createDataFrame([], full)
+        return spark.read.schema(full).option("basePath", self.folder).parquet(*chosen.values()).select(*full.names)
 
     def table(
         self,

@@ -14,9 +14,9 @@ import os
 from klaxon import schemas as S
 
 SAMPLE_REGISTRATION = {
-    "class": "Base_Class", "priority": "P3_MINOR", "category": "Aperture", "location": "A1",
-    "producer": "SimpleProducer", "rationale": "Testing", "correctiveaction": "Call expert",
-    "filterable": False, "latching": False, "maskedby": None, "pointofcontactusername": "tester", "screenpath": "/",
+    "class": "Vacuum_Pump", "priority": "P1_HIGH", "category": "Vacuum", "location": "North_Hall",
+    "producer": "PumpMonitor", "rationale": "pressure drifts upwards", "correctiveaction": "swap the pump head",
+    "filterable": True, "latching": True, "maskedby": None, "pointofcontactusername": "nobody", "screenpath": "/pumps/7",
 }
 
 

@@ -32,5 +32,6 @@ def test_upserts_in_pieces(spark, root, dataset, tmp_path):
     got = {r["name"]: r["state"] for r in incremental.stored_states(store).collect()}
     want = {r["name"]: r["state"] for r in jobs.effective_state(spark, folder).collect()}
     assert got == want
-    assert sorted(os.listdir(path)) == ["version=0", "version=1", "version=2", "version=3"]
+    # The replay changes nothing, so it writes nothing.
+    assert sorted(os.listdir(path)) == ["version=0", "version=1", "version=2"]
     assert sorted(glob.glob(os.path.join(path, "version=0", "*", "*.parquet"))) == first_files

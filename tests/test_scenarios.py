@@ -95,38 +95,33 @@ def test_null_name_yields_nothing(spark, tmp_path):
     assert set(_history(jobs.state_history(spark, folder))) == {"x"}
 
 
-def _model_state(flags: dict[str, bool]) -> str:
-    """Later rules overwrite earlier ones, lowest precedence first."""
-    a = flags["active"]
-    state = "Normal"
-    if a:
-        state = "Active"
-    if flags["off_delayed"] and not a:
-        state = "OffDelayed"
-    if flags["latched"]:
-        state = "Latched" if a else "NormalLatched"
-    if flags["on_delayed"] and a:
-        state = "OnDelayed"
-    if flags["continuous_shelved"]:
-        state = "ContinuousShelved" if a else "NormalContinuousShelved"
-    if flags["oneshot_shelved"] and a:
-        state = "OneShotShelved"
-    if flags["masked"] and a:
-        state = "Masked"
-    if flags["filtered"]:
-        state = "Filtered" if a else "NormalFiltered"
-    if flags["disabled"]:
-        state = "Disabled" if a else "NormalDisabled"
-    return state
-
-
-def test_truth_table_matches_last_rule_wins(spark):
+# The states in order of precedence: the flags that must be set, those that must not, the state.
+RULES = [
+    (["disabled", "active"], [], "Disabled"),
+    (["disabled"], [], "NormalDisabled"),
+    (["filtered", "active"], [], "Filtered"),
+    (["filtered"], [], "NormalFiltered"),
+    (["masked", "active"], [], "Masked"),
+    (["oneshot_shelved", "active"], [], "OneShotShelved"),
+    (["continuous_shelved", "active"], [], "ContinuousShelved"),
+    (["continuous_shelved"], [], "NormalContinuousShelved"),
+    (["on_delayed", "active"], [], "OnDelayed"),
+    (["latched", "active"], [], "Latched"),
+    (["latched"], [], "NormalLatched"),
+    (["off_delayed"], ["active"], "OffDelayed"),
+    (["active"], [], "Active"),
+    ([], [], "Normal"),
+]
+
+
+def test_truth_table_takes_the_first_rule_that_matches(spark):
     df = spark.range(1 << len(S.FLAGS)).select(
         "id", *[((F.col("id").bitwiseAND(1 << k)) > 0).alias(f) for k, f in enumerate(S.FLAGS)])
     got = {r["id"]: r["state"] for r in df.select("id", compute_state().alias("state")).collect()}
     for i, bits in enumerate(itertools.product([False, True], repeat=len(S.FLAGS))):
         flags = {f: bool((i >> k) & 1) for k, f in enumerate(S.FLAGS)}
-        assert got[i] == _model_state(flags), flags
+        first = next(state for on, off, state in RULES if all(flags[x] for x in on) and not any(flags[x] for x in off))
+        assert got[i] == first, flags
     counts = {}
     for s in got.values():
         counts[s] = counts.get(s, 0) + 1

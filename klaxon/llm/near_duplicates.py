@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from klaxon.llm.common import arrays, mix, pieces, shingle_sets, text_key, written
+from klaxon.llm.common import BASE, arrays, mix, pieces, shingle_sets, text_key, written
 from klaxon.llm.components import components
 
 #: 25 bands of 5 coordinates miss a pair of similarity 0.85 once in two million, 0.8 once in 20,000.
 BANDS, BAND_ROWS = 25, 5
+#: Bits that say of how many shingles with this hash a set has an odd number.
+PARITY_BITS = 1024
 #: Members of a bucket that one task compares with one another, or with as many others.
 BLOCK = 4096
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -47,6 +49,15 @@ def sketch(flat: np.ndarray, before: np.ndarray, bins: int) -> np.ndarray:
     return out
 
 
+def parities(flat: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """A bitmap of each set, packed. Two sets differ in at least as many elements as their bitmaps in
+    bits, since one element turns one bit."""
+    owner = np.repeat(np.arange(len(before) - 1), np.diff(before))
+    counts = np.zeros((len(before) - 1) * PARITY_BITS, np.uint8)
+    np.add.at(counts, owner * PARITY_BITS + (mix(flat ^ BASE) % np.uint64(PARITY_BITS)).astype(np.int64), 1)
+    return np.packbits(counts.reshape(-1, PARITY_BITS) & 1, axis=1)
+
+
 def _sketched(shingle: int, bands: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in pieces(batches):
@@ -67,8 +78,9 @@ def _sketched(shingle: int, bands: int, rows: int):
                     pa.array([x.tobytes() for x in address], pa.binary()),
                     arrays(band[full].reshape(-1).view(np.int64), np.cumsum([0, *keep])),
                     pa.array([x.tobytes() if y else None for x, y in zip(bins.astype(np.uint8), full, strict=True)], pa.binary()),
+                    pa.array([x.tobytes() for x in parities(flat, before)], pa.binary()),
                 ],
-                names=["doc_id", "text_key", "n_shingles", "set_key", "bands", "coordinates"],
+                names=["doc_id", "text_key", "n_shingles", "set_key", "bands", "coordinates", "parity"],
             )
 
     return run
@@ -95,8 +107,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _unlinked(percent: int):
     """Of one block of a bucket, the pairs of nodes of different components that may be similar.
     A pair is looked at only in the first band that it shares. Two sets have no more in common
-    than each has shingles that some other row shares; that rules out most pairs. The margin on equal
-    coordinates is six standard deviations."""
+    than each has shingles that some other row shares; that rules out most pairs. So does the
+    number of bits that differ, which is never above the number of different shingles; it tells apart the many
+    edited copies of one text. The margin on equal coordinates is six standard deviations."""
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
         band, left, right = key[0].as_py(), key[2].as_py(), key[3].as_py()
@@ -104,6 +117,7 @@ def _unlinked(percent: int):
         node, group, size, side, shared = (rows[c].to_numpy() for c in ("node", "component", "n_shingles", "block", "shared"))
         bands = np.array(rows["bands"].to_pylist(), np.int64).reshape(len(node), -1)
         bins = np.frombuffer(b"".join(rows["coordinates"].to_pylist()), np.uint8).reshape(len(node), -1)
+        bits = np.frombuffer(b"".join(rows["parity"].to_pylist()), np.uint64).reshape(len(node), -1)
         share = percent / 100
         least = (share - 6 * (share * (1 - share) / bins.shape[1]) ** 0.5) * bins.shape[1]
         found = []
@@ -112,6 +126,9 @@ def _unlinked(percent: int):
             j = others[(group[others] != group[i]) & ((side[others] != side[i]) | (node[others] > node[i]))]
             common = np.minimum(shared[i], shared[j])
             j = j[100 * common >= percent * (size[i] + size[j] - common)]
+            both = size[i] + size[j]
+            twice_common = both - np.bitwise_count(bits[j] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            j = j[100 * twice_common >= percent * (2 * both - twice_common)]
             j = j[~(bands[j, :band] == bands[i, :band]).any(axis=1)]
             j = j[(bins[j] == bins[i]).sum(axis=1) >= least]
             found.append(np.stack([np.full(len(j), node[i]), node[j]]))
@@ -133,10 +150,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     member. What is still in different components but shares a
     bucket is then compared in blocks by sketch, and what may be similar is verified on full sets."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key("text").alias("text_key"), "text")
-    schema = "doc_id long, text_key binary, n_shingles long, set_key binary, bands array<long>, coordinates binary"
+    schema = "doc_id long, text_key binary, n_shingles long, set_key binary, bands array<long>, coordinates binary, parity binary"
     rows_sketched = written(rows.mapInArrow(_sketched(shingle, BANDS, BAND_ROWS), schema), "sketches")
     classes = rows_sketched.where("n_shingles > 0").groupBy("set_key").agg(
-        F.max(F.struct("text_key", "n_shingles", "bands", "coordinates")).alias("one")
+        F.max(F.struct("text_key", "n_shingles", "bands", "coordinates", "parity")).alias("one")
     )
     nodes = written(classes.select(F.monotonically_increasing_id().alias("node"), "set_key", "one.*"), "classes")
 
@@ -149,7 +166,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     own = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("times"))
     alone = written(own.where("times = 1").groupBy("node").agg(F.count("*").alias("alone")), "alone")
     shared = F.col("n_shingles") - F.coalesce("alone", F.lit(0))
-    traits = nodes.join(member.select("node").distinct(), "node").join(alone, "node", "left").select("node", "n_shingles", "bands", "coordinates", shared.alias("shared"))
+    traits = nodes.join(member.select("node").distinct(), "node").join(alone, "node", "left").select("node", "n_shingles", "bands", "coordinates", "parity", shared.alias("shared"))
     centre = F.min(F.struct(1 - F.col("shared") / F.col("n_shingles"), "node")).getField("node")
     centres = member.join(traits.select("node", "n_shingles", "shared"), "node").groupBy("band", "bucket").agg(centre.alias("b"))
     pairs = member.join(centres, ["band", "bucket"]).where("node <> b").select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b"))

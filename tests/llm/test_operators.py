@@ -17,7 +17,7 @@ from klaxon.llm.components import components
 from klaxon.llm.fingerprints import fingerprint, likeness, overlap, rarity
 from klaxon.llm.line_chunks import remove_repeated_chunks
 from klaxon.llm.mixing import mix_sources, permuted, source_targets
-from klaxon.llm.near_duplicates import near_duplicates, sketch
+from klaxon.llm.near_duplicates import near_duplicates, parities, sketch
 from klaxon.llm.personal_data import find_personal_data, known_formats
 from klaxon.llm.repeated_passages import remove_repeated_passages, suffix_order
 from klaxon.llm.secret_scan import RULES, findings_by_path, scan_unseen
@@ -82,6 +82,16 @@ def test_near_duplicates(spark, shingle, percent):
     assert near_duplicates(table(spark, []), shingle, percent).count() == 0
 
 
+def test_parities_never_overstate_the_difference():
+    draw = np.random.default_rng(3)
+    sets = [draw.choice(4000, n, replace=False).astype(np.uint64) for n in (0, 1, 60, 62, 900, 3000)]
+    bits = parities(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    for a, one in zip(sets, bits, strict=True):
+        for b, two in zip(sets, bits, strict=True):
+            differing = int(np.bitwise_count(one ^ two).sum())
+            assert differing <= len(np.setxor1d(a, b)) and (differing > 0 or len(np.setxor1d(a, b)) == 0)
+
+
 def test_suffix_order():
     for letters, n in product((1, 2, 30), (1, 2, 3, 400)):
         data = np.random.default_rng(n).integers(0, letters, n).astype(np.uint8)

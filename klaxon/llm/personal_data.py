@@ -61,7 +61,9 @@ def contexts(text: str, start: int, end: int) -> list[str]:
     """Patterns of what stands around a span: the two words before it, and one on either side."""
     before = text[max(0, start - REACH) : start].lower().split()[-2:]
     after = text[end : end + REACH].lower().split()[:1]
-    return [" ".join(before) + " _"] * (len(before) == 2) + [f"{before[-1]} _ {after[0]}"] * bool(before and after)
+    two_before = [f"{before[0]} {before[1]} _"] if len(before) == 2 else []
+    either_side = [f"{before[-1]} _ {after[0]}"] if before and after else []
+    return two_before + either_side
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

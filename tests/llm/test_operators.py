@@ -18,7 +18,7 @@ from klaxon.llm.fingerprints import fingerprint, likeness, overlap, rarity
 from klaxon.llm.line_chunks import remove_repeated_chunks
 from klaxon.llm.mixing import mix_sources, permuted, source_targets
 from klaxon.llm.near_duplicates import near_duplicates, parities, sketch
-from klaxon.llm.personal_data import find_personal_data, known_formats
+from klaxon.llm.personal_data import contexts, find_personal_data, known_formats
 from klaxon.llm.repeated_passages import remove_repeated_passages, suffix_order
 from klaxon.llm.secret_scan import RULES, findings_by_path, scan_unseen
 from klaxon.llm.sharding import curve_place, hilbert_shards
@@ -169,6 +169,14 @@ def test_known_formats():
     assert [(k, text[a:b]) for k, a, b in known_formats(text)] == [("email", "a.b@c.de"), ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (650) 555-0100")]
 
 
+def test_context_at_the_edges_of_a_text():
+    assert contexts("10.0.0.1", 0, 8) == []
+    assert contexts("host 10.0.0.1", 5, 13) == []
+    assert contexts("10.0.0.1 is up", 0, 8) == []
+    assert contexts("The host 10.0.0.1", 9, 17) == ["the host _"]
+    assert contexts("host 10.0.0.1 is", 5, 13) == ["host _ is"]
+
+
 def test_context_finds_unknown_identifiers(spark):
     rows = [(i, f"Please write to user{i}@mail.example today") for i in range(20)]
     rows += [(50, "é please write to user51 at once"), (51, "about user52 we know nothing"), *ODD]

@@ -360,8 +360,8 @@ def raw_state_history(spark, folder):
     return published.raw_state_history(_logs(spark, folder).raw())
 
 
-def write_state_log(spark, folder):
-    """Publish the state history as keyed records, in a new folder per run."""
+def write_state_log(spark, folder, target: str | None = None):
+    """Publish the state history as keyed records in the folder `target`, where it takes the
+    place of what an earlier run published; without a target, in a new folder."""
     h = state.state_history(*_state_inputs(spark, folder))
-    target = job_folder(spark, "state_log")
-    return published.write_records(published.state_log_records(h), target)
+    return published.write_records(published.state_log_records(h), target or job_folder(spark, "state_log"))

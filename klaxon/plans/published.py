@@ -9,7 +9,9 @@ such a log back into a table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from klaxon import schemas as S
@@ -17,35 +19,38 @@ from klaxon.operators.changelog import compact_log, latest_by_key
 from klaxon.operators.scan import Running, choose_span, running_scan
 from klaxon.operators.slots import slot_criteria, slot_log
 from klaxon.plans.state import AUTO, criteria_sql, slot_history
+from klaxon.session import folders
 from klaxon.sources.raw import (
+    Decoder,
     decode_activations,
     decode_overrides,
     decode_registrations,
     decode_states,
     encode_name,
     encode_state,
+    json_value,
     utf8_text,
 )
 
 
-def typed_logs_from_raw(raw: DataFrame, order: str = "offset", keep=(), dedup: bool = True):
+def typed_logs_from_raw(raw: DataFrame, order: str = "offset", keep=(), dedup: bool = True, decoder: Decoder = json_value):
     """(registered, active, override) typed logs decoded from raw records, with
     `seq` taken from `order` and the `keep` columns carried along. The registration
     payload is reduced to a presence marker, which is all state resolution reads."""
     keep = list(keep)
-    reg = decode_registrations(raw, dedup).select(
+    reg = decode_registrations(raw, dedup, decoder).select(
         "name", F.col(order).alias("seq"), "ts", *keep,
         F.when(~F.col("deleted"), F.struct(F.lit(True).alias("live"))).alias("value"),
     )
-    act = decode_activations(raw, dedup).select("name", F.col(order).alias("seq"), "ts", *keep, "value")
-    ov = decode_overrides(raw, dedup).select("name", "type", F.col(order).alias("seq"), "ts", *keep, "value")
+    act = decode_activations(raw, dedup, decoder).select("name", F.col(order).alias("seq"), "ts", *keep, "value")
+    ov = decode_overrides(raw, dedup, decoder).select("name", "type", F.col(order).alias("seq"), "ts", *keep, "value")
     return reg, act, ov
 
 
-def raw_effective_state(raw: DataFrame) -> DataFrame:
+def raw_effective_state(raw: DataFrame, decoder: Decoder = json_value) -> DataFrame:
     """(name, state) of every existing alarm, from raw registration, activation and
     override records; a key's current record is its greatest-offset record."""
-    c = slot_criteria(slot_log(*typed_logs_from_raw(raw, dedup=False)))
+    c = slot_criteria(slot_log(*typed_logs_from_raw(raw, dedup=False, decoder=decoder)))
     return c.where(F.col("exists")).select("name", "state")
 
 
@@ -60,10 +65,18 @@ def state_log_records(states: DataFrame, seq: str | None = "seq") -> DataFrame:
 
 
 def write_records(records: DataFrame, folder: str) -> DataFrame:
-    """Write records as Parquet to a new folder and return the written table (which
-    also cuts the lineage). An existing folder is an error, never replaced."""
-    records.write.mode("errorifexists").parquet(folder)
-    return records.sparkSession.read.parquet(folder)
+    """Publish records as Parquet below `folder`, in place of what an earlier run published
+    there, and return them as written. Each run adds a version and removes nothing, so
+    readers of the earlier one are not disturbed and a failed run changes nothing."""
+    spark = records.sparkSession
+    number = len(folders(spark, f"{folder}/version=*", marker=""))
+    records.write.mode("errorifexists").parquet(f"{folder}/version={number:08d}-{uuid.uuid4().hex}")
+    return read_records(spark, folder)
+
+
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the last complete run of `write_records` to `folder`."""
+    return spark.read.parquet(folders(spark, f"{folder}/version=*")[-1])
 
 
 def replay_state_log(records: DataFrame, order: str = "seq") -> DataFrame:

@@ -3,7 +3,9 @@
 Raw records have the shape of a Kafka source frame: `topic, partition, offset, ts,
 key, value` with binary key and value, a null value being a tombstone. Keys are
 UTF-8 alarm names, or for overrides a JSON object `{"name":..., "type":...}`;
-values are JSON objects.
+values are JSON objects. Values of another format are read by passing a `decoder`:
+a function of the binary column, the struct that is wanted and a word for messages,
+which returns the struct, null for null, and fails on anything undecodable.
 
 Decoding must never turn a bad record into a tombstone or a live all-null record:
 `from_json` in FAILFAST mode fails on malformed JSON but returns null for an empty
@@ -14,6 +16,8 @@ sit in a filter, so they cover every record even when no later step reads a fiel
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +26,8 @@ from klaxon import schemas as S
 
 _STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+Decoder = Callable[[Column, T.StructType, str], Column]
+
 OVERRIDE_KEY = T.StructType([T.StructField("name", T.StringType()), T.StructField("type", T.StringType())])
 STATE_VALUE = T.StructType([T.StructField("type", T.StringType())])
 
@@ -58,7 +64,11 @@ def _checked(df: DataFrame, *checks: Column) -> DataFrame:
 def topic_records(raw: DataFrame, topic: str, dedup: bool = True) -> DataFrame:
     """The records of one topic, redelivered copies (which repeat every column)
     removed when `dedup`. Streams skip the removal where their aggregate is
-    indifferent to copies, since a streaming distinct keeps every record in state."""
+    indifferent to copies, since a streaming distinct keeps every record in state.
+    A frame of Spark's Kafka source, which calls the time `timestamp`, is taken too."""
+    if "ts" not in raw.columns:
+        raw = raw.withColumnRenamed("timestamp", "ts")
+    raw = raw.select("topic", "partition", "offset", "ts", "key", "value")
     recs = raw.where(F.col("topic") == F.lit(topic))
     return recs.distinct() if dedup else recs
 
@@ -88,7 +98,7 @@ def _key_json(raw_key: Column) -> Column:
     return F.coalesce(parsed, F.raise_error(F.lit("undecodable override key")))
 
 
-def decode_registrations(raw: DataFrame, dedup: bool = True) -> DataFrame:
+def decode_registrations(raw: DataFrame, dedup: bool = True, decoder: Decoder = json_value) -> DataFrame:
     """Registration records as a typed log: name, partition, offset, ts, deleted and
     the twelve payload columns (null on a tombstone)."""
     t = S.REGISTRATIONS_TOPIC
@@ -96,31 +106,31 @@ def decode_registrations(raw: DataFrame, dedup: bool = True) -> DataFrame:
     d = recs.select(
         _of_topic(t, utf8_text(F.col("key"))).alias("name"), "partition", "offset", "ts",
         F.col("value").isNull().alias("deleted"),
-        _of_topic(t, json_value(F.col("value"), S.REGISTRATION, "registration")).alias("v"),
+        _of_topic(t, decoder(F.col("value"), S.REGISTRATION, "registration")).alias("v"),
     )
     d = _checked(d, F.col("v"), F.col("name"))
     return d.select("name", "partition", "offset", "ts", "deleted", *[F.col(f"v.{c}").alias(c) for c in S.REGISTRATION_COLUMNS])
 
 
-def decode_activations(raw: DataFrame, dedup: bool = True) -> DataFrame:
+def decode_activations(raw: DataFrame, dedup: bool = True, decoder: Decoder = json_value) -> DataFrame:
     """Activation records as a typed log: name, partition, offset, ts, value."""
     t = S.ACTIVATIONS_TOPIC
     recs = topic_records(raw, t, dedup)
     d = recs.select(
         _of_topic(t, utf8_text(F.col("key"))).alias("name"), "partition", "offset", "ts",
-        _of_topic(t, json_value(F.col("value"), S.ACTIVATION, "activation")).alias("value"),
+        _of_topic(t, decoder(F.col("value"), S.ACTIVATION, "activation")).alias("value"),
     )
     return _checked(d, F.col("value"), F.col("name"))
 
 
-def decode_overrides(raw: DataFrame, dedup: bool = True) -> DataFrame:
+def decode_overrides(raw: DataFrame, dedup: bool = True, decoder: Decoder = json_value) -> DataFrame:
     """Override records as a typed log: name and type from the JSON key (an unknown
     type fails the job), partition, offset, ts, value."""
     t = S.OVERRIDES_TOPIC
     recs = topic_records(raw, t, dedup)
     d = recs.select(
         "topic", _of_topic(t, _key_json(F.col("key"))).alias("k"), "partition", "offset", "ts",
-        _of_topic(t, json_value(F.col("value"), S.OVERRIDE, "override")).alias("value"),
+        _of_topic(t, decoder(F.col("value"), S.OVERRIDE, "override")).alias("value"),
     )
     d = d.select(
         F.col("k.name").alias("name"), _of_topic(t, override_type(F.col("k.type"))).alias("type"),
@@ -141,7 +151,7 @@ def validate_overrides(raw: DataFrame) -> DataFrame:
     return _checked(d, F.col("type"))
 
 
-def decode_states(raw: DataFrame, dedup: bool = True) -> DataFrame:
+def decode_states(raw: DataFrame, dedup: bool = True, decoder: Decoder = json_value) -> DataFrame:
     """Published state records: name, partition, offset, ts, state (null on a
     tombstone). A value whose `type` is not one of the fourteen states fails."""
     t = S.STATES_TOPIC
@@ -149,7 +159,7 @@ def decode_states(raw: DataFrame, dedup: bool = True) -> DataFrame:
     d = recs.select(
         "topic", _of_topic(t, utf8_text(F.col("key"))).alias("name"), "partition", "offset", "ts",
         F.col("value"),
-        _of_topic(t, json_value(F.col("value"), STATE_VALUE, "state")).alias("v"),
+        _of_topic(t, decoder(F.col("value"), STATE_VALUE, "state")).alias("v"),
     )
     d = d.select(
         "name", "partition", "offset", "ts", "value",

@@ -6,9 +6,10 @@ alarm that holds what the earlier batches left behind: for every slot the seq of
 its last applied record and whether that record is live, the shelving kind,
 whether a live override was ever seen, and whether a row was ever emitted.
 
-* A record at or below the seq of its slot's last applied record changes nothing
-  but still yields a row with the current state; a redelivered copy of an applied
-  record yields nothing.
+* A record below the seq of its slot's last applied record is late: it changes
+  nothing but still yields a row with the current state, unless its alarm already has
+  a row of that seq. So a record that is delivered again in any later batch yields
+  nothing.
 * An override tombstone for a key that is not set yields no row (silent).
 * Each row carries the state before it (the previous row's state, from a second
   window over the same sorted partitions), so change-only and per-state count
@@ -43,6 +44,7 @@ ROWS = T.StructType(
         T.StructField("state", T.StringType()),
         T.StructField("previous_state", T.StringType()),
         T.StructField("has_previous", T.BooleanType()),
+        T.StructField("late", T.BooleanType()),
     ]
 )
 
@@ -154,6 +156,7 @@ def batch_rows(run: DataFrame) -> DataFrame:
         "state",
         F.when(has_previous, F.col("prev_state")).alias("previous_state"),
         has_previous.alias("has_previous"),
+        (~F.col("fresh")).alias("late"),
     )
 
 
@@ -198,7 +201,11 @@ class RecordStateStream:
         carry = carry.join(touched, "name", "left_semi")
         # Rows and carries both come from one scan of the batch.
         run = scan_batch(batch, carry, choose_span(batch, "seq")).persist()
-        self.rows.write(batch_rows(run), batch_id)
+        rows = batch_rows(run)
+        if not rows.where("late").isEmpty():
+            earlier = self.rows.log(spark).where(F.col("batch") < F.lit(int(batch_id))).select("name", "seq")
+            rows = rows.where("not late").unionByName(rows.where("late").join(earlier, ["name", "seq"], "left_anti"))
+        self.rows.write(rows, batch_id)
         written = self.rows.log(spark).where(F.col("batch") == F.lit(int(batch_id))).drop("batch")
         if self.on_rows is not None:
             self.on_rows(written, batch_id)

@@ -4,7 +4,8 @@ Every stream reads its inputs from the oldest record, keeps its progress and sta
 in a checkpoint folder, and can be stopped after any micro-batch and restarted with
 the same checkpoint. The `(spark, folder)` functions run a job to the end of the
 available input (`trigger(availableNow=True)`) under a fresh folder below the
-session's checkpoint directory and return the sink read back as a table.
+session's checkpoint directory and return the sink read back as a table; given the
+`work` folder of an earlier run, a job goes on from where that ended.
 
 * Keyed results (state per alarm, compacted logs, roll-ups, listings) are a
   streaming `groupBy` in update mode. The aggregate is the batch one - the latest
@@ -14,9 +15,10 @@ session's checkpoint directory and return the sink read back as a table.
   an alarm that stops existing is upserted with a null state, which deletes it.
 * Record-by-record outputs (history, changes, per-state counts) run the batch
   history scan on each micro-batch, seeded with a stored carry row per alarm
-  (`history.RecordStateStream`). The same semantics are also available as a
-  per-alarm state machine on Spark's state store (`record_states`, through
-  `applyInPandasWithState`), which keeps its state per key instead of in a table.
+  (`history.RecordStateStream`).
+
+The `run_*` functions take any streams of the logs' columns. With `every`, an interval
+such as `10 seconds`, they return a standing query that goes on until it is stopped.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from klaxon import schemas as S
 from klaxon.operators.changelog import latest_by_key, named
@@ -35,9 +37,8 @@ from klaxon.plans.published import state_log_records, typed_logs_from_raw
 from klaxon.session import job_folder
 from klaxon.sources import raw as rawsrc
 from klaxon.sources.logs import ACTIVE, OVERRIDE, RAW, REGISTERED, STATE_FIELDS, narrow_schema, table_path
-from klaxon.streaming import alarm_machine
 from klaxon.streaming.history import RecordStateStream
-from klaxon.streaming.sinks import DEFAULT_COMPACT_EVERY, ChangeLogSink, run_to_end, stream_table
+from klaxon.streaming.sinks import DEFAULT_COMPACT_EVERY, ChangeLogSink, start, stream_table
 
 STATE_ROWS = T.StructType([T.StructField("name", T.StringType()), T.StructField("state", T.StringType())])
 
@@ -65,14 +66,17 @@ def effective_state_updates(registered: DataFrame, active: DataFrame, override:
     return slot_criteria(slot_log(registered, active, override)).select("name", "state")
 
 
+def state_sink(work: str, compact_every: int = DEFAULT_COMPACT_EVERY) -> ChangeLogSink:
+    """The stored states of the streams that run in `work`."""
+    return ChangeLogSink(os.path.join(work, "states"), STATE_ROWS, keys=["name"], compact_every=compact_every)
+
+
 def run_effective_state(
-    registered, active, override, work: str, compact_every: int = DEFAULT_COMPACT_EVERY
-) -> ChangeLogSink:
+    registered, active, override, work: str, compact_every: int = DEFAULT_COMPACT_EVERY, every: str | None = None
+) -> StreamingQuery:
     """Keep the state table in `work/states` current; checkpoint in `work/checkpoint`."""
-    sink = ChangeLogSink(os.path.join(work, "states"), STATE_ROWS, keys=["name"], compact_every=compact_every)
-    writer = effective_state_updates(registered, active, override).writeStream.outputMode("update").foreachBatch(sink.write)
-    run_to_end(writer, os.path.join(work, "checkpoint"))
-    return sink
+    updates = effective_state_updates(registered, active, override).writeStream.outputMode("update")
+    return start(updates.foreachBatch(state_sink(work, compact_every).write), os.path.join(work, "checkpoint"), every)
 
 
 def state_table(spark: SparkSession, sink: ChangeLogSink) -> DataFrame:
@@ -82,7 +86,8 @@ def state_table(spark: SparkSession, sink: ChangeLogSink) -> DataFrame:
 def stream_effective_state(spark: SparkSession, folder: str) -> DataFrame:
     """Effective state of every alarm, maintained from the three logs as streams."""
     work = job_folder(spark, "stream_effective_state")
-    return state_table(spark, run_effective_state(*log_streams(spark, folder), work))
+    run_effective_state(*log_streams(spark, folder), work)
+    return state_table(spark, state_sink(work))
 
 
 def stream_resume(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
@@ -90,10 +95,9 @@ def stream_resume(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
     times; the first run reads from the oldest record, later runs continue from the
     saved progress and state (and find nothing left to reprocess)."""
     work = job_folder(spark, "stream_resume")
-    sink = None
     for _ in range(max(1, runs)):
-        sink = run_effective_state(*log_streams(spark, folder), work)
-    return state_table(spark, sink)
+        run_effective_state(*log_streams(spark, folder), work)
+    return state_table(spark, state_sink(work))
 
 
 ROLLUP_ROWS = T.StructType(
@@ -103,30 +107,30 @@ ROLLUP_ROWS = T.StructType(
 )
 
 
-def stream_override_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def stream_override_rollup(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Each alarm's override roll-up, maintained as override records stream in."""
-    work = job_folder(spark, "stream_override_rollup")
-    ov = log_streams(spark, folder)[2]
+    work = work or job_folder(spark, "stream_override_rollup")
+    ov = stream_table(spark, table_path(folder, OVERRIDE), narrow_schema(S.OVERRIDE_LOG, STATE_FIELDS[OVERRIDE]))
     rollup = slot_criteria(override_slots(ov)).select(
         "name", *S.OVERRIDE_FLAGS, F.coalesce(F.col("ever_overridden"), F.lit(False)).alias("exists")
     )
     sink = ChangeLogSink(os.path.join(work, "rollup"), ROLLUP_ROWS, keys=["name"])
-    run_to_end(rollup.writeStream.outputMode("update").foreachBatch(sink.write), os.path.join(work, "checkpoint"))
+    start(rollup.writeStream.outputMode("update").foreachBatch(sink.write), os.path.join(work, "checkpoint"))
     return sink.table(spark, ["name"], F.col("exists")).drop("exists")
 
 
 COMPACT_ROWS = T.StructType([f for f in S.OVERRIDE_LOG.fields])
 
 
-def stream_compact_log(spark: SparkSession, folder: str) -> DataFrame:
+def stream_compact_log(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The override log compacted continuously: each (name, type)'s latest record,
     tombstones included; an older record than the kept one changes nothing."""
-    work = job_folder(spark, "stream_compact_log")
+    work = work or job_folder(spark, "stream_compact_log")
     ov = stream_table(spark, table_path(folder, OVERRIDE), S.OVERRIDE_LOG)
     latest = named(ov).groupBy("name", "type").agg(F.max_by(F.struct("seq", "ts", "value"), F.col("seq")).alias("r"))
     rows = latest.select("name", "type", "r.seq", "r.ts", "r.value")
     sink = ChangeLogSink(os.path.join(work, "compacted"), COMPACT_ROWS, keys=["name", "type"])
-    run_to_end(rows.writeStream.outputMode("update").foreachBatch(sink.write), os.path.join(work, "checkpoint"))
+    start(rows.writeStream.outputMode("update").foreachBatch(sink.write), os.path.join(work, "checkpoint"))
     return sink.table(spark, ["name", "type"])
 
 
@@ -135,31 +139,36 @@ LISTING_ROWS = T.StructType(
 )
 
 
-def stream_list_state(spark: SparkSession, folder: str) -> DataFrame:
+def stream_list_state(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The listing of alarm states, maintained while the published state log streams
     in; a null value removes the name, an undecodable value stops the job."""
-    work = job_folder(spark, "stream_list_state")
+    work = work or job_folder(spark, "stream_list_state")
     d = rawsrc.decode_states(raw_stream(spark, folder), dedup=False)
     latest = d.groupBy("name").agg(
         F.max_by(F.struct("state", F.concat(F.col("name"), F.lit("="), rawsrc.utf8_text(F.col("value"))).alias("line")), F.col("offset")).alias("r")
     )
     rows = latest.select("name", "r.state", F.when(F.col("r.state").isNotNull(), F.col("r.line")).alias("line"))
     sink = ChangeLogSink(os.path.join(work, "listing"), LISTING_ROWS, keys=["name"])
-    run_to_end(rows.writeStream.outputMode("update").foreachBatch(sink.write), os.path.join(work, "checkpoint"))
+    start(rows.writeStream.outputMode("update").foreachBatch(sink.write), os.path.join(work, "checkpoint"))
     return sink.table(spark, ["name"], F.col("state").isNotNull())
 
 
-def stream_raw_effective_state(spark: SparkSession, folder: str) -> DataFrame:
+def stream_raw_effective_state(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The deployed job: raw records read as a stream, decoded (failing on bad
     records), resolved to states and published each micro-batch as keyed state
     records, next to the state table."""
-    work = job_folder(spark, "stream_raw_effective_state")
-    updates = effective_state_updates(*typed_logs_from_raw(raw_stream(spark, folder), dedup=False))
-    states = ChangeLogSink(os.path.join(work, "states"), STATE_ROWS, keys=["name"])
-    published = ChangeLogSink(
-        os.path.join(work, "state_log"),
-        T.StructType([T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())]),
-    )
+    work = work or job_folder(spark, "stream_raw_effective_state")
+    run_raw_effective_state(raw_stream(spark, folder), work)
+    return state_table(spark, state_sink(work))
+
+
+def run_raw_effective_state(
+    raw: DataFrame, work: str, decoder: rawsrc.Decoder = rawsrc.json_value, every: str | None = None
+) -> StreamingQuery:
+    """Keep the state table in `work/states` and the keyed records in `work/state_log`
+    current, from any stream of topic records, such as that of Spark's Kafka source."""
+    updates = effective_state_updates(*typed_logs_from_raw(raw, dedup=False, decoder=decoder))
+    states, published = state_sink(work), _state_log_sink(work)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -167,46 +176,27 @@ def stream_raw_effective_state(spark: SparkSession, folder: str) -> DataFrame:
         states.write(batch, batch_id)
         batch.unpersist()
 
-    run_to_end(updates.writeStream.outputMode("update").foreachBatch(publish), os.path.join(work, "checkpoint"))
-    return state_table(spark, states)
+    return start(updates.writeStream.outputMode("update").foreachBatch(publish), os.path.join(work, "checkpoint"), every)
 
 
-def published_state_log(spark: SparkSession, work: str) -> DataFrame:
-    """The keyed state records a raw state stream published under `work`."""
+def _state_log_sink(work: str) -> ChangeLogSink:
     return ChangeLogSink(
         os.path.join(work, "state_log"),
         T.StructType([T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())]),
-    ).log(spark)
-
-
-# --- record by record ------------------------------------------------------------
-
+    )
 
-def _ship_by_value() -> None:
-    """Serialise this package's functions by value into Python tasks, so executors
-    need no installed copy of it."""
-    import klaxon
-    from pyspark import cloudpickle
 
-    cloudpickle.register_pickle_by_value(klaxon)
+def published_state_log(spark: SparkSession, work: str) -> DataFrame:
+    """The keyed state records a raw state stream published under `work`."""
+    return _state_log_sink(work).log(spark)
 
 
-def record_states(registered: DataFrame, active: DataFrame, override: DataFrame) -> DataFrame:
-    """One row per input record: (name, seq, state, previous_state, has_previous)."""
-    _ship_by_value()
-    slots = slot_log(registered, active, override)
-    return slots.groupBy("name").applyInPandasWithState(
-        alarm_machine.advance,
-        outputStructType=alarm_machine.OUTPUT,
-        stateStructType=alarm_machine.STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+# --- record by record ------------------------------------------------------------
 
 
 def _append(spark, rows: DataFrame, work: str) -> DataFrame:
     out = os.path.join(work, "out")
-    run_to_end(rows.writeStream.outputMode("append").format("parquet").option("path", out), os.path.join(work, "checkpoint"))
+    start(rows.writeStream.outputMode("append").format("parquet").option("path", out), os.path.join(work, "checkpoint"))
     return spark.read.schema(rows.schema).parquet(out)
 
 
@@ -217,7 +207,7 @@ def run_record_states(
     `on_rows(rows, batch_id)` also sees each batch's written rows."""
     stream = RecordStateStream(work, on_rows, compact_every)
     slots = slot_log(registered, active, override)
-    run_to_end(slots.writeStream.foreachBatch(stream.process), os.path.join(work, "checkpoint"))
+    start(slots.writeStream.foreachBatch(stream.process), os.path.join(work, "checkpoint"))
     return stream
 
 
@@ -229,10 +219,11 @@ def stream_state_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_state_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Only the real state changes per alarm, appended as the logs stream in."""
+    """Only the real state changes per alarm, appended as the logs stream in. A record
+    older than the last one of its slot changes nothing, so it yields no row."""
     work = job_folder(spark, "stream_state_changes")
     rows = run_record_states(*log_streams(spark, folder), work).output(spark)
-    changes = rows.where(~F.col("has_previous") | ~F.col("previous_state").eqNullSafe(F.col("state")))
+    changes = rows.where(~F.col("late")).where(~F.col("has_previous") | ~F.col("previous_state").eqNullSafe(F.col("state")))
     return changes.select("name", "seq", "previous_state", "state")
 
 
@@ -264,11 +255,11 @@ def stream_state_summary(spark: SparkSession, folder: str) -> DataFrame:
     return counts.table(spark, ["state"], F.col("alarms") > 0)
 
 
-def stream_decode_log(spark: SparkSession, folder: str) -> DataFrame:
+def stream_decode_log(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Raw override records decoded continuously into a typed log, appended once per
     (partition, offset) even when redelivered; a bad record stops the job before
     anything of its batch is written."""
-    work = job_folder(spark, "stream_decode_log")
+    work = work or job_folder(spark, "stream_decode_log")
     d = rawsrc.decode_overrides(raw_stream(spark, folder), dedup=False).dropDuplicates(["partition", "offset"])
     return _append(spark, d, work)
 

@@ -25,6 +25,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from klaxon.operators.changelog import latest_by_key
 from klaxon.session import folders
@@ -33,6 +34,8 @@ BATCH = "batch"
 ATTEMPT = "attempt"
 SNAPSHOTS = "_snapshots"
 DEFAULT_COMPACT_EVERY = 50
+#: Input bytes that one micro-batch takes from a table at most; a larger file is taken alone.
+BATCH_BYTES = 64 << 30
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -44,10 +47,13 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table read as a stream, with an explicit schema. `path` is a folder
     that receives files, or a single Parquet file (its folder is watched for files of
-    that name). Streams start from the oldest file."""
+    that name). Streams start from the oldest file, and a micro-batch takes at most
+    `max_files_per_trigger` files, or BATCH_BYTES if that is not given."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if _is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
@@ -127,8 +133,13 @@ class ChangeLogSink:
         return latest_by_key(log, keys, [BATCH] + list(order or []))
 
 
-def run_to_end(writer, checkpoint: str):
-    """Start a stream writer with a checkpoint, process everything available, stop."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def start(writer, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start a stream writer with a checkpoint. With `every`, an interval such as
+    `10 seconds`, the running query is returned, which goes on until it is stopped;
+    without it, everything available is processed first and the query has ended."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
+    q = writer.trigger(availableNow=True).start()
     q.awaitTermination()
     return q

@@ -8,9 +8,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from compare import rows_of_spark
 from klaxon import jobs
+from klaxon.plans.published import raw_effective_state, replay_state_log
 from klaxon.sources.logs import AlarmLogs
+from klaxon.sources.raw import json_value
 from klaxon.streaming import jobs as stream_jobs
+from scenarios import rows_for, write_logs
 
 PARTS = 4
 
@@ -43,19 +47,12 @@ def _table(df, key="name", value="state"):
 def test_state_stream_over_micro_batches(spark, split_folder, tmp_path):
     source, target = split_folder
     streams = stream_jobs.log_streams(spark, target, max_files_per_trigger=1)
-    sink = stream_jobs.run_effective_state(*streams, str(tmp_path / "w"))
+    stream_jobs.run_effective_state(*streams, str(tmp_path / "w"))
+    sink = stream_jobs.state_sink(str(tmp_path / "w"))
     assert sink.log(spark).select("batch").distinct().count() == PARTS
     assert _table(stream_jobs.state_table(spark, sink)) == _table(jobs.effective_state(spark, source))
 
 
-def test_history_stream_over_in_order_batches(spark, split_folder, tmp_path):
-    source, target = split_folder
-    rows = stream_jobs.record_states(*stream_jobs.log_streams(spark, target, max_files_per_trigger=1))
-    got = stream_jobs._append(spark, rows.select("name", "seq", "state"), str(tmp_path / "h"))
-    want = jobs.state_history(spark, source)
-    assert sorted(got.collect()) == sorted(want.collect())
-
-
 def test_resume_after_each_batch(spark, root, tmp_path):
     """Files arrive one part at a time; the stream is restarted with the same
     checkpoint after each part."""
@@ -66,11 +63,11 @@ def test_resume_after_each_batch(spark, root, tmp_path):
     for t in ["registered_log", "active_log", "override_log"]:
         df = AlarmLogs(spark, source).spark.read.parquet(os.path.join(source, f"{t}.parquet"))
         pieces[t] = df.randomSplit([1.0] * 3, seed=3)
-    sink = None
+    sink = stream_jobs.state_sink(work)
     for i in range(3):
         for t in pieces:
             pieces[t][i].write.mode("append").parquet(os.path.join(staged, f"{t}.parquet"))
-        sink = stream_jobs.run_effective_state(*stream_jobs.log_streams(spark, staged), work)
+        stream_jobs.run_effective_state(*stream_jobs.log_streams(spark, staged), work)
     batches = sink.log(spark).select("batch").distinct().count()
     assert batches == 3
     assert _table(stream_jobs.state_table(spark, sink)) == _table(jobs.effective_state(spark, source))
@@ -118,13 +115,13 @@ def test_carry_scan_with_buckets_and_late_records(spark, root):
         r1, c1 = history.record_states(first, empty, span=span)
         assert _ordered(r1.collect()) == _ordered(rows1.collect())
     want = _machine_rows(spark, [first, second])
-    got = _ordered(tuple(r) for r in rows1.unionByName(rows2).collect())
+    got = _ordered(tuple(r) for r in rows1.unionByName(rows2).drop("late").collect())
     assert got == want
 
 
 def _machine_rows(spark, batches):
     """The per-alarm state machine's rows over the given batches, in order."""
-    from klaxon.streaming import alarm_machine
+    import alarm_machine
 
     class Saved:
         def __init__(self):
@@ -154,7 +151,8 @@ def test_compacted_sinks(spark, split_folder, tmp_path, compact_every):
     stream still equal the batch results."""
     source, target = split_folder
     streams = stream_jobs.log_streams(spark, target, max_files_per_trigger=1)
-    sink = stream_jobs.run_effective_state(*streams, str(tmp_path / "s"), compact_every=compact_every)
+    stream_jobs.run_effective_state(*streams, str(tmp_path / "s"), compact_every=compact_every)
+    sink = stream_jobs.state_sink(str(tmp_path / "s"))
     assert os.path.isdir(os.path.join(sink.folder, "_snapshots"))
     assert _table(stream_jobs.state_table(spark, sink)) == _table(jobs.effective_state(spark, source))
     stream = stream_jobs.run_record_states(
@@ -163,3 +161,99 @@ def test_compacted_sinks(spark, split_folder, tmp_path, compact_every):
     assert os.path.isdir(os.path.join(stream.carry.folder, "_snapshots"))
     got = stream.output(spark).select("name", "seq", "state")
     assert sorted(got.collect()) == sorted(jobs.state_history(spark, source).collect())
+
+
+def _rows(df):
+    return sorted(rows_of_spark(df), key=repr)
+
+
+@pytest.mark.parametrize(
+    "table, stream, batch",
+    [
+        ("override_log", stream_jobs.stream_override_rollup, jobs.override_rollup),
+        ("override_log", stream_jobs.stream_compact_log, jobs.compact_override_log),
+        ("raw_records", stream_jobs.stream_list_state, jobs.list_state),
+        ("raw_records", stream_jobs.stream_decode_log, jobs.decode_override_records),
+        ("raw_records", stream_jobs.stream_raw_effective_state, jobs.raw_effective_state),
+    ],
+)
+def test_restarted_stream_equals_batch(spark, root, tmp_path, table, stream, batch):
+    """Records arrive in any order, in two parts that share some, with a restart between them. A
+    bad record after that stops the stream, and nothing of its batch is written."""
+    source, staged, work = os.path.join(root, "odd"), str(tmp_path / "staged"), tmp_path / "work"
+    rows = spark.read.parquet(f"{source}/{table}.parquet")
+    part = F.pmod(F.xxhash64("ts"), F.lit(5))
+    for arriving in (part < 3, part.isNull() | (part > 1)):
+        rows.where(arriving).coalesce(1).write.mode("append").parquet(f"{staged}/{table}.parquet")
+        got = stream(spark, staged, str(work))
+    assert _rows(got.select(*batch(spark, source).columns)) == _rows(batch(spark, source))
+    if stream is stream_jobs.stream_raw_effective_state:
+        assert _rows(replay_state_log(stream_jobs.published_state_log(spark, str(work)), "batch")) == _rows(got)
+    if table != "raw_records":
+        return
+
+    def completed():
+        return {*work.rglob("_SUCCESS"), *work.glob("out/_spark_metadata/*")}
+
+    before = completed()
+    # Made up for the test: a value that is cut off.
+    bad = rows.where("topic in ('alarm-overrides', 'alarm-states') and value is not null").dropDuplicates(["topic"])
+    bad.withColumn("value", F.lit('{"type":').cast("binary")).withColumn("offset", F.col("offset") + 10**9).coalesce(1).write.mode(
+        "append"
+    ).parquet(f"{staged}/{table}.parquet")
+    with pytest.raises(Exception):
+        stream(spark, staged, str(work))
+    assert completed() == before
+
+
+def test_late_and_repeated_records(spark, tmp_path):
+    """A late record has a row in the history but is no change; a record that comes again in a later
+    batch has no second row."""
+    from klaxon.operators.slots import slot_log
+    from klaxon.streaming.history import RecordStateStream
+
+    folder = write_logs(spark, str(tmp_path / "one"), *rows_for({"p": ["+Active", "+Active", "-Active"]}))
+    slots = slot_log(*AlarmLogs(spark, folder).for_state())
+    first, second, third = (x.seq for x in slots.orderBy("seq").collect())
+    stream = RecordStateStream(str(tmp_path / "work"))
+    stream.process(slots.where(F.col("seq") != second), 0)
+    stream.process(slots.where(F.col("seq") <= second), 1)
+    stream.process(slots, 2)
+    rows = {x.seq: (x.state, x.late) for x in stream.output(spark).collect()}
+    assert stream.output(spark).count() == 3
+    assert rows == {first: ("Active", False), third: (None, False), second: (None, True)}
+
+
+def test_standing_query_takes_what_arrives(spark, tmp_path):
+    """The query stays up: states follow records that arrive after its start."""
+    staged, work = str(tmp_path / "logs"), str(tmp_path / "work")
+    write_logs(spark, staged, *rows_for({"p": ["+Active"]}))
+    query = stream_jobs.run_effective_state(*stream_jobs.log_streams(spark, staged), work, every="1 second")
+    try:
+        query.processAllAvailable()
+        assert _table(stream_jobs.state_table(spark, stream_jobs.state_sink(work))) == {"p": "Active"}
+        later = write_logs(spark, str(tmp_path / "later"), *rows_for({"q": ["+Active"]}, 9))
+        spark.read.parquet(f"{later}/active_log.parquet").write.mode("append").parquet(f"{staged}/active_log.parquet")
+        query.processAllAvailable()
+        assert query.isActive
+        assert _table(stream_jobs.state_table(spark, stream_jobs.state_sink(work))) == {"p": "Active", "q": "Active"}
+    finally:
+        query.stop()
+
+
+def test_records_of_another_format_and_source(spark, root):
+    """Topic records as Spark's Kafka source gives them, with values that a given function decodes."""
+    raw = spark.read.parquet(os.path.join(root, "odd", "raw_records.parquet"))
+    packed = raw.withColumnRenamed("ts", "timestamp").withColumn("timestampType", F.lit(0)).withColumn("value", F.base64("value").cast("binary"))
+
+    def unpacked(value, schema, what):
+        return json_value(F.unbase64(value.cast("string")), schema, what)
+
+    assert _rows(raw_effective_state(packed, unpacked)) == _rows(raw_effective_state(raw))
+
+
+def test_published_log_is_replaced(spark, tmp_path):
+    logs = [write_logs(spark, str(tmp_path / x), *rows_for({x: ["+Active"]})) for x in "pq"]
+    target = str(tmp_path / "log")
+    for folder, name in zip(logs, "pq", strict=True):
+        assert [bytes(x.key).decode() for x in jobs.write_state_log(spark, folder, target).collect()] == [name]

@@ -223,6 +223,17 @@ def test_line_chunks(spark):
     assert remove_repeated_chunks(table(spark, [])).count() == 0
 
 
+def test_short_blocks_of_lines(spark):
+    """Blocks of 2 to 8 lines, each between lines of its own in three documents."""
+    blocks = {n: "\n".join(prose(100 * n + i, 5) for i in range(n)) for n in range(2, 9)}
+    around = {(n, k): (prose(1000 + 10 * n + k, 4), prose(2000 + 10 * n + k, 4)) for n in blocks for k in range(3)}
+    rows = [(10 * n + k, f"{a}\n{blocks[n]}\n{b}") for (n, k), (a, b) in around.items()]
+    rows += [(200, "one\ntwo\none\ntwo\none"), (201, "so\nso\nso"), (202, f"x\n{prose(1020, 4)}\ny"), (203, "p\n\n\n\n\nq\nr"), (204, "p\n\n\n\n\nq\ns")]
+    cut = {x.doc_id: (x.n_removed, x.kept) for x in remove_repeated_chunks(table(spark, rows)).collect()}
+    want = {10 * n + k: (n, "\n".join(x)) for (n, k), x in around.items() if k}
+    assert cut == want | {200: (3, "one\ntwo"), 204: (6, "s")}
+
+
 def test_fingerprints(spark):
     whole = prose(1, 300)
     rows = [(1, whole), (2, whole), (3, whole[:1000] + prose(2, 150)), (4, prose(3, 300)), *ODD]

@@ -4,6 +4,8 @@ E-mail and IP addresses, card and phone numbers are found by format. The words a
 patterns, which are scored with the identifier-like words that they surround in the whole
 collection: a pattern is as good as the share of its distinct fillers that are personal data, a
 filler as good as its patterns together, in turns. Fillers of good patterns are reported as well.
+Groups of digits that blanks, brackets, dots or hyphens join are one filler, and so is each long word
+in them; where both are found, the longer one is reported.
 
 Offsets are code points with an exclusive end. Null and empty texts have no spans. Repeated rows have
 the same spans each; a repeated text does not make a pattern better, as fillers count once."""
@@ -28,6 +30,8 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: A word with a digit or an at sign, read from its start only.
 LIKELY = re.compile(r"(?<!\S)[^\s0-9@]*[0-9@]\S*")
+#: Groups of digits that belong together, as in "650 555 0100" or "(650) 555-0100".
+GROUPS = re.compile(r"""(?<![^\s"'`(\[{<:=])(?:\([0-9]++\)|[0-9]++)(?:(?:\x20-\x20|[.-]|\x20{1,2})?+(?:\([0-9]++\)|[0-9]++))+(?![\w@]|[.,:][0-9])""")
 #: Characters around an identifier that its two words of context are taken from.
 REACH = 60
 #: Turns of scoring; the least score of a pattern and of a filler; doubt, in fillers, on any pattern.
@@ -66,6 +70,25 @@ def contexts(text: str, start: int, end: int) -> list[str]:
     return two_before + either_side
 
 
+def likely(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Start and end of everything that looks like an identifier outside the spans `taken`, which are
+    in order: words, and groups of digits."""
+    starts, ends = np.array([x for x, _ in taken]), np.maximum.accumulate([x for _, x in taken]) if taken else np.zeros(0)
+    found = set()
+    for m in LIKELY.finditer(text):
+        word = m[0].strip("\"'`.,;:!?()[]{}<>")
+        start = m.start() + m[0].find(word)
+        i = np.searchsorted(starts, start + len(word)) if taken else 0
+        if len(word) > 4 and not (i and ends[i - 1] > start):
+            found.add((start, start + len(word)))
+    free = 0
+    for start, end in [*taken, (len(text), len(text))]:
+        if start > free:
+            found.update(m.span() for m in GROUPS.finditer(text, free, start) if sum(x.isdigit() for x in m[0]) > 4)
+        free = max(free, end)
+    return sorted(found)
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
     filler = pa.struct([*span, ("value", pa.string()), ("patterns", pa.list_(pa.string()))])
@@ -74,14 +97,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch["text"].to_pylist():
             own = known_formats(text) if text else []
             taken = sorted((a, b) for _, a, b in own)
-            starts, ends = np.array([x for x, _ in taken]), np.maximum.accumulate([x for _, x in taken]) if taken else np.zeros(0)
-            free = []
-            for m in LIKELY.finditer(text or ""):
-                word = m[0].strip("\"'`.,;:!?()[]{}<>")
-                start = m.start() + m[0].find(word)
-                i = np.searchsorted(starts, start + len(word)) if taken else 0
-                if len(word) > 4 and not (i and ends[i - 1] > start):
-                    free.append((None, start, start + len(word)))
+            free = [(None, a, b) for a, b in likely(text or "", taken)]
             spans.append([dict(zip(("kind", "start", "end"), x, strict=True)) for x in own])
             fillers.append([{"kind": k, "start": a, "end": b, "value": text[a:b], "patterns": contexts(text, a, b)} for k, a, b in own + free])
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, pa.list_(pa.struct(span))), pa.array(fillers, pa.list_(filler))], names=["doc_id", "known", "fillers"])
@@ -107,7 +123,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         scores = fills.join(patterns, ["pattern", "of"]).groupBy("of", "value").agg(F.greatest(F.max("seed"), 1 - F.exp(doubt)).alias("score"))
     good = patterns.where(F.col("trust") >= ENOUGH)
     free = fillers.where("kind is null").select("row", "start", "end", "value", F.explode("patterns").alias("pattern"))
-    best = F.row_number().over(Window.partitionBy("row", "start").orderBy(F.desc("score"), "of"))
+    best = F.row_number().over(Window.partitionBy("row", "start").orderBy(F.desc("end"), F.desc("score"), "of"))
     found = free.join(good, "pattern").join(scores.where(F.col("score") >= ENOUGH), ["of", "value"]).withColumn("best", best).where("best = 1")
+    before = F.max("end").over(Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1))
+    found = found.withColumn("before", before).where("before is null or before <= start")
     found = found.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(F.col("of").alias("kind"), "start", "end"))).alias("found"))
     return read.select("row", "doc_id", "known").join(found, "row", "left").select("doc_id", "known", F.coalesce("found", F.array().cast(f"array<struct<{span}>>")).alias("found"))

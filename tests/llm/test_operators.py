@@ -18,7 +18,7 @@ from klaxon.llm.fingerprints import fingerprint, likeness, overlap, rarity
 from klaxon.llm.line_chunks import remove_repeated_chunks
 from klaxon.llm.mixing import mix_sources, permuted, source_targets
 from klaxon.llm.near_duplicates import near_duplicates, parities, sketch
-from klaxon.llm.personal_data import contexts, find_personal_data, known_formats
+from klaxon.llm.personal_data import contexts, find_personal_data, known_formats, likely
 from klaxon.llm.repeated_passages import remove_repeated_passages, suffix_order
 from klaxon.llm.secret_scan import RULES, findings_by_path, scan_unseen
 from klaxon.llm.sharding import curve_place, hilbert_shards
@@ -185,6 +185,17 @@ def test_context_finds_unknown_identifiers(spark):
     assert not found[51].found and not found[3].found and len(found[3].known) == 1
 
 
+def test_context_finds_numbers_in_groups(spark):
+    """All numbers are made up for this test."""
+    rows = [(i, f"You can call us at +1 650 555 {1000 + i} today") for i in range(20)]
+    numbers = ["650 555 0100", "(650) 555-0100", "650.555.0101", "65055 50102", "01 23 45 67 89"]
+    rows += [(50 + i, f"é please call us at {x} or write") for i, x in enumerate(numbers)] + [(60, "we sold 650 555 0100 of them. 20 were left"), *ODD]
+    found = {x.doc_id: x.found for x in find_personal_data(table(spark, rows)).collect()}
+    assert [[(x.kind, rows[20 + i][1][x.start : x.end]) for x in found[50 + i]] for i in range(len(numbers))] == [[("phone", x)] for x in numbers]
+    text = "host 10.0.0.1 650 555 0100. 20 v1.2 3 (650 555 0199)"
+    assert [text[a:b] for a, b in likely(text, [(5, 13)])] == ["650 555 0100", "650 555 0199"]
+
+
 def test_secrets_are_read_once(spark):
     key = "AKIA" + "Z" * 16
     rows = [(1, f'é password = "{"p" * 12}" {key}'), (2, f'é password = "{"p" * 12}" {key}'), (3, "token: short"), (4, "deadbeef" * 4), *ODD]

@@ -3,7 +3,8 @@
 E-mail and IP addresses, card and phone numbers are found by format. The words around them become
 patterns, which are scored with the identifier-like words that they surround in the whole
 collection: a pattern is as good as the share of its distinct fillers that are personal data, a
-filler as good as its patterns together, in turns. Fillers of good patterns are reported as well.
+filler as good as its patterns together, in turns. After each turn the other patterns around good
+fillers join in. Fillers of good patterns are reported as well.
 Groups of digits that blanks, brackets, dots or hyphens join are one filler, and so is each long word
 in them; where both are found, the longer one is reported.
 
@@ -112,15 +113,22 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     read = written(read.withColumn("row", F.monotonically_increasing_id()), "spans")
     fillers = read.select("row", F.explode("fillers").alias("filler")).select("row", "filler.*")
     edges = fillers.select(F.explode("patterns").alias("pattern"), "value", "kind").distinct()
-    seeded = edges.where("kind is not null").select("pattern", F.col("kind").alias("of")).distinct()
-    graph = written(edges.join(seeded, "pattern").withColumn("seed", (F.col("kind").eqNullSafe(F.col("of"))).cast("double")), "graph")
-    fills = graph.groupBy("pattern", "of", "value").agg(F.max("seed").alias("seed"))
-    scores = fills.select("of", "value", F.col("seed").alias("score")).groupBy("of", "value").agg(F.max("score").alias("score"))
+    edges = written(edges, "edges")
+    seeds = edges.where("kind is not null")
+    new = seeds.select("pattern", F.col("kind").alias("of")).distinct()
+    scores = seeds.select(F.col("kind").alias("of"), "value", F.lit(1.0).alias("score")).distinct()
+    fills = None
     for _ in range(TURNS):
-        patterns = fills.join(scores, ["of", "value"]).groupBy("pattern", "of").agg((F.sum("score") / (F.count("*") + DOUBT)).alias("trust"))
-        patterns = written(patterns, "patterns")
+        seed = F.max(F.col("kind").eqNullSafe(F.col("of")).cast("double"))
+        more = written(edges.join(new, "pattern").groupBy("pattern", "of", "value").agg(seed.alias("seed")), "graph")
+        fills = fills.union(more) if fills else more
+        trust = F.sum(F.coalesce("score", F.lit(0.0))) / (F.count("*") + DOUBT)
+        patterns = written(fills.join(scores, ["of", "value"], "left").groupBy("pattern", "of").agg(trust.alias("trust")), "patterns")
         doubt = F.sum(F.log(1 - F.least(F.col("trust"), F.lit(0.999))))
-        scores = fills.join(patterns, ["pattern", "of"]).groupBy("of", "value").agg(F.greatest(F.max("seed"), 1 - F.exp(doubt)).alias("score"))
+        scores = fills.join(patterns, ["pattern", "of"]).groupBy("of", "value").agg(F.max("seed").alias("seed"), F.greatest(F.max("seed"), 1 - F.exp(doubt)).alias("score"))
+        scores = written(scores, "scores")
+        found = scores.where((F.col("seed") == 0) & (F.col("score") >= ENOUGH)).select("of", "value")
+        new = edges.join(found, "value").select("pattern", "of").distinct().join(patterns, ["pattern", "of"], "left_anti")
     good = patterns.where(F.col("trust") >= ENOUGH)
     free = fillers.where("kind is null").select("row", "start", "end", "value", F.explode("patterns").alias("pattern"))
     best = F.row_number().over(Window.partitionBy("row", "start").orderBy(F.desc("end"), F.desc("score"), "of"))

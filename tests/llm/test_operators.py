@@ -196,6 +196,16 @@ def test_context_finds_numbers_in_groups(spark):
     assert [text[a:b] for a, b in likely(text, [(5, 13)])] == ["650 555 0100", "650 555 0199"]
 
 
+def test_found_identifiers_lead_to_others(spark):
+    """The second wording never stands around a known format, only around names that the first one shows.
+    All of them are made up for this test."""
+    rows = [(i, f"Please write to user{i}@mail.example today") for i in range(40)]
+    rows += [(50 + i, f"Please write to user{50 + i} today") for i in range(8)] + [(60 + i, f"our colleague named user{50 + i} will help") for i in range(8)]
+    rows += [(70, "our colleague named user70 will help"), (71, "about user71 we know nothing"), *ODD]
+    found = {x.doc_id: [y.kind for y in x.found] for x in find_personal_data(table(spark, rows)).collect()}
+    assert found[50] == found[60] == found[70] == ["email"] and not found[71]
+
+
 def test_secrets_are_read_once(spark):
     key = "AKIA" + "Z" * 16
     rows = [(1, f'é password = "{"p" * 12}" {key}'), (2, f'é password = "{"p" * 12}" {key}'), (3, "token: short"), (4, "deadbeef" * 4), *ODD]

@@ -124,3 +124,17 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
 def arrays(flat: np.ndarray, before: np.ndarray) -> pa.Array:
     """A list column from its concatenated values and row offsets."""
     return pa.ListArray.from_arrays(pa.array(before, pa.int32()), pa.array(flat))
+
+
+def fixed_point(vector: Column | str, scale: int, offset: int = 0) -> Column:
+    """`floor(scale * c) + offset` of every component c of a vector, as whole numbers; null for a
+    vector that is null or empty or holds a null or non-finite component."""
+    vector = F.col(vector) if isinstance(vector, str) else vector
+    finite = F.forall(vector, lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
+    values = F.transform(vector, lambda c: F.floor(c.cast("double") * scale).cast("long") + offset)
+    return F.when(F.coalesce(finite, F.lit(False)) & (F.size(vector) > 0), values)
+
+
+def matrix(column: pa.Array) -> np.ndarray:
+    """Rows of whole-number vectors of one length as a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)

@@ -1,4 +1,4 @@
-"""Jobs over the tables `documents`, `labels` and `benchmark` of a folder: one function of the session
+"""Jobs over the tables `documents`, `labels`, `benchmark`, `embeddings` and `pages` of a folder: one function of the session
 and the folder for each operator, with its results as ids, counts and digests."""
 
 from __future__ import annotations
@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from klaxon.llm import quality
-from klaxon.llm.common import text_key, written
+from klaxon.llm import quality, whitening
+from klaxon.llm.common import fixed_point, text_key, written
 from klaxon.llm.contamination import find_passages
 from klaxon.llm.line_chunks import remove_repeated_chunks
 from klaxon.llm.mixing import mix_sources, source_targets
 from klaxon.llm.near_duplicates import near_duplicates
+from klaxon.llm.page_text import page_text
 from klaxon.llm.personal_data import KINDS, find_personal_data
 from klaxon.llm.repeated_passages import remove_repeated_passages
 from klaxon.llm.secret_scan import RULES, findings_by_path, scan_unseen
@@ -138,3 +139,31 @@ def repeated_line_chunks(spark: SparkSession, folder: str) -> DataFrame:
     whole = docs.select("doc_id", text_key("text").alias("text_key"), lines.alias("n_lines"), F.sha2("text", 256).alias("digest"))
     joined = whole.join(cut, F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.col("text_key") == F.col("cut_key")), "left")
     return joined.select("doc_id", "n_lines", F.coalesce("n_gone", F.lit(0)).alias("n_removed"), F.coalesce("kept_digest", "digest").alias("kept_sha256"))
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 leading whitened components of each embedding, one a row, with how much of all variance
+    each explains and how far the whitened covariance is from the identity."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", fixed_point("embedding", 64, 1_000_000).alias("x"))
+    vectors = written(vectors.where("x is not null"), "vectors")
+    vectors = vectors.where(F.size("x") == whitening.common_length(vectors, "x"))
+    model = whitening.fit(vectors, "x", 32)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*[F.lit(float(v)) for v in model.explained])
+    rows = whitening.whiten(vectors, "x", model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(vectors, "x", model)).alias("identity_error"),
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
+    return page_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

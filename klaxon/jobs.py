@@ -299,23 +299,15 @@ def compacted_effective_state(spark, folder):
     return _write(state.effective_state(reg, act, ov), spark, "compacted_effective_state")
 
 
-def incremental_effective_state(spark, folder, seq_bound: int | None = None, n_buckets: int = 64):
-    """Build the stored state table from the records before `seq_bound` (default:
-    mid-log), upsert the rest into it, then upsert the rest once more, which changes
-    nothing. Returns the final state table."""
+def incremental_effective_state(spark, folder, seq_bound: int | None = None):
+    """Write the stored state table of the records before `seq_bound` (default: mid-log),
+    merge the rest into it and write the result. Returns the final state table."""
     if seq_bound is None:
         seq_bound = _midpoint(spark, folder, "seq")
-    reg, act, ov = _state_inputs(spark, folder)
-    path = job_folder(spark, "incremental_state_store")
-
-    def part(before):
-        cond = (F.col("seq") < F.lit(seq_bound)) if before else (F.col("seq") >= F.lit(seq_bound))
-        return [d.where(cond) for d in (reg, act, ov)]
-
-    incremental.build_store(spark, *part(True), path, n_buckets)
-    incremental.upsert(spark, *part(False), path, n_buckets)
-    store = incremental.upsert(spark, *part(False), path, n_buckets)
-    return incremental.stored_states(store)
+    logs = _state_inputs(spark, folder)
+    earlier, later = ([d.where(x) for d in logs] for x in (F.col("seq") < seq_bound, F.col("seq") >= seq_bound))
+    stored = _write(incremental.merge(*earlier), spark, "stored_state")
+    return incremental.stored_states(_write(incremental.merge(*later, stored), spark, "stored_state"))
 
 
 # --- raw records -------------------------------------------------------------------
@@ -361,7 +353,14 @@ def raw_state_history(spark, folder):
 
 
 def write_state_log(spark, folder, target: str | None = None):
-    """Publish the state history as keyed records in the folder `target`, where it takes the
-    place of what an earlier run published; without a target, in a new folder."""
-    h = state.state_history(*_state_inputs(spark, folder))
-    return published.write_records(published.state_log_records(h), target or job_folder(spark, "state_log"))
+    """Publish the state history as keyed records in the folder `target`, which must not exist
+    yet; without a target, in a new folder."""
+    log = published.state_log_records(state.state_history(*_state_inputs(spark, folder)))
+    target = target or job_folder(spark, "state_log")
+    log.write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def undecodable_records(spark, folder):
+    """Every raw record that would stop the jobs on raw records, with its fault."""
+    return rawsrc.undecodable(_logs(spark, folder).raw())

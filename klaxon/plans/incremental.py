@@ -1,132 +1,52 @@
-"""Incremental maintenance of the state table: upsert newer log records into a
-stored table instead of recomputing it from the whole logs.
+"""Incremental maintenance of the state table: merge newer log records into a stored
+table instead of recomputing it from the whole logs.
 
 The stored table keeps, per alarm, what the state aggregate needs to continue: for
 every slot the seq and status of its latest record, the shelving kind, and whether
 a live override was ever seen, plus the resulting state. Merging is the aggregate's
 own combine step - per slot the record with the greater seq wins, `ever_overridden`
 is ORed - so applying a batch of records twice, or in pieces, gives the same table.
+An alarm that ceases to exist keeps its row with a null state, so that its slots'
+seqs still reject any older record that arrives later.
 
-The table is partitioned by a hash bucket of the name and kept in versions:
-`version=<n>/bucket=<b>`. An upsert reads only the buckets that the new records
-touch (partition pruning), re-aggregates their stored rows with the new ones and
-writes just those buckets as a new version; the current table takes each bucket
-from its latest version. Nothing is overwritten or removed, so a reader of an
-older version is never disturbed and a failed upsert leaves the table as it was
-(two concurrent upserts collide on the version folder and one fails). An alarm
-that ceases to exist keeps its row with a null state: it is deleted from the state
-table (the non-null rows), while its slots' seqs still reject any older record
-that arrives later.
+The functions return tables and leave it to the caller where to write them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from klaxon import schemas as S
-from klaxon.session import folders
-from klaxon.operators.slots import shelving_kind, slot_column, slot_log, with_flags
+from klaxon.operators.slots import is_override_slot, shelving_kind, slot_column, slot_log, with_flags
 
-BUCKET = "bucket"
-VERSION = "version"
-DEFAULT_BUCKETS = 64
+CARRIED = ["name", *[c for s in S.SLOTS for c in (f"seq_{s}", slot_column(s))], "shelved_kind", "ever_overridden"]
 
 
-def _seq(slot: str) -> str:
-    return f"seq_{slot}"
-
-
-def _bucket(n_buckets: int):
-    return F.pmod(F.xxhash64("name"), F.lit(n_buckets)).cast("int")
-
-
-def _criteria_columns(rows: DataFrame) -> DataFrame:
-    """Add flags, existence and state to stored-form rows."""
-    return with_flags(rows)
-
-
-def records_to_store(slots: DataFrame) -> DataFrame:
-    """Stored-form rows (one per alarm) of a slot log."""
-    live = ~F.col("deleted")
-    seq = F.col("seq")
-    aggs = []
-    for s in S.SLOTS:
-        when_s = F.when(F.col("slot") == F.lit(s), seq)
-        aggs.append(F.max(when_s).alias(_seq(s)))
-        aggs.append(F.max_by(live, when_s).alias(slot_column(s)))
-    aggs.append(
-        F.max_by(shelving_kind(F.col("deleted"), F.col("oneshot")), F.when(F.col("slot") == F.lit("Shelved"), seq)).alias(
-            "shelved_kind"
-        )
+def _as_stored(slots: DataFrame) -> DataFrame:
+    """Every record of a slot log as a row of the stored table that knows one slot."""
+    mine = {s: F.col("slot") == F.lit(s) for s in S.SLOTS}
+    return slots.select(
+        "name",
+        *[F.when(mine[s], F.col("seq")).alias(f"seq_{s}") for s in S.SLOTS],
+        *[F.when(mine[s], ~F.col("deleted")).alias(slot_column(s)) for s in S.SLOTS],
+        F.when(mine["Shelved"], shelving_kind(F.col("deleted"), F.col("oneshot"))).alias("shelved_kind"),
+        (is_override_slot(F.col("slot")) & ~F.col("deleted")).alias("ever_overridden"),
     )
-    aggs.append(F.bool_or(F.col("slot").isin(*S.OVERRIDE_TYPES) & live).alias("ever_overridden"))
-    return slots.groupBy("name").agg(*aggs)
-
-
-def combine(rows: DataFrame) -> DataFrame:
-    """Merge stored-form rows of the same alarm: per slot the later record wins."""
-    aggs = []
-    for s in S.SLOTS:
-        aggs.append(F.max(_seq(s)).alias(_seq(s)))
-        aggs.append(F.max_by(F.col(slot_column(s)), F.col(_seq(s))).alias(slot_column(s)))
-    aggs.append(F.max_by(F.col("shelved_kind"), F.col(_seq("Shelved"))).alias("shelved_kind"))
-    aggs.append(F.bool_or("ever_overridden").alias("ever_overridden"))
-    return rows.groupBy("name").agg(*aggs)
-
-
-STORE_COLUMNS = (
-    ["name"]
-    + [c for s in S.SLOTS for c in (_seq(s), slot_column(s))]
-    + ["shelved_kind", "ever_overridden", "state", BUCKET]
-)
-
-
-def _finish(rows: DataFrame, n_buckets: int) -> DataFrame:
-    return _criteria_columns(rows).withColumn(BUCKET, _bucket(n_buckets)).select(*STORE_COLUMNS)
-
-
-def _version_folder(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/{VERSION}={int(version)}"
-
-
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The current stored table: each bucket from its latest complete version."""
-    complete = folders(spark, f"{path.rstrip('/')}/{VERSION}=*")
-    written = spark.read.option("basePath", path).parquet(*complete)
-    latest = written.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
-    return written.join(latest, [BUCKET, VERSION]).select(*STORE_COLUMNS)
-
-
-def build_store(spark: SparkSession, registered, active, override, path: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Write the stored state table of the given logs as version 0 of a new store
-    at `path`."""
-    store = _finish(records_to_store(slot_log(registered, active, override)), n_buckets)
-    store.write.mode("errorifexists").partitionBy(BUCKET).parquet(_version_folder(path, 0))
-    return read_store(spark, path)
 
 
-def upsert(spark: SparkSession, registered, active, override, path: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge newer log records into the stored table at `path`; only the buckets
-    they touch are read, and only those that change are written, as a new version. A
-    failed upsert leaves the table as it was, and can be repeated."""
-    new = records_to_store(slot_log(registered, active, override)).withColumn(BUCKET, _bucket(n_buckets))
-    # At most n_buckets small rows.
-    touched = [r[BUCKET] for r in new.select(BUCKET).distinct().collect()]
-    if not touched:
-        return read_store(spark, path)
-    version = max(int(x.split("=")[-1]) for x in folders(spark, f"{path.rstrip('/')}/{VERSION}=*", "")) + 1
-    stored = read_store(spark, path).where(F.col(BUCKET).isin(touched))
-    keep = [c for c in STORE_COLUMNS if c not in ("state", BUCKET)]
-    merged = _finish(combine(stored.select(*keep).unionByName(new.select(*keep))), n_buckets)
-    changed = [r[BUCKET] for r in merged.exceptAll(stored).select(BUCKET).distinct().collect()]
-    if not changed:
-        return read_store(spark, path)
-    merged = merged.where(F.col(BUCKET).isin(changed))
-    merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(_version_folder(path, version))
-    return read_store(spark, path)
+def merge(registered: DataFrame, active: DataFrame, override: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The stored table after these records; without a stored one, that of these records alone."""
+    rows = _as_stored(slot_log(registered, active, override)).select(*CARRIED)
+    if stored is not None:
+        rows = rows.unionByName(stored.select(*CARRIED))
+    latest = [F.max_by(slot_column(s), f"seq_{s}").alias(slot_column(s)) for s in S.SLOTS]
+    seqs = [F.max(f"seq_{s}").alias(f"seq_{s}") for s in S.SLOTS]
+    kind = F.max_by("shelved_kind", "seq_Shelved").alias("shelved_kind")
+    merged = rows.groupBy("name").agg(*latest, *seqs, kind, F.bool_or("ever_overridden").alias("ever_overridden"))
+    return with_flags(merged).select(*CARRIED, "state")
 
 
-def stored_states(store: DataFrame) -> DataFrame:
-    """The state table: alarms of the store that exist."""
-    return store.where(F.col("state").isNotNull()).select("name", "state")
+def stored_states(stored: DataFrame) -> DataFrame:
+    """The state table: alarms of the stored table that exist."""
+    return stored.where(F.col("state").isNotNull()).select("name", "state")

@@ -3,15 +3,15 @@
 Raw records have the shape of a Kafka source frame: `topic, partition, offset, ts,
 key, value` with binary key and value, a null value being a tombstone. Keys are
 UTF-8 alarm names, or for overrides a JSON object `{"name":..., "type":...}`;
-values are JSON objects. Values of another format are read by passing a `decoder`:
-a function of the binary column, the struct that is wanted and a word for messages,
-which returns the struct, null for null, and fails on anything undecodable.
-
-Decoding must never turn a bad record into a tombstone or a live all-null record:
-`from_json` in FAILFAST mode fails on malformed JSON but returns null for an empty
-string, so every decoded value is `coalesce(parsed, raise_error(...))` under a
-`value IS NOT NULL` guard, and the bytes are validated as UTF-8 first. The checks
-sit in a filter, so they cover every record even when no later step reads a field.
+values are JSON objects. Another format of the values and of the override keys is read
+by passing a `decoder`: a function of the binary column, the struct that is wanted and
+a word for messages, which returns the struct, null for null, and fails on anything
+undecodable.
+
+Decoding must never turn a bad record into a tombstone or a live all-null record, and
+it must fail even when no later step reads a field of it. So every record's columns are
+computed by a generator (`_decoded`), which the optimizer neither drops nor repeats.
+`undecodable` finds the same faults without failing.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from klaxon import schemas as S
 
-_STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 Decoder = Callable[[Column, T.StructType, str], Column]
 
@@ -37,28 +37,24 @@ def utf8_text(raw: Column) -> Column:
     return F.validate_utf8(raw.cast("string"))
 
 
-def one_json(text: Column, schema: T.StructType) -> Column:
-    """The one JSON object that a text holds; null if it is empty or holds several, an
-    error if it is malformed. Read as the only element of an array, since the parser
-    ignores what follows a complete object."""
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), _STRICT)
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+def one_json(text: Column, schema: T.StructType, mode: str = "FAILFAST") -> Column:
+    """The one JSON object that a text holds; null if it holds none or several. Malformed
+    text is an error, or null in mode PERMISSIVE. `schema` needs a text field.
+
+    The parser ignores what follows a complete value. So the text is read as the first of
+    two elements of an array, the second of which holds a hash of the text: it is found in
+    its place only if the text is one whole value, since no text can hold its own hash."""
+    field = next(f.name for f in schema.fields if isinstance(f.dataType, T.StringType))
+    end = F.hex(F.xxhash64(text))
+    whole = F.concat(F.lit("["), text, F.lit(f',{{"{field}":"'), end, F.lit('"}]'))
+    parsed = F.from_json(whole, T.ArrayType(schema), {**_STRICT, "mode": mode})
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[field] == end), F.get(parsed, F.lit(0)))
 
 
 def json_value(raw: Column, schema: T.StructType, what: str) -> Column:
     """Decode a nullable binary JSON object. Null stays null (a tombstone); an empty,
-    non-UTF-8 or malformed value fails the job."""
-    parsed = one_json(utf8_text(raw), schema)
-    return F.when(raw.isNotNull(), F.coalesce(parsed, F.raise_error(F.lit(f"undecodable {what} value"))))
-
-
-def _checked(df: DataFrame, *checks: Column) -> DataFrame:
-    """Keep every row, but evaluate each check column on every row: a check raises on
-    a bad record and is otherwise null or a value."""
-    cond = F.lit(True)
-    for c in checks:
-        cond = cond & (c.isNull() | c.isNotNull())
-    return df.where(cond)
+    non-UTF-8 or malformed one fails the job, as does anything after the object."""
+    return F.when(raw.isNotNull(), F.coalesce(one_json(utf8_text(raw), schema), F.raise_error(F.lit(f"undecodable {what}"))))
 
 
 def topic_records(raw: DataFrame, topic: str, dedup: bool = True) -> DataFrame:
@@ -73,99 +69,88 @@ def topic_records(raw: DataFrame, topic: str, dedup: bool = True) -> DataFrame:
     return recs.distinct() if dedup else recs
 
 
-def _of_topic(topic: str, expr: Column) -> Column:
-    """`expr` for records of `topic`, null otherwise. Decoding checks are pushed by
-    the optimizer next to the topic filter, so each one must only ever fail on a
-    record of its own topic, whatever the order in which predicates run."""
-    return F.when(F.col("topic") == F.lit(topic), expr)
+def _decoded(records: DataFrame, **columns: Column) -> DataFrame:
+    """The place and time of every record with its decoded `columns`. A generator computes
+    them once for each record, whether or not they are read later, and after all filters."""
+    made = F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()])))
+    return records.select("partition", "offset", "ts", made)
 
 
-def override_type(type_col: Column) -> Column:
-    """The override type, or an error when it is not exactly one of the seven."""
-    return F.when(type_col.isin(*S.OVERRIDE_TYPES), type_col).otherwise(
-        F.raise_error(F.concat(F.lit("unknown override type: "), F.coalesce(type_col, F.lit("null"))))
-    )
+def _one_of(text: Column, allowed: tuple[str, ...] | list[str], what: str) -> Column:
+    """The text, or an error when it is not exactly one of `allowed`."""
+    unknown = F.concat(F.lit(f"unknown {what}: "), F.coalesce(text, F.lit("null")))
+    return F.when(text.isin(*allowed), text).otherwise(F.raise_error(unknown))
 
 
-def alarm_state(state: Column) -> Column:
-    return F.when(state.isin(*S.STATES), state).otherwise(
-        F.raise_error(F.concat(F.lit("unknown alarm state: "), F.coalesce(state, F.lit("null"))))
-    )
+def override_type(type_col: Column) -> Column:
+    return _one_of(type_col, S.OVERRIDE_TYPES, "override type")
 
 
-def _key_json(raw_key: Column) -> Column:
-    parsed = one_json(utf8_text(raw_key), OVERRIDE_KEY)
-    return F.coalesce(parsed, F.raise_error(F.lit("undecodable override key")))
+def _override_key(decoder: Decoder) -> Column:
+    key = F.coalesce(decoder(F.col("key"), OVERRIDE_KEY, "override key"), F.raise_error(F.lit("override record without a key")))
+    return key.alias("key")
 
 
 def decode_registrations(raw: DataFrame, dedup: bool = True, decoder: Decoder = json_value) -> DataFrame:
     """Registration records as a typed log: name, partition, offset, ts, deleted and
     the twelve payload columns (null on a tombstone)."""
-    t = S.REGISTRATIONS_TOPIC
-    recs = topic_records(raw, t, dedup)
-    d = recs.select(
-        _of_topic(t, utf8_text(F.col("key"))).alias("name"), "partition", "offset", "ts",
-        F.col("value").isNull().alias("deleted"),
-        _of_topic(t, decoder(F.col("value"), S.REGISTRATION, "registration")).alias("v"),
-    )
-    d = _checked(d, F.col("v"), F.col("name"))
-    return d.select("name", "partition", "offset", "ts", "deleted", *[F.col(f"v.{c}").alias(c) for c in S.REGISTRATION_COLUMNS])
+    recs = topic_records(raw, S.REGISTRATIONS_TOPIC, dedup)
+    d = _decoded(recs, name=utf8_text(F.col("key")), v=decoder(F.col("value"), S.REGISTRATION, "registration"))
+    return d.select("name", "partition", "offset", "ts", F.col("v").isNull().alias("deleted"), *[F.col(f"v.{c}").alias(c) for c in S.REGISTRATION_COLUMNS])
 
 
 def decode_activations(raw: DataFrame, dedup: bool = True, decoder: Decoder = json_value) -> DataFrame:
     """Activation records as a typed log: name, partition, offset, ts, value."""
-    t = S.ACTIVATIONS_TOPIC
-    recs = topic_records(raw, t, dedup)
-    d = recs.select(
-        _of_topic(t, utf8_text(F.col("key"))).alias("name"), "partition", "offset", "ts",
-        _of_topic(t, decoder(F.col("value"), S.ACTIVATION, "activation")).alias("value"),
-    )
-    return _checked(d, F.col("value"), F.col("name"))
+    recs = topic_records(raw, S.ACTIVATIONS_TOPIC, dedup)
+    d = _decoded(recs, name=utf8_text(F.col("key")), value=decoder(F.col("value"), S.ACTIVATION, "activation"))
+    return d.select("name", "partition", "offset", "ts", "value")
 
 
 def decode_overrides(raw: DataFrame, dedup: bool = True, decoder: Decoder = json_value) -> DataFrame:
-    """Override records as a typed log: name and type from the JSON key (an unknown
-    type fails the job), partition, offset, ts, value."""
-    t = S.OVERRIDES_TOPIC
-    recs = topic_records(raw, t, dedup)
-    d = recs.select(
-        "topic", _of_topic(t, _key_json(F.col("key"))).alias("k"), "partition", "offset", "ts",
-        _of_topic(t, decoder(F.col("value"), S.OVERRIDE, "override")).alias("value"),
-    )
-    d = d.select(
-        F.col("k.name").alias("name"), _of_topic(t, override_type(F.col("k.type"))).alias("type"),
-        "partition", "offset", "ts", "value",
-    )
-    return _checked(d, F.col("type"), F.col("value"))
+    """Override records as a typed log: name and type from the key (an unknown type fails
+    the job), partition, offset, ts, value."""
+    d = _decoded(topic_records(raw, S.OVERRIDES_TOPIC, dedup), k=_override_key(decoder), value=decoder(F.col("value"), S.OVERRIDE, "override"))
+    d = _decoded(d, name=F.col("k.name"), type=override_type(F.col("k.type")), value=F.col("value"))
+    return d.select("name", "type", "partition", "offset", "ts", "value")
 
 
-def validate_overrides(raw: DataFrame) -> DataFrame:
+def validate_overrides(raw: DataFrame, decoder: Decoder = json_value) -> DataFrame:
     """(name, type, partition, offset) of every distinct override record; fails the
     job if any key is undecodable or names an unknown override type."""
-    t = S.OVERRIDES_TOPIC
-    recs = topic_records(raw, t).select("topic", "key", "partition", "offset")
-    d = recs.select("topic", _of_topic(t, _key_json(F.col("key"))).alias("k"), "partition", "offset")
-    d = d.select(
-        F.col("k.name").alias("name"), _of_topic(t, override_type(F.col("k.type"))).alias("type"), "partition", "offset"
-    )
-    return _checked(d, F.col("type"))
+    d = _decoded(topic_records(raw, S.OVERRIDES_TOPIC), k=_override_key(decoder))
+    return _decoded(d, name=F.col("k.name"), type=override_type(F.col("k.type"))).select("name", "type", "partition", "offset")
 
 
 def decode_states(raw: DataFrame, dedup: bool = True, decoder: Decoder = json_value) -> DataFrame:
     """Published state records: name, partition, offset, ts, state (null on a
     tombstone). A value whose `type` is not one of the fourteen states fails."""
-    t = S.STATES_TOPIC
-    recs = topic_records(raw, t, dedup)
-    d = recs.select(
-        "topic", _of_topic(t, utf8_text(F.col("key"))).alias("name"), "partition", "offset", "ts",
-        F.col("value"),
-        _of_topic(t, decoder(F.col("value"), STATE_VALUE, "state")).alias("v"),
-    )
-    d = d.select(
-        "name", "partition", "offset", "ts", "value",
-        _of_topic(t, F.when(F.col("value").isNotNull(), alarm_state(F.col("v.type")))).alias("state"),
+    recs = topic_records(raw, S.STATES_TOPIC, dedup)
+    d = _decoded(recs, name=utf8_text(F.col("key")), value=F.col("value"), v=decoder(F.col("value"), STATE_VALUE, "state"))
+    state = F.when(F.col("v").isNotNull(), _one_of(F.col("v.type"), S.STATES, "alarm state"))
+    return _decoded(d, name=F.col("name"), value=F.col("value"), state=state).select("name", "partition", "offset", "ts", "value", "state")
+
+
+def undecodable(raw: DataFrame) -> DataFrame:
+    """(topic, partition, offset, fault, key, value) of every distinct record that the
+    decoders above fail on, with the first fault that applies: `key`, `type` (of an
+    override), `value` or `state`. Never fails itself."""
+
+    def parsed(column: str, schema: T.StructType) -> Column:
+        text = F.col(column).cast("string")
+        return F.when(F.is_valid_utf8(text), one_json(text, schema, "PERMISSIVE"))
+
+    topic = F.col("topic")
+    recs = raw.select("topic", "partition", "offset", "key", "value").where(topic.isin(S.REGISTRATIONS_TOPIC, S.ACTIVATIONS_TOPIC, S.OVERRIDES_TOPIC, S.STATES_TOPIC))
+    key = F.when(topic == S.OVERRIDES_TOPIC, parsed("key", OVERRIDE_KEY))
+    found = recs.select("*", F.inline(F.array(F.struct(key.alias("k"), parsed("value", STATE_VALUE).alias("v")))))
+    fault = (
+        F.when((topic == S.OVERRIDES_TOPIC) & F.col("k").isNull() | ~F.is_valid_utf8(F.col("key").cast("string")), "key")
+        .when((topic == S.OVERRIDES_TOPIC) & ~F.coalesce(F.col("k.type").isin(*S.OVERRIDE_TYPES), F.lit(False)), "type")
+        .when(F.col("value").isNotNull() & F.col("v").isNull(), "value")
+        .when((topic == S.STATES_TOPIC) & F.col("value").isNotNull() & ~F.coalesce(F.col("v.type").isin(*S.STATES), F.lit(False)), "state")
     )
-    return _checked(d, F.col("state"), F.col("name"))
+    # Faults are few, so copies are removed after all others are gone.
+    return found.select("topic", "partition", "offset", fault.alias("fault"), "key", "value").where("fault is not null").distinct()
 
 
 def encode_state(state: Column) -> Column:

@@ -1,41 +1,32 @@
-"""Record-by-record state streams computed on the JVM, one micro-batch at a time.
-
-Each micro-batch of the slot log is resolved by the same running scan as the batch
-history (`operators.scan.running_scan`), seeded with one stored *carry* row per
-alarm that holds what the earlier batches left behind: for every slot the seq of
-its last applied record and whether that record is live, the shelving kind,
-whether a live override was ever seen, and whether a row was ever emitted.
-
-* A record below the seq of its slot's last applied record is late: it changes
-  nothing but still yields a row with the current state, unless its alarm already has
-  a row of that seq. So a record that is delivered again in any later batch yields
-  nothing.
-* An override tombstone for a key that is not set yields no row (silent).
-* Each row carries the state before it (the previous row's state, from a second
-  window over the same sorted partitions), so change-only and per-state count
-  streams need no second pass over the output.
-
-The scan input is the batch's rows plus the carry rows of the alarms it touches,
-so a batch costs in proportion to its own size and its alarms' carries, and a hot
-alarm is spread over buckets by the scan like any other key. Rows and carries are
-written per batch id into change-log folders; a batch replayed after a failure
-writes another, equal attempt (readers take one per batch) and reads only the
-carries of earlier batches, so recovery is exact.
-"""
+"""One state row per record while the logs stream in.
+
+`AlarmHistory` keeps what an alarm's earlier records left behind in Spark's own keyed state: for
+every slot the seq of its last applied record and what that record set, whether a live override was
+ever seen, and the last state. It is a handful of fields per alarm and never expires, so a standing
+override is never forgotten. A micro-batch hands it the alarm's new records, which it applies in seq
+order.
+
+* A record below the seq of its slot's last applied record is late: it changes nothing but yields a
+  row with the current state. A copy of the last applied record yields none.
+* An override tombstone for a key that is not set yields no row.
+
+One alarm's records of one micro-batch are sorted in one task, so `BATCH_BYTES` keeps these batches
+small; the whole past of large logs is faster to read with the batch history."""
 
 from __future__ import annotations
 
-import os
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Row
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from klaxon.functions.criteria import PRECEDENCE
+from klaxon.operators.slots import KIND_CONTINUOUS, KIND_ONESHOT, KIND_OTHER
+from klaxon.schemas import ACTIVE_SLOT, FLAG_SLOT, OVERRIDE_TYPES, REGISTERED_SLOT, SLOTS
 
-from klaxon import schemas as S
-from klaxon.functions.criteria import compute_state
-from klaxon.operators.scan import Running, choose_span, previous_by_key, running_scan
-from klaxon.operators.slots import flags_from_slots, is_override_slot, shelving_kind
-from klaxon.streaming.sinks import DEFAULT_COMPACT_EVERY, ChangeLogSink
+#: Input bytes of a micro-batch of a table at most.
+BATCH_BYTES = 256 << 20
 
 ROWS = T.StructType(
     [
@@ -48,172 +39,72 @@ ROWS = T.StructType(
     ]
 )
 
+#: Per slot in the order of SLOTS: the last applied seq (null before the first record), and what it
+#: set: 0 for nothing, else a shelving kind or KIND_OTHER.
 CARRY = T.StructType(
-    [T.StructField("name", T.StringType())]
-    + [T.StructField(f"seq_{s}", T.LongType()) for s in S.SLOTS]
-    + [T.StructField(f"set_{s}", T.BooleanType()) for s in S.SLOTS]
-    + [
-        T.StructField("shelved_kind", T.IntegerType()),
-        T.StructField("ever_overridden", T.BooleanType()),
+    [
+        T.StructField("seqs", T.ArrayType(T.LongType())),
+        T.StructField("held", T.ArrayType(T.IntegerType())),
+        T.StructField("overridden", T.BooleanType()),
         T.StructField("emitted", T.BooleanType()),
+        T.StructField("state", T.StringType()),
     ]
 )
 
-_FROM_CARRY = "_from_carry"
-
-
-def _slot_case(values: dict[str, Column]) -> Column:
-    """The value of the row's own slot."""
-    expr = None
-    for s, v in values.items():
-        cond = F.col("slot") == F.lit(s)
-        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
-    return expr
-
-
-def _state_of(prefix: str) -> Column:
-    fl = flags_from_slots(
-        {s: F.col(f"{prefix}set_{s}") for s in S.SLOTS}, F.col(f"{prefix}shelved_kind"), F.col(f"{prefix}ever_overridden")
-    )
-    return F.when(fl["exists"], compute_state(fl))
-
-
-def _scan_inputs(batch: DataFrame, carry: DataFrame) -> DataFrame:
-    """The batch's slot records and one carry row per touched alarm that has one,
-    as scan inputs. Copies of records applied in earlier batches are dropped."""
-    seqs = {s: F.col(f"seq_{s}") for s in S.SLOTS}
-    touched = batch.groupBy("name").agg(F.min("seq").alias("_first_seq"))
-    joined = batch.join(carry, "name", "left")
-    applied = _slot_case(seqs)
-    rows = joined.where(applied.isNull() | (F.col("seq") != applied)).withColumn(
-        "fresh", applied.isNull() | (F.col("seq") > applied)
-    )
-    live = ~F.col("deleted")
-    mine = {s: (F.col("slot") == F.lit(s)) & F.col("fresh") for s in S.SLOTS}
-    is_ov = is_override_slot(F.col("slot"))
-    rec = rows.select(
-        "name",
-        "seq",
-        "slot",
-        "deleted",
-        "oneshot",
-        "fresh",
-        *[F.when(mine[s], live).alias(f"in_{s}") for s in S.SLOTS],
-        *[F.when(mine[s], F.col("seq")).alias(f"in_seq_{s}") for s in S.SLOTS],
-        F.when(mine["Shelved"], shelving_kind(F.col("deleted"), F.col("oneshot"))).alias("in_kind"),
-        F.when(is_ov & F.col("fresh") & live, F.lit(True)).alias("in_ov"),
-        # Every row but a fresh override tombstone is emitted; such a tombstone is
-        # emitted only after a live record of its key, which was emitted itself.
-        F.when(~(is_ov & F.col("fresh") & F.col("deleted")), F.lit(True)).alias("in_emit"),
-        F.lit(False).alias(_FROM_CARRY),
-    )
-    # A carry row sorts before the alarm's first record of the batch.
-    seed = carry.join(touched, "name").select(
-        "name",
-        (F.col("_first_seq") - 1).alias("seq"),
-        F.lit(None).cast("string").alias("slot"),
-        F.lit(None).cast("boolean").alias("deleted"),
-        F.lit(None).cast("boolean").alias("oneshot"),
-        F.lit(False).alias("fresh"),
-        *[F.col(f"set_{s}").alias(f"in_{s}") for s in S.SLOTS],
-        *[F.col(f"seq_{s}").alias(f"in_seq_{s}") for s in S.SLOTS],
-        F.col("shelved_kind").alias("in_kind"),
-        F.when(F.col("ever_overridden"), F.lit(True)).alias("in_ov"),
-        F.when(F.col("emitted"), F.lit(True)).alias("in_emit"),
-        F.lit(True).alias(_FROM_CARRY),
-    )
-    return rec.unionByName(seed)
-
-
-def scan_batch(batch: DataFrame, carry: DataFrame, span: int | None = None) -> DataFrame:
-    """The running values after every record of one micro-batch of the slot log,
-    given the stored carries of its alarms, with the state after each row and the
-    previous row's state and override slots (`prev_*`). Carry rows are kept, flagged,
-    since they hold the earlier batches' last seq per slot."""
-    inputs = _scan_inputs(batch, carry)
-    aggs = [Running(f"set_{s}", "last", f"in_{s}") for s in S.SLOTS]
-    aggs += [
-        Running("shelved_kind", "last", "in_kind"),
-        Running("ever_overridden", "or", "in_ov"),
-        Running("emitted", "or", "in_emit"),
-        Running("has_previous", "or", "in_emit", exclusive=True),
-    ]
-    run = running_scan(inputs, ["name"], "seq", aggs, span, drop_copies=("slot", "deleted", "oneshot"))
-    run = run.withColumn("state", _state_of(""))
-    # The state before a row is the state after the row before it (a silent row
-    # changes nothing); for a batch's first record, the carry row's.
-    return previous_by_key(run, ["name"], "seq", ["state", *[f"set_{s}" for s in S.OVERRIDE_TYPES]], span=span)
-
-
-def batch_rows(run: DataFrame) -> DataFrame:
-    """The emitted rows (columns of `ROWS`) of a scanned batch."""
-    before_own = _slot_case({s: F.col(f"prev_set_{s}") for s in S.OVERRIDE_TYPES})
-    silent = is_override_slot(F.col("slot")) & F.col("fresh") & F.col("deleted") & ~F.coalesce(before_own, F.lit(False))
-    has_previous = F.coalesce(F.col("has_previous"), F.lit(False))
-    return run.where(~F.col(_FROM_CARRY) & ~silent).select(
-        "name",
-        "seq",
-        "state",
-        F.when(has_previous, F.col("prev_state")).alias("previous_state"),
-        has_previous.alias("has_previous"),
-        (~F.col("fresh")).alias("late"),
-    )
-
-
-def batch_carry(run: DataFrame) -> DataFrame:
-    """The new carry of every alarm of a scanned batch: its values after the batch,
-    and per slot the greatest seq applied so far."""
-    carried = [f"set_{s}" for s in S.SLOTS] + ["shelved_kind", "ever_overridden"]
-    last = run.groupBy("name").agg(
-        F.max_by(F.struct(*carried, "emitted"), F.col("seq")).alias("c"),
-        *[F.max(f"in_seq_{s}").alias(f"seq_{s}") for s in S.SLOTS],
-    )
-    return last.select(
-        "name",
-        *[f"seq_{s}" for s in S.SLOTS],
-        *[F.col(f"c.{c}").alias(c) for c in carried],
-        F.coalesce(F.col("c.emitted"), F.lit(False)).alias("emitted"),
-    )
-
-
-def record_states(batch: DataFrame, carry: DataFrame, span: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """(rows, new carry) for one micro-batch of the slot log, given the stored
-    carries. `rows` has the columns of `ROWS`; the new carry has one row per alarm
-    of the batch."""
-    run = scan_batch(batch, carry, span)
-    return batch_rows(run), batch_carry(run)
-
-
-class RecordStateStream:
-    """The per-record state stream's stored output (`work/rows`) and carries
-    (`work/carry`); `process` is a `foreachBatch` function."""
-
-    def __init__(self, work: str, on_rows=None, compact_every: int = DEFAULT_COMPACT_EVERY):
-        self.rows = ChangeLogSink(os.path.join(work, "rows"), ROWS)
-        self.carry = ChangeLogSink(os.path.join(work, "carry"), CARRY, keys=["name"], compact_every=compact_every)
-        self.on_rows = on_rows
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        carry = self.carry.table(spark, ["name"], before_batch=batch_id)
-        touched = batch.select("name").distinct()
-        carry = carry.join(touched, "name", "left_semi")
-        # Rows and carries both come from one scan of the batch.
-        run = scan_batch(batch, carry, choose_span(batch, "seq")).persist()
-        rows = batch_rows(run)
-        if not rows.where("late").isEmpty():
-            earlier = self.rows.log(spark).where(F.col("batch") < F.lit(int(batch_id))).select("name", "seq")
-            rows = rows.where("not late").unionByName(rows.where("late").join(earlier, ["name", "seq"], "left_anti"))
-        self.rows.write(rows, batch_id)
-        written = self.rows.log(spark).where(F.col("batch") == F.lit(int(batch_id))).drop("batch")
-        if self.on_rows is not None:
-            self.on_rows(written, batch_id)
-        # The carry is written last: a batch replayed after a failure recomputes
-        # everything from the carries of earlier batches.
-        self.carry.write(batch_carry(run), batch_id)
-        run.unpersist()
-        batch.unpersist()
-
-    def output(self, spark) -> DataFrame:
-        return self.rows.log(spark).drop("batch")
+
+def state_of(held: dict[str, int], overridden: bool) -> str | None:
+    """The state of an alarm whose slots hold these kinds; null if the alarm does not exist."""
+    if not (held[REGISTERED_SLOT] or held[ACTIVE_SLOT] or overridden):
+        return None
+    flags = {flag for flag, slot in FLAG_SLOT.items() if held[slot]}
+    flags |= {flag for flag, kind in (("oneshot_shelved", KIND_ONESHOT), ("continuous_shelved", KIND_CONTINUOUS)) if held["Shelved"] == kind}
+    active = "active" in flags
+    states = (if_active if active else if_not for flag, if_active, if_not in PRECEDENCE if flag in flags)
+    return next(filter(None, states), "Active" if active else "Normal")
+
+
+class AlarmHistory(StatefulProcessor):
+    """Applies slot records `(name, slot, seq, deleted, oneshot)` and returns the columns of ROWS."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.carry = handle.getValueState("carry", CARRY)
+        self.places = {slot: i for i, slot in enumerate(SLOTS)}
+        self.overrides = {self.places[slot] for slot in OVERRIDE_TYPES}
+        self.shelved = self.places["Shelved"]
+        self.states: dict[tuple, str | None] = {}
+
+    def state(self, held: list[int], overridden: bool) -> str | None:
+        key = (*held, overridden)
+        if key not in self.states:
+            self.states[key] = state_of(dict(zip(SLOTS, held, strict=True)), overridden)
+        return self.states[key]
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        saved = self.carry.get()
+        seqs, held, overridden, emitted, state = saved or ([None] * len(SLOTS), [0] * len(SLOTS), False, False, None)
+        seqs, held = list(seqs), list(held)
+        made = Row(*ROWS.names)
+        for seq, slot, deleted, oneshot in sorted((r.seq, self.places[r.slot], r.deleted, r.oneshot) for r in rows):
+            last = seqs[slot]
+            if seq == last:
+                continue
+            late = last is not None and seq < last
+            if not late:
+                silent = slot in self.overrides and deleted and not held[slot]
+                seqs[slot] = seq
+                if deleted:
+                    held[slot] = 0
+                elif slot == self.shelved and oneshot is not None:
+                    held[slot] = KIND_ONESHOT if oneshot else KIND_CONTINUOUS
+                else:
+                    held[slot] = KIND_OTHER
+                overridden = overridden or (slot in self.overrides and not deleted)
+                if silent:
+                    continue
+            previous, state = state, self.state(held, overridden)
+            yield made(key[0], seq, state, previous, emitted, late)
+            emitted = True
+        self.carry.update((seqs, held, overridden, emitted, state))
+
+    def close(self) -> None:
+        pass

@@ -1,60 +1,60 @@
 """Streaming jobs: the standing state query and its variants over unbounded logs.
 
 Every stream reads its inputs from the oldest record, keeps its progress and state
-in a checkpoint folder, and can be stopped after any micro-batch and restarted with
-the same checkpoint. The `(spark, folder)` functions run a job to the end of the
-available input (`trigger(availableNow=True)`) under a fresh folder below the
-session's checkpoint directory and return the sink read back as a table; given the
-`work` folder of an earlier run, a job goes on from where that ended.
+in a checkpoint folder, and can be stopped at any time and restarted with the same
+checkpoint. The `run_*` functions take any streams of the logs' columns and return the
+running query, which goes on until it is stopped; with `every=None` they process what is
+there and end. The `stream_*` functions do the latter with the tables of a folder, under a
+fresh folder below the session's checkpoint directory, and return the result as a table;
+given the `work` folder of an earlier run, a job goes on from where that ended.
 
 * Keyed results (state per alarm, compacted logs, roll-ups, listings) are a
   streaming `groupBy` in update mode. The aggregate is the batch one - the latest
   record per slot via `max_by(..., seq)` - so the result is the same under any split
   into micro-batches and any arrival order, and it is partially aggregated on the
-  map side. Updated rows are upserted into a change-log sink (`sinks.ChangeLogSink`);
-  an alarm that stops existing is upserted with a null state, which deletes it.
-* Record-by-record outputs (history, changes, per-state counts) run the batch
-  history scan on each micro-batch, seeded with a stored carry row per alarm
-  (`history.RecordStateStream`).
-
-The `run_*` functions take any streams of the logs' columns. With `every`, an interval
-such as `10 seconds`, they return a standing query that goes on until it is stopped.
+  map side. Updated rows are upserted (`sinks.upserts_to`); an alarm that stops existing
+  is upserted with a null state, which deletes it.
+* Record-by-record outputs (history, changes) come from a stateful operator per alarm
+  (`history.AlarmHistory`) and are appended by Spark's file sink. The counts per state
+  are a second stream, over that history.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from klaxon import schemas as S
-from klaxon.operators.changelog import latest_by_key, named
+from klaxon.operators.changelog import named
 from klaxon.operators.slots import override_slots, slot_criteria, slot_log
 from klaxon.plans.published import state_log_records, typed_logs_from_raw
 from klaxon.session import job_folder
 from klaxon.sources import raw as rawsrc
 from klaxon.sources.logs import ACTIVE, OVERRIDE, RAW, REGISTERED, STATE_FIELDS, narrow_schema, table_path
-from klaxon.streaming.history import RecordStateStream
-from klaxon.streaming.sinks import DEFAULT_COMPACT_EVERY, ChangeLogSink, start, stream_table
+from klaxon.streaming import history
+from klaxon.streaming.sinks import BATCH_BYTES, INTERVAL, start, stream_table, upserted, upserts, upserts_to
 
 STATE_ROWS = T.StructType([T.StructField("name", T.StringType()), T.StructField("state", T.StringType())])
+KEYED_RECORDS = T.StructType([T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())])
 
 
-def log_streams(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None):
+def log_streams(spark: SparkSession, folder: str, max_files: int | None = None, max_bytes: int = BATCH_BYTES) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three typed logs of `folder` as streams, narrowed to what state
     resolution reads."""
-    return (
-        stream_table(spark, table_path(folder, REGISTERED), narrow_schema(S.REGISTERED_LOG, STATE_FIELDS[REGISTERED]), max_files_per_trigger),
-        stream_table(spark, table_path(folder, ACTIVE), narrow_schema(S.ACTIVE_LOG, STATE_FIELDS[ACTIVE]), max_files_per_trigger),
-        stream_table(spark, table_path(folder, OVERRIDE), narrow_schema(S.OVERRIDE_LOG, STATE_FIELDS[OVERRIDE]), max_files_per_trigger),
-    )
+    logs = ((REGISTERED, S.REGISTERED_LOG), (ACTIVE, S.ACTIVE_LOG), (OVERRIDE, S.OVERRIDE_LOG))
+    return tuple(stream_table(spark, table_path(folder, t), narrow_schema(x, STATE_FIELDS[t]), max_files, max_bytes) for t, x in logs)
+
+
+def raw_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    return stream_table(spark, table_path(folder, RAW), S.RAW_RECORDS, max_files)
 
 
-def raw_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return stream_table(spark, table_path(folder, RAW), S.RAW_RECORDS, max_files_per_trigger)
+def _checkpoint(work: str) -> str:
+    return os.path.join(work, "checkpoint")
 
 
 # --- keyed aggregates ------------------------------------------------------------
@@ -66,38 +66,29 @@ def effective_state_updates(registered: DataFrame, active: DataFrame, override:
     return slot_criteria(slot_log(registered, active, override)).select("name", "state")
 
 
-def state_sink(work: str, compact_every: int = DEFAULT_COMPACT_EVERY) -> ChangeLogSink:
-    """The stored states of the streams that run in `work`."""
-    return ChangeLogSink(os.path.join(work, "states"), STATE_ROWS, keys=["name"], compact_every=compact_every)
-
-
-def run_effective_state(
-    registered, active, override, work: str, compact_every: int = DEFAULT_COMPACT_EVERY, every: str | None = None
-) -> StreamingQuery:
-    """Keep the state table in `work/states` current; checkpoint in `work/checkpoint`."""
+def run_effective_state(registered: DataFrame, active: DataFrame, override: DataFrame, work: str, every: str | None = INTERVAL) -> StreamingQuery:
+    """Keep the table that `state_table` reads from `work` current."""
     updates = effective_state_updates(registered, active, override).writeStream.outputMode("update")
-    return start(updates.foreachBatch(state_sink(work, compact_every).write), os.path.join(work, "checkpoint"), every)
+    return start(updates.foreachBatch(upserts_to(os.path.join(work, "states"))), _checkpoint(work), every)
 
 
-def state_table(spark: SparkSession, sink: ChangeLogSink) -> DataFrame:
-    return sink.table(spark, ["name"], F.col("state").isNotNull())
+def state_table(spark: SparkSession, work: str) -> DataFrame:
+    """(name, state) of every existing alarm, as the state stream in `work` has it by now."""
+    return upserted(spark, os.path.join(work, "states"), STATE_ROWS, ["name"], F.col("state").isNotNull())
 
 
-def stream_effective_state(spark: SparkSession, folder: str) -> DataFrame:
+def stream_effective_state(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Effective state of every alarm, maintained from the three logs as streams."""
-    work = job_folder(spark, "stream_effective_state")
-    run_effective_state(*log_streams(spark, folder), work)
-    return state_table(spark, state_sink(work))
+    work = work or job_folder(spark, "stream_effective_state")
+    run_effective_state(*log_streams(spark, folder), work, every=None)
+    return state_table(spark, work)
 
 
-def stream_resume(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
-    """The state stream started, stopped and restarted from its checkpoint `runs`
-    times; the first run reads from the oldest record, later runs continue from the
-    saved progress and state (and find nothing left to reprocess)."""
-    work = job_folder(spark, "stream_resume")
-    for _ in range(max(1, runs)):
-        run_effective_state(*log_streams(spark, folder), work)
-    return state_table(spark, state_sink(work))
+def _kept_current(updates: DataFrame, work: str, schema: T.StructType, keys: list[str], live: Column | None = None) -> DataFrame:
+    """Runs a keyed aggregate to the end of its input and returns the table it keeps in `work`."""
+    table = os.path.join(work, "table")
+    start(updates.writeStream.outputMode("update").foreachBatch(upserts_to(table)), _checkpoint(work), every=None)
+    return upserted(updates.sparkSession, table, schema, keys, live)
 
 
 ROLLUP_ROWS = T.StructType(
@@ -114,12 +105,7 @@ def stream_override_rollup(spark: SparkSession, folder: str, work: str | None =
     rollup = slot_criteria(override_slots(ov)).select(
         "name", *S.OVERRIDE_FLAGS, F.coalesce(F.col("ever_overridden"), F.lit(False)).alias("exists")
     )
-    sink = ChangeLogSink(os.path.join(work, "rollup"), ROLLUP_ROWS, keys=["name"])
-    start(rollup.writeStream.outputMode("update").foreachBatch(sink.write), os.path.join(work, "checkpoint"))
-    return sink.table(spark, ["name"], F.col("exists")).drop("exists")
-
-
-COMPACT_ROWS = T.StructType([f for f in S.OVERRIDE_LOG.fields])
+    return _kept_current(rollup, work, ROLLUP_ROWS, ["name"], F.col("exists")).drop("exists")
 
 
 def stream_compact_log(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -129,9 +115,7 @@ def stream_compact_log(spark: SparkSession, folder: str, work: str | None = None
     ov = stream_table(spark, table_path(folder, OVERRIDE), S.OVERRIDE_LOG)
     latest = named(ov).groupBy("name", "type").agg(F.max_by(F.struct("seq", "ts", "value"), F.col("seq")).alias("r"))
     rows = latest.select("name", "type", "r.seq", "r.ts", "r.value")
-    sink = ChangeLogSink(os.path.join(work, "compacted"), COMPACT_ROWS, keys=["name", "type"])
-    start(rows.writeStream.outputMode("update").foreachBatch(sink.write), os.path.join(work, "checkpoint"))
-    return sink.table(spark, ["name", "type"])
+    return _kept_current(rows, work, S.OVERRIDE_LOG, ["name", "type"])
 
 
 LISTING_ROWS = T.StructType(
@@ -148,9 +132,7 @@ def stream_list_state(spark: SparkSession, folder: str, work: str | None = None)
         F.max_by(F.struct("state", F.concat(F.col("name"), F.lit("="), rawsrc.utf8_text(F.col("value"))).alias("line")), F.col("offset")).alias("r")
     )
     rows = latest.select("name", "r.state", F.when(F.col("r.state").isNotNull(), F.col("r.line")).alias("line"))
-    sink = ChangeLogSink(os.path.join(work, "listing"), LISTING_ROWS, keys=["name"])
-    start(rows.writeStream.outputMode("update").foreachBatch(sink.write), os.path.join(work, "checkpoint"))
-    return sink.table(spark, ["name"], F.col("state").isNotNull())
+    return _kept_current(rows, work, LISTING_ROWS, ["name"], F.col("state").isNotNull())
 
 
 def stream_raw_effective_state(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -158,101 +140,94 @@ def stream_raw_effective_state(spark: SparkSession, folder: str, work: str | Non
     records), resolved to states and published each micro-batch as keyed state
     records, next to the state table."""
     work = work or job_folder(spark, "stream_raw_effective_state")
-    run_raw_effective_state(raw_stream(spark, folder), work)
-    return state_table(spark, state_sink(work))
+    run_raw_effective_state(raw_stream(spark, folder), work, every=None)
+    return state_table(spark, work)
 
 
-def run_raw_effective_state(
-    raw: DataFrame, work: str, decoder: rawsrc.Decoder = rawsrc.json_value, every: str | None = None
-) -> StreamingQuery:
-    """Keep the state table in `work/states` and the keyed records in `work/state_log`
-    current, from any stream of topic records, such as that of Spark's Kafka source."""
+def run_raw_effective_state(raw: DataFrame, work: str, decoder: rawsrc.Decoder = rawsrc.json_value, every: str | None = INTERVAL) -> StreamingQuery:
+    """Keep the state table and the published state log in `work` current, from any stream of
+    topic records, such as that of Spark's Kafka source. `decoder` reads the values and the
+    keys of overrides."""
     updates = effective_state_updates(*typed_logs_from_raw(raw, dedup=False, decoder=decoder))
-    states, published = state_sink(work), _state_log_sink(work)
+    write_states, write_records = (upserts_to(os.path.join(work, x)) for x in ("states", "state_log"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        published.write(state_log_records(batch, seq=None), batch_id)
-        states.write(batch, batch_id)
+        write_records(state_log_records(batch, seq=None), batch_id)
+        write_states(batch, batch_id)
         batch.unpersist()
 
-    return start(updates.writeStream.outputMode("update").foreachBatch(publish), os.path.join(work, "checkpoint"), every)
-
-
-def _state_log_sink(work: str) -> ChangeLogSink:
-    return ChangeLogSink(
-        os.path.join(work, "state_log"),
-        T.StructType([T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())]),
-    )
+    return start(updates.writeStream.outputMode("update").foreachBatch(publish), _checkpoint(work), every)
 
 
 def published_state_log(spark: SparkSession, work: str) -> DataFrame:
-    """The keyed state records a raw state stream published under `work`."""
-    return _state_log_sink(work).log(spark)
+    """The keyed state records that a raw state stream has published in `work`, with batch ids."""
+    return upserts(spark, os.path.join(work, "state_log"), KEYED_RECORDS)
 
 
 # --- record by record ------------------------------------------------------------
 
 
-def _append(spark, rows: DataFrame, work: str) -> DataFrame:
-    out = os.path.join(work, "out")
-    start(rows.writeStream.outputMode("append").format("parquet").option("path", out), os.path.join(work, "checkpoint"))
-    return spark.read.schema(rows.schema).parquet(out)
+def _appended(work: str, rows: DataFrame, every: str | None) -> StreamingQuery:
+    writer = rows.writeStream.outputMode("append").format("parquet").option("path", os.path.join(work, "out"))
+    return start(writer, _checkpoint(work), every)
 
 
-def run_record_states(
-    registered, active, override, work: str, on_rows=None, compact_every: int = DEFAULT_COMPACT_EVERY
-) -> RecordStateStream:
-    """Run the per-record state stream into `work` (rows, carries, checkpoint);
-    `on_rows(rows, batch_id)` also sees each batch's written rows."""
-    stream = RecordStateStream(work, on_rows, compact_every)
-    slots = slot_log(registered, active, override)
-    start(slots.writeStream.foreachBatch(stream.process), os.path.join(work, "checkpoint"))
-    return stream
+def run_state_history(registered: DataFrame, active: DataFrame, override: DataFrame, work: str, every: str | None = INTERVAL) -> StreamingQuery:
+    """Append a row per record to the history that `history_rows` reads from `work`."""
+    conf, provider = registered.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(provider, None)
+    # The only provider that Spark's stateful processors run on; a query keeps it from its start.
+    conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        slots = slot_log(registered, active, override).groupBy("name")
+        return _appended(work, slots.transformWithState(history.AlarmHistory(), history.ROWS, "append", "none"), every)
+    finally:
+        conf.unset(provider) if before is None else conf.set(provider, before)
 
 
-def stream_state_history(spark: SparkSession, folder: str) -> DataFrame:
+def history_rows(spark: SparkSession, work: str) -> DataFrame:
+    """The history that a stream has written to `work` by now, with the columns of
+    `history.ROWS`. A late record that is only another copy of an earlier one has no row."""
+    rows = spark.read.schema(history.ROWS).parquet(os.path.join(work, "out"))
+    late = rows.where("late").dropDuplicates(["name", "seq"])
+    return rows.where("not late").unionByName(late.join(rows.where("not late"), ["name", "seq"], "left_anti"))
+
+
+def published_history(spark: SparkSession, work: str) -> DataFrame:
+    """The history in `work` as keyed records, with a null value for a deleted alarm."""
+    return state_log_records(history_rows(spark, work))
+
+
+def _history(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    run_state_history(*log_streams(spark, folder, max_bytes=history.BATCH_BYTES), work, every=None)
+    return history_rows(spark, work)
+
+
+def stream_state_history(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """One state row per input record, appended as the logs stream in."""
-    work = job_folder(spark, "stream_state_history")
-    stream = run_record_states(*log_streams(spark, folder), work)
-    return stream.output(spark).select("name", "seq", "state")
+    return _history(spark, folder, work or job_folder(spark, "stream_state_history")).select("name", "seq", "state")
 
 
-def stream_state_changes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_state_changes(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Only the real state changes per alarm, appended as the logs stream in. A record
     older than the last one of its slot changes nothing, so it yields no row."""
-    work = job_folder(spark, "stream_state_changes")
-    rows = run_record_states(*log_streams(spark, folder), work).output(spark)
-    changes = rows.where(~F.col("late")).where(~F.col("has_previous") | ~F.col("previous_state").eqNullSafe(F.col("state")))
-    return changes.select("name", "seq", "previous_state", "state")
+    rows = _history(spark, folder, work or job_folder(spark, "stream_state_changes")).where("not late")
+    return rows.where("not has_previous or previous_state is distinct from state").select("name", "seq", "previous_state", "state")
 
 
 SUMMARY_ROWS = T.StructType([T.StructField("state", T.StringType()), T.StructField("alarms", T.LongType())])
 
 
-def stream_state_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The number of alarms per state, kept current while the logs stream in. Each
-    micro-batch turns its alarms' first previous state and last state into -1/+1
-    deltas and adds them to the previous counts (at most fourteen rows)."""
-    work = job_folder(spark, "stream_state_summary")
-    counts = ChangeLogSink(os.path.join(work, "summary"), SUMMARY_ROWS, keys=["state"])
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        ends = batch.groupBy("name").agg(
-            F.min_by(F.struct("previous_state"), F.col("seq")).alias("first"),
-            F.max_by(F.struct("state"), F.col("seq")).alias("last"),
-        )
-        deltas = ends.select(F.col("first.previous_state").alias("state"), F.lit(-1).alias("d")).unionByName(
-            ends.select(F.col("last.state").alias("state"), F.lit(1).alias("d"))
-        ).where(F.col("state").isNotNull())
-        before = counts.table(spark, ["state"], before_batch=batch_id).where(F.col("state").isNotNull())
-        before = before.where(F.col("alarms") > 0).select("state", F.col("alarms").alias("d"))
-        new = before.unionByName(deltas).groupBy("state").agg(F.sum("d").cast("bigint").alias("alarms"))
-        # Every state whose count changed is upserted, zero counts included.
-        counts.write(new.coalesce(1), batch_id)
-
-    run_record_states(*log_streams(spark, folder), work, on_rows=merge)
-    return counts.table(spark, ["state"], F.col("alarms") > 0)
+def stream_state_summary(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The number of alarms per state, kept current while the logs stream in: a second stream
+    takes the rows of the history and moves each alarm from its previous state to the new one."""
+    work = work or job_folder(spark, "stream_state_summary")
+    _history(spark, folder, os.path.join(work, "history"))
+    rows = spark.readStream.schema(history.ROWS).parquet(os.path.join(work, "history", "out"))
+    moves = F.array(F.struct(F.col("previous_state").alias("state"), F.lit(-1).alias("n")), F.struct("state", F.lit(1).alias("n")))
+    counts = rows.select(F.inline(moves)).where("state is not null").groupBy("state").agg(F.sum("n").alias("alarms"))
+    return _kept_current(counts, work, SUMMARY_ROWS, ["state"], F.col("alarms") > 0)
 
 
 def stream_decode_log(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -261,9 +236,5 @@ def stream_decode_log(spark: SparkSession, folder: str, work: str | None = None)
     anything of its batch is written."""
     work = work or job_folder(spark, "stream_decode_log")
     d = rawsrc.decode_overrides(raw_stream(spark, folder), dedup=False).dropDuplicates(["partition", "offset"])
-    return _append(spark, d, work)
-
-
-def stream_latest_states(spark: SparkSession, history: DataFrame) -> DataFrame:
-    """The last row per alarm of a state history, deletions dropped."""
-    return latest_by_key(history, ["name"], "seq").where(F.col("state").isNotNull()).select("name", "state")
+    _appended(work, d, every=None)
+    return spark.read.schema(d.schema).parquet(os.path.join(work, "out"))

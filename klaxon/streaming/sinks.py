@@ -1,41 +1,29 @@
 """Stream sources and sinks.
 
-File sinks accept only append mode, so keyed results that change (a state per
-alarm, a count per state) are published as a *change log*: every micro-batch writes
-its updated rows to a new folder `batch=<id>/attempt=<unique id>` under the sink.
-Nothing is overwritten or removed: a batch replayed after a failure writes another
-attempt, and readers take one complete attempt per batch (the smallest id). Attempts
-of a batch are equal, since a replay reads the same input and the same earlier batches.
-The current table is the latest row per key over all batches, with deletion
-markers dropped - the same upsert semantics as a compacted topic. An attempt is
-complete when it has the success marker that Spark writes last; files that a crash
-left without one are never read.
-
-A sink read as a table can be compacted: every `compact_every` batches it writes a
-snapshot of the latest row per key (deletion markers kept) under `_snapshots`, and
-the table is then read from the newest snapshot plus the batches after it, so a
-long-running stream's per-batch cost does not grow with its age.
-"""
+Rows that never change are appended by Spark's own file sink, which writes each exactly once. That
+sink takes no results that change, such as a state per alarm; these are published as *upserts*: every
+micro-batch appends its changed rows with its batch id, and the table is the latest row of each key. A
+batch that is replayed after a failure appends rows equal to those it wrote before, so it changes
+nothing. No stream reads its own output, so a batch costs the same however old the stream is."""
 
 from __future__ import annotations
 
 import os
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from klaxon.operators.changelog import latest_by_key
 from klaxon.session import folders
 
 BATCH = "batch"
-ATTEMPT = "attempt"
-SNAPSHOTS = "_snapshots"
-DEFAULT_COMPACT_EVERY = 50
 #: Input bytes that one micro-batch takes from a table at most; a larger file is taken alone.
 BATCH_BYTES = 64 << 30
+#: How often a standing query looks for new records.
+INTERVAL = "200 milliseconds"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -44,102 +32,52 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(p)
 
 
-def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """A Parquet table read as a stream, with an explicit schema. `path` is a folder
     that receives files, or a single Parquet file (its folder is watched for files of
     that name). Streams start from the oldest file, and a micro-batch takes at most
-    `max_files_per_trigger` files, or BATCH_BYTES if that is not given."""
+    `max_files` files, or `max_bytes` if that is not given."""
     reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    reader = reader.option("maxFilesPerTrigger", int(max_files)) if max_files else reader.option("maxBytesPerTrigger", max_bytes)
     if _is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
 
-class ChangeLogSink:
-    """A folder of per-batch upserts, read back as a table by key. With `keys`, the
-    sink snapshots its table every `compact_every` batches."""
-
-    def __init__(
-        self, folder: str, schema: T.StructType, keys: list[str] | None = None, compact_every: int = DEFAULT_COMPACT_EVERY
-    ):
-        self.folder = folder
-        self.schema = schema
-        self.keys = list(keys) if keys else None
-        self.compact_every = compact_every
-
-    def batch_folder(self, batch_id: int) -> str:
-        return os.path.join(self.folder, f"{BATCH}={int(batch_id)}")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        attempt = os.path.join(self.batch_folder(batch_id), f"{ATTEMPT}={uuid.uuid4().hex}")
-        df.write.mode("errorifexists").parquet(attempt)
-        if self.keys and self.compact_every and (int(batch_id) + 1) % self.compact_every == 0:
-            self.compact(df.sparkSession, batch_id)
-
-    def compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Snapshot the table as of `batch_id` (its latest row per key, markers kept)."""
-        snapshot = self._table(spark, self.keys, before_batch=int(batch_id) + 1)
-        folder = os.path.join(self.folder, SNAPSHOTS, f"{BATCH}={int(batch_id)}", f"{ATTEMPT}={uuid.uuid4().hex}")
-        snapshot.drop(BATCH).write.mode("errorifexists").parquet(folder)
-
-    def _snapshot(self, spark: SparkSession, before_batch: int | None) -> tuple[DataFrame, int] | None:
-        """The newest snapshot below `before_batch` and its batch id, or None."""
-        found = {int(x.split(f"{BATCH}=")[-1].split("/")[0]): x for x in reversed(folders(spark, self._attempts(SNAPSHOTS)))}
-        batches = [x for x in found if before_batch is None or x < before_batch]
-        if not batches:
-            return None
-        newest = max(batches)
-        return spark.read.schema(self.schema).parquet(found[newest]).withColumn(BATCH, F.lit(newest).cast("bigint")), newest
-
-    def _attempts(self, *below: str) -> str:
-        return os.path.join(self.folder, *below, f"{BATCH}=*", f"{ATTEMPT}=*")
-
-    def log(self, spark: SparkSession) -> DataFrame:
-        """All upserts, with the batch id column; one complete attempt per batch."""
-        full = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
-        chosen = {os.path.dirname(x): x for x in reversed(folders(spark, self._attempts()))}
-        if not chosen:
-            return spark.createDataFrame([], full)
-        return spark.read.schema(full).option("basePath", self.folder).parquet(*chosen.values()).select(*full.names)
-
-    def table(
-        self,
-        spark: SparkSession,
-        keys: list[str],
-        live: Column | None = None,
-        order: list[str] | None = None,
-        before_batch: int | None = None,
-    ) -> DataFrame:
-        """The latest upsert per key (by batch, then `order` within a batch), without
-        rows for which `live` is false; only batches below `before_batch` if given
-        (so that a replayed batch never reads its own earlier output)."""
-        cur = self._table(spark, keys, order, before_batch)
-        if live is not None:
-            cur = cur.where(live)
-        return cur.drop(BATCH)
-
-    def _table(self, spark, keys, order=None, before_batch=None) -> DataFrame:
-        log = self.log(spark)
-        if before_batch is not None:
-            log = log.where(F.col(BATCH) < F.lit(int(before_batch)))
-        found = self._snapshot(spark, before_batch) if self.keys else None
-        if found is not None:
-            snapshot, start = found
-            log = snapshot.unionByName(log.where(F.col(BATCH) > F.lit(start)))
-        return latest_by_key(log, keys, [BATCH] + list(order or []))
-
-
-def start(writer, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Start a stream writer with a checkpoint. With `every`, an interval such as
-    `10 seconds`, the running query is returned, which goes on until it is stopped;
-    without it, everything available is processed first and the query has ended."""
+def upserts_to(folder: str) -> Callable[[DataFrame, int], None]:
+    """A `foreachBatch` function that appends the changed rows of each batch to `folder`."""
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        rows.withColumn(BATCH, F.lit(int(batch_id)).cast("long")).write.mode("append").parquet(folder)
+
+    return write
+
+
+def upserts(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """All rows that a stream has appended to `folder`, each once, with their batch ids."""
+    schema = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    if not folders(spark, folder, marker=""):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder).distinct()
+
+
+def upserted(spark: SparkSession, folder: str, schema: T.StructType, keys: list[str], live: Column | None = None) -> DataFrame:
+    """The table that a stream keeps in `folder`: the latest row of each key, less those for
+    which `live` is false, which mark deleted keys."""
+    schema = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    if not folders(spark, folder, marker=""):
+        return spark.createDataFrame([], schema).drop(BATCH)
+    table = latest_by_key(spark.read.schema(schema).parquet(folder), keys, BATCH)
+    return (table if live is None else table.where(live)).drop(BATCH)
+
+
+def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Start a stream writer with a checkpoint. With an interval the query looks for new
+    records that often until it is stopped; with None it processes everything available
+    and has ended."""
     writer = writer.option("checkpointLocation", checkpoint)
     if every is not None:
         return writer.trigger(processingTime=every).start()
-    q = writer.trigger(availableNow=True).start()
-    q.awaitTermination()
-    return q
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query

@@ -54,6 +54,9 @@ BAD = {
     "bad_key_json": ("alarm-overrides", b'{"name":', None),
     "malformed_value": ("alarm-overrides", b'{"name":"a1","type":"Latched"}', b"{x"),
     "empty_value": ("alarm-overrides", b'{"name":"a1","type":"Latched"}', b""),
+    "key_with_a_tail": ("alarm-overrides", b'{"name":"a1","type":"Latched"}]', None),
+    "two_keys": ("alarm-overrides", b'{"name":"a1","type":"Latched"},{"name":"a2","type":"Latched"}', None),
+    "value_with_a_tail": ("alarm-overrides", b'{"name":"a1","type":"Latched"}', b'{"msg_type":"x"}]junk'),
     "bad_utf8": ("alarm-overrides", b'{"name":"a1","type":"Latched"}', b"\xff\xfe"),
 }
 
@@ -106,3 +109,37 @@ def test_raw_history_ends_in_the_raw_state(spark, root, dataset, span):
     got = {r["name"]: r["state"] for r in last.where(F.col("state").isNotNull()).collect()}
     want = {r["name"]: r["state"] for r in published.raw_effective_state(raw).collect()}
     assert got == want
+
+
+def test_every_fault_is_listed(spark, tmp_path):
+    """The first fault that applies to each record, and none for records that decode."""
+    key, state = b'{"name":"a1","type":"Latched"}', b'{"type":"Active"}'
+    faulty = [
+        ("alarm-overrides", b"\xff", b"", "key"),
+        ("alarm-overrides", b"a1", None, "key"),
+        ("alarm-overrides", key + b"]", None, "key"),
+        ("alarm-overrides", b"", None, "key"),
+        ("alarm-overrides", b'{"name":"a1"}', b"{x", "type"),
+        ("alarm-overrides", b'{"name":"a1","type":"latched"}', None, "type"),
+        ("alarm-overrides", key, b"", "value"),
+        ("alarm-registrations", b"a1", b"{'class':'C'}", "value"),
+        ("alarm-registrations", b"a1", b'{"class":NaN}', "value"),
+        ("alarm-registrations", b"a1", b'{"extra":[01]}', "value"),
+        ("alarm-activations", b"\xc3(", b'{"msg_type":"x"}', "key"),
+        ("alarm-activations", b"a1", b'{"msg_type":"x"}{}', "value"),
+        ("alarm-activations", b"a1", b'{"msg_type":"x"', "value"),
+        ("alarm-states", b"a1", b'"Active"', "value"),
+        ("alarm-states", b"a1", b'{"type":"Snoozing"}', "state"),
+        ("alarm-states", b"a1", b"{}", "state"),
+    ]
+    sound = [("alarm-states", b"a1", b" \n" + state + b"\t", None), ("alarm-registrations", b"{", b"{}", None), ("other", b"\xff", b"", None)]
+    rows = [(topic, 9, 100 + i, TS, k, v) for i, (topic, k, v, _) in enumerate(faulty + sound)]
+    folder = _raw(spark, str(tmp_path / "f"), GOOD + rows + rows[:3])
+    got = jobs.undecodable_records(spark, folder)
+    assert got.columns == ["topic", "partition", "offset", "fault", "key", "value"]
+    found = [(x.topic, bytes(x.key), x.value if x.value is None else bytes(x.value), x.fault) for x in got.orderBy("offset").collect()]
+    assert found == faulty
+    for i, (topic, k, v, _) in enumerate(faulty):
+        job = {"alarm-overrides": jobs.decode_override_records, "alarm-registrations": jobs.decode_registered_records, "alarm-activations": jobs.decode_active_records, "alarm-states": jobs.decode_state_records}[topic]
+        with pytest.raises(Exception):
+            job(spark, _raw(spark, str(tmp_path / f"one{i}"), [(topic, 0, 0, TS, k, v)])).collect()

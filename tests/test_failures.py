@@ -2,17 +2,14 @@
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from klaxon import jobs
-from klaxon.plans import incremental
 from klaxon.plans.tables import approx_alarm_counts
 from klaxon.sources.raw import STATE_VALUE, json_value
-from klaxon.streaming.sinks import ChangeLogSink
 from scenarios import rows_for, write_logs
 
 
-@pytest.mark.parametrize("bad", ["{'type':'x'}", '{"type":"x"} junk', '{"type":"x"}{"type":"y"}', '{"type":"x"},{"type":"y"}', "NaN", "", "null", "[]"])
+@pytest.mark.parametrize("bad", ["{'type':'x'}", '{"type":"x"} junk', '{"type":"x"}{"type":"y"}', '{"type":"x"},{"type":"y"}', "NaN", "", " ", "null", "[]", '{"type":"x"}]', '{"type":"x"}]junk', '{"type":"x"},1]', "1"])
 def test_only_one_whole_object_is_a_value(spark, bad):
     def decoded(*values):
         rows = spark.createDataFrame([(x,) for x in values], "value string")
@@ -40,31 +37,6 @@ def test_history_is_ordered_across_files(spark):
     assert len(files) > 1 and out.count() == 5000
 
 
-def test_partial_attempt_is_not_read(spark, tmp_path):
-    sink = ChangeLogSink(str(tmp_path), T.StructType([T.StructField("k", T.LongType())]))
-    assert sink.log(spark).count() == 0
-    sink.write(spark.range(100).select(F.col("id").alias("k")), 0)
-    partial = f"{tmp_path}/batch=0/attempt=0"
-    spark.range(3).select(F.col("id").alias("k")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(partial)
-    assert sink.log(spark).count() == 100
-
-
-def test_failed_upsert_can_be_repeated(spark, tmp_path):
-    folders = [
-        write_logs(spark, str(tmp_path / "a"), *rows_for({"p": ["+Active"], "q": ["+Active"]})),
-        write_logs(spark, str(tmp_path / "b"), *rows_for({"p": ["-Active"]}, 9)),
-    ]
-    logs = [spark.read.parquet(f"{folder}/{t}_log.parquet") for folder in folders for t in ("registered", "active", "override")]
-    store = str(tmp_path / "store")
-    incremental.build_store(spark, *logs[:3], store)
-    (tmp_path / "store" / "version=1").mkdir()
-    once = sorted(incremental.upsert(spark, *logs[3:], store).collect())
-    versions = sorted(x.name for x in (tmp_path / "store").glob("version=*"))
-    assert len(versions) == 3 and {x.name: x.state for x in once}["q"] == "Active"
-    assert sorted(incremental.upsert(spark, *logs[3:], store).collect()) == once
-    assert sorted(x.name for x in (tmp_path / "store").glob("version=*")) == versions
-
-
 def test_log_without_names_is_counted(spark, tmp_path):
     folder = write_logs(spark, str(tmp_path / "one"), *rows_for({"p": ["+Active"]}))
     counts = approx_alarm_counts(*[spark.read.parquet(f"{folder}/{t}_log.parquet") for t in ("registered", "active", "override")])

@@ -1,10 +1,8 @@
-"""The versioned state store: upserts in pieces, replayed pieces and older records
-arriving late all give the state of a full recomputation, and no upsert replaces
-files of an earlier version."""
+"""The stored state table: records merged in pieces, repeated pieces and older records that
+arrive late all give the state of a full recomputation."""
 
 from __future__ import annotations
 
-import glob
 import os
 
 import pytest
@@ -16,22 +14,20 @@ from klaxon.sources.logs import AlarmLogs
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
-def test_upserts_in_pieces(spark, root, dataset, tmp_path):
+def test_merges_in_pieces(spark, root, dataset, tmp_path):
     folder = os.path.join(root, dataset)
     logs = AlarmLogs(spark, folder).for_state()
-    path = str(tmp_path / "store")
-
-    def piece(k):
-        return [d.where(F.col("seq") % 3 == k) for d in logs]
-
-    incremental.build_store(spark, *piece(0), path, n_buckets=8)
-    first_files = sorted(glob.glob(os.path.join(path, "version=0", "*", "*.parquet")))
-    # The last piece holds records older than some already applied, and is replayed.
-    for k in (2, 1, 1):
-        store = incremental.upsert(spark, *piece(k), path, n_buckets=8)
-    got = {r["name"]: r["state"] for r in incremental.stored_states(store).collect()}
-    want = {r["name"]: r["state"] for r in jobs.effective_state(spark, folder).collect()}
-    assert got == want
-    # The replay changes nothing, so it writes nothing.
-    assert sorted(os.listdir(path)) == ["version=0", "version=1", "version=2"]
-    assert sorted(glob.glob(os.path.join(path, "version=0", "*", "*.parquet"))) == first_files
+    stored = None
+    # The last piece holds records older than some already applied, and comes twice.
+    for i, k in enumerate((0, 2, 1, 1)):
+        incremental.merge(*[d.where(F.col("seq") % 3 == k) for d in logs], stored).write.parquet(str(tmp_path / str(i)))
+        stored = spark.read.parquet(str(tmp_path / str(i)))
+    got = {r["name"]: r["state"] for r in incremental.stored_states(stored).collect()}
+    assert got == {r["name"]: r["state"] for r in jobs.effective_state(spark, folder).collect()}
+    assert stored.exceptAll(spark.read.parquet(str(tmp_path / "2"))).count() == 0
+
+
+@pytest.mark.parametrize("bound", [-1, 0, 10**9])
+def test_any_bound_gives_the_same_table(spark, root, bound):
+    folder = os.path.join(root, "sf0.001")
+    assert sorted(jobs.incremental_effective_state(spark, folder, bound).collect()) == sorted(jobs.effective_state(spark, folder).collect())

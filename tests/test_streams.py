@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from klaxon import jobs
-from klaxon.plans.published import raw_effective_state, replay_state_log
+from klaxon.plans.published import raw_effective_state, replay_state_log, state_log_records
 from klaxon.sources.logs import AlarmLogs
 from klaxon.sources.raw import json_value
 from klaxon.streaming import jobs as stream_jobs
+from klaxon.streaming.sinks import upserts, upserts_to
 from scenarios import rows_for, write_logs
 
 PARTS = 4
@@ -44,13 +45,16 @@ def _table(df, key="name", value="state"):
     return {r[key]: r[value] for r in df.collect()}
 
 
+def _batches(spark, work):
+    return spark.read.parquet(os.path.join(work, "states")).select("batch").distinct().count()
+
+
 def test_state_stream_over_micro_batches(spark, split_folder, tmp_path):
     source, target = split_folder
-    streams = stream_jobs.log_streams(spark, target, max_files_per_trigger=1)
-    stream_jobs.run_effective_state(*streams, str(tmp_path / "w"))
-    sink = stream_jobs.state_sink(str(tmp_path / "w"))
-    assert sink.log(spark).select("batch").distinct().count() == PARTS
-    assert _table(stream_jobs.state_table(spark, sink)) == _table(jobs.effective_state(spark, source))
+    work = str(tmp_path / "w")
+    stream_jobs.run_effective_state(*stream_jobs.log_streams(spark, target, max_files=1), work, every=None)
+    assert _batches(spark, work) == PARTS
+    assert _table(stream_jobs.state_table(spark, work)) == _table(jobs.effective_state(spark, source))
 
 
 def test_resume_after_each_batch(spark, root, tmp_path):
@@ -63,16 +67,25 @@ def test_resume_after_each_batch(spark, root, tmp_path):
     for t in ["registered_log", "active_log", "override_log"]:
         df = AlarmLogs(spark, source).spark.read.parquet(os.path.join(source, f"{t}.parquet"))
         pieces[t] = df.randomSplit([1.0] * 3, seed=3)
-    sink = stream_jobs.state_sink(work)
     for i in range(3):
         for t in pieces:
             pieces[t][i].write.mode("append").parquet(os.path.join(staged, f"{t}.parquet"))
-        stream_jobs.run_effective_state(*stream_jobs.log_streams(spark, staged), work)
-    batches = sink.log(spark).select("batch").distinct().count()
-    assert batches == 3
-    assert _table(stream_jobs.state_table(spark, sink)) == _table(jobs.effective_state(spark, source))
-    stream_jobs.run_effective_state(*stream_jobs.log_streams(spark, staged), work)
-    assert sink.log(spark).select("batch").distinct().count() == batches
+        stream_jobs.run_effective_state(*stream_jobs.log_streams(spark, staged), work, every=None)
+    assert _batches(spark, work) == 3
+    assert _table(stream_jobs.state_table(spark, work)) == _table(jobs.effective_state(spark, source))
+    stream_jobs.run_effective_state(*stream_jobs.log_streams(spark, staged), work, every=None)
+    assert _batches(spark, work) == 3
+
+
+def test_replayed_batch_changes_nothing(spark, tmp_path):
+    write = upserts_to(str(tmp_path / "states"))
+    first, second = (spark.createDataFrame(x, stream_jobs.STATE_ROWS) for x in ([("p", "Active"), ("q", "Active")], [("p", None), ("r", "Normal")]))
+    write(first, 0)
+    for _ in range(2):
+        write(second, 1)
+        assert _table(stream_jobs.state_table(spark, str(tmp_path))) == {"q": "Active", "r": "Normal"}
+    assert upserts(spark, str(tmp_path / "states"), stream_jobs.STATE_ROWS).count() == 4
+    assert stream_jobs.state_table(spark, str(tmp_path / "none")).count() == 0
 
 
 def test_summary_and_changes_streams(spark, split_folder):
@@ -84,83 +97,18 @@ def test_summary_and_changes_streams(spark, split_folder):
 
 
 @pytest.mark.parametrize("max_files", [1, None])
-def test_carry_scan_history_over_micro_batches(spark, split_folder, tmp_path, max_files):
-    """The history stream that seeds each micro-batch's scan with stored carries
-    equals the batch history, and its changes equal the batch changes."""
+def test_history_over_micro_batches(spark, split_folder, tmp_path, max_files):
+    """Over any number of micro-batches the history stream equals the batch history, its
+    changes equal the batch changes, and so does the log of keyed records."""
     source, target = split_folder
-    stream = stream_jobs.run_record_states(
-        *stream_jobs.log_streams(spark, target, max_files_per_trigger=max_files), str(tmp_path / "c")
-    )
-    rows = stream.output(spark)
-    assert sorted(rows.select("name", "seq", "state").collect()) == sorted(jobs.state_history(spark, source).collect())
+    work = str(tmp_path / "c")
+    stream_jobs.run_state_history(*stream_jobs.log_streams(spark, target, max_files=max_files), work, every=None)
+    rows, batch = stream_jobs.history_rows(spark, work), jobs.state_history(spark, source)
+    assert sorted(rows.select("name", "seq", "state").collect()) == sorted(batch.collect())
     changes = rows.where(~F.col("has_previous") | ~F.col("previous_state").eqNullSafe(F.col("state")))
     assert sorted(changes.select("name", "seq", "previous_state", "state").collect()) == sorted(
         jobs.state_changes(spark, source).collect())
-
-
-def test_carry_scan_with_buckets_and_late_records(spark, root):
-    """A later batch with records older than applied ones, copies of applied
-    records, and a forced bucket width: equal to the per-alarm state machine."""
-    from klaxon.operators.slots import slot_log
-    from klaxon.streaming import history
-
-    source = os.path.join(root, "odd")
-    slots = slot_log(*AlarmLogs(spark, source).for_state())
-    first = slots.where(F.col("seq") % 3 != 0)
-    second = slots.where(F.col("seq") % 3 != 1)  # repeats a third of the first batch
-    empty = spark.createDataFrame([], history.CARRY)
-    rows1, carry1 = history.record_states(first, empty, span=None)
-    rows2, _ = history.record_states(second, carry1.join(second.select("name").distinct(), "name", "left_semi"), span=5)
-    for span in (None, 7):
-        r1, c1 = history.record_states(first, empty, span=span)
-        assert _ordered(r1.collect()) == _ordered(rows1.collect())
-    want = _machine_rows(spark, [first, second])
-    got = _ordered(tuple(r) for r in rows1.unionByName(rows2).drop("late").collect())
-    assert got == want
-
-
-def _machine_rows(spark, batches):
-    """The per-alarm state machine's rows over the given batches, in order."""
-    import alarm_machine
-
-    class Saved:
-        def __init__(self):
-            self.exists, self.get = False, None
-
-        def update(self, v):
-            self.exists, self.get = True, v
-
-    states, out = {}, []
-    for b in batches:
-        pdf = b.toPandas()
-        for name, g in pdf.groupby("name", sort=False):
-            st = states.setdefault(name, Saved())
-            for r in alarm_machine.advance((name,), iter([g]), st):
-                out.extend(r.itertuples(index=False, name=None))
-    return _ordered((n, int(s), st, p, bool(h)) for n, s, st, p, h in out)
-
-
-def _ordered(rows):
-    """Rows as tuples in a total order that tolerates nulls."""
-    return sorted((tuple(r) for r in rows), key=lambda t: tuple((v is None, "" if v is None else str(v)) for v in t))
-
-
-@pytest.mark.parametrize("compact_every", [1, 3])
-def test_compacted_sinks(spark, split_folder, tmp_path, compact_every):
-    """With snapshots every few batches, the state table and the carried history
-    stream still equal the batch results."""
-    source, target = split_folder
-    streams = stream_jobs.log_streams(spark, target, max_files_per_trigger=1)
-    stream_jobs.run_effective_state(*streams, str(tmp_path / "s"), compact_every=compact_every)
-    sink = stream_jobs.state_sink(str(tmp_path / "s"))
-    assert os.path.isdir(os.path.join(sink.folder, "_snapshots"))
-    assert _table(stream_jobs.state_table(spark, sink)) == _table(jobs.effective_state(spark, source))
-    stream = stream_jobs.run_record_states(
-        *stream_jobs.log_streams(spark, target, max_files_per_trigger=1), str(tmp_path / "h"), compact_every=compact_every
-    )
-    assert os.path.isdir(os.path.join(stream.carry.folder, "_snapshots"))
-    got = stream.output(spark).select("name", "seq", "state")
-    assert sorted(got.collect()) == sorted(jobs.state_history(spark, source).collect())
+    assert _rows(stream_jobs.published_history(spark, work)) == _rows(state_log_records(batch))
 
 
 def _rows(df):
@@ -207,53 +155,65 @@ def test_restarted_stream_equals_batch(spark, root, tmp_path, table, stream, bat
 
 
 def test_late_and_repeated_records(spark, tmp_path):
-    """A late record has a row in the history but is no change; a record that comes again in a later
-    batch has no second row."""
-    from klaxon.operators.slots import slot_log
-    from klaxon.streaming.history import RecordStateStream
-
-    folder = write_logs(spark, str(tmp_path / "one"), *rows_for({"p": ["+Active", "+Active", "-Active"]}))
-    slots = slot_log(*AlarmLogs(spark, folder).for_state())
-    first, second, third = (x.seq for x in slots.orderBy("seq").collect())
-    stream = RecordStateStream(str(tmp_path / "work"))
-    stream.process(slots.where(F.col("seq") != second), 0)
-    stream.process(slots.where(F.col("seq") <= second), 1)
-    stream.process(slots, 2)
-    rows = {x.seq: (x.state, x.late) for x in stream.output(spark).collect()}
-    assert stream.output(spark).count() == 3
-    assert rows == {first: ("Active", False), third: (None, False), second: (None, True)}
-
-
-def test_standing_query_takes_what_arrives(spark, tmp_path):
-    """The query stays up: states follow records that arrive after its start."""
+    """A late record has a row with the current state but is no change; a record that comes again
+    has no second row. Removals of overrides that are not set have none."""
+    steps = {"p": ["+Active", "+Active", "-Active"], "q": ["-Latched", "+Shelved:once", "+Active", "+Shelved:cont", "-Shelved", "-Shelved", "+Masked"]}
+    folder = write_logs(spark, str(tmp_path / "one"), *rows_for(steps))
+    staged, work = str(tmp_path / "staged"), str(tmp_path / "work")
+    for part in ("seq not in (2, 7)", "seq <= 2 or seq = 7", "true"):
+        for table in ("registered_log", "active_log", "override_log"):
+            spark.read.parquet(f"{folder}/{table}.parquet").where(part).coalesce(1).write.mode("append").parquet(f"{staged}/{table}.parquet")
+        stream_jobs.run_state_history(*stream_jobs.log_streams(spark, staged), work, every=None)
+    rows = stream_jobs.history_rows(spark, work)
+    assert sorted(tuple(x) for x in rows.where("name = 'p'").select("seq", F.coalesce("state", F.lit("-")), "late").collect()) == [(1, "Active", False), (2, "-", True), (3, "-", False)]
+    want = [(5, "NormalOneShotShelved", False), (6, "OneShotShelved", False), (7, "Masked", True), (8, "Active", False), (10, "Masked", False)]
+    assert sorted(tuple(x) for x in rows.where("name = 'q'").select("seq", "state", "late").collect()) == [(5, "Normal", False), *want[1:]]
+
+
+@pytest.mark.parametrize(
+    "run, read", [(stream_jobs.run_effective_state, stream_jobs.state_table), (stream_jobs.run_state_history, stream_jobs.history_rows)]
+)
+def test_standing_query_takes_what_arrives(spark, tmp_path, run, read):
+    """The query stays up while its input pauses: its table follows records that arrive later."""
     staged, work = str(tmp_path / "logs"), str(tmp_path / "work")
     write_logs(spark, staged, *rows_for({"p": ["+Active"]}))
-    query = stream_jobs.run_effective_state(*stream_jobs.log_streams(spark, staged), work, every="1 second")
+    query = run(*stream_jobs.log_streams(spark, staged), work)
     try:
         query.processAllAvailable()
-        assert _table(stream_jobs.state_table(spark, stream_jobs.state_sink(work))) == {"p": "Active"}
+        assert _table(read(spark, work)) == {"p": "Active"}
         later = write_logs(spark, str(tmp_path / "later"), *rows_for({"q": ["+Active"]}, 9))
         spark.read.parquet(f"{later}/active_log.parquet").write.mode("append").parquet(f"{staged}/active_log.parquet")
         query.processAllAvailable()
         assert query.isActive
-        assert _table(stream_jobs.state_table(spark, stream_jobs.state_sink(work))) == {"p": "Active", "q": "Active"}
+        assert _table(read(spark, work)) == {"p": "Active", "q": "Active"}
     finally:
         query.stop()
 
 
-def test_records_of_another_format_and_source(spark, root):
-    """Topic records as Spark's Kafka source gives them, with values that a given function decodes."""
+def test_records_of_another_format_and_source(spark, root, tmp_path):
+    """Topic records as Spark's Kafka source gives them, with values and override keys that a given
+    function decodes, in batch and as a stream."""
     raw = spark.read.parquet(os.path.join(root, "odd", "raw_records.parquet"))
-    packed = raw.withColumnRenamed("ts", "timestamp").withColumn("timestampType", F.lit(0)).withColumn("value", F.base64("value").cast("binary"))
+    key = F.when(F.col("topic") == "alarm-overrides", F.base64("key").cast("binary")).otherwise(F.col("key"))
+    packed = raw.withColumnRenamed("ts", "timestamp").withColumns({"timestampType": F.lit(0), "value": F.base64("value").cast("binary"), "key": key})
 
     def unpacked(value, schema, what):
         return json_value(F.unbase64(value.cast("string")), schema, what)
 
-    assert _rows(raw_effective_state(packed, unpacked)) == _rows(raw_effective_state(raw))
+    want = _rows(raw_effective_state(raw))
+    assert _rows(raw_effective_state(packed, unpacked)) == want
+    with pytest.raises(Exception):
+        raw_effective_state(packed).count()
+    packed.write.parquet(str(tmp_path / "topics"))
+    stream = spark.readStream.schema(packed.schema).parquet(str(tmp_path / "topics"))
+    stream_jobs.run_raw_effective_state(stream, str(tmp_path / "work"), unpacked, every=None)
+    assert _rows(stream_jobs.state_table(spark, str(tmp_path / "work"))) == want
 
 
-def test_published_log_is_replaced(spark, tmp_path):
+def test_published_log_is_never_overwritten(spark, tmp_path):
     logs = [write_logs(spark, str(tmp_path / x), *rows_for({x: ["+Active"]})) for x in "pq"]
     target = str(tmp_path / "log")
-    for folder, name in zip(logs, "pq", strict=True):
-        assert [bytes(x.key).decode() for x in jobs.write_state_log(spark, folder, target).collect()] == [name]
+    assert [bytes(x.key) for x in jobs.write_state_log(spark, logs[0], target).collect()] == [b"p"]
+    with pytest.raises(Exception):
+        jobs.write_state_log(spark, logs[1], target)
+    assert [bytes(x.key) for x in spark.read.parquet(target).collect()] == [b"p"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from klaxon.operators import joins
 from klaxon.operators.changelog import compact_log, named
-from klaxon.plans import incremental, published, reports, state, tables
+from klaxon.plans import incremental, published, reports, reviews, state, tables
 from klaxon.session import job_folder
 from klaxon.sources import raw as rawsrc
 from klaxon.sources.logs import PRESENCE_FIELD, REGISTERED, ACTIVE, OVERRIDE, AlarmLogs
@@ -47,8 +47,12 @@ def effective_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_history(spark: SparkSession, folder: str) -> DataFrame:
     """State after every input record; writes the history, ordered by seq per alarm."""
-    h = state.state_history(*_state_inputs(spark, folder))
-    return _write(h, spark, "state_history", sort=["name", "seq"])
+    history, span = _history(spark, folder)
+    if span is None:
+        # One window per alarm has put its rows in order already.
+        return _write(history, spark, "state_history")
+    # Written first, since a sort by range reads its input twice.
+    return _write(_write(history, spark, "unsorted_history"), spark, "state_history", sort=["name", "seq"])
 
 
 def slot_log(spark, folder):
@@ -181,6 +185,37 @@ def disabled_alarms(spark, folder):
     return reports.disabled_alarms(*logs.for_state(), logs.override())
 
 
+# --- reviews -------------------------------------------------------------------
+
+
+def shelving_reuse(spark, folder):
+    """One-shot shelvings still in force after their alarm cleared and came on again."""
+    logs = _logs(spark, folder)
+    return reviews.shelving_reuse(logs.active(PRESENCE_FIELD[ACTIVE]), logs.override())
+
+
+def masking_mismatches(spark, folder):
+    """Alarms whose masking does not follow their masking alarm."""
+    logs = _logs(spark, folder)
+    return reviews.masking_mismatches(logs.registered(["maskedby"]), *logs.for_state()[1:])
+
+
+def alarm_load(spark, folder):
+    """Activations in each ten minutes, by the state they came on in."""
+    return reviews.alarm_load(*_state_inputs(spark, folder))
+
+
+def alarm_response(spark, folder):
+    """Every activation with its priority and when it was answered in each way."""
+    logs = _logs(spark, folder)
+    return reviews.alarm_response(logs.registered(["priority"]), *logs.for_state()[1:])
+
+
+def published_state_check(spark, folder):
+    """Alarms whose published state differs from the one recomputed from the input topics."""
+    return reviews.published_state_check(_logs(spark, folder).raw())
+
+
 # --- single logs ---------------------------------------------------------------
 
 
@@ -272,7 +307,7 @@ def join_overrides(spark, folder):
 
 
 def outer_join_tables(spark, folder):
-    return joins.outer_join_tables(joins.keyed_text_sources(_logs(spark, folder).keyed_text()))
+    return joins.outer_join_sources(_logs(spark, folder).keyed_text(), ["a", "b", "c", "d"])
 
 
 # --- compaction ------------------------------------------------------------------

@@ -16,6 +16,7 @@ without N-1 shuffles, each side's current value taken with `max_by(value, seq)`
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,23 +54,21 @@ def outer_join_tables(
         log.select(F.col(key).alias("key"), F.col(order).alias("seq"), F.col(value).alias("value"), F.lit(i).alias("side"))
         for i, log in enumerate(logs)
     ]
-    u = tagged[0]
-    for t in tagged[1:]:
-        u = u.unionByName(t)
-    current = [
-        F.max_by(F.col("value"), F.when(F.col("side") == F.lit(i), F.col("seq"))).alias(f"side_{i}")
-        for i in range(len(logs))
-    ]
-    sides = [F.col(f"side_{i}") for i in range(len(logs))]
-    agg = u.groupBy("key").agg(*current)
-    present = F.greatest(*[s.isNotNull() for s in sides]) if len(sides) > 1 else sides[0].isNotNull()
-    # concat_ws skips null sides and adds nothing for an empty string.
-    return agg.where(present).select("key", F.concat_ws(separator, *sides).alias("value"))
+    return _joined_sides(reduce(DataFrame.unionByName, tagged), len(logs), separator)
+
 
+def outer_join_sources(logs: DataFrame, sources: Sequence[str], separator: str = "") -> DataFrame:
+    """`outer_join_tables` of logs that lie in one table `(source, key, seq, value)`, which is
+    read once."""
+    side = F.array_position(F.array(*[F.lit(s) for s in sources]), F.col("source")) - 1
+    return _joined_sides(logs.where(F.col("source").isin(*sources)).select("key", "seq", "value", side.alias("side")), len(sources), separator)
 
-def keyed_text_sources(keyed_text_logs: DataFrame, sources: Sequence[str] = ("a", "b", "c", "d")) -> list[DataFrame]:
-    """Split the combined keyed text log into one log per source, in `sources` order."""
-    return [keyed_text_logs.where(F.col("source") == F.lit(s)) for s in sources]
+
+def _joined_sides(records: DataFrame, count: int, separator: str) -> DataFrame:
+    current = [F.max_by("value", F.when(F.col("side") == i, F.col("seq"))).alias(f"side_{i}") for i in range(count)]
+    sides = [F.col(f"side_{i}") for i in range(count)]
+    # concat_ws skips null sides and adds nothing for an empty string.
+    return records.groupBy("key").agg(*current).where(F.coalesce(*sides).isNotNull()).select("key", F.concat_ws(separator, *sides).alias("value"))
 
 
 # Reference SQL: the four sources' current values joined and concatenated.

@@ -15,9 +15,9 @@ levels, as a parallel scan:
    ordinary window per (key, bucket). Carry rows are then dropped.
 
 Every step works on bounded groups, whatever the skew of the keys. `choose_span`
-derives the bucket width from the data: about sqrt(n) buckets, but never fewer than
-`min_rows_per_bucket` rows per bucket, so that small inputs use a single plain
-window.
+derives the buckets from quantiles of the order column, so that they hold about equally
+many rows even if a few values lie far off: about sqrt(n) buckets, but never fewer than
+`min_rows_per_bucket` rows per bucket, so that small inputs use a single plain window.
 """
 
 from __future__ import annotations
@@ -48,20 +48,53 @@ class Running:
     exclusive: bool = False
 
 
-def choose_span(df: DataFrame, order: str, min_rows_per_bucket: int = MIN_ROWS_PER_BUCKET) -> int | None:
-    """A bucket width in `order` units, or None when one bucket suffices. Runs one
-    small aggregate (min, max, count) over the order column."""
-    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
-        return None
-    n = int(row["n"])
+@dataclass(frozen=True)
+class Buckets:
+    """Ranges of the order axis: sections between `edges`, each cut into `slices` of equal
+    width, and what lies before the first and from the last edge on."""
+
+    edges: tuple[int, ...]
+    slices: int
+
+    def of(self, order: str) -> Column:
+        """The number of a value's bucket, which never falls as values rise."""
+        return self._within(F.col(order), 0, len(self.edges))
+
+    def _within(self, value: Column, first: int, last: int) -> Column:
+        if first < last:
+            middle = (first + last) // 2
+            return F.when(value < self.edges[middle], self._within(value, first, middle)).otherwise(self._within(value, middle + 1, last))
+        number = F.lit(first * self.slices).cast("long")
+        if first in (0, len(self.edges)):
+            return number
+        start, end = self.edges[first - 1 : first + 1]
+        return number + F.floor((value - start) / math.ceil((end - start) / self.slices))
+
+    def mirrored(self) -> Buckets:
+        """The same ranges for negated values."""
+        return Buckets(tuple(1 - e for e in reversed(self.edges)), self.slices)
+
+
+#: Sections between quantiles at most.
+SECTIONS = 32
+
+
+def choose_span(df: DataFrame, order: str, min_rows_per_bucket: int = MIN_ROWS_PER_BUCKET) -> Buckets | None:
+    """Buckets of about equally many rows by `order`, or None when one suffices. Counts the
+    rows, and takes quantiles only of large inputs."""
+    n = df.count()
     buckets = min(math.isqrt(n), n // max(1, min_rows_per_bucket))
     if buckets <= 1:
         return None
-    return max(1, math.ceil((int(row["hi"]) - int(row["lo"]) + 1) / buckets))
+    sections = min(buckets, SECTIONS)
+    places = [0.001, *[i / sections for i in range(1, sections)], 0.999]
+    edges = sorted({int(x) for x in df.approxQuantile(order, places, 0.0005)})
+    return Buckets(tuple(edges), math.ceil(buckets / sections))
 
 
-def _bucket_of(order: str, span: int) -> Column:
+def _bucket_of(order: str, span: int | Buckets) -> Column:
+    if isinstance(span, Buckets):
+        return span.of(order)
     # Exact floor division on longs, also for negative orders.
     return F.expr(f"(`{order}` - pmod(`{order}`, {int(span)})) div {int(span)}")
 
@@ -93,7 +126,7 @@ def running_scan(
     keys: Sequence[str],
     order: str,
     aggs: Sequence[Running],
-    span: int | None = None,
+    span: int | Buckets | None = None,
     tiebreak: Sequence[str] = (),
     drop_copies: Sequence[str] = (),
 ) -> DataFrame:
@@ -103,7 +136,7 @@ def running_scan(
     with the `tiebreak` columns it must be
     unique within a key (ties make 'last' arbitrary). With `span` None a single
     window per key is used; otherwise the two-level scan described in the module
-    docstring.
+    docstring, over these buckets or over buckets of a given width.
 
     With `drop_copies`, rows equal in the keys, `order`, `tiebreak` and these columns
     are copies of one record: only the first of them is returned. The running
@@ -169,13 +202,21 @@ def running_scan(
 
 
 def previous_by_key(
-    df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str], prefix: str = "prev_", span: int | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    cols: Sequence[str],
+    prefix: str = "prev_",
+    span: int | Buckets | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add the previous row's `cols` (by `order`, within `keys`) as `<prefix><col>`,
-    plus `<prefix>exists`; all null on a key's first row."""
+    plus `<prefix>exists`; all null on a key's first row. With `drop_copies`, rows equal in
+    `keys` and `order` are copies of one record and yield one row."""
     packed = "_prev_row"
     d = df.withColumn(packed, F.struct(F.lit(True).alias("exists"), *[F.col(c).alias(c) for c in cols]))
-    out = running_scan(d, keys, order, [Running("_prev", "last", packed, exclusive=True)], span)
+    run = [Running("_prev", "last", packed, exclusive=True)]
+    out = running_scan(d, keys, order, run, span, drop_copies=[order] if drop_copies else ())
     return out.select(
         *[c for c in df.columns],
         F.coalesce(F.col("_prev.exists"), F.lit(False)).alias(f"{prefix}exists"),
@@ -184,12 +225,18 @@ def previous_by_key(
 
 
 def next_by_key(
-    df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str], prefix: str = "next_", span: int | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    cols: Sequence[str],
+    prefix: str = "next_",
+    span: int | Buckets | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add the next row's `cols` (by `order`, within `keys`) as `<prefix><col>`, plus
     `<prefix>exists`; all null on a key's last row. A previous-row scan over the
     negated order."""
     rev = "_rev_order"
     d = df.withColumn(rev, -F.col(order))
-    out = previous_by_key(d, keys, rev, cols, prefix=prefix, span=span)
-    return out.drop(rev)
+    mirrored = span.mirrored() if isinstance(span, Buckets) else span
+    return previous_by_key(d, keys, rev, cols, prefix, mirrored, drop_copies).drop(rev)

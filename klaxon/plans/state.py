@@ -178,7 +178,7 @@ def slot_history(
     if span == AUTO:
         span = choose_span(slots, order)
     aggs = [Running(slot_column(s), "last", f"in_{s}") for s in S.SLOTS]
-    aggs += [Running(f"before_{s}", "last", f"in_{s}", exclusive=True) for s in S.OVERRIDE_TYPES]
+    aggs += [Running(f"before_{s}", "last", f"in_{s}", exclusive=True) for s in S.SLOTS]
     aggs += [Running("shelved_kind", "last", "in_kind"), Running("ever_overridden", "or", "in_ov")]
     run = running_scan(_history_inputs(slots), ["name"], order, aggs, span, tiebreak=tiebreak, drop_copies=drop_copies)
     before_own = None

@@ -105,12 +105,8 @@ def _record_flag(type_col, value) -> F.Column:
 def override_deltas(override: DataFrame, span=AUTO) -> DataFrame:
     """(name, type, seq, flag, weight): -1 for the flag of a key's previous record and
     +1 for the flag of the new one, as overrides are set, replaced and removed."""
-    recs = (
-        named(override)
-        .select("name", "type", "seq", _record_flag(F.col("type"), F.col("value")).alias("flag"))
-        .distinct()
-    )
-    p = previous_by_key(recs, ["name", "type"], "seq", ["flag"], span=_span(recs, span))
+    recs = named(override).select("name", "type", "seq", _record_flag(F.col("type"), F.col("value")).alias("flag"))
+    p = previous_by_key(recs, ["name", "type"], "seq", ["flag"], span=_span(override, span), drop_copies=True)
     deltas = F.array(
         F.struct(F.col("prev_flag").alias("flag"), F.lit(-1).alias("weight")),
         F.struct(F.col("flag").alias("flag"), F.lit(1).alias("weight")),
@@ -125,12 +121,10 @@ def override_deltas(override: DataFrame, span=AUTO) -> DataFrame:
 def override_history(override: DataFrame, span=AUTO) -> DataFrame:
     """Each override's period in force: set_seq, cleared_seq (the key's next record),
     whether that record replaced it, and the comments."""
-    recs = (
-        named(override)
-        .select("name", "type", "seq", F.col("value").isNull().alias("deleted"), F.col("value.comments").alias("comments"))
-        .distinct()
+    recs = named(override).select(
+        "name", "type", "seq", F.col("value").isNull().alias("deleted"), F.col("value.comments").alias("comments")
     )
-    n = next_by_key(recs, ["name", "type"], "seq", ["seq", "deleted"], span=_span(recs, span))
+    n = next_by_key(recs, ["name", "type"], "seq", ["seq", "deleted"], span=_span(override, span), drop_copies=True)
     return n.where(~F.col("deleted")).select(
         "name",
         "type",
@@ -144,8 +138,8 @@ def override_history(override: DataFrame, span=AUTO) -> DataFrame:
 def registration_versions(registered: DataFrame, span=AUTO) -> DataFrame:
     """Each distinct live registration record as a version valid from its seq to the
     seq of the name's next record."""
-    recs = named(registered).select("name", "seq", "value").distinct()
-    n = next_by_key(recs, ["name"], "seq", ["seq"], span=_span(recs, span))
+    recs = named(registered).select("name", "seq", "value")
+    n = next_by_key(recs, ["name"], "seq", ["seq"], span=_span(registered, span), drop_copies=True)
     return n.where(F.col("value").isNotNull()).select(
         "name",
         F.col("seq").alias("valid_from"),
@@ -173,8 +167,8 @@ def compact_override_log(override: DataFrame) -> DataFrame:
 def chattering_alarms(active: DataFrame, top: int = 20, span=AUTO) -> DataFrame:
     """The `top` alarms with the most activations (a live record after a clear or as
     the name's first record), most first, ties by name."""
-    recs = named(active).select("name", "seq", F.col("value").isNull().alias("deleted")).distinct()
-    p = previous_by_key(recs, ["name"], "seq", ["deleted"], span=_span(recs, span))
+    recs = named(active).select("name", "seq", F.col("value").isNull().alias("deleted"))
+    p = previous_by_key(recs, ["name"], "seq", ["deleted"], span=_span(active, span), drop_copies=True)
     came_on = ~F.col("deleted") & (~F.col("prev_exists") | F.col("prev_deleted"))
     counts = p.groupBy("name").agg(F.sum(F.when(came_on, 1).otherwise(0)).cast("bigint").alias("activations"))
     best = counts.orderBy(F.col("activations").desc(), F.col("name").asc()).limit(top)

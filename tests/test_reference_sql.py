@@ -12,7 +12,7 @@ from conftest import duck
 
 from klaxon import jobs
 from klaxon.operators import joins
-from klaxon.plans import published, reports, state, tables
+from klaxon.plans import published, reports, reviews, state, tables
 
 CASES = {
     "effective_state": (jobs.effective_state, state.EFFECTIVE_STATE_SQL),
@@ -70,6 +70,11 @@ CASES = {
     "compact_raw_records": (jobs.compact_raw_records, published.COMPACT_RAW_RECORDS_SQL),
     "list_state": (jobs.list_state, published.LIST_STATE_SQL),
     "raw_effective_state": (jobs.raw_effective_state, published.RAW_EFFECTIVE_STATE_SQL),
+    "shelving_reuse": (jobs.shelving_reuse, reviews.SHELVING_REUSE_SQL),
+    "masking_mismatches": (jobs.masking_mismatches, reviews.MASKING_MISMATCHES_SQL),
+    "alarm_load": (jobs.alarm_load, reviews.ALARM_LOAD_SQL),
+    "alarm_response": (jobs.alarm_response, reviews.ALARM_RESPONSE_SQL),
+    "published_state_check": (jobs.published_state_check, reviews.PUBLISHED_STATE_CHECK_SQL),
 }
 
 DATASETS = ["sf0.001", "odd"]

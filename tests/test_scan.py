@@ -68,7 +68,23 @@ def test_global_running_max_without_keys(skewed):
     assert _rows(plain, ["seq", "m"]) == _rows(bucketed, ["seq", "m"])
 
 
-def test_choose_span_bounds(spark):
-    df = spark.range(0, 1_000_000).select(F.col("id").alias("seq"))
-    assert choose_span(df, "seq", min_rows_per_bucket=100_000) == 100_000
+def test_buckets_are_even(spark):
+    """Also with a few values far off, and in both directions."""
+    seq = F.when(F.col("id") % 300_000 == 7, (F.col("id") - 500_000) * 10**9).otherwise(F.col("id") * F.col("id"))
+    df = spark.range(0, 1_000_000).select(seq.alias("seq"), (-seq).alias("back"))
+    buckets = choose_span(df, "seq", min_rows_per_bucket=10_000)
+    for order, span in (("seq", buckets), ("back", buckets.mirrored())):
+        found = df.groupBy(span.of(order).alias("bucket")).agg(F.count("*").alias("n"), F.min(order).alias("low"), F.max(order).alias("high")).orderBy("bucket").collect()
+        assert 90 < len(found) <= 130 and max(x.n for x in found) < 20_000
+        assert all(a.high < b.low for a, b in zip(found, found[1:]))
     assert choose_span(df.limit(10), "seq") is None
+
+
+@pytest.mark.parametrize("rows", [40, 700])
+def test_scans_over_chosen_buckets(skewed, rows):
+    buckets, cols = choose_span(skewed, "seq", min_rows_per_bucket=rows), ["k", "seq", "prev_v", "next_v"]
+    copies = skewed.unionByName(skewed.where("seq % 3 = 0"))
+    plain, bucketed = (
+        next_by_key(previous_by_key(df, ["k"], "seq", ["v"], span=span, drop_copies=True), ["k"], "seq", ["v"], span=span) for df, span in ((skewed, None), (copies, buckets))
+    )
+    assert sorted(map(repr, bucketed.select(cols).collect())) == sorted(map(repr, plain.select(cols).collect()))

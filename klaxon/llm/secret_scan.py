@@ -34,7 +34,8 @@ RULES = [
     # Runs of hexadecimal digits are maximal, so shorter ones can be left out of the search.
     Rule("hex", 1, "[0-9a-f]{16,}", 0, 16),
 ]
-LEDGER = "blob binary, rules array<string>, findings array<struct<start:int,end:int,rule:string>>"
+FINDINGS = "array<struct<start:int,end:int,rule:string,version:int>>"
+LEDGER = f"blob binary, rules array<string>, findings {FINDINGS}"
 
 
 def blob(text: str) -> Column:
@@ -72,24 +73,27 @@ def scan_unseen(history: DataFrame, ledger: DataFrame | None = None, rules: list
     hits = F.filter(
         F.array(
             *[
-                F.struct(F.lit(x.name).alias("rule"), F.lit(x.least).alias("least"), F.when(F.array_contains("rules", f"{x.name}:{x.version}"), _matches(x)).alias("matches"))
+                F.struct(F.lit(x.name).alias("rule"), F.lit(x.version).alias("version"), F.lit(x.least).alias("least"), F.when(F.array_contains("rules", f"{x.name}:{x.version}"), _matches(x)).alias("matches"))
                 for x in rules
             ]
         ),
         lambda x: x["matches"].isNotNull(),
     )
     read = written(texts.select("blob", "rules", hits.alias("hits")), "blobs")
-    each = read.select("blob", F.explode("hits").alias("hit")).select("blob", "hit.rule", "hit.least", F.posexplode("hit.matches").alias("place", "match"))
+    each = read.select("blob", F.explode("hits").alias("hit")).select("blob", "hit.rule", "hit.version", "hit.least", F.posexplode("hit.matches").alias("place", "match"))
     end = F.sum(F.col("match.gap") + F.col("match.length")).over(Window.partitionBy("blob", "rule").orderBy("place")).cast("int")
     spans = each.withColumn("end", end).where("match.value >= least")
-    finding = F.struct((F.col("end") - F.col("match.length")).alias("start"), "end", "rule")
+    finding = F.struct((F.col("end") - F.col("match.length")).alias("start"), "end", "rule", "version")
     found = spans.groupBy("blob").agg(F.array_sort(F.collect_list(finding)).alias("findings"))
-    none = F.array().cast("array<struct<start:int,end:int,rule:string>>")
+    none = F.array().cast(FINDINGS)
     return read.select("blob", "rules").join(found, "blob", "left").withColumn("findings", F.coalesce("findings", none))
 
 
-def findings_by_path(history: DataFrame, ledger: DataFrame, path: str) -> DataFrame:
-    """`(path, blob, findings)` for every row of `history(path, text)`: all that the ledger holds on
-    its content."""
-    known = ledger.groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("findings")))).alias("findings"))
+def findings_by_path(history: DataFrame, ledger: DataFrame, path: str, rules: list[Rule] = RULES) -> DataFrame:
+    """`(path, blob, findings)` for every row of `history(path, text)`: what the ledger holds on its
+    content from these versions of the rules. Findings of replaced or dropped rules stay in the ledger
+    only."""
+    current = F.array(*[F.lit(f"{x.name}:{x.version}") for x in rules])
+    valid = ledger.select("blob", F.filter("findings", lambda x: F.array_contains(current, F.concat_ws(":", x["rule"], x["version"]))).alias("findings"))
+    known = valid.groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("findings")))).alias("findings"))
     return history.select(path, blob("text").alias("blob")).join(known, "blob", "left").select(path, "blob", "findings")

@@ -127,7 +127,10 @@ def test_quality_learns_held_out_rows(spark):
     assert empty.select(quality.score(empty, quality.train(empty, labels))).count() == 0
 
 
-def test_passages_of_items(spark):
+@pytest.mark.parametrize("part_bytes", [1 << 20, 40])
+def test_passages_of_items(spark, monkeypatch, part_bytes):
+    """Also with items that are dealt over several automata."""
+    monkeypatch.setattr("klaxon.llm.contamination.AUTOMATON_BYTES", part_bytes)
     item = prose(4, 14).replace("é", "e")
     rows = [(1, f"É {prose(5, 9)}, {item.upper()}! {prose(6, 3)}"), (2, " ".join(item.split()[:9])), (3, "x Two words. y"), *ODD]
     items = spark.createDataFrame([("a", item), ("b", "two WORDS"), ("c", None), (None, "no id here"), ("d", "...")], "item_id string, text string")
@@ -218,6 +221,11 @@ def test_secrets_are_read_once(spark):
     newer = [RULES[0]._replace(version=2), *RULES[1:]]
     again = scan_unseen(history, ledger, newer).collect()
     assert len(again) == ledger.count() and {tuple(x.rules) for x in again} == {("assign:2",)}
+    stricter = [RULES[0]._replace(version=2, least=40), *RULES[1:]]
+    both = ledger.unionByName(scan_unseen(history, ledger, stricter))
+    left = {x.doc_id: [y.rule for y in x.findings] for x in findings_by_path(history, both, "doc_id", stricter).collect()}
+    assert left[1] == left[2] == ["access"] and left[4] == ["hex"]
+    assert scan_unseen(table(spark, [])).count() == findings_by_path(table(spark, []), ledger, "doc_id").count() == 0
 
 
 def test_curve_steps_to_neighbours():

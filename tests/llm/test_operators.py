@@ -98,9 +98,11 @@ def test_suffix_order():
         assert suffix_order(data, n + 1).tolist() == sorted(range(n), key=lambda i: data[i:].tobytes())
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("common", ["", "a short passage that nearly every text has somewhere in it, shorter than a window"])
+def test_repeated_passages(spark, common):
     shared, width = prose(3, 30), 100
     rows = [(i, prose(i, 40) + (shared if i % 2 else "") + prose(-i - 1, 10)) for i in range(8)] + [(20, prose(2, 40)), (21, prose(7, 99)), (22, prose(7, 99)), *ODD]
+    rows += [(i, prose(i, i % 30) + common + prose(-i, 20) + common) for i in range(30, 90)] + [(99, f"{common}\n" * 9)]
     texts = [(t or "").encode() for _, t in rows]
     times = Counter(x[i : i + width] for x in texts for i in range(len(x) - width + 1))
     want = {}

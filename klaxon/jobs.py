@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from klaxon.operators import joins
 from klaxon.operators.changelog import compact_log, named
-from klaxon.plans import incremental, published, reports, reviews, state, tables
+from klaxon.plans import causes, incremental, published, reports, reviews, state, tables
 from klaxon.session import job_folder
 from klaxon.sources import raw as rawsrc
 from klaxon.sources.logs import PRESENCE_FIELD, REGISTERED, ACTIVE, OVERRIDE, AlarmLogs
@@ -211,6 +211,12 @@ def alarm_response(spark, folder):
     return reviews.alarm_response(logs.registered(["priority"]), *logs.for_state()[1:])
 
 
+def root_causes(spark, folder):
+    """Every active alarm traced through its active masking alarms to the root."""
+    logs = _logs(spark, folder)
+    return causes.root_causes(logs.registered(["maskedby"]), logs.active(PRESENCE_FIELD[ACTIVE]))
+
+
 def published_state_check(spark, folder):
     """Alarms whose published state differs from the one recomputed from the input topics."""
     return reviews.published_state_check(_logs(spark, folder).raw())

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from klaxon.plans import reviews
+from klaxon.plans import causes, reviews
 from klaxon.sources.logs import AlarmLogs
 from scenarios import rows_for, write_logs
 
@@ -59,3 +59,16 @@ def test_load_and_response(spark, tmp_path, span):
         ("p", 15, None, 15, None, None, None, None),
         ("q", 17, None, 17, None, None, None, None),
     ]
+
+
+def test_root_causes(spark):
+    """A chain of 70 alarms, one that ends at an inactive alarm, loops of one to three, and ways into them."""
+    masked_by = {f"c{i}": f"c{i + 1}" for i in range(70)} | {"x": "off", "off": "c5", "self": "self", "to self": "self", "b": "a", "a": "d", "d": "b", "t1": "t2", "t2": "d", "p": "q", "q": "p"}
+    names = sorted({*masked_by, *masked_by.values(), "plain"})
+    active = spark.createDataFrame([(n, i, None if n == "off" else ("x",)) for i, n in enumerate(names)], "name string, seq long, value struct<msg_type:string>")
+    registered = spark.createDataFrame([(n, i, None, (m,)) for i, (n, m) in enumerate(masked_by.items())], "name string, seq long, ts timestamp, value struct<maskedby:string>")
+    want = {f"c{i}": ("c70", 70 - i, False) for i in range(71)} | {"x": ("x", 0, False), "plain": ("plain", 0, False)}
+    want |= {"self": ("self", 0, True), "to self": ("self", 1, True), "t1": ("a", 2, True), "t2": ("a", 1, True)}
+    want |= {n: ("a", 0, True) for n in "abd"} | {n: ("p", 0, True) for n in "pq"}
+    assert {x.name: (x.root, x.steps, x.loop) for x in causes.root_causes(registered, active).collect()} == want
+    assert causes.root_causes(registered, active.where("false")).count() == 0

@@ -11,6 +11,7 @@ that share an id or a text, are allowed."""
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,13 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from klaxon.llm.common import text_bytes, words, written
+from klaxon.llm.common import BASE, SpanHasher, lower_ascii, mix, pieces, text_bytes, words, written
 
 #: Bytes that separate words: all ASCII but digits and letters.
 SEPARATORS = bytes(x for x in range(128) if not chr(x).isalnum())
 #: Item bytes in one automaton, which takes some 400 bytes of memory for each. More items are dealt
-#: over several automata, and the documents are read once for each.
+#: over several automata; then a search by hashes, 8 bytes for each item word, first sets apart the
+#: documents that can have any of them, and only these are read once for each.
 AUTOMATON_BYTES = 1 << 20
 FOUND = "struct<n_words:long,n_hit:long,spans:array<struct<start:long,end:long,first:long,last:long>>,items:array<string>>"
 
@@ -93,6 +95,53 @@ def _scan(shared: Broadcast) -> Column:
     return F.arrow_udf(run, FOUND)
 
 
+def window_hashes(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows of `width` words that lie in one row, and their rows."""
+    starts, ends, before = words(data, offsets, SEPARATORS)
+    own = SpanHasher(lower_ascii(data))(starts, ends)
+    row = np.searchsorted(before, np.arange(len(own)), side="right") - 1
+    count = max(0, len(own) - width + 1)
+    hashes = np.zeros(count, np.uint64)
+    for k in range(width):
+        hashes = mix(hashes * BASE + own[k : k + count] + np.uint64(k + 1))
+    inside = row[:count] == row[width - 1 :][:count]
+    return hashes[inside], row[:count][inside]
+
+
+def _item_hashes(items: DataFrame, width: int) -> dict[int, np.ndarray]:
+    """The sorted hashes of all windows of the items, by their number of words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets in pieces(batches):
+            size = np.minimum(np.diff(words(data, offsets, SEPARATORS)[2]), width)
+            for n in np.unique(size[size > 0]).tolist():
+                found, row = window_hashes(data, offsets, n)
+                found = np.unique(found[size[row] == n])
+                yield pa.RecordBatch.from_pydict({"n": pa.array(np.full(len(found), n)), "window": pa.array(found.view(np.int64))})
+
+    found = items.select("text").mapInArrow(run, "n long, window long").distinct().toArrow()
+    size, window = found["n"].to_numpy(), found["window"].to_numpy().view(np.uint64)
+    return {n: np.sort(window[size == n]) for n in np.unique(size).tolist()}
+
+
+def _may_have(shared: Broadcast) -> Column:
+    """Whether a text has a window with the hash of one of the items."""
+
+    def run(text: pa.Array) -> pa.Array:
+        out = [np.zeros(0, bool)]
+        for _, data, offsets in pieces(iter([pa.record_batch([text], ["text"])])):
+            found = np.zeros(len(offsets) - 1, bool)
+            for n, known in shared.value.items():
+                window, row = window_hashes(data, offsets, n)
+                at = np.minimum(np.searchsorted(known, window), len(known) - 1)
+                found[row[known[at] == window]] = True
+            out.append(found)
+        return pa.array(np.concatenate(out))
+
+    run.__annotations__ = {"text": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, "boolean")("text")
+
+
 def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, into: str = "found") -> DataFrame:
     """`docs` with one more column `into` (replaced if it exists) on what its column `text` has of
     the windows of `width` words of `items(item_id, text)`: the number of words, of words inside any
@@ -102,9 +151,14 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, into: str
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // AUTOMATON_BYTES + 1
     docs = docs.withColumn(into, F.lit(None).cast(FOUND))
+    others = None
+    if parts > 1:
+        docs = written(docs.withColumn("_may_have", _may_have(context.broadcast(_item_hashes(items, width)))), "searched")
+        others = docs.where("not _may_have").withColumn(into, _scan(context.broadcast({"windows": {}}))("text", into))
+        docs = docs.where("_may_have")
     for i in range(parts):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == i).toArrow().to_pydict()
         shared = context.broadcast({"windows": item_windows(list(zip(part["item_id"], part["text"], strict=True)), width)})
         docs = docs.withColumn(into, _scan(shared)("text", into))
         docs = written(docs, "scanned") if i + 1 < parts else docs
-    return docs
+    return docs if others is None else docs.unionByName(others).drop("_may_have")

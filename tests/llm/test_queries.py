@@ -98,7 +98,9 @@ def test_secrets(spark, folder):
     assert Counter((x.doc_id, x.n_assign, x.n_access, x.n_hex, x.base_sha256) for x in queries.secrets(spark, path).collect()) == want
 
 
-def test_benchmark_contamination(spark, folder):
+@pytest.mark.parametrize("part_bytes", [1 << 20, 300])
+def test_benchmark_contamination(spark, folder, monkeypatch, part_bytes):
+    monkeypatch.setattr("klaxon.llm.contamination.AUTOMATON_BYTES", part_bytes)
     path, rows, items = folder
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     windows = defaultdict(set)

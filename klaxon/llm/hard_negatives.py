@@ -9,8 +9,6 @@ part of the score from the table; parts of falling weight are doubled and added.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from klaxon.operators import joins
 from klaxon.operators.changelog import compact_log, named
-from klaxon.plans import causes, incremental, published, reports, reviews, state, tables
+from klaxon.plans import automation, causes, incremental, published, reports, reviews, state, tables
 from klaxon.session import job_folder
 from klaxon.sources import raw as rawsrc
 from klaxon.sources.logs import PRESENCE_FIELD, REGISTERED, ACTIVE, OVERRIDE, AlarmLogs
@@ -217,6 +217,22 @@ def root_causes(spark, folder):
     return causes.root_causes(logs.registered(["maskedby"]), logs.active(PRESENCE_FIELD[ACTIVE]))
 
 
+def consequential_alarms(spark, folder):
+    """Alarms that repeatedly came on within a minute after another one."""
+    logs = _logs(spark, folder)
+    return causes.consequential_alarms(logs.registered(["maskedby"]), logs.active(PRESENCE_FIELD[ACTIVE]))
+
+
+def automatic_overrides(spark, folder):
+    """The overrides to set or remove that the logs call for; also publishes them as keyed records
+    for the override topic."""
+    logs = _logs(spark, folder)
+    found = automation.automatic_overrides(logs.registered(["latching", "maskedby"]), *logs.for_state()[1:])
+    found = _write(found, spark, "automatic_overrides")
+    _write(automation.override_records(found), spark, "automatic_override_records")
+    return found
+
+
 def published_state_check(spark, folder):
     """Alarms whose published state differs from the one recomputed from the input topics."""
     return reviews.published_state_check(_logs(spark, folder).raw())

@@ -38,9 +38,9 @@ _COPY = "_scan_copy"
 
 @dataclass(frozen=True)
 class Running:
-    """Output column `out`: the running `kind` ('last' = last non-null, 'or', 'max')
+    """Output column `out`: the running `kind` ('last' = last non-null, 'or', 'max', 'sum')
     of column `input`, over the rows up to and including the current one, or only
-    those before it when `exclusive`."""
+    those before it when `exclusive`. A sum counts copies of a record too."""
 
     out: str
     kind: str
@@ -107,6 +107,8 @@ def _summary(kind: str, c: str, rank: Column) -> Column:
         return F.bool_or(col)
     if kind == "max":
         return F.max(col)
+    if kind == "sum":
+        return F.sum(col)
     raise ValueError(f"unknown running aggregate {kind!r}")
 
 
@@ -118,6 +120,8 @@ def _window_fn(kind: str, c: str) -> Column:
         return F.bool_or(col)
     if kind == "max":
         return F.max(col)
+    if kind == "sum":
+        return F.sum(col)
     raise ValueError(f"unknown running aggregate {kind!r}")
 
 

@@ -12,7 +12,7 @@ from conftest import duck
 
 from klaxon import jobs
 from klaxon.operators import joins
-from klaxon.plans import causes, published, reports, reviews, state, tables
+from klaxon.plans import automation, causes, published, reports, reviews, state, tables
 
 CASES = {
     "effective_state": (jobs.effective_state, state.EFFECTIVE_STATE_SQL),
@@ -74,6 +74,8 @@ CASES = {
     "masking_mismatches": (jobs.masking_mismatches, reviews.MASKING_MISMATCHES_SQL),
     "alarm_load": (jobs.alarm_load, reviews.ALARM_LOAD_SQL),
     "alarm_response": (jobs.alarm_response, reviews.ALARM_RESPONSE_SQL),
+    "automatic_overrides": (jobs.automatic_overrides, automation.AUTOMATIC_OVERRIDES_SQL),
+    "consequential_alarms": (jobs.consequential_alarms, causes.CONSEQUENTIAL_ALARMS_SQL),
     "root_causes": (jobs.root_causes, causes.ROOT_CAUSES_SQL),
     "published_state_check": (jobs.published_state_check, reviews.PUBLISHED_STATE_CHECK_SQL),
 }

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from klaxon.plans import causes, reviews
+from klaxon.plans import automation, causes, reviews
 from klaxon.sources.logs import AlarmLogs
+from klaxon.sources.raw import decode_overrides
 from scenarios import rows_for, write_logs
 
 
@@ -72,3 +73,42 @@ def test_root_causes(spark):
     want |= {n: ("a", 0, True) for n in "abd"} | {n: ("p", 0, True) for n in "pq"}
     assert {x.name: (x.root, x.steps, x.loop) for x in causes.root_causes(registered, active).collect()} == want
     assert causes.root_causes(registered, active.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("span", [None, 3])
+def test_automatic_overrides(spark, span, monkeypatch):
+    """`cause` comes on and clears at 2, 6, 8, 12; others name it for a while, or itself."""
+    monkeypatch.setattr(automation, "LISTED", 1)
+    registrations = [("a", 1, (True, "cause")), ("a", 7, (False, "none")), ("a", 9, (True, "cause")), ("b", 3, (None, "cause")), ("b", 4, (None, "self")), ("b", 5, None), ("self", 10, (True, "self")), (None, 1, (True, "cause"))]
+    activations = [("cause", 2, True), ("cause", 6, False), ("cause", 8, True), ("cause", 12, False), ("a", 11, True), ("a", 13, False), ("a", 20, True), ("a", 21, False), ("self", 14, True), ("self", 15, True), ("self", 16, False)]
+    overrides = [("a", "Shelved", 0, ("ShelvedAlarm", True)), ("self", "Shelved", 1, ("ShelvedAlarm", True)), ("self", "Shelved", 15, ("ShelvedAlarm", False)), ("cause", "Shelved", 7, ("ShelvedAlarm", True)), ("cause", "Masked", 11, ("ShelvedAlarm", True))]
+    registered = spark.createDataFrame(registrations * 2, "name string, seq long, value struct<latching:boolean,maskedby:string>")
+    active = spark.createDataFrame([(n, s, ("x",) if on else None) for n, s, on in activations] * 2, "name string, seq long, value struct<msg_type:string>")
+    override = spark.createDataFrame(overrides * 2, "name string, type string, seq long, value struct<msg_type:string,oneshot:boolean>")
+    found = automation.automatic_overrides(registered, active, override, span)
+    want = [
+        ("a", "Latched", 11, False), ("a", "Latched", 20, False), ("a", "Shelved", 13, True),
+        ("a", "Masked", 2, False), ("a", "Masked", 6, True), ("a", "Masked", 9, False), ("a", "Masked", 12, True),
+        ("b", "Masked", 3, False), ("b", "Masked", 4, True), ("cause", "Shelved", 12, True),
+        ("self", "Latched", 14, False), ("self", "Masked", 14, False), ("self", "Masked", 16, True),
+    ]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    assert automation.automatic_overrides(registered, active.where("false"), override, span).count() == 0
+
+    raw = automation.override_records(found).selectExpr("'alarm-overrides' topic", "0 partition", "seq offset", "timestamp_seconds(0) ts", "key", "value")
+    read = decode_overrides(raw).select("name", "type", "offset", F.col("value").isNull(), "value.msg_type")
+    assert sorted(map(tuple, read.collect()), key=repr) == sorted([(*x, None if x[3] else x[1] + "Alarm") for x in want], key=repr)
+
+
+@pytest.mark.parametrize("span", [None, 3])
+def test_consequential_alarms(spark, span):
+    """Times in seconds; a repeated activation without a clear is none."""
+    came_on = {"cause": [0, 10, 119, 500], "late": [60, 179, 561], "once": [121], "same": [0, 500], "before": [-1, 499]}
+    rows = [(n, t, on) for n, times in came_on.items() for t in times for on in (True, True, False)]
+    rows = [(n, i, t, ("x",) if on else None) for i, (n, t, on) in enumerate(rows)] * 2
+    active = spark.createDataFrame(rows, "name string, seq long, at long, value struct<msg_type:string>").withColumn("ts", F.timestamp_seconds("at"))
+    registered = spark.createDataFrame([("late", 1, ("other",)), ("late", 2, ("cause",)), ("same", 1, ("cause",)), ("same", 2, None)], "name string, seq long, value struct<maskedby:string>")
+    want = [("cause", "late", 2, 3, 4, True), ("cause", "same", 2, 2, 4, False), ("same", "cause", 3, 4, 2, False), ("before", "same", 2, 2, 2, False), ("before", "cause", 3, 4, 2, False)]
+    found = causes.consequential_alarms(registered, active, span=span)
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    assert causes.consequential_alarms(registered, active.where("false"), span=span).count() == 0

@@ -223,6 +223,11 @@ def consequential_alarms(spark, folder):
     return causes.consequential_alarms(logs.registered(["maskedby"]), logs.active(PRESENCE_FIELD[ACTIVE]))
 
 
+def alarm_floods(spark, folder):
+    """Stretches in which more alarms came on than an operator can take in, and what came on first."""
+    return causes.alarm_floods(_logs(spark, folder).active(PRESENCE_FIELD[ACTIVE]))
+
+
 def automatic_overrides(spark, folder):
     """The overrides to set or remove that the logs call for; also publishes them as keyed records
     for the override topic."""

@@ -74,6 +74,7 @@ CASES = {
     "masking_mismatches": (jobs.masking_mismatches, reviews.MASKING_MISMATCHES_SQL),
     "alarm_load": (jobs.alarm_load, reviews.ALARM_LOAD_SQL),
     "alarm_response": (jobs.alarm_response, reviews.ALARM_RESPONSE_SQL),
+    "alarm_floods": (jobs.alarm_floods, causes.ALARM_FLOODS_SQL),
     "automatic_overrides": (jobs.automatic_overrides, automation.AUTOMATIC_OVERRIDES_SQL),
     "consequential_alarms": (jobs.consequential_alarms, causes.CONSEQUENTIAL_ALARMS_SQL),
     "root_causes": (jobs.root_causes, causes.ROOT_CAUSES_SQL),
@@ -120,3 +121,11 @@ def test_history_with_any_bucket_width(spark, root, span):
     folder = os.path.join(root, "odd")
     got = state.state_history(*AlarmLogs(spark, folder).for_state(), span=span)
     assert_same_rows(got, duck(folder).sql(state.STATE_HISTORY_SQL), f"state_history with span {span}")
+
+
+def test_alarm_floods_of_many_alarms(spark, root):
+    """Only the largest data set has floods."""
+    folder = os.path.join(root, "sf0.1")
+    found = jobs.alarm_floods(spark, folder)
+    assert found.count() > 0
+    assert_same_rows(found, duck(folder).sql(causes.ALARM_FLOODS_SQL), "alarm_floods")

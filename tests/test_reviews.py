@@ -112,3 +112,13 @@ def test_consequential_alarms(spark, span):
     found = causes.consequential_alarms(registered, active, span=span)
     assert sorted(map(tuple, found.collect())) == sorted(want)
     assert causes.consequential_alarms(registered, active.where("false"), span=span).count() == 0
+
+
+@pytest.mark.parametrize("span", [None, 3])
+def test_alarm_floods(spark, span):
+    """Three alarms a minute are too many: minutes 0 and 1 are a flood, 3 is one, 5 has repeats only."""
+    times = [59, 1, 2, 60, 61, 119, 118, 120, 121, 180, 181, 239]
+    rows = [(f"n{t}", i, t, ("x",)) for i, t in enumerate(times)] + [("again", 50 + i, 300 + i, ("x",)) for i in range(5)]
+    active = spark.createDataFrame(rows * 2, "name string, seq long, at long, value struct<msg_type:string>").withColumn("ts", F.timestamp_seconds("at"))
+    found = causes.alarm_floods(active, 1, 2, span).select(F.unix_seconds("flood_start"), F.unix_seconds("flood_end"), "activations", "peak", "first_alarm")
+    assert sorted(map(tuple, found.collect())) == [(0, 120, 7, 4, "n1"), (180, 240, 3, 3, "n180")]

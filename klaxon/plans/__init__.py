@@ -1,0 +1,8 @@
+"""What the jobs compute. Functions that run in Python workers are shipped by value, so executors need no
+copy of this package."""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,5 +1,7 @@
 """Reviews of alarms on hand-worked logs, which are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +116,22 @@ def test_consequential_alarms(spark, span):
     assert causes.consequential_alarms(registered, active.where("false"), span=span).count() == 0
 
 
+def test_pairs_of_alarms_are_counted_within_tasks(spark, monkeypatch):
+    """Alarms in several groups, few pairs at a time: as a plain count, without a shuffle of the pairs that meet."""
+    monkeypatch.setattr(causes, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(causes, "PAIRS", 100)
+    pick = random.Random(5)
+    came_on = [(f"n{int(pick.paretovariate(0.7)) % 60}", i, pick.randrange(3000)) for i in range(600)]
+    active = spark.createDataFrame([(n, 2 * i + k, t, None if k else ("x",)) for n, i, t in came_on for k in (0, 1)], "name string, seq long, at long, value struct<msg_type:string>")
+    registered = spark.createDataFrame([], "name string, seq long, value struct<maskedby:string>")
+    times = {n: [t for m, _, t in came_on if m == n] for n, _, _ in came_on}
+    want = {(c, n): sum(any(0 <= t - u <= 60 for u in times[c]) for t in times[n]) for c in times for n in times if c != n}
+    found = causes.consequential_alarms(registered, active.withColumn("ts", F.timestamp_seconds("at")))
+    assert {(r.cause, r.name): r.followed for r in found.collect()} == {k: v for k, v in want.items() if v >= 2}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "Aggregate" not in plan
+
+
 @pytest.mark.parametrize("span", [None, 3])
 def test_alarm_floods(spark, span):
     """Three alarms a minute are too many: minutes 0 and 1 are a flood, 3 is one, 5 has repeats only."""

@@ -121,8 +121,7 @@ def _history(spark, folder):
 
 
 def state_changes(spark, folder):
-    h, span = _history(spark, folder)
-    return state.state_changes(h, span=span)
+    return state.state_changes(state.history_steps(*_state_inputs(spark, folder)))
 
 
 def state_transition_counts(spark, folder):

@@ -7,7 +7,7 @@ aggregate, computed with the skew-safe two-level scan of `operators.scan`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from klaxon import schemas as S
@@ -31,6 +31,7 @@ from klaxon.operators.slots import (
     slot_log,
     with_flags,
 )
+from klaxon.session import checkpoint_root
 
 AUTO = "auto"
 
@@ -180,6 +181,7 @@ def slot_history(
     aggs = [Running(slot_column(s), "last", f"in_{s}") for s in S.SLOTS]
     aggs += [Running(f"before_{s}", "last", f"in_{s}", exclusive=True) for s in S.SLOTS]
     aggs += [Running("shelved_kind", "last", "in_kind"), Running("ever_overridden", "or", "in_ov")]
+    aggs += [Running("kind_before", "last", "in_kind", exclusive=True), Running("overridden_before", "or", "in_ov", exclusive=True)]
     run = running_scan(_history_inputs(slots), ["name"], order, aggs, span, tiebreak=tiebreak, drop_copies=drop_copies)
     before_own = None
     for s in S.OVERRIDE_TYPES:
@@ -216,14 +218,41 @@ def state_history(registered, active, override, span: int | str | None = AUTO) -
     return h.where(~F.col("silent")).select("name", "seq", "state")
 
 
+def history_steps(registered, active, override, span: int | str | None = AUTO) -> DataFrame:
+    """The state history with what held before each row: (name, seq, registered, active, exists, state),
+    `prev_registered`, `prev_active`, `prev_state`, and `prev_exists`, whether there is a previous row.
+
+    A silent tombstone changes no flag, so what held before a record is what the previous row of the
+    history has. The scan that computes the history knows it, and no second one is needed."""
+    if span == AUTO:
+        span = history_span(registered, active, override)
+    h = slot_history(slot_log(registered, active, override), span, drop_copies=SLOT_RECORD).where(~F.col("silent"))
+    before = {s: F.col(f"before_{s}") for s in S.SLOTS}
+    flags = flags_from_slots(before, F.col("kind_before"), F.col("overridden_before"))
+    # Registrations and activations always yield a row, and so does a live override.
+    seen = before[S.REGISTERED_SLOT].isNotNull() | before[S.ACTIVE_SLOT].isNotNull() | F.coalesce("overridden_before", F.lit(False))
+    return h.select(
+        "name", "seq", "registered", "active", "exists", "state", flags["registered"].alias("prev_registered"), flags["active"].alias("prev_active"),
+        F.when(flags["exists"], compute_state(flags)).alias("prev_state"), seen.alias("prev_exists"),
+    )
+
+
+def _with_previous(history: DataFrame, span: int | str | None) -> DataFrame:
+    """A history with `prev_state` and `prev_exists`; one that has them already stays as it is."""
+    if "prev_state" in history.columns:
+        return history
+    span = choose_span(history, "seq") if span == AUTO else span
+    return previous_by_key(history, ["name"], "seq", ["state"], span=span)
+
+
+def _changed() -> Column:
+    return ~F.col("prev_exists") | ~F.col("prev_state").eqNullSafe(F.col("state"))
+
+
 def state_changes(history: DataFrame, span: int | str | None = AUTO) -> DataFrame:
     """(name, seq, previous_state, state): each alarm's first history row and every
     row whose state differs from the previous row's; a null state counts as a value."""
-    if span == AUTO:
-        span = choose_span(history, "seq")
-    p = previous_by_key(history, ["name"], "seq", ["state"], span=span)
-    changed = ~F.col("prev_exists") | ~F.col("prev_state").eqNullSafe(F.col("state"))
-    return p.where(changed).select("name", "seq", F.col("prev_state").alias("previous_state"), "state")
+    return _with_previous(history, span).where(_changed()).select("name", "seq", F.col("prev_state").alias("previous_state"), "state")
 
 
 def state_transition_counts(changes: DataFrame) -> DataFrame:

@@ -3,13 +3,16 @@ most rows, for every aggregate kind and for previous/next-row lookups."""
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from klaxon import jobs
 from klaxon.operators.scan import Running, choose_span, next_by_key, previous_by_key, running_scan
+from klaxon.plans import state
 
 SCHEMA = T.StructType([
     T.StructField("k", T.StringType()), T.StructField("seq", T.LongType()),
@@ -88,3 +91,14 @@ def test_scans_over_chosen_buckets(skewed, rows):
         next_by_key(previous_by_key(df, ["k"], "seq", ["v"], span=span, drop_copies=True), ["k"], "seq", ["v"], span=span) for df, span in ((skewed, None), (copies, buckets))
     )
     assert sorted(map(repr, bucketed.select(cols).collect())) == sorted(map(repr, plain.select(cols).collect()))
+
+
+@pytest.mark.parametrize("job", ["state_changes"])
+def test_long_histories_are_scanned_once(spark, root, monkeypatch, job):
+    """Over buckets a scan reads its input twice, so scans of scans would read the logs four times and more."""
+    folder = os.path.join(root, "odd")
+    want = sorted(map(tuple, getattr(jobs, job)(spark, folder).collect()), key=repr)
+    monkeypatch.setattr(state, "choose_span", lambda *_: 11)
+    found = getattr(jobs, job)(spark, folder)
+    assert sorted(map(tuple, found.collect()), key=repr) == want
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation") <= 6

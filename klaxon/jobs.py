@@ -133,7 +133,7 @@ def registration_gaps(spark, folder):
     """Stretches in which an alarm existed without a registration."""
     inputs = _state_inputs(spark, folder)
     span = state.history_span(*inputs)
-    return state.registration_gaps(state.flagged_history(*inputs, span=span), span=span)
+    return state.registration_gaps(state.history_steps(*inputs, span=span), span=span)
 
 
 def override_effect(spark, folder):

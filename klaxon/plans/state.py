@@ -524,32 +524,33 @@ def override_effect(registered, active, override) -> DataFrame:
 
 def flagged_history(registered, active, override, span: int | str | None = AUTO) -> DataFrame:
     """(name, seq, registered, active, exists, state) after every emitted record."""
-    if span == AUTO:
-        span = history_span(registered, active, override)
-    h = slot_history(slot_log(registered, active, override), span, drop_copies=SLOT_RECORD)
-    return h.where(~F.col("silent")).select("name", "seq", "registered", "active", "exists", "state")
+    return history_steps(registered, active, override, span).select("name", "seq", "registered", "active", "exists", "state")
 
 
 def registration_gaps(flagged: DataFrame, span: int | None = None) -> DataFrame:
     """(name, start_seq, end_seq, records, active_in_gap): each maximal run of an
     alarm's history rows in which it exists (active or overridden) while not
     registered. `end_seq` is the seq of the first row after the run (registered
-    again, or gone); null while the gap is still open."""
+    again, or gone); null while the gap is still open.
+
+    Rows of a gap and the one after it are grouped by the last start of a gap, so only these are scanned."""
     gap = F.col("exists") & ~F.col("registered")
-    g = flagged.withColumn("gap", gap)
-    g = previous_by_key(g, ["name"], "seq", ["gap"], span=span)
-    g = next_by_key(g, ["name"], "seq", ["seq"], span=span)
-    start = F.col("gap") & ~F.coalesce(F.col("prev_gap"), F.lit(False))
-    g = g.withColumn("start_in", F.when(start, F.col("seq")))
+    if "prev_registered" in flagged.columns:
+        # Before its first row an alarm has no state.
+        g = flagged.select("name", "seq", "active", gap.alias("gap"), (F.col("prev_state").isNotNull() & ~F.col("prev_registered")).alias("prev_gap"))
+    else:
+        g = previous_by_key(flagged.select("name", "seq", "active", gap.alias("gap")), ["name"], "seq", ["gap"], span=span)
+    before = F.coalesce("prev_gap", F.lit(False))
+    g = g.where(F.col("gap") | before).select("name", "seq", "active", "gap", F.when(~before, F.col("seq")).alias("start_in"))
+    if span is not None:
+        # A scan over buckets reads its input twice.
+        checkpoint_root(flagged.sparkSession)
+        g = g.checkpoint()
     g = running_scan(g, ["name"], "seq", [Running("start_seq", "last", "start_in")], span)
-    return (
-        g.where(F.col("gap"))
-        .groupBy("name", "start_seq")
-        .agg(
-            F.max_by(F.col("next_seq"), F.col("seq")).alias("end_seq"),
-            F.count(F.lit(1)).alias("records"),
-            F.bool_or("active").alias("active_in_gap"),
-        )
+    return g.groupBy("name", "start_seq").agg(
+        F.min(F.when(~F.col("gap"), F.col("seq"))).alias("end_seq"),
+        F.count(F.when(F.col("gap"), 1)).alias("records"),
+        F.bool_or(F.col("gap") & F.col("active")).alias("active_in_gap"),
     )
 
 

@@ -145,8 +145,7 @@ def override_effect(spark, folder):
 def state_durations(spark, folder):
     """How long each alarm stayed in each state, in separate stays, history records
     and log positions, and whether it is in the state now."""
-    h, span = _history(spark, folder)
-    return state.state_durations(h, span=span)
+    return state.state_durations(state.history_steps(*_state_inputs(spark, folder)))
 
 
 def deleted_alarms(spark, folder):

@@ -21,7 +21,7 @@ from klaxon.functions.criteria import (
     state_of_bits,
     subtract_criteria,
 )
-from klaxon.operators.scan import Running, choose_span, next_by_key, previous_by_key, running_scan
+from klaxon.operators.scan import Running, choose_span, previous_by_key, running_scan
 from klaxon.operators.slots import (
     flags_from_slots,
     is_override_slot,
@@ -479,21 +479,19 @@ def state_durations(history: DataFrame, span: int | str | None = AUTO) -> DataFr
     positions it lasted (from each row's seq to the next row's; the open stay counts
     up to the alarm's last row), and whether the alarm is in it now. Rows with a
     null state (the alarm did not exist) are left out."""
-    if span == AUTO:
-        span = choose_span(history, "seq")
-    n = next_by_key(history, ["name"], "seq", ["seq"], span=span)
-    p = previous_by_key(n, ["name"], "seq", ["state"], span=span)
-    starts = ~F.col("prev_exists") | ~F.col("prev_state").eqNullSafe(F.col("state"))
-    return (
-        p.where(F.col("state").isNotNull())
-        .groupBy("name", "state")
-        .agg(
-            F.sum(F.when(starts, 1).otherwise(0)).cast("bigint").alias("stays"),
-            F.count(F.lit(1)).alias("records"),
-            F.coalesce(F.sum(F.col("next_seq") - F.col("seq")), F.lit(0)).cast("bigint").alias("positions"),
-            F.bool_or(~F.col("next_exists")).alias("current"),
-        )
-    )
+    h = _with_previous(history, span)
+    # A stay lasts from the change into the state to the change out of it; the open one to the last row.
+    # As decimals, since positions are summed before they are subtracted.
+    seq = F.col("seq").cast("decimal(20,0)")
+    row = F.struct("state", F.lit(1).alias("records"), _changed().cast("int").alias("starts"), F.when(_changed(), -seq).alias("positions"), F.col("seq").alias("last"))
+    left = F.struct(F.col("prev_state").alias("state"), F.lit(0).alias("records"), F.lit(0).alias("starts"), seq.alias("positions"), F.lit(None).cast("long").alias("last"))
+    moves = h.select("name", F.inline(F.when(_changed() & F.col("prev_exists"), F.array(row, left)).otherwise(F.array(row))))
+    held = moves.groupBy("name", "state").agg(*[F.sum(c).alias(c) for c in ("starts", "records", "positions")], F.max("last").alias("last"))
+    # An alarm has a row for each state here, so these windows are small.
+    held = held.withColumn("end", F.max("last").over(Window.partitionBy("name"))).where("state is not null")
+    current = F.col("last") == F.col("end")
+    positions = F.coalesce("positions", F.lit(0)) + F.when(current, F.col("end")).otherwise(0)
+    return held.select("name", "state", F.col("starts").alias("stays"), "records", positions.cast("bigint").alias("positions"), current.alias("current"))
 
 
 def override_type_flags(override_type: str) -> list[str]:

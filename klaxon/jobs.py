@@ -125,8 +125,7 @@ def state_changes(spark, folder):
 
 
 def state_transition_counts(spark, folder):
-    h, span = _history(spark, folder)
-    return state.state_transition_counts(state.state_changes(h, span=span))
+    return state.state_transition_counts(state_changes(spark, folder))
 
 
 def registration_gaps(spark, folder):

@@ -93,7 +93,7 @@ def test_scans_over_chosen_buckets(skewed, rows):
     assert sorted(map(repr, bucketed.select(cols).collect())) == sorted(map(repr, plain.select(cols).collect()))
 
 
-@pytest.mark.parametrize("job", ["state_changes", "registration_gaps", "state_durations"])
+@pytest.mark.parametrize("job", ["state_changes", "state_transition_counts", "state_durations", "registration_gaps"])
 def test_long_histories_are_scanned_once(spark, root, monkeypatch, job):
     """Over buckets a scan reads its input twice, so scans of scans would read the logs four times and more."""
     folder = os.path.join(root, "odd")

@@ -1,10 +1,12 @@
 """One state row per record while the logs stream in.
 
 `AlarmHistory` keeps what an alarm's earlier records left behind in Spark's own keyed state: for
-every slot the seq of its last applied record and what that record set, whether a live override was
-ever seen, and the last state. It is a handful of fields per alarm and never expires, so a standing
-override is never forgotten. A micro-batch hands it the alarm's new records, which it applies in seq
-order.
+every slot the seq of its last applied record and what that record set, and whether a live override was
+ever seen. It is a handful of fields per alarm and never expires, so a standing override is never
+forgotten. A micro-batch hands it the alarm's new records, which it applies in seq order.
+
+A call of a stateful processor costs far more than a record, so alarms are handed over in GROUPS groups
+by the hash of their name, and all records of a group are applied together, column by column.
 
 * A record below the seq of its slot's last applied record is late: it changes nothing but yields a
   row with the current state. A copy of the last applied record yields none.
@@ -17,16 +19,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Row
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from klaxon.functions.criteria import PRECEDENCE
-from klaxon.operators.slots import KIND_CONTINUOUS, KIND_ONESHOT, KIND_OTHER
+from klaxon.operators.slots import KIND_CONTINUOUS, KIND_ONESHOT, KIND_REMOVED, shelving_kind
 from klaxon.schemas import ACTIVE_SLOT, FLAG_SLOT, OVERRIDE_TYPES, REGISTERED_SLOT, SLOTS
 
 #: Input bytes of a micro-batch of a table at most.
 BATCH_BYTES = 256 << 20
+#: Groups of alarms that share a state value. A checkpoint is bound to this number.
+GROUPS = 512
 
 ROWS = T.StructType(
     [
@@ -39,17 +47,16 @@ ROWS = T.StructType(
     ]
 )
 
-#: Per slot in the order of SLOTS: the last applied seq (null before the first record), and what it
-#: set: 0 for nothing, else a shelving kind or KIND_OTHER.
-CARRY = T.StructType(
-    [
-        T.StructField("seqs", T.ArrayType(T.LongType())),
-        T.StructField("held", T.ArrayType(T.IntegerType())),
-        T.StructField("overridden", T.BooleanType()),
-        T.StructField("emitted", T.BooleanType()),
-        T.StructField("state", T.StringType()),
-    ]
-)
+#: The alarms of a group as an Arrow stream with their name, the last seq of each slot, and `held`.
+CARRY = T.StructType([T.StructField("alarms", T.BinaryType())])
+
+#: The seq of a slot without records.
+NEVER = np.iinfo(np.int64).min
+IS_OVERRIDE = np.array([slot in OVERRIDE_TYPES for slot in SLOTS])
+#: An alarm's slots as one number: two bits for the kind that each holds, one that tells whether it ever had
+#: a live override, and one whether it has a row yet.
+SHIFTS = 2 * np.arange(len(SLOTS))
+OVERRIDDEN, EMITTED = 1 << 2 * len(SLOTS), 2 << 2 * len(SLOTS)
 
 
 def state_of(held: dict[str, int], overridden: bool) -> str | None:
@@ -63,48 +70,82 @@ def state_of(held: dict[str, int], overridden: bool) -> str | None:
     return next(filter(None, states), "Active" if active else "Normal")
 
 
+def grouped_slots(slots: DataFrame) -> DataFrame:
+    """The slot log `(name, slot, seq, deleted, oneshot)` as `AlarmHistory` takes it, to be grouped by `group`."""
+    place = F.array_position(F.array(*map(F.lit, SLOTS)), F.col("slot")) - 1
+    group = F.pmod(F.xxhash64("name"), F.lit(GROUPS))
+    return slots.select(group.alias("group"), "name", "seq", place.alias("slot"), shelving_kind(F.col("deleted"), F.col("oneshot")).alias("kind"))
+
+
 class AlarmHistory(StatefulProcessor):
-    """Applies slot records `(name, slot, seq, deleted, oneshot)` and returns the columns of ROWS."""
+    """Applies the records of `grouped_slots` and returns the columns of ROWS."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.carry = handle.getValueState("carry", CARRY)
-        self.places = {slot: i for i, slot in enumerate(SLOTS)}
-        self.overrides = {self.places[slot] for slot in OVERRIDE_TYPES}
-        self.shelved = self.places["Shelved"]
-        self.states: dict[tuple, str | None] = {}
-
-    def state(self, held: list[int], overridden: bool) -> str | None:
-        key = (*held, overridden)
-        if key not in self.states:
-            self.states[key] = state_of(dict(zip(SLOTS, held, strict=True)), overridden)
-        return self.states[key]
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        saved = self.carry.get()
-        seqs, held, overridden, emitted, state = saved or ([None] * len(SLOTS), [0] * len(SLOTS), False, False, None)
-        seqs, held = list(seqs), list(held)
-        made = Row(*ROWS.names)
-        for seq, slot, deleted, oneshot in sorted((r.seq, self.places[r.slot], r.deleted, r.oneshot) for r in rows):
-            last = seqs[slot]
-            if seq == last:
-                continue
-            late = last is not None and seq < last
-            if not late:
-                silent = slot in self.overrides and deleted and not held[slot]
-                seqs[slot] = seq
-                if deleted:
-                    held[slot] = 0
-                elif slot == self.shelved and oneshot is not None:
-                    held[slot] = KIND_ONESHOT if oneshot else KIND_CONTINUOUS
-                else:
-                    held[slot] = KIND_OTHER
-                overridden = overridden or (slot in self.overrides and not deleted)
-                if silent:
-                    continue
-            previous, state = state, self.state(held, overridden)
-            yield made(key[0], seq, state, previous, emitted, late)
-            emitted = True
-        self.carry.update((seqs, held, overridden, emitted, state))
+        self.states: dict[int, str | None] = {}
+
+    def state(self, held: np.ndarray) -> np.ndarray:
+        """The states of alarms by their slots as numbers."""
+        numbers, place = np.unique(held & (EMITTED - 1), return_inverse=True)
+        for x in numbers.tolist():
+            if x not in self.states:
+                self.states[x] = state_of({slot: x >> 2 * i & 3 for i, slot in enumerate(SLOTS)}, x >= OVERRIDDEN)
+        return np.array([self.states[x] for x in numbers.tolist()], object)[place]
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        saved, new = self.carry.get(), pd.concat(list(rows), ignore_index=True)
+        known = pa.ipc.open_stream(bytes(saved[0])).read_all() if saved else None
+        alarm, names = pd.factorize(np.concatenate([known["name"].to_numpy(), new["name"].to_numpy(object)]) if known else new["name"].to_numpy(object))
+        seqs, held = np.full((len(names), len(SLOTS)), NEVER), np.zeros(len(names), np.int64)
+        if known:
+            seqs[: len(known)] = np.stack([known[slot].to_numpy() for slot in SLOTS], axis=1)
+            held[: len(known)] = known["held"].to_numpy()
+            alarm = alarm[len(known) :]
+        alarm, seq, held_then, held_before, late = applied(alarm, *(new[x].to_numpy(np.int64) for x in ("seq", "slot", "kind")), seqs, held)
+        columns = {"name": pa.array(names, pa.string()), **{slot: seqs[:, i] for i, slot in enumerate(SLOTS)}, "held": held}
+        table, sink = pa.table(columns), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_table(table)
+        self.carry.update((sink.getvalue().to_pybytes(),))
+        found = [names[alarm], seq, self.state(held_then), self.state(held_before), held_before >= EMITTED, late]
+        yield pd.DataFrame(dict(zip(ROWS.names, found, strict=True)))
 
     def close(self) -> None:
         pass
+
+
+def applied(alarm: np.ndarray, seq: np.ndarray, slot: np.ndarray, kind: np.ndarray, seqs: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Applies records to alarms, whose last `seqs` by slot and slots `held` are brought up to date. Returns
+    `(alarm, seq, held, held before, late)` of the records that have a row, in order of alarm and seq."""
+    if (slot < 0).any():
+        raise ValueError("an override record has an unknown type")
+    # Of records with equal seq the live ones come first.
+    order = np.lexsort([(kind - 1) % 4, slot, seq, alarm])
+    alarm, seq, slot, kind = alarm[order], seq[order], slot[order], kind[order]
+    last = seqs[alarm, slot]
+    late, copy = seq < last, seq == last
+    copy[1:] |= ~late[1:] & (alarm[1:] == alarm[:-1]) & (seq[1:] == seq[:-1]) & (slot[1:] == slot[:-1])
+    alarm, seq, slot, kind, late = (x[~copy] for x in (alarm, seq, slot, kind, late))
+    row = np.arange(len(alarm))
+    first = np.flatnonzero(np.diff(alarm, prepend=-1))
+    start = np.repeat(first, np.diff(first, append=len(alarm)))
+
+    def latest(chosen: np.ndarray) -> np.ndarray:
+        """The last chosen record up to each; before `start` if its alarm has none here."""
+        return np.maximum.accumulate(np.where(chosen, row, -1))
+
+    before = held[alarm]
+    then = before & (OVERRIDDEN | EMITTED)
+    for i, shift in enumerate(SHIFTS):
+        setter = latest(~late & (slot == i))
+        then |= np.where(setter >= start, kind[setter], before >> shift & 3) << shift
+    then |= np.where(latest(~late & IS_OVERRIDE[slot] & (kind != KIND_REMOVED)) >= start, OVERRIDDEN, 0)
+    inside = row > start
+    before[inside] = then[row[inside] - 1]
+    silent = ~late & IS_OVERRIDE[slot] & (kind == KIND_REMOVED) & (before >> SHIFTS[slot] & 3 == KIND_REMOVED)
+    then |= np.where(latest(~silent) >= start, EMITTED, 0)
+    before[inside] = then[row[inside] - 1]
+    np.maximum.at(seqs, (alarm, slot), seq)
+    end = np.append(first[1:], len(alarm))[: len(first)] - 1
+    held[alarm[end]] = then[end]
+    return tuple(x[~silent] for x in (alarm, seq, then, before, late))

@@ -4,16 +4,20 @@ stops and restarts, equal the batch results."""
 from __future__ import annotations
 
 import os
+from unittest.mock import Mock
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from klaxon import jobs
 from klaxon.plans.published import raw_effective_state, replay_state_log, state_log_records
+from klaxon.schemas import SLOTS
 from klaxon.sources.logs import AlarmLogs
 from klaxon.sources.raw import json_value
 from klaxon.streaming import jobs as stream_jobs
+from klaxon.streaming.history import AlarmHistory
 from klaxon.streaming.sinks import upserts, upserts_to
 from scenarios import rows_for, write_logs
 
@@ -170,6 +174,26 @@ def test_late_and_repeated_records(spark, tmp_path):
     assert sorted(tuple(x) for x in rows.where("name = 'q'").select("seq", "state", "late").collect()) == [(5, "Normal", False), *want[1:]]
 
 
+def test_many_alarms_share_a_call():
+    """A stateful processor is called for groups of alarms, whose slots it keeps between calls."""
+    saved = []
+    value = Mock(get=lambda: saved[-1] if saved else None, update=saved.append)
+    alarms = AlarmHistory()
+    alarms.init(Mock(getValueState=lambda *_: value))
+    names, place = [f"n{i}" for i in range(1000)], {slot: i for i, slot in enumerate(SLOTS)}
+
+    def call(seq, slot, kind):
+        found = alarms.handleInputRows((0,), iter([pd.DataFrame({"name": names, "seq": seq, "slot": place[slot], "kind": kind})]), None)
+        return {tuple(x) for x in pd.concat(found)[["seq", "state", "previous_state", "has_previous", "late"]].itertuples(index=False)}
+
+    assert call(5, "Active", 1) == {(5, "Active", None, False, False)}
+    assert call(6, "Masked", 0) == set()
+    assert call(7, "Shelved", 3) == {(7, "OneShotShelved", "Active", True, False)}
+    assert call(7, "Shelved", 3) == set()
+    assert call(4, "Active", 0) == {(4, "OneShotShelved", "OneShotShelved", True, True)}
+    assert call(8, "Active", 0) == {(8, "Normal", "OneShotShelved", True, False)}
+
+
 @pytest.mark.parametrize(
     "run, read", [(stream_jobs.run_effective_state, stream_jobs.state_table), (stream_jobs.run_state_history, stream_jobs.history_rows)]
 )

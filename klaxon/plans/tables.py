@@ -215,28 +215,27 @@ def log_quality_report(registered, active, override, span=AUTO) -> DataFrame:
     tombstones, silent tombstones (no live record of the key just before) and late
     rows (ts below the greatest ts of any earlier-seq row of the log)."""
     allrows = _tagged_logs(registered, active, override)
-    # One shuffle collapses copies and counts them; every figure below is read off
-    # this aggregate (Spark reuses its exchange for both branches).
-    grouped = allrows.groupBy(*allrows.columns).agg(F.count(F.lit(1)).alias("copies"))
-    totals = grouped.groupBy("log").agg(
-        F.sum("copies").alias("records"),
-        F.sum(F.when(F.col("name").isNull(), F.col("copies")).otherwise(0)).alias("null_names"),
-        F.count(F.lit(1)).alias("distinct_rows"),
+    totals = allrows.groupBy("log").agg(
+        F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("name").isNull(), 1)).alias("null_names")
     )
-    # The width is measured on the input rows: copies only make it a little finer.
     sp = _span(allrows, span)
+    # Two scans of the logs side by side: a scan of a scan would shuffle the first one's rows again.
     # Any row can make a later one late, also one without a name.
-    p = running_scan(grouped.drop("copies"), ["log"], "seq", [Running("max_ts_before", "max", "ts", exclusive=True)], sp)
-    p = previous_by_key(p.where(F.col("name").isNotNull()), ["log", "name", "type"], "seq", ["deleted"], span=sp)
-    silent = F.col("deleted") & (~F.col("prev_exists") | F.col("prev_deleted"))
-    late = F.coalesce(F.col("ts") < F.col("max_ts_before"), F.lit(False))
-    per_log = p.groupBy("log").agg(
-        F.sum(F.when(F.col("deleted"), 1).otherwise(0)).alias("tombstones"),
-        F.sum(F.when(silent, 1).otherwise(0)).alias("silent_tombstones"),
-        F.sum(F.when(late, 1).otherwise(0)).alias("late"),
+    distinct = running_scan(
+        allrows, ["log"], "seq", [Running("max_ts_before", "max", "ts", exclusive=True)], sp, drop_copies=["name", "type", "ts", "deleted"]
+    )
+    has_name = F.col("name").isNotNull()
+    per_log = distinct.groupBy("log").agg(
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count(F.when(has_name & F.col("deleted"), 1)).alias("tombstones"),
+        F.count(F.when(has_name & (F.col("ts") < F.col("max_ts_before")), 1)).alias("late"),
     )
+    keyed = named(allrows).select("log", "name", "type", "seq", "deleted")
+    keyed = previous_by_key(keyed, ["log", "name", "type"], "seq", ["deleted"], span=sp, drop_copies=True)
+    silent = keyed.where(F.col("deleted") & (~F.col("prev_exists") | F.col("prev_deleted")))
+    silent = silent.groupBy("log").agg(F.count(F.lit(1)).alias("silent_tombstones"))
     logs = registered.sparkSession.createDataFrame([("registered",), ("active",), ("override",)], "log string")
-    out = F.broadcast(logs).join(totals, "log", "left").join(per_log, "log", "left")
+    out = F.broadcast(logs).join(totals, "log", "left").join(per_log, "log", "left").join(silent, "log", "left")
 
     def z(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")

@@ -60,3 +60,13 @@ def assert_same_rows(spark_df, duck_rel, label=""):
         only_got = [r for r in got if r not in ws][:5]
         only_want = [r for r in want if r not in gs][:5]
         raise AssertionError(f"{label}: {len(got)} rows vs {len(want)}; only spark {only_got}; only reference {only_want}")
+
+
+def nested_windows(df) -> int:
+    """How many windows the rows of `df` pass one after another at most."""
+
+    def depth(plan) -> int:
+        children = plan.children()
+        return (plan.nodeName() == "Window") + max((depth(children.apply(i)) for i in range(children.size())), default=0)
+
+    return depth(df._jdf.queryExecution().optimizedPlan())

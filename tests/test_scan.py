@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from compare import nested_windows
 from klaxon import jobs
 from klaxon.operators.scan import Running, choose_span, next_by_key, previous_by_key, running_scan
-from klaxon.plans import state
+from klaxon.plans import state, tables
+from klaxon.sources.logs import AlarmLogs
 
 SCHEMA = T.StructType([
     T.StructField("k", T.StringType()), T.StructField("seq", T.LongType()),
@@ -102,3 +104,9 @@ def test_long_histories_are_scanned_once(spark, root, monkeypatch, job):
     found = getattr(jobs, job)(spark, folder)
     assert sorted(map(tuple, found.collect()), key=repr) == want
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation") <= 6
+
+
+def test_quality_scans_do_not_stack(spark, root):
+    """One scan over ranges passes two windows; a scan of a scan would shuffle the first one's input again."""
+    logs = AlarmLogs(spark, f"{root}/odd")
+    assert nested_windows(tables.log_quality_report(logs.registered(), logs.active(), logs.override(), span=1000)) == 2

@@ -17,6 +17,7 @@ from klaxon.operators.slots import shelving_oneshot, slot_column, slot_criteria,
 from klaxon.plans.published import LIST_STATE_SQL, RAW_EFFECTIVE_STATE_SQL, list_state, raw_effective_state
 from klaxon.plans.state import AUTO, CRITERIA_SQL, SLOT_RECORD, STATE_HISTORY_SQL, slot_history
 from klaxon.plans.tables import active_criteria, registered_table
+from klaxon.session import written
 
 
 def _false(flag: Column | str) -> Column:
@@ -77,29 +78,38 @@ def alarm_response(registered: DataFrame, active: DataFrame, override: DataFrame
     the alarm's priority then, and when it first was answered in each way before it came on again.
     `registered` needs the payload field `priority`.
 
-    Records are grouped by the activation they follow, so what is kept per group is one row and an
-    alarm with many records is spread over tasks."""
+    The activation log alone tells when an alarm came on or cleared. These turns then meet the records that
+    can answer an activation or change a priority. Records are grouped by the activation they follow, so
+    what is kept per group is one row and an alarm with many records is spread over tasks."""
+    span = choose_span(slot_log(registered, active, override), "seq") if span == AUTO else span
+    records = named(active).select("name", "seq", "ts", F.col("value").isNotNull().alias("on"))
+    turns = previous_by_key(records, ["name"], "seq", ["on"], span=span, drop_copies=True).where(F.col("on") != _false("prev_on"))
+    if span is not None:
+        # The next scan reads its input twice.
+        turns = written(turns, "turns")
+    kind = F.when(F.col("on"), "activated").otherwise("cleared")
+    turns = turns.select("name", "seq", "ts", kind.alias("kind"), F.when(F.col("on"), F.col("seq")).alias("came_on"))
+    live = F.col("value").isNotNull()
+    answers = named(override).where((F.col("type") == "Latched") | F.col("type").isin("Shelved", "Disabled") & live)
+    latched = F.when(F.col("type") == "Latched", live)
+    answers = answers.select("name", "seq", "ts", F.lower("type").alias("kind"), latched.alias("latched"))
     # A struct, so that a null priority or a deregistration replaces an earlier priority too.
-    none = F.lit(None).cast("struct<priority:string>")
-    logs = [registered.withColumn("priority", F.struct("value.priority")), *[x.withColumn("priority", none) for x in (active, override)]]
-    slots = slot_log(*logs, extra=["ts", "priority"])
-    span = choose_span(slots, "seq") if span == AUTO else span
-    rows = slot_history(slots, span, drop_copies=SLOT_RECORD).withColumn("came_on", F.when(_activation(), F.col("seq")))
-    rows = rows.select("name", "seq", "slot", "ts", "deleted", "priority", "came_on", F.col("before_Latched").alias("latched_before"))
-    rows = running_scan(rows, ["name"], "seq", [Running("activation", "last", "came_on"), Running("current", "last", "priority")], span)
-
-    def first(condition: Column) -> Column:
-        return F.min_by("ts", F.when(condition, F.col("seq")))
-
-    slot, gone = F.col("slot"), F.col("deleted")
-    on = F.col("came_on").isNotNull()
-    return rows.where("activation is not null").groupBy("name", F.col("activation").alias("seq")).agg(
-        first(on).alias("activated"),
-        F.min_by(F.col("current.priority"), F.when(on, F.col("seq"))).alias("priority"),
-        first((slot == S.ACTIVE_SLOT) & gone).alias("cleared"),
-        first((slot == "Latched") & gone & _false("latched_before")).alias("unlatched"),
-        first((slot == "Shelved") & ~gone).alias("shelved"),
-        first((slot == "Disabled") & ~gone).alias("disabled"),
+    priorities = named(registered).select("name", "seq", F.struct("value.priority").alias("priority"))
+    rows = turns.unionByName(answers, allowMissingColumns=True).unionByName(priorities, allowMissingColumns=True)
+    runs = [Running("activation", "last", "came_on"), Running("current", "last", "priority"), Running("latched_before", "last", "latched", exclusive=True)]
+    rows = running_scan(rows, ["name"], "seq", runs, span).where("activation is not null and kind is not null")
+
+    def first(kind: str, condition: Column | None = None) -> Column:
+        is_kind = F.col("kind") == kind
+        return F.min_by("ts", F.when(is_kind if condition is None else is_kind & condition, F.col("seq")))
+
+    return rows.groupBy("name", F.col("activation").alias("seq")).agg(
+        first("activated").alias("activated"),
+        F.min_by(F.col("current.priority"), F.when(F.col("kind") == "activated", F.col("seq"))).alias("priority"),
+        first("cleared").alias("cleared"),
+        first("latched", ~F.col("latched") & _false("latched_before")).alias("unlatched"),
+        first("shelved").alias("shelved"),
+        first("disabled").alias("disabled"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from klaxon.plans import automation, causes, reviews
 from klaxon.sources.logs import AlarmLogs
 from klaxon.sources.raw import decode_overrides
+from compare import nested_windows
 from scenarios import rows_for, write_logs
 
 
@@ -140,3 +141,9 @@ def test_alarm_floods(spark, span):
     active = spark.createDataFrame(rows * 2, "name string, seq long, at long, value struct<msg_type:string>").withColumn("ts", F.timestamp_seconds("at"))
     found = causes.alarm_floods(active, 1, 2, span).select(F.unix_seconds("flood_start"), F.unix_seconds("flood_end"), "activations", "peak", "first_alarm")
     assert sorted(map(tuple, found.collect())) == [(0, 120, 7, 4, "n1"), (180, 240, 3, 3, "n180")]
+
+
+def test_response_scans_do_not_stack(spark, root):
+    """One scan over ranges passes two windows; a scan of a scan would shuffle the first one's input again."""
+    logs = AlarmLogs(spark, f"{root}/odd")
+    assert nested_windows(reviews.alarm_response(logs.registered(), logs.active(), logs.override(), span=1000)) == 2

@@ -143,6 +143,16 @@ def test_alarm_floods(spark, span):
     assert sorted(map(tuple, found.collect())) == [(0, 120, 7, 4, "n1"), (180, 240, 3, 3, "n180")]
 
 
+def test_a_loop_takes_few_rounds(spark, monkeypatch):
+    """Two alarms that mask each other are found by what they reach, however many alarms there are."""
+    active = spark.range(500).selectExpr("concat('n', id) name", "id seq", "named_struct('msg_type', 'x') value")
+    registered = spark.createDataFrame([("n0", 0, None, ("n1",)), ("n1", 1, None, ("n0",))], "name string, seq long, ts timestamp, value struct<maskedby:string>")
+    labels, write = [], causes.written
+    monkeypatch.setattr(causes, "written", lambda df, label: labels.append(label) or write(df, label))
+    assert causes.root_causes(registered, active).where("loop").count() == 2
+    assert labels.count("moved") == 2
+
+
 def test_response_scans_do_not_stack(spark, root):
     """One scan over ranges passes two windows; a scan of a scan would shuffle the first one's input again."""
     logs = AlarmLogs(spark, f"{root}/odd")

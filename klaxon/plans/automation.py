@@ -13,7 +13,7 @@ from klaxon.operators.changelog import named
 from klaxon.operators.scan import Running, choose_span, next_by_key, previous_by_key, running_scan
 from klaxon.operators.slots import shelving_oneshot
 from klaxon.plans.state import AUTO
-from klaxon.session import checkpoint_root
+from klaxon.session import written
 
 AUTOMATIC_OVERRIDES_SQL = """WITH
 records AS (SELECT DISTINCT name, seq, value IS NOT NULL AS live FROM active_log WHERE name IS NOT NULL),
@@ -52,7 +52,11 @@ def _turns(active: DataFrame, span) -> DataFrame:
     numbered from 1, so that odd numbers are activations, and the clear before it."""
     records = named(active).select("name", "seq", F.col("value").isNotNull().alias("on"))
     turns = previous_by_key(records, ["name"], "seq", ["on"], span=span, drop_copies=True)
-    turns = turns.where(F.col("on") != F.coalesce("prev_on", F.lit(False))).select("name", "seq", "on", F.lit(1).alias("one"), F.when(~F.col("on"), F.col("seq")).alias("clear"))
+    turns = turns.where(F.col("on") != F.coalesce("prev_on", F.lit(False))).select("name", "seq", "on")
+    if span is not None:
+        # The next scan reads its input twice.
+        turns = written(turns, "turns")
+    turns = turns.select("*", F.lit(1).alias("one"), F.when(~F.col("on"), F.col("seq")).alias("clear"))
     runs = [Running("number", "sum", "one"), Running("last_clear", "max", "clear", exclusive=True)]
     return running_scan(turns, ["name"], "seq", runs, span).drop("one", "clear")
 
@@ -91,7 +95,8 @@ def _masks(registered: DataFrame, turns: DataFrame, span) -> DataFrame:
     counted = moments.unionByName(turns.select(F.col("name").alias("maskedby"), "seq", "number"), allowMissingColumns=True)
     # One registration may end where the next one starts.
     counted = running_scan(counted, ["maskedby"], "seq", [Running("turned", "max", "number")], span).where("version is not null")
-    counted = counted.select("maskedby", "version", "seq", F.coalesce("turned", F.lit(0)).alias("turned")).checkpoint()
+    counted = counted.select("maskedby", "version", "seq", F.coalesce("turned", F.lit(0)).alias("turned"))
+    counted = written(counted, "counted-turns")
 
     begins = F.col("seq") == F.col("version.start")
     changes = counted.groupBy("version.name", "seq").agg(*[F.coalesce(F.bool_or(F.when(x, _active(F.col("turned")))), F.lit(False)).alias(k) for k, x in (("after", begins), ("before", ~begins))])
@@ -110,10 +115,9 @@ def _masks(registered: DataFrame, turns: DataFrame, span) -> DataFrame:
 def automatic_overrides(registered: DataFrame, active: DataFrame, override: DataFrame, span=AUTO) -> DataFrame:
     """(name, type, seq, removed): every override to set or remove, with the position of the record
     that calls for it. `registered` needs the payload fields `latching` and `maskedby`."""
-    checkpoint_root(registered.sparkSession)
     if span == AUTO:
         span = choose_span(active.select("seq").unionByName(registered.select("seq")), "seq")
-    turns = _turns(active, span).checkpoint()
+    turns = written(_turns(active, span), "numbered-turns")
     return _latches_and_shelvings(registered, turns, override, span).unionByName(_masks(registered, turns, span))
 
 

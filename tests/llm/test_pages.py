@@ -58,3 +58,16 @@ def test_neighbours_show_the_template(spark):
     assert texts[50] == "Site name Home Only one All rights reserved"
     assert (texts[51], texts[52], texts[53], texts[54], texts[55], texts[None]) == ("no url", "bad url", "", "", "marked", "")
     assert page_text(pages.where("false")).count() == 0
+
+
+def test_marked_articles_are_compared_too(spark):
+    """An article that every page of a site has is part of its template; one with a line of its own stays whole."""
+    html = "<article>Welcome<p>Open daily</article><div>Home</div><article><h1>Story {}</h1><p>Open daily<p>More soon</article>"
+    rows = [(i, f"http://site.example/{i}", html.format(i)) for i in range(9)]
+    # The same article under other addresses, and pages whose only article is the same in another dress.
+    rows += [(9 + i, f"http://site.example/8?ref={i}", rows[8][2]) for i in range(3)]
+    rows += [(20 + i, f"http://copies.example/{i}", f"<nav>{i}</nav><article>All alike</article>") for i in range(3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    texts = {r.page_id: r.text for r in page_text(pages.unionByName(pages.where("page_id = 1"))).collect()}
+    want = {i: f"Story {min(i, 8)} Open daily More soon" for i in range(12)}
+    assert texts == want | {20 + i: "All alike" for i in range(3)}

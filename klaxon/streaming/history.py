@@ -6,7 +6,8 @@ ever seen. It is a handful of fields per alarm and never expires, so a standing
 forgotten. A micro-batch hands it the alarm's new records, which it applies in seq order.
 
 A call of a stateful processor costs far more than a record, so alarms are handed over in GROUPS groups
-by the hash of their name, and all records of a group are applied together, column by column.
+by the hash of their name, and all records of a group are applied together, column by column. Spark also
+hands rows over one by one, so many records of a group are packed into one row.
 
 * A record below the seq of its slot's last applied record is late: it changes nothing but yields a
   row with the current state. A copy of the last applied record yields none.
@@ -35,6 +36,8 @@ from klaxon.schemas import ACTIVE_SLOT, FLAG_SLOT, OVERRIDE_TYPES, REGISTERED_SL
 BATCH_BYTES = 256 << 20
 #: Groups of alarms that share a state value. A checkpoint is bound to this number.
 GROUPS = 512
+#: Records that are packed, and rows that are returned, at a time.
+PACK_ROWS = 1 << 19
 
 ROWS = T.StructType(
     [
@@ -50,6 +53,9 @@ ROWS = T.StructType(
 #: The alarms of a group as an Arrow stream with their name, the last seq of each slot, and `held`.
 CARRY = T.StructType([T.StructField("alarms", T.BinaryType())])
 
+#: Records of one group as an Arrow stream with their name, seq, slot and kind.
+PACKED = T.StructType([T.StructField("group", T.LongType()), T.StructField("records", T.BinaryType())])
+
 #: The seq of a slot without records.
 NEVER = np.iinfo(np.int64).min
 IS_OVERRIDE = np.array([slot in OVERRIDE_TYPES for slot in SLOTS])
@@ -71,14 +77,44 @@ def state_of(held: dict[str, int], overridden: bool) -> str | None:
 
 
 def grouped_slots(slots: DataFrame) -> DataFrame:
-    """The slot log `(name, slot, seq, deleted, oneshot)` as `AlarmHistory` takes it, to be grouped by `group`."""
+    """The slot log `(name, slot, seq, deleted, oneshot)` as `PackedAlarmHistory` takes it, to be grouped by `group`."""
     place = F.array_position(F.array(*map(F.lit, SLOTS)), F.col("slot")) - 1
     group = F.pmod(F.xxhash64("name"), F.lit(GROUPS))
-    return slots.select(group.alias("group"), "name", "seq", place.alias("slot"), shelving_kind(F.col("deleted"), F.col("oneshot")).alias("kind"))
+    rows = slots.select(group.alias("group"), "name", "seq", place.alias("slot"), shelving_kind(F.col("deleted"), F.col("oneshot")).alias("kind"))
+    return rows.mapInArrow(packed, PACKED)
+
+
+def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each group among every PACK_ROWS records or so."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= PACK_ROWS:
+            yield _by_group(pa.Table.from_batches(held))
+            held, rows = [], 0
+    if rows:
+        yield _by_group(pa.Table.from_batches(held))
+
+
+def _by_group(records: pa.Table) -> pa.RecordBatch:
+    records = records.take(np.argsort(records["group"].to_numpy(), kind="stable"))
+    group, records = records["group"].to_numpy(), records.drop_columns("group")
+    edges = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
+    rows = [to_bytes(records.slice(i, j - i)) for i, j in zip(edges[:-1], edges[1:], strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(group[edges[:-1]]), pa.array(rows, pa.binary())], names=PACKED.names)
+
+
+def to_bytes(table: pa.Table) -> bytes:
+    """A table as a compressed Arrow stream."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
 class AlarmHistory(StatefulProcessor):
-    """Applies the records of `grouped_slots` and returns the columns of ROWS."""
+    """Applies records `(name, seq, slot, kind)` and returns the columns of ROWS."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.carry = handle.getValueState("carry", CARRY)
@@ -103,10 +139,7 @@ class AlarmHistory(StatefulProcessor):
             alarm = alarm[len(known) :]
         alarm, seq, held_then, held_before, late = applied(alarm, *(new[x].to_numpy(np.int64) for x in ("seq", "slot", "kind")), seqs, held)
         columns = {"name": pa.array(names, pa.string()), **{slot: seqs[:, i] for i, slot in enumerate(SLOTS)}, "held": held}
-        table, sink = pa.table(columns), pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-            writer.write_table(table)
-        self.carry.update((sink.getvalue().to_pybytes(),))
+        self.carry.update((to_bytes(pa.table(columns)),))
         found = [names[alarm], seq, self.state(held_then), self.state(held_before), held_before >= EMITTED, late]
         yield pd.DataFrame(dict(zip(ROWS.names, found, strict=True)))
 
@@ -114,6 +147,16 @@ class AlarmHistory(StatefulProcessor):
         pass
 
 
+class PackedAlarmHistory(AlarmHistory):
+    """Applies the records of `grouped_slots`."""
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        records = pa.concat_tables(pa.ipc.open_stream(x).read_all() for part in rows for x in part["records"])
+        for found in super().handleInputRows(key, iter([records.to_pandas()]), timerValues):
+            for i in range(0, len(found), PACK_ROWS):
+                yield found[i : i + PACK_ROWS]
+
+
 def applied(alarm: np.ndarray, seq: np.ndarray, slot: np.ndarray, kind: np.ndarray, seqs: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, ...]:
     """Applies records to alarms, whose last `seqs` by slot and slots `held` are brought up to date. Returns
     `(alarm, seq, held, held before, late)` of the records that have a row, in order of alarm and seq."""

@@ -15,7 +15,7 @@ given the `work` folder of an earlier run, a job goes on from where that ended.
   map side. Updated rows are upserted (`sinks.upserts_to`); an alarm that stops existing
   is upserted with a null state, which deletes it.
 * Record-by-record outputs (history, changes) come from a stateful operator over groups of alarms
-  (`history.AlarmHistory`) and are appended by Spark's file sink. The counts per state
+  (`history.PackedAlarmHistory`) and are appended by Spark's file sink. The counts per state
   are a second stream, over that history.
 """
 
@@ -181,7 +181,7 @@ def run_state_history(registered: DataFrame, active: DataFrame, override: DataFr
     conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     try:
         slots = history.grouped_slots(slot_log(registered, active, override)).groupBy("group")
-        return _appended(work, slots.transformWithStateInPandas(history.AlarmHistory(), history.ROWS, "append", "none"), every)
+        return _appended(work, slots.transformWithStateInPandas(history.PackedAlarmHistory(), history.ROWS, "append", "none"), every)
     finally:
         conf.unset(provider) if before is None else conf.set(provider, before)
 

@@ -7,6 +7,7 @@ import os
 from unittest.mock import Mock
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from klaxon.schemas import SLOTS
 from klaxon.sources.logs import AlarmLogs
 from klaxon.sources.raw import json_value
 from klaxon.streaming import jobs as stream_jobs
-from klaxon.streaming.history import AlarmHistory
+from klaxon.streaming.history import GROUPS, AlarmHistory, grouped_slots
 from klaxon.streaming.sinks import upserts, upserts_to
 from scenarios import rows_for, write_logs
 
@@ -194,6 +195,18 @@ def test_many_alarms_share_a_call():
     assert call(8, "Active", 0) == {(8, "Normal", "OneShotShelved", True, False)}
 
 
+def test_records_are_packed_by_group(spark):
+    """A stateful processor gets a row for each group of alarms, not for each record, and no record is lost."""
+    slots = spark.range(20000, numPartitions=1).selectExpr(
+        "concat('n', id % 5000) as name", "'Active' as slot", "id as seq", "id % 2 = 0 as deleted", "cast(null as boolean) as oneshot"
+    )
+    rows = grouped_slots(slots).collect()
+    assert len(rows) <= GROUPS
+    records = pa.concat_tables(pa.ipc.open_stream(x["records"]).read_all() for x in rows).to_pylist()
+    place = SLOTS.index("Active")
+    assert sorted((x["seq"], x["name"], x["slot"], x["kind"] == 0) for x in records) == [(i, f"n{i % 5000}", place, i % 2 == 0) for i in range(20000)]
+
+
 @pytest.mark.parametrize(
     "run, read", [(stream_jobs.run_effective_state, stream_jobs.state_table), (stream_jobs.run_state_history, stream_jobs.history_rows)]
 )
